@@ -1,0 +1,83 @@
+"""Turning a stream of ratings, revised and out of order, into additions and withdrawals.
+
+A streaming aggregate can keep the latest rating of each user and movie, but cannot say which rating
+that one displaced. This operator does, so that sums downstream can take the old one back.
+"""
+
+import sys
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+# The task code travels with the job, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# One entry of the state covers 2 ** 7 user ids by 2 ** 11 movie ids. That bounds its size whatever
+# the skew, and spares a call into Python for every single rating.
+USER_RANGE_BITS, MOVIE_RANGE_BITS = 7, 11
+
+# A rating as five integers. Of two with the same ids, the one that sorts last wins.
+FIELDS = ["user_id", "movie_id", "has_time", "rated_at", "rating"]
+MOVIE, RATING = FIELDS.index("movie_id"), FIELDS.index("rating")
+
+
+def rating_revisions(ratings: DataFrame) -> DataFrame:
+    """``movie_id``, ``rating`` and ``sign``: 1 when a rating becomes current, -1 when it ceases to.
+
+    ``ratings`` is a stream whose rows have both ids and a rating. Repeats, and ratings older than
+    the current one, yield nothing.
+    """
+    encoded = ratings.withColumn("has_time", F.col("rated_at").isNotNull()).fillna({"rated_at": 0})
+    encoded = encoded.select([F.col(name).cast("long") for name in FIELDS])
+    return (
+        encoded.mapInPandas(_drop_superseded, encoded.schema)
+        .withColumn("user_range", F.shiftright("user_id", USER_RANGE_BITS))
+        .withColumn("movie_range", F.shiftright("movie_id", MOVIE_RANGE_BITS))
+        .groupBy("user_range", "movie_range")
+        .applyInPandasWithState(
+            _revise,
+            outputStructType="movie_id bigint, rating bigint, sign bigint",
+            stateStructType="current binary",
+            outputMode="append",
+            timeoutConf=GroupStateTimeout.NoTimeout,
+        )
+    )
+
+
+def _wins(ratings: np.ndarray) -> np.ndarray:
+    """Which rows win for their user and movie; among equal rows, the last."""
+    order = np.lexsort(ratings.T[::-1])
+    ids = ratings[order, :2]
+    wins = np.ones(len(ratings), dtype=bool)
+    wins[order[:-1]] = (ids[1:] != ids[:-1]).any(axis=1)
+    return wins
+
+
+def _drop_superseded(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Reduce each batch before the shuffle, so that a flood of repeats never reaches one task."""
+    for batch in batches:
+        yield batch[_wins(batch.to_numpy())]
+
+
+def _revise(_: tuple, batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    saved = state.get[0] if state.exists else b""
+    current = np.frombuffer(saved, dtype="<i8").reshape(-1, len(FIELDS))
+    for batch in batches:
+        ratings = np.concatenate([batch.to_numpy()[:, : len(FIELDS)], current])
+        wins = _wins(ratings)
+        signs = wins.astype(np.int64) - (np.arange(len(ratings)) >= len(batch))
+        changed = signs != 0
+        current = ratings[wins]
+        yield pd.DataFrame(
+            {
+                "movie_id": ratings[changed, MOVIE],
+                "rating": ratings[changed, RATING],
+                "sign": signs[changed],
+            }
+        )
+    state.update((current.astype("<i8").tobytes(),))
