@@ -25,6 +25,8 @@ MIN_BLOCK_RATINGS, MAX_BLOCK_RATINGS = 100_000, 5_000_000
 # The solver takes 32-bit ids. Each hash bucket numbers its own ids within its share of that range;
 # the share is prime, so that the numbers spread evenly over any count of blocks.
 CODE_BUCKETS, CODES_PER_BUCKET = 1024, 2_097_143
+# One rating far beyond this size makes the solver's equations singular in double precision.
+MAX_SOLVER_RATING = 10_000.0
 
 
 @dataclass(frozen=True)
@@ -76,16 +78,17 @@ class TrainingSet:
     with more than ``shard_ratings`` ratings is therefore trained as several stand-ins, each on a
     random share of the ratings. With shares that large the stand-ins' vectors all but agree. They
     are averaged afterwards, and the users are solved once more against the final movie vectors.
+    That last solve also takes in full any absurdly large rating that the solver had to see clipped.
     """
 
     def __init__(self, ratings: DataFrame, shard_ratings: int = SHARD_RATINGS):
         self.ratings = ratings.select(USER, MOVIE, "rating")
         self._entities = materialize(_number_entities(self.ratings, shard_ratings), "entities")
-        totals = self._entities.agg(
-            F.sum("rating_count").alias("ends"), F.max("shards").alias("shards")
-        ).first()
-        self._size = (totals.ends or 0) // 2
-        self._is_sharded = (totals.shards or 0) > 1
+        totals = self._entities.agg(F.sum("rating_count"), F.max("shards"), F.max("magnitude"))
+        ends, shards, magnitude = totals.fillna(0).first()
+        self._size = ends // 2
+        self._is_sharded = shards > 1
+        self._is_clipped = magnitude > MAX_SOLVER_RATING
         self._coded = self._with_codes()
 
     def fit(self, settings: FitSettings) -> RatingModel:
@@ -112,7 +115,7 @@ class TrainingSet:
         ).fit(self._coded)
 
         movies = self._decoded(fitted.itemFactors, MOVIE)
-        if not self._is_sharded:
+        if not (self._is_sharded or self._is_clipped):
             return RatingModel(self._decoded(fitted.userFactors, USER), movies, settings)
         mean = F.array(*(F.avg(F.col("factors")[n]).cast("float") for n in range(settings.rank)))
         movies = movies.groupBy(MOVIE, "rating_count").agg(mean.alias("factors"))
@@ -136,7 +139,8 @@ class TrainingSet:
                 .withColumn(name, code.cast("int"))
                 .drop("first_code", "shards")
             )
-        return coded.select("user", "item", F.col("rating").cast("float"))
+        clipped = F.signum("rating") * F.least(_magnitude(), F.lit(MAX_SOLVER_RATING))
+        return coded.select("user", "item", clipped.alias("rating"))
 
     def _decoded(self, factors: DataFrame, key: str) -> DataFrame:
         codes = F.sequence("first_code", F.col("first_code") + F.col("shards") - 1)
@@ -146,6 +150,10 @@ class TrainingSet:
         )
 
 
+def _magnitude() -> Column:
+    return F.abs(F.col("rating").cast("double"))
+
+
 def _number_entities(ratings: DataFrame, shard_ratings: int) -> DataFrame:
     """Each user's and movie's ``rating_count``, its ``shards`` and the first of their codes."""
     ends = (
@@ -153,9 +161,9 @@ def _number_entities(ratings: DataFrame, shard_ratings: int) -> DataFrame:
         for key in (USER, MOVIE)
     )
     entities = (
-        ratings.select(F.inline(F.array(*ends)))
+        ratings.select(F.inline(F.array(*ends)), "rating")
         .groupBy("side", "entity_id")
-        .agg(F.count("*").alias("rating_count"))
+        .agg(F.count("*").alias("rating_count"), F.max(_magnitude()).alias("magnitude"))
         .withColumn("shards", F.ceil(F.col("rating_count") / shard_ratings))
         .withColumn("bucket", F.pmod(F.xxhash64("entity_id"), F.lit(CODE_BUCKETS)))
     )

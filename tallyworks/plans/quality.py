@@ -103,7 +103,7 @@ def infer_column_types(feed: Feed, lines: DataFrame) -> DataFrame:
 
     def type_name(width: str) -> Column:
         names = [data_type.simpleString() for data_type in INFERRED_TYPES]
-        return F.coalesce(F.lit(names)[F.col(width)], F.lit(names[-1]))
+        return F.coalesce(F.get(F.lit(names), width), F.lit(names[-1]))
 
     return per_file.join(per_feed, "index").select(
         "file_name",

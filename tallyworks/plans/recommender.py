@@ -35,7 +35,7 @@ QUICK_FIT = FitSettings(rank=10, iterations=5, regularization=0.01)
 NIGHTLY_FIT = FitSettings(rank=10, iterations=10, regularization=0.1)
 
 RECOMMENDATIONS, AUDIENCES, POPULARITY = "recommendations", "audiences", "popularity"
-FOLDED_IN = "folded_in"
+ANSWERS, FOLDED_IN = "answers", "folded_in"
 
 
 def top_movies(
@@ -158,6 +158,16 @@ def find_audiences(spark: SparkSession, model_path: str) -> Store:
     return store
 
 
+def answer_request_files(
+    spark: SparkSession, model_path: str, requests_path: str, movies_path: str, output_path: str
+) -> Store:
+    """Write an answer to every request from a nightly model, without training it again."""
+    requests, movies = REQUESTS.read(spark, requests_path), MOVIES.read_current(spark, movies_path)
+    store = Store(spark, output_path)
+    store.commit({ANSWERS: Replace(answer_requests(Store(spark, model_path), requests, movies))})
+    return store
+
+
 def fold_in_new_users(spark: SparkSession, input_path: str, model_path: str) -> Store:
     """Add the users of new rating files to a saved model without changing any stored factor.
 

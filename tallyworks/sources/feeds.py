@@ -23,11 +23,11 @@ from tallyworks.sources.lines import (
     UTF_8,
     holds_lines,
     read_lines,
-    stream_text_lines,
+    stream_lines,
     table_lines,
     text_lines,
 )
-from tallyworks.sources.tables import is_parquet, stream_parquet
+from tallyworks.sources.tables import is_parquet
 from tallyworks.storage.store import Store
 
 
@@ -81,10 +81,7 @@ class Feed:
         A stream cannot tell which line of a file came first. Fields are therefore taken by
         position, and a header is recognised by its text.
         """
-        if is_parquet(spark, path):
-            arriving = stream_parquet(spark, path, files_per_batch)
-        else:
-            arriving = stream_text_lines(spark, path, files_per_batch, self.encoding)
+        arriving = stream_lines(spark, path, files_per_batch, self.encoding)
         if holds_lines(arriving):
             lines = _filled(_without_file_marks(arriving))
             if self.header:

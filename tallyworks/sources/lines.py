@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyworks.sources.tables import file_stream, is_parquet
+from tallyworks.sources.tables import file_stream, is_parquet, stream_parquet
 
 UTF_8 = "UTF-8"
 
@@ -68,18 +68,20 @@ def text_lines(spark: SparkSession, paths: Sequence[str], encoding: str = UTF_8)
     )
 
 
-def stream_text_lines(
-    spark: SparkSession, folder: str, files_per_batch: int | None = None, encoding: str = UTF_8
+def stream_lines(
+    spark: SparkSession, path: str, files_per_batch: int | None = None, encoding: str = UTF_8
 ) -> DataFrame:
-    """The lines of the text files that appear in ``folder``.
+    """The rows of the Parquet files, or the lines of the text files, that appear under ``path``.
 
-    ``arrived_at`` is when the file was written, which a restart does not change. A stream cannot
-    number its lines, so ``line_id`` is a hash of file and text: equal lines of one file share it.
+    A text line's ``arrived_at`` is when its file was written, which a restart does not change. A
+    stream cannot number lines, so ``line_id`` is a hash of file and text, which equal lines share.
     """
+    if is_parquet(spark, path):
+        return stream_parquet(spark, path, files_per_batch)
     file_name = F.col("_metadata.file_path")
     return (
         file_stream(spark, files_per_batch)
-        .text(folder)
+        .text(path)
         .select(
             F.xxhash64(file_name, "value").alias("line_id"),
             file_name.alias("file_name"),

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.sources.lines import stream_text_lines
-from tallyworks.sources.tables import is_parquet, stream_parquet, table_path
+from tallyworks.sources.lines import stream_lines
+from tallyworks.sources.tables import is_parquet, table_path
 
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:
@@ -19,13 +19,6 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def stream_log(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """The same as a stream, which goes on to pick up the files that appear under ``path``."""
-    if is_parquet(spark, path):
-        return stream_parquet(spark, path, files_per_batch)
-    return stream_text_lines(spark, path, files_per_batch)
-
-
 def stream_log_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """A data folder's stored log as a stream of one batch, so its file order does not matter."""
-    return stream_log(spark, table_path(data_dir, "access_log"))
+    return stream_lines(spark, table_path(data_dir, "access_log"))

@@ -11,6 +11,8 @@ from pyspark.sql.types import StructType
 from tallyworks.storage.files import child, has_match, is_folder
 
 PARQUET_SUFFIX = ".parquet"
+# The folder by which Spark's streaming file sink marks its output, which is Parquet in all jobs.
+STREAM_SINK_LOG = "_spark_metadata"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -34,7 +36,7 @@ def is_parquet(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is named like Parquet or holds files that are. All else is read as text."""
     if child(path).endswith(PARQUET_SUFFIX):
         return True
-    return has_match(spark, child(path, "*" + PARQUET_SUFFIX))
+    return has_match(spark, child(path, f"{{*{PARQUET_SUFFIX},{STREAM_SINK_LOG}}}"))
 
 
 def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from tallyworks.session import build_session
+from tests.odd_tables import write_empty_tables, write_odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -37,3 +38,19 @@ def test_data() -> Path:
 def sample_dir(test_data) -> str:
     """Sample tables that are large enough for every report to have rows."""
     return str(test_data / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory) -> str:
+    """Small tables full of odd rows."""
+    folder = tmp_path_factory.mktemp("odd")
+    write_odd_tables(folder)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    """Tables without any rows."""
+    folder = tmp_path_factory.mktemp("empty")
+    write_empty_tables(folder)
+    return str(folder)

@@ -2,13 +2,22 @@
 
 import datetime
 import math
-from collections.abc import Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from tallyworks.operators.joins import BROADCAST_LIMIT_SETTING
+
+# Settings under which every join takes the path meant for tables too large to broadcast.
+NO_BROADCASTS = {BROADCAST_LIMIT_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def run_sql(data_dir: str | Path, sql: str) -> pa.Table:
     """Run DuckDB SQL with the tables of ``data_dir`` as views."""
@@ -30,7 +39,7 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
 
 
 def _sort_key(row: Sequence) -> tuple:
-    exact = [(value is None, value) for value in row if not isinstance(value, float | None)]
+    exact = [value for value in row if not isinstance(value, float | None)]
     return repr(exact), repr([round(value, 6) for value in row if isinstance(value, float)])
 
 
@@ -62,3 +71,38 @@ def assert_matches_sql(actual: DataFrame, data_dir: str | Path, sql: str, ordere
 def utc(text: str) -> datetime.datetime:
     """A naive time in UTC, as :func:`rows_of` returns it."""
     return datetime.datetime.fromisoformat(text)
+
+
+def read_rows(data_dir: str | Path, name: str) -> list[dict]:
+    """The rows of a standard table, read without Spark."""
+    return pq.read_table(Path(data_dir) / f"{name}.parquet").to_pylist()
+
+
+def deliver(folder: Path, name: str, lines: Iterable[str], encoding: str = "utf-8") -> str:
+    """Put a text file into ``folder`` in one step, and return the folder."""
+    folder.mkdir(exist_ok=True)
+    draft = folder / f".{name}"
+    draft.write_bytes("".join(line + "\n" for line in lines).encode(encoding))
+    draft.rename(folder / name)
+    return str(folder)
+
+
+def deliver_table(data_dir: str | Path, name: str, folder: Path) -> str:
+    """Write a standard table of lines back out as the text files that it holds."""
+    files = defaultdict(list)
+    for row in sorted(read_rows(data_dir, name), key=lambda row: row["line_id"]):
+        files[row["file_name"]].append(row["raw_line"])
+    for file_name, lines in files.items():
+        deliver(folder, file_name, lines)
+    return str(folder)
+
+
+class Crash(RuntimeError):
+    """Stands in for the death of a job."""
+
+
+@contextmanager
+def crash_before_publishing() -> Iterator[None]:
+    """Inside the block, every commit dies after it has written its data."""
+    with mock.patch("tallyworks.storage.files.publish_text", side_effect=Crash):
+        yield
