@@ -55,8 +55,7 @@ def monitor(spark: SparkSession, args: Namespace) -> None:
     """Keep sorted request counts per endpoint over sliding windows."""
     lines, sink, windows = _log(spark, args), _sink(args), _windows(args)
     if args.console:
-        counts = endpoints.ranked_counts(lines, args.wall_clock, windows)
-        sink.console(counts, "counts").awaitTermination()
+        endpoints.start_console_monitor(lines, sink, args.wall_clock, windows).awaitTermination()
     else:
         endpoints.start_monitor(lines, sink, args.wall_clock, windows).wait()
 

@@ -60,6 +60,6 @@ def read_as(text: Column, data_type: DataType) -> Column:
     if isinstance(data_type, IntegralType):
         return F.when(text.rlike(INTEGER), text.try_cast(data_type))
     if isinstance(data_type, DoubleType):
-        number = text.try_cast(data_type)
-        return F.when(is_finite(number) & text.rlike(DECIMAL_NUMBER), number)
+        number = F.when(text.rlike(DECIMAL_NUMBER), text.try_cast(data_type))
+        return F.when(F.abs(number) < float("inf"), number)
     raise TypeError(f"fields cannot be read as {data_type.simpleString()}")

@@ -8,8 +8,12 @@ SCORE_DECIMALS = 9
 
 
 def comparable(score: Column | str) -> Column:
-    """``score`` as it is ranked and held against thresholds."""
-    return F.round(score, SCORE_DECIMALS)
+    """``score`` as it is ranked and held against thresholds.
+
+    Unlike ``round``, this does not build a decimal number for every row.
+    """
+    value = F.col(score) if isinstance(score, str) else score
+    return F.rint(value * 10.0**SCORE_DECIMALS) / 10.0**SCORE_DECIMALS
 
 
 def snap_to_zero(score: Column) -> Column:
@@ -32,17 +36,17 @@ def jaccard(shared: Column, size1: Column, size2: Column) -> Column:
     return shared / (size1 + size2 - shared)
 
 
-def pearson(x: Column, y: Column) -> Column:
-    """Aggregate: the correlation of two small non-null integers; null if either never varies.
+def scatter(count: Column, sum_ab: Column, sum_a: Column, sum_b: Column) -> Column:
+    """``count`` squared times the covariance of a and b, from their sums.
 
-    Unlike ``corr`` it works from integer sums, so a constant side is recognised exactly.
+    From integer sums, and unlike from ``var_pop``, a value that never varies gets exactly 0.
     """
-    count = F.count("*").cast("double")
+    return count.cast("double") * sum_ab - sum_a.cast("double") * sum_b
 
-    def scatter(a: Column, b: Column) -> Column:
-        return count * F.sum(a * b) - F.sum(a).cast("double") * F.sum(b)
 
-    return F.try_divide(scatter(x, y), F.sqrt(scatter(x, x) * scatter(y, y)))
+def pearson(scatter_xy: Column, scatter_xx: Column, scatter_yy: Column) -> Column:
+    """The correlation of x and y from their :func:`scatter`; null if either never varies."""
+    return F.try_divide(scatter_xy, F.sqrt(scatter_xx * scatter_yy))
 
 
 def dot(vector1: Column, vector2: Column, length: int) -> Column:

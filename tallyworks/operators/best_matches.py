@@ -50,18 +50,19 @@ def best_matches(
         queries.count(), candidates.count(), max_block_rows, spark.sparkContext.defaultParallelism
     )
 
-    def tile_rows(rows: DataFrame, role: int, query: str | None, candidate: str | None) -> DataFrame:
+    def in_tiles(rows: DataFrame, role: int, query: str | None, candidate: str | None) -> DataFrame:
         return (
             rows.withColumn("role", F.lit(role))
             .withColumn("query_block", _block(query, query_blocks))
             .withColumn("candidate_block", _block(candidate, candidate_blocks))
         )
 
-    work = tile_rows(queries, QUERY, "id", None).union(tile_rows(candidates, CANDIDATE, None, "id"))
+    work = in_tiles(queries, QUERY, "id", None).union(in_tiles(candidates, CANDIDATE, None, "id"))
     work = work.withColumn("other_id", F.lit(None).cast("long"))
     if excluded is not None:
-        exclusions = tile_rows(excluded.toDF("id", "other_id"), EXCLUSION, "id", "other_id")
-        work = work.unionByName(exclusions, allowMissingColumns=True)
+        # Empty and not null: Spark takes quadratic time to hand a run of null arrays to Arrow.
+        exclusions = excluded.toDF("id", "other_id").withColumn("vector", F.array())
+        work = work.unionByName(in_tiles(exclusions, EXCLUSION, "id", "other_id"))
 
     tile = F.col("query_block") * candidate_blocks + F.col("candidate_block")
     matches = (
@@ -77,10 +78,12 @@ def best_matches(
 
 def _grid(queries: int, candidates: int, max_block_rows: int, cores: int) -> tuple[int, int]:
     """How many blocks of queries and of candidates keep tiles bounded and all cores at work."""
-    candidate_blocks = max(1, math.ceil(candidates / max_block_rows))
-    tiles_wanted = min(cores, queries * candidates // MIN_TILE_SCORES)
-    query_blocks = max(1, math.ceil(queries / max_block_rows), tiles_wanted // candidate_blocks)
-    return query_blocks, candidate_blocks
+    if queries < candidates:
+        return _grid(candidates, queries, max_block_rows, cores)[::-1]
+    many, few = (max(1, math.ceil(rows / max_block_rows)) for rows in (queries, candidates))
+    whole_waves = math.ceil(many * few / cores) * cores
+    tiles = min(whole_waves, queries * candidates // MIN_TILE_SCORES)
+    return max(many, tiles // few), few
 
 
 def _block(key: str | None, blocks: int) -> Column:
@@ -136,4 +139,4 @@ def _exclusions(
     rows = pc.index_in(pairs["id"], pa.array(query_ids))
     columns = pc.index_in(pairs["other_id"], pa.array(candidate_ids))
     cells = pa.table({"row": rows, "column": columns}).drop_null().sort_by("row")
-    return cells["row"].to_numpy(), cells["column"].to_numpy()
+    return cells["row"].to_numpy().astype(np.intp), cells["column"].to_numpy()

@@ -11,6 +11,5 @@ def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
     repeats every split and pattern match. It cannot do so through a generator, and a generator of
     one element costs next to nothing.
     """
-    values = F.struct(*(column.alias(name) for name, column in columns.items()))
     kept = [name for name in rows.columns if name not in columns]
-    return rows.select(*kept, F.inline(F.array(values)))
+    return rows.withColumns(columns).select(*kept, F.inline(F.array(F.struct(*columns))))

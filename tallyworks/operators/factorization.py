@@ -19,9 +19,9 @@ USER, MOVIE = "user_id", "movie_id"
 USER_FACTORS, MOVIE_FACTORS = "user_factors", "movie_factors"
 
 # The solver holds all ratings of one user or movie in one task; above this they are divided.
-SHARD_RATINGS = 250_000
+SHARD_RATINGS = 1_000_000
 # The solver's blocks hold between these numbers of ratings, aiming at one block for each core.
-MIN_BLOCK_RATINGS, MAX_BLOCK_RATINGS = 100_000, 5_000_000
+MIN_BLOCK_RATINGS, MAX_BLOCK_RATINGS = 75_000, 5_000_000
 # The solver takes 32-bit ids. Each hash bucket numbers its own ids within its share of that range;
 # the share is prime, so that the numbers spread evenly over any count of blocks.
 CODE_BUCKETS, CODES_PER_BUCKET = 1024, 2_097_143
@@ -177,23 +177,28 @@ def _number_entities(ratings: DataFrame, shard_ratings: int) -> DataFrame:
 def solve_users(ratings: DataFrame, movies: DataFrame, settings: FitSettings) -> DataFrame:
     """The best vector for each user of ``ratings``, given the fixed factors of stored ``movies``.
 
-    Ratings of other movies are left out. Each user's normal equations are plain sums, which Spark
-    pre-aggregates like any others; only the small final solve runs in Python, many users at a time.
+    Ratings of other movies are left out. Each user's normal equations are plain sums in Spark; only
+    the small final solve runs in Python, many users at a time. The sums are far wider than a
+    rating, so the users are brought together first, with one row for each movie they rated.
     """
-    rank = settings.rank
-    factor = [F.col("factors")[n].cast("double") for n in range(rank)]
-    products = (a * b for a, b in combinations_with_replacement(factor, 2))
+    cells = ratings.groupBy(USER, MOVIE).agg(
+        F.count("*").alias("count"), F.sum("rating").alias("total")
+    )
+    names = [f"factor{n}" for n in range(settings.rank)]
+    unpacked = (F.col("factors")[n].cast("double").alias(name) for n, name in enumerate(names))
+    factor = [F.col(name) for name in names]
+    products = (a * b * F.col("count") for a, b in combinations_with_replacement(factor, 2))
     equations = (
-        join_lookup(ratings, movies.select(MOVIE, "factors"), MOVIE)
+        join_lookup(cells.repartition(USER), movies.select(MOVIE, *unpacked), MOVIE)
         .groupBy(USER)
         .agg(
-            F.count("*").alias("rating_count"),
+            F.sum("count").alias("rating_count"),
             F.array(*map(F.sum, products)).alias("products"),
-            F.array(*(F.sum(value * F.col("rating")) for value in factor)).alias("targets"),
+            F.array(*(F.sum(value * F.col("total")) for value in factor)).alias("targets"),
         )
     )
     penalty = F.col("rating_count") * float(settings.regularization)
-    vector = _ridge_solution(F.col("products"), F.col("targets"), penalty, rank)
+    vector = _ridge_solution(F.col("products"), F.col("targets"), penalty, settings.rank)
     return equations.select(USER, "rating_count", vector.alias("factors"))
 
 

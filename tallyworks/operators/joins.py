@@ -20,6 +20,11 @@ def fits_broadcast(lookup: DataFrame) -> bool:
     return (lookup.agg(F.sum(row_bytes)).first()[0] or 0) <= int(limit)
 
 
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """``lookup``, marked for broadcasting only if it has been measured to fit."""
+    return F.broadcast(lookup) if fits_broadcast(lookup) else lookup
+
+
 def join_lookup(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """An inner or left join of ``facts`` with a ``lookup`` that has few rows for each ``key``.
 

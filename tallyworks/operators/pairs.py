@@ -1,75 +1,54 @@
-"""Bringing together the members of a group two at a time, with bounded work for each task.
+"""Tables of pairs: listing the members of a group two at a time, and describing both ends.
 
-Co-occurrence measures are sums over the pairs of items in one user's history. A self-join on the
-user would do all of one user's quadratic work in a single task. Here a history is cut into chunks
-of bounded size, and the unit of work is a tile: one chunk against another. Tiles are spread over
-the cluster while they are still two short arrays, and are unfolded only inside the stage that
-consumes them, so an aggregate on top sums the pairs without their ever being stored or shuffled.
+Use :func:`tiled_pairs` only where the pairs themselves are the result. Sums over them come from
+:func:`tallyworks.operators.cooccurrence.cooccurrence`, which never makes these rows.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.operators.joins import broadcast_if_small
 from tallyworks.session import shuffle_width
+from tallyworks.storage.scratch import materialize
 
-CHUNK_SIZE = 128
+ITEMS = ("item1", "item2")
+CHUNK_SIZE = 256
 
 
 def tiled_pairs(
-    members: DataFrame, group: Sequence[str], order: Sequence[str], chunk_size: int = CHUNK_SIZE
+    members: DataFrame, group: str, item: str, chunk_size: int = CHUNK_SIZE
 ) -> DataFrame:
-    """The ``group`` columns and two structs, ``a`` and ``b``, for every two rows of a group.
+    """``group`` and two structs of the other columns, ``a`` and ``b``, where a's ``item`` is lower.
 
-    The structs hold all other columns, and ``a`` is the earlier row by ``order``. Merge repeated
-    rows first, so that the work follows distinct members. Numbering a group is one sorted pass
-    that can spill, and is negligible beside the tiles of that same group. A filter on ``a`` alone
-    is applied before its partners are unfolded.
+    A plain self-join would give all of one group's pairs to a single task. Here a large group is
+    hashed into chunks of about ``chunk_size``, and the join key is a tile: one chunk against
+    another. ``members`` is read several times, so pass a stored table, and merge equal rows first.
     """
-    width = shuffle_width(members.sparkSession)
-    payload = [*order, *(name for name in members.columns if name not in {*group, *order})]
-    position = F.row_number().over(Window.partitionBy(*group).orderBy(*payload)) - 1
-    chunks = (
-        members.withColumn("chunk", F.floor(position / chunk_size))
-        .groupBy(*group, "chunk")
-        .agg(F.sort_array(F.collect_list(F.struct(*payload))).alias("members"))
-    )
-
-    first = chunks.withColumnsRenamed({"chunk": "chunk_a", "members": "members_a"})
-    second = chunks.withColumnsRenamed({"chunk": "chunk_b", "members": "members_b"})
-    is_diagonal = F.col("chunk_a") == F.col("chunk_b")
-    tiles = (
-        first.join(second, list(group))
-        .where(F.col("chunk_a") <= F.col("chunk_b"))
-        .withColumn("members_b", F.when(~is_diagonal, F.col("members_b")))
-        # A fixed number, because adaptive execution would size this stage by its few input bytes.
-        .repartition(width, *group, "chunk_a", "chunk_b")
-    )
-
-    partners = F.coalesce("members_b", "members_a").alias("partners")
-    return (
-        tiles.select("*", partners, F.posexplode("members_a").alias("index_a", "a"))
-        .select("*", F.posexplode("partners").alias("index_b", "b"))
-        .where(~is_diagonal | (F.col("index_a") < F.col("index_b")))
-        .select(*group, "a", "b")
-    )
-
-
-def shared_counts(members: DataFrame, group: str, item: str, at_least: int = 1) -> DataFrame:
-    """``item1`` < ``item2`` and in how many groups both are, ``shared``, from distinct members."""
-    return (
-        tiled_pairs(members.select(group, item), [group], [item])
-        .groupBy(F.col(f"a.{item}").alias("item1"), F.col(f"b.{item}").alias("item2"))
-        .agg(F.count("*").alias("shared"))
-        .where(F.col("shared") >= at_least)
-    )
+    chunk_counts = members.groupBy(group).agg(F.ceil(F.count("*") / chunk_size).alias("chunks"))
+    large_groups = broadcast_if_small(chunk_counts.where(F.col("chunks") > 1))
+    counted = members.join(large_groups, group, "left").fillna({"chunks": 1})
+    member = F.struct(*(name for name in members.columns if name != group))
+
+    def side(name: str, other: str) -> DataFrame:
+        return counted.select(
+            group,
+            member.alias(name),
+            F.pmod(F.xxhash64(member), "chunks").alias(f"chunk_{name}"),
+            F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias(f"chunk_{other}"),
+        )
+
+    tile = [group, "chunk_a", "chunk_b"]
+    # A fixed number, because adaptive execution would size this stage by its input, not its output.
+    firsts = side("a", "b").repartition(shuffle_width(members.sparkSession), *tile)
+    pairs = firsts.join(side("b", "a"), tile).where(F.col("a")[item] < F.col("b")[item])
+    return pairs.select(group, "a", "b")
 
 
 def with_both_sides(
     pairs: DataFrame, ends: tuple[str, str], details: DataFrame, key: str
 ) -> DataFrame:
-    """Join the ``details`` of each end, suffixed 1 and 2. A pair drops out if either has none."""
+    """Join the stored ``details`` of each end, suffixed 1 and 2. A pair needs both to stay."""
+    details = broadcast_if_small(details)
     for suffix, end in enumerate(ends, start=1):
         names = {name: end if name == key else f"{name}{suffix}" for name in details.columns}
         pairs = pairs.join(details.withColumnsRenamed(names), end)
@@ -78,8 +57,8 @@ def with_both_sides(
 
 def with_item_sizes(pairs: DataFrame, members: DataFrame, item: str) -> DataFrame:
     """Add ``size1`` and ``size2``: how many ``members`` rows ``item1`` and ``item2`` have."""
-    sizes = members.groupBy(item).agg(F.count("*").alias("size"))
-    return with_both_sides(pairs, ("item1", "item2"), sizes, item)
+    sizes = materialize(members.groupBy(item).agg(F.count("*").alias("size")), "sizes")
+    return with_both_sides(pairs, ITEMS, sizes, item)
 
 
 def both_directions(pairs: DataFrame, ends: tuple[str, str], names: tuple[str, str]) -> DataFrame:

@@ -1,5 +1,7 @@
 """Finding nearly equal sets without comparing all of them: MinHash with exact verification."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,24 +12,22 @@ from tallyworks.storage.scratch import materialize
 
 # Sets are intersected in ranges of 2 ** 12 element ids, so that no array outgrows that size.
 ELEMENT_RANGE_BITS = 12
+# Unrelated sets are taken to be about this similar, through the popular elements that they share.
+CHANCE_SIMILARITY = 0.1
+MIN_HASHES_PER_BAND = 4
+# The chance of missing a pair whose similarity is only just the one that must be found.
+MISS_CHANCE = 0.005
 
 
 def similar_sets(
-    members: DataFrame,
-    min_jaccard: float,
-    min_size: int = 1,
-    bands: int = 32,
-    hashes_per_band: int = 5,
+    members: DataFrame, min_jaccard: float, min_size: int = 1, sure_jaccard: float = 0.7
 ) -> DataFrame:
-    """``owner1`` < ``owner2``, ``shared`` and ``jaccard`` from distinct ``owner``, ``element`` rows.
+    """``owner1`` < ``owner2``, ``shared`` and ``jaccard``, from stored ``owner`` and ``element``.
 
-    Every returned value is exact. A pair with similarity s is found with the chance
-    1 - (1 - s ** hashes_per_band) ** bands: always if the sets are equal, and by default 99.7% at
-    0.7. Sharing one popular element almost never makes two large sets candidates. Equal sets are
-    searched as one, so a crowd of copies costs no more than its rows in the result.
+    The rows of ``members`` must be distinct. Every returned value is exact. Equal sets are always
+    found, and a pair at ``sure_jaccard`` or above all but always. Equal sets are searched as one,
+    so a crowd of copies costs no more than its rows in the result.
     """
-    width = shuffle_width(members.sparkSession)
-    members = members.repartition(width, "owner")
     owners = materialize(_fingerprints(members).where(F.col("size") >= min_size), "owners")
     distinct_sets = owners.groupBy("fingerprint", "size").agg(F.min("owner").alias("owner"))
     ranges = materialize(
@@ -37,19 +37,31 @@ def similar_sets(
         "sets",
     )
 
-    candidates = _candidates(ranges.repartition(width, "owner"), bands, hashes_per_band)
+    candidates = _candidates(ranges, *band_layout(owners.count(), sure_jaccard))
     could_reach = F.least("size1", "size2") / F.greatest("size1", "size2") >= min_jaccard
-    matches = _verified(candidates.where(could_reach), ranges).where(F.col("jaccard") >= min_jaccard)
+    verified = _verified(candidates.where(could_reach), ranges)
+    matches = verified.where(F.col("jaccard") >= min_jaccard)
 
     copies = owners.withColumnRenamed("owner", "copy").join(distinct_sets, ["fingerprint", "size"])
     near = with_both_sides(matches, ("owner1", "owner2"), copies.select("owner", "copy"), "owner")
-    equal = tiled_pairs(owners, ["fingerprint", "size"], ["owner"])
+    equal = tiled_pairs(owners, "fingerprint", "owner")
     return near.select(
         F.least("copy1", "copy2").alias("owner1"),
         F.greatest("copy1", "copy2").alias("owner2"),
         "shared",
         "jaccard",
-    ).union(equal.select("a.owner", "b.owner", "size", F.lit(1.0)))
+    ).union(equal.select("a.owner", "b.owner", "a.size", F.lit(1.0)))
+
+
+def band_layout(sets: int, sure_jaccard: float) -> tuple[int, int]:
+    """How many bands, and how many hashes in each, to use for a search among ``sets`` sets.
+
+    Two sets with similarity s agree in a band of n hashes with the chance s ** n. Bands get longer
+    as the sets get more, so that each set keeps meeting only about one other by chance in a band.
+    """
+    needed = math.log(max(sets, 1), 1 / CHANCE_SIMILARITY)
+    hashes = max(MIN_HASHES_PER_BAND, math.ceil(needed))
+    return math.ceil(math.log(MISS_CHANCE, 1 - sure_jaccard**hashes)), hashes
 
 
 def _fingerprints(members: DataFrame) -> DataFrame:
@@ -64,13 +76,14 @@ def _candidates(ranges: DataFrame, bands: int, hashes_per_band: int) -> DataFram
     """The pairs of sets, with their sizes, whose least hashes agree in a whole band."""
     least = [F.min(F.xxhash64("band", F.lit(n), "element")) for n in range(hashes_per_band)]
     buckets = (
-        ranges.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+        ranges.repartition(shuffle_width(ranges.sparkSession), "owner")
+        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
         .withColumn("element", F.explode("elements"))
         .groupBy("owner", "size", "band")
         .agg(F.xxhash64(*least).alias("bucket"))
         .drop("band")
     )
-    pairs = tiled_pairs(buckets, ["bucket"], ["owner"])
+    pairs = tiled_pairs(materialize(buckets, "buckets"), "bucket", "owner")
     names = ("owner1", "owner2", "size1", "size2")
     return pairs.select("a.owner", "b.owner", "a.size", "b.size").toDF(*names).distinct()
 

@@ -9,76 +9,86 @@ from tallyworks.functions.scores import (
     cosine,
     jaccard,
     pearson,
+    scatter,
     set_cosine,
     snap_to_zero,
 )
+from tallyworks.operators.cooccurrence import Products, cooccurrence
 from tallyworks.operators.joins import join_lookup
-from tallyworks.operators.pairs import (
-    both_directions,
-    shared_counts,
-    tiled_pairs,
-    with_both_sides,
-    with_item_sizes,
-)
+from tallyworks.operators.pairs import ITEMS, both_directions, with_both_sides, with_item_sizes
 from tallyworks.operators.similar_sets import similar_sets
-from tallyworks.plans.ratings import LIST_LENGTH, RATING_KEY, current_ratings, is_good, likes
+from tallyworks.plans.ratings import (
+    LIST_LENGTH,
+    RATING_KEY,
+    current_ratings,
+    is_good,
+    likes,
+    shared_likers,
+)
 from tallyworks.sources.tables import read_table
 from tallyworks.storage.scratch import materialize
 
 PAIR = ("movie1", "movie2")
 # With fewer users in common, a correlation says next to nothing.
 MIN_CO_RATERS = 5
+# The sums over co-raters that the measures need, with x and y for the two movies' ratings.
+COSINE_SUMS = {"xy": ("rating", "rating"), "xx": ("square", "one"), "yy": ("one", "square")}
+PEARSON_SUMS = COSINE_SUMS | {"x": ("rating", "one"), "y": ("one", "rating")}
 
 
 def jaccard_pairs(ratings: DataFrame) -> DataFrame:
     """For every two movies with a liker in common, the overlap of their sets of likers."""
-    liked = likes(ratings)
-    pairs = with_item_sizes(shared_counts(liked, "user_id", "movie_id"), liked, "movie_id")
+    liked = materialize(likes(ratings), "likes")
+    pairs = with_item_sizes(shared_likers(liked), liked, "movie_id")
     overlap = jaccard(F.col("shared"), F.col("size1"), F.col("size2"))
-    return pairs.select("item1", "item2", "size1", "size2", "shared", overlap).toDF(
+    return pairs.select(*ITEMS, "size1", "size2", "shared", overlap).toDF(
         *PAIR, "likers1", "likers2", "shared_likers", "jaccard"
     )
 
 
-def _measured_pairs(values: DataFrame, measure: Column, min_co_raters: int) -> DataFrame:
-    """``co_raters`` and an aggregate of ``a.rating`` and ``b.rating``, for each pair of movies."""
-    return (
-        tiled_pairs(values.select(*RATING_KEY, "rating"), ["user_id"], ["movie_id"])
-        .groupBy(F.col("a.movie_id").alias("movie1"), F.col("b.movie_id").alias("movie2"))
-        .agg(F.count("*").alias("co_raters"), measure)
-        .where(F.col("co_raters") >= min_co_raters)
-    )
+def _co_rating_sums(values: DataFrame, sums: Products, min_co_raters: int) -> DataFrame:
+    """The ``sums`` of the movie pairs with enough ``shared`` users, from stored ``values``."""
+    rating = F.col("rating")
+    members = values.withColumns({"square": rating * rating, "one": F.lit(1)})
+    return cooccurrence(members, "user_id", "movie_id", sums, min_co_raters)
+
+
+def _stored(values: DataFrame) -> DataFrame:
+    return materialize(values.select(*RATING_KEY, "rating"), "ratings")
 
 
 def _rating_cosine() -> Column:
-    x, y = F.col("a.rating"), F.col("b.rating")
-    return cosine(F.sum(x * y), F.sum(x * x), F.sum(y * y))
+    return cosine(F.col("xy"), F.col("xx"), F.col("yy"))
 
 
 def pearson_pairs(ratings: DataFrame, min_co_raters: int = MIN_CO_RATERS) -> DataFrame:
     """The correlation of two movies' current ratings among the users who rated both."""
-    correlation = snap_to_zero(pearson(F.col("a.rating"), F.col("b.rating")))
-    return _measured_pairs(current_ratings(ratings), correlation.alias("pearson"), min_co_raters)
+    sums = _co_rating_sums(_stored(current_ratings(ratings)), PEARSON_SUMS, min_co_raters)
+    scatters = (scatter(*map(F.col, ("shared", a + b, a, b))) for a, b in ("xy", "xx", "yy"))
+    correlation = snap_to_zero(pearson(*scatters))
+    return sums.select(*ITEMS, "shared", correlation).toDF(*PAIR, "co_raters", "pearson")
 
 
 def adjusted_cosine_pairs(ratings: DataFrame, min_co_raters: int = MIN_CO_RATERS) -> DataFrame:
     """The cosine of two movies' current ratings after each user's own mean is taken off."""
+    # A user has one current rating per movie at most, so the catalogue bounds the window.
     own_mean = F.avg("rating").over(Window.partitionBy("user_id"))
     deviations = current_ratings(ratings).withColumn("rating", F.col("rating") - own_mean)
-    return _measured_pairs(deviations, snap_to_zero(_rating_cosine()).alias("score"), min_co_raters)
+    sums = _co_rating_sums(_stored(deviations), COSINE_SUMS, min_co_raters)
+    score = snap_to_zero(_rating_cosine())
+    return sums.select(*ITEMS, "shared", score).toDF(*PAIR, "co_raters", "score")
 
 
 def measure_agreement(
     ratings: DataFrame, min_co_raters: int = MIN_CO_RATERS, count: int = LIST_LENGTH
 ) -> DataFrame:
     """For each movie, how far its best ``count`` by cosine and by set overlap are the same."""
-    good = current_ratings(ratings).where(is_good())
-    sizes = good.groupBy("movie_id").agg(F.count("*").alias("size"))
-    pairs = _measured_pairs(good, _rating_cosine().alias("cosine"), min_co_raters)
-    measured = with_both_sides(pairs, PAIR, sizes, "movie_id").select(
-        *PAIR,
-        comparable("cosine").alias("cosine"),
-        comparable(jaccard(F.col("co_raters"), F.col("size1"), F.col("size2"))).alias("jaccard"),
+    good = _stored(current_ratings(ratings).where(is_good()))
+    sums = _co_rating_sums(good, COSINE_SUMS, min_co_raters)
+    measured = with_item_sizes(sums, good, "movie_id").select(
+        *ITEMS,
+        comparable(_rating_cosine()).alias("cosine"),
+        comparable(jaccard(F.col("shared"), F.col("size1"), F.col("size2"))).alias("jaccard"),
     )
 
     def place_by(measure: str) -> Column:
@@ -87,7 +97,7 @@ def measure_agreement(
 
     by_cosine, by_jaccard = F.col("cosine_place"), F.col("jaccard_place")
     return (
-        both_directions(measured, PAIR, ("movie_id", "other_id"))
+        both_directions(measured, ITEMS, ("movie_id", "other_id"))
         .withColumns({"cosine_place": place_by("cosine"), "jaccard_place": place_by("jaccard")})
         .groupBy("movie_id")
         .agg(
@@ -114,28 +124,29 @@ def estimated_cosine_pairs(
     movies get their exact value. Otherwise the relative standard error at similarity s is below
     1 / (s · √sketch_size).
     """
-    liked = likes(ratings)
+    liked = materialize(likes(ratings), "likes")
     counts = liked.groupBy("movie_id").agg(F.count("*").alias("likers"))
     counts = materialize(counts.where(F.col("likers") >= min_likers), "likers")
     sketches = join_lookup(liked, counts, "movie_id").where(
         uniform(F.col("user_id"), seed) * F.col("likers") < sketch_size
     )
 
-    fewer, more = F.least("a.likers", "b.likers"), F.greatest("a.likers", "b.likers")
-    shared = F.least(F.count("*") * F.greatest(F.max(more) / sketch_size, F.lit(1)), F.max(fewer))
+    fewer, more = F.least("likers1", "likers2"), F.greatest("likers1", "likers2")
+    shared = F.least(F.col("shared") * F.greatest(more / sketch_size, F.lit(1)), fewer)
     return (
-        tiled_pairs(sketches, ["user_id"], ["movie_id"])
-        # Even if one movie's likers all like the other, their cosine is only √(fewer / more).
-        .where(set_cosine(fewer, fewer, more) >= min_similarity)
-        .groupBy(F.col("a.movie_id").alias("movie1"), F.col("b.movie_id").alias("movie2"))
-        .agg(set_cosine(shared, F.max(fewer), F.max(more)).alias("estimate"))
+        with_both_sides(shared_likers(sketches), ITEMS, counts, "movie_id")
+        .select(*ITEMS, set_cosine(shared, fewer, more))
+        .toDF(*PAIR, "estimate")
         .where(F.col("estimate") >= min_similarity)
     )
 
 
-def look_alike_users(ratings: DataFrame, min_jaccard: float = 0.5, min_likes: int = 20) -> DataFrame:
+def look_alike_users(
+    ratings: DataFrame, min_jaccard: float = 0.5, min_likes: int = 20
+) -> DataFrame:
     """Pairs of active users with nearly the same likes. A few may be missed; none is wrong."""
-    pairs = similar_sets(likes(ratings).toDF("owner", "element"), min_jaccard, min_likes)
+    liked = materialize(likes(ratings).toDF("owner", "element"), "likes")
+    pairs = similar_sets(liked, min_jaccard, min_likes)
     return pairs.toDF("user1", "user2", "shared_likes", "jaccard")
 
 

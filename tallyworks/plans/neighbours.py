@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyworks.functions.scores import comparable, jaccard, set_cosine
 from tallyworks.operators.graph import ENDS, connected_components, walk_with_restart
 from tallyworks.operators.joins import join_lookup
-from tallyworks.operators.pairs import both_directions, shared_counts, with_item_sizes
+from tallyworks.operators.pairs import ITEMS, both_directions, with_item_sizes
 from tallyworks.operators.ranking import top_per_group, with_running_totals
 from tallyworks.plans.ratings import (
     LIST_LENGTH,
@@ -17,8 +17,9 @@ from tallyworks.plans.ratings import (
     likes,
     mark_latest,
     most_rated_movie,
+    shared_likers,
 )
-from tallyworks.session import run_together
+from tallyworks.session import run_together, shuffle_width
 from tallyworks.sources.tables import read_table
 from tallyworks.storage.scratch import materialize
 
@@ -26,14 +27,9 @@ from tallyworks.storage.scratch import materialize
 MIN_SHARED_LIKERS = 3
 
 
-def _shared_likers(liked: DataFrame, at_least: int) -> DataFrame:
-    return shared_counts(liked, "user_id", "movie_id", at_least)
-
-
 def _strongest_links(pairs: DataFrame, count: int) -> DataFrame:
     """Each ``movie_id``'s ``count`` neighbours with the highest ``weight``, as a stored table."""
-    weights = pairs.select("item1", "item2", "weight")
-    links = both_directions(weights, ("item1", "item2"), ("movie_id", "neighbour"))
+    links = both_directions(pairs.select(*ITEMS, "weight"), ITEMS, ("movie_id", "neighbour"))
     best = top_per_group(links, ["movie_id"], [comparable("weight").desc(), "neighbour"], count)
     return materialize(best.drop("place"), "neighbours")
 
@@ -41,19 +37,22 @@ def _strongest_links(pairs: DataFrame, count: int) -> DataFrame:
 def _recommend(seen: DataFrame, neighbours: DataFrame, count: int) -> DataFrame:
     """Each user's best unseen neighbours of the movies they like.
 
-    ``seen`` has each user and movie once, and whether the movie is ``liked``. Seen movies enter the
-    sum as vetoes, which saves a separate anti-join and its shuffles.
+    ``seen`` has each user and movie once, and whether the movie is ``liked``. It is laid out by
+    user before the join multiplies it, so the votes are summed and ranked where they arise. A seen
+    movie casts a vote without weight for itself, which vetoes it and saves an anti-join.
     """
-    votes = join_lookup(seen.where("liked"), neighbours, "movie_id").select(
-        "user_id", F.col("neighbour").alias("movie_id"), "weight"
-    )
+    vetoes = neighbours.select(F.col("neighbour").alias("movie_id"), "neighbour").distinct()
+    ballots = neighbours.unionByName(vetoes, allowMissingColumns=True)
+    by_user = seen.repartition(shuffle_width(seen.sparkSession), "user_id")
+    is_veto = F.col("weight").isNull()
     candidates = (
-        votes.unionByName(seen.select(RATING_KEY), allowMissingColumns=True)
-        .groupBy(RATING_KEY)
+        join_lookup(by_user, ballots, "movie_id")
+        .where(F.col("liked") | is_veto)
+        .groupBy("user_id", F.col("neighbour").alias("movie_id"))
         .agg(
             F.sum("weight").alias("score"),
             F.count("weight").alias("reasons"),
-            F.bool_or(F.col("weight").isNull()).alias("vetoed"),
+            F.bool_or(is_veto).alias("vetoed"),
         )
         .where(~F.col("vetoed"))
     )
@@ -68,7 +67,7 @@ def recommend_from_neighbours(
     is_liked = F.bool_or(is_good()).alias("liked")
     seen = materialize(ratings.where(has_ids()).groupBy(RATING_KEY).agg(is_liked), "seen")
     liked = seen.where("liked")
-    pairs = with_item_sizes(_shared_likers(liked, min_shared), liked, "movie_id").withColumn(
+    pairs = with_item_sizes(shared_likers(liked, min_shared), liked, "movie_id").withColumn(
         "weight", set_cosine(F.col("shared"), F.col("size1"), F.col("size2"))
     )
     return _recommend(seen, _strongest_links(pairs, count), count)
@@ -82,7 +81,7 @@ def compare_hit_rates(ratings: DataFrame, count: int = LIST_LENGTH) -> DataFrame
     held_out = split.where("held_out").select(RATING_KEY)
 
     def neighbour_hits() -> DataFrame:
-        pairs = _shared_likers(training, 1).withColumnRenamed("shared", "weight")
+        pairs = shared_likers(training, 1).withColumnRenamed("shared", "weight")
         seen = training.withColumn("liked", F.lit(True))
         return _recommend(seen, _strongest_links(pairs, count), count).join(held_out, RATING_KEY)
 
@@ -115,10 +114,10 @@ def movie_families(
     ratings: DataFrame, min_shared: int = MIN_SHARED_LIKERS, min_jaccard: float = 0.1
 ) -> DataFrame:
     """Each strongly linked movie with its family, named after the family's lowest id."""
-    liked = likes(ratings)
-    pairs = with_item_sizes(_shared_likers(liked, min_shared), liked, "movie_id")
+    liked = materialize(likes(ratings), "likes")
+    pairs = with_item_sizes(shared_likers(liked, min_shared), liked, "movie_id")
     strong = pairs.where(jaccard(F.col("shared"), F.col("size1"), F.col("size2")) >= min_jaccard)
-    links = materialize(strong.select("item1", "item2").toDF(*ENDS), "links")
+    links = materialize(strong.select(*ITEMS).toDF(*ENDS), "links")
 
     members = connected_components(links)
     sizes = members.groupBy("component").agg(F.count("*").alias("cluster_size"))
@@ -139,7 +138,7 @@ def closeness_by_walk(
     restart: float = 0.15,
 ) -> DataFrame:
     """Where a walk from ``target`` along shared likes ends up. Without a target there is no walk."""
-    links = _shared_likers(likes(ratings), min_shared).toDF(*ENDS, "weight")
+    links = shared_likers(materialize(likes(ratings), "likes"), min_shared).toDF(*ENDS, "weight")
     reached = walk_with_restart(links, target, steps, restart)
     return reached.dropna(subset=["node"]).withColumnRenamed("node", "movie_id")
 

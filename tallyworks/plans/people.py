@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.amounts import rounded_mean
 from tallyworks.operators.quantiles import integer_summary
-from tallyworks.sources.deliveries import OK, accepted, new_delivery, quarantined
+from tallyworks.sources.deliveries import OK, accepted, new_delivery, quarantined, staged
 from tallyworks.sources.feeds import PEOPLE
 from tallyworks.sources.tables import read_table, table_path
 from tallyworks.storage.scratch import materialize, scratch_folder
@@ -50,6 +50,7 @@ def merge_profiles(spark: SparkSession, input_path: str, output_path: str) -> St
     delivery = new_delivery(store, PEOPLE, input_path)
     verdict = F.when(F.col("user_id").isNull(), "bad_id").otherwise(OK)
     checked = PEOPLE.records(delivery.lines).withColumn("verdict", verdict)
+    checked = staged(checked, ["line_order", *PEOPLE.schema.names])
     profiles = materialize(PEOPLE.last_per_id(accepted(checked)), "profiles")
     stored = store.read(PEOPLE.name, or_empty=PEOPLE.schema)
     merged = stored.join(profiles, "user_id", "left_anti").unionByName(profiles)

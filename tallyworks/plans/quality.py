@@ -1,21 +1,23 @@
 """Reports on the state of the inputs, to read before the other jobs rely on them."""
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, IntegerType, LongType, StringType
+from pyspark.sql.types import DoubleType, FloatType, LongType
 
 from tallyworks.functions.fields import is_blank, read_as
 from tallyworks.functions.genres import genres_known
 from tallyworks.plans.ratings import has_ids, is_on_scale
+from tallyworks.session import run_together
 from tallyworks.sources.feeds import PEOPLE, SALES, Feed
 from tallyworks.sources.tables import read_table, table_path
+from tallyworks.storage.scratch import materialize
 
 TYPED_TABLES = ("ratings", "movies", "customer_orders", "people", "real_estate")
 # The types that a column can be inferred to have. Each holds all values of those before it.
-INFERRED_TYPES = (IntegerType(), LongType(), DoubleType(), StringType())
+INFERRED_TYPES = ["int", "bigint", "double", "string"]
 
 
 def column_fill(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -78,6 +80,17 @@ def rating_problems(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     )
 
 
+def _narrowest_type(text: Column) -> Column:
+    """The index of the first of ``INFERRED_TYPES`` that holds a value."""
+    integer, width = read_as(text, LongType()), INFERRED_TYPES.index
+    return (
+        F.when(integer.between(-(2**31), 2**31 - 1), width("int"))
+        .when(integer.isNotNull(), width("bigint"))
+        .when(read_as(text, DoubleType()).isNotNull(), width("double"))
+        .otherwise(width("string"))
+    )
+
+
 def infer_column_types(feed: Feed, lines: DataFrame) -> DataFrame:
     """For each header field of each file, the narrowest type of its values there and in the feed.
 
@@ -90,20 +103,17 @@ def infer_column_types(feed: Feed, lines: DataFrame) -> DataFrame:
         .select("file_name", "index", feed.content(F.col("field")).alias("value"))
         .where(~is_blank(F.col("value")))
     )
-    fitting = (
-        F.when(read_as(F.col("value"), data_type).isNotNull(), width)
-        for width, data_type in enumerate(INFERRED_TYPES)
-    )
-    seen = values.groupBy("file_name", "index").agg(
-        F.count("*").alias("value_count"), F.max(F.coalesce(*fitting)).alias("file_width")
+    seen = (
+        values.withColumn("width", _narrowest_type(F.col("value")))
+        .groupBy("file_name", "index")
+        .agg(F.count("*").alias("value_count"), F.max("width").alias("file_width"))
     )
     columns = headers.select("file_name", F.posexplode("names").alias("index", "column_name"))
-    per_file = columns.join(seen, ["file_name", "index"], "left")
+    per_file = materialize(columns.join(seen, ["file_name", "index"], "left"), "types")
     per_feed = per_file.groupBy("index").agg(F.max("file_width").alias("feed_width"))
 
     def type_name(width: str) -> Column:
-        names = [data_type.simpleString() for data_type in INFERRED_TYPES]
-        return F.coalesce(F.get(F.lit(names), width), F.lit(names[-1]))
+        return F.coalesce(F.get(F.lit(INFERRED_TYPES), width), F.lit("string"))
 
     return per_file.join(per_feed, "index").select(
         "file_name",
@@ -133,4 +143,6 @@ def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
         types = infer_column_types(feed, feed.lines(spark, table_path(data_dir, name)))
         return types.select(F.lit(name).alias("feed"), "*")
 
-    return one_feed("people_lines", PEOPLE).union(one_feed("estate_lines", SALES))
+    feeds = {"people_lines": PEOPLE, "estate_lines": SALES}
+    reports = run_together(spark, [partial(one_feed, *named) for named in feeds.items()])
+    return reduce(DataFrame.union, reports)

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyworks.operators.cooccurrence import cooccurrence
 from tallyworks.operators.joins import join_lookup
 from tallyworks.operators.latest import latest_per_key
 
@@ -52,6 +53,11 @@ def likes(ratings: DataFrame) -> DataFrame:
     return good_ratings(ratings).select(RATING_KEY).distinct()
 
 
+def shared_likers(liked: DataFrame, at_least: int = 1) -> DataFrame:
+    """The movies ``item1`` < ``item2`` and their ``shared`` likers, from stored :func:`likes`."""
+    return cooccurrence(liked, "user_id", "movie_id", min_shared=at_least)
+
+
 def current_ratings(ratings: DataFrame) -> DataFrame:
     """Each user's latest on-scale rating of each movie."""
     valid = ratings.where(has_ids() & is_on_scale()).select(*RATING_KEY, "rating", "rated_at")

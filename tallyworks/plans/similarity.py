@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.genres import genre_mask, genre_overlap, known_genre_mask
 from tallyworks.functions.scores import comparable, cosine
+from tallyworks.operators.cooccurrence import cooccurrence
 from tallyworks.operators.joins import join_lookup
-from tallyworks.operators.pairs import both_directions, tiled_pairs
+from tallyworks.operators.pairs import ITEMS, both_directions, tiled_pairs, with_both_sides
 from tallyworks.operators.ranking import top_per_group
 from tallyworks.plans.loads import CHANGES, check_ratings
 from tallyworks.plans.ratings import (
@@ -26,7 +27,7 @@ from tallyworks.plans.ratings import (
     usable_ratings,
     with_titles,
 )
-from tallyworks.sources.deliveries import accepted, new_delivery, quarantined
+from tallyworks.sources.deliveries import accepted, new_delivery, quarantined, staged
 from tallyworks.sources.feeds import MOVIES, RATINGS
 from tallyworks.sources.tables import read_table, small_table, table_path
 from tallyworks.storage.scratch import materialize, scratch_folder
@@ -35,8 +36,16 @@ from tallyworks.storage.store import Append, Replace, Store, Upsert
 SIMILAR, PAIRS, CELLS, PAIR_SUMS = "similar", "pairs", "cells", "pair_sums"
 PAIR = ("movie1", "movie2")
 LISTED_PAIR = ("movie_id", "similar_id")
+LIST_ENTRY = ("place", "similar_id", "similar_title", "score", "num_pairs", "genre_overlap")
 CELL_SUMS = ("count", "total", "squares")
-SUMS = ("num_pairs", "sum_xy", "sum_xx", "sum_yy")
+# Each sum of a pair of movies adds up, over users, one value of either movie's cell multiplied.
+PRODUCTS = {
+    "num_pairs": ("count", "count"),
+    "sum_xy": ("total", "total"),
+    "sum_xx": ("squares", "count"),
+    "sum_yy": ("count", "squares"),
+}
+SUMS = tuple(PRODUCTS)
 # Equal rating rows are paired as one while there are no more than this many.
 MIN_COPIES_PER_PIECE = 16
 
@@ -58,64 +67,44 @@ class Thresholds:
         )
 
 
-def rating_cells(ratings: DataFrame, *also_by: str) -> DataFrame:
+def rating_cells(ratings: DataFrame) -> DataFrame:
     """The ``count``, ``total`` and ``squares`` of each user's ratings of each movie."""
     rating = F.col("rating").cast("double")
-    return ratings.groupBy(*RATING_KEY, *also_by).agg(
+    return ratings.groupBy(RATING_KEY).agg(
         F.count("*").alias("count"),
         F.sum(rating).alias("total"),
         F.sum(rating * rating).alias("squares"),
     )
 
 
-def _pair_terms(a: Column, b: Column) -> dict[str, Column]:
-    """What two cells of one user add to each of the ``SUMS`` of their two movies."""
-    terms = (
-        a["count"] * b["count"],
-        a["total"] * b["total"],
-        a["squares"] * b["count"],
-        a["count"] * b["squares"],
-    )
-    return dict(zip(SUMS, terms))
-
-
-def _sum_by_pair(cell_pairs: DataFrame, *also_by: str) -> DataFrame:
-    ends = (F.col("a.movie_id").alias("movie1"), F.col("b.movie_id").alias("movie2"))
-    terms = _pair_terms(F.col("a"), F.col("b"))
-    return cell_pairs.groupBy(*ends, *also_by).agg(*(F.sum(terms[n]).alias(n) for n in SUMS))
+def pair_sums(cells: DataFrame) -> DataFrame:
+    """The ``SUMS`` and the cosine ``score`` of every two movies that share a user in ``cells``."""
+    sums = cooccurrence(cells, "user_id", "movie_id", PRODUCTS)
+    return sums.select(*ITEMS, *SUMS, _score()).toDF(*PAIR, *SUMS, "score")
 
 
-def _cell_pairs(cells: DataFrame) -> DataFrame:
-    return tiled_pairs(cells, ["user_id"], ["movie_id"])
+def _scored_pairs(ratings: DataFrame) -> DataFrame:
+    return pair_sums(materialize(rating_cells(ratings), "cells")).select(*PAIR, "score", "num_pairs")
 
 
 def _score() -> Column:
     return cosine(F.col("sum_xy"), F.col("sum_xx"), F.col("sum_yy"))
 
 
-def _genre_cells(
-    ratings: DataFrame, movies: DataFrame, mask: Column, genres_over: int | None
-) -> DataFrame:
-    """The good cells of the listed movies that have enough genres, each with its genre ``mask``."""
+def _genre_masks(movies: DataFrame, mask: Column, genres_over: int | None) -> DataFrame:
+    """The genre ``mask`` of each movie that has enough genres to share over ``genres_over``."""
     masks = movies.select("movie_id", mask.alias("mask"))
-    if genres_over is not None:
-        masks = masks.where(F.bit_count("mask") > genres_over)
-    good = join_lookup(good_ratings(ratings), masks, "movie_id")
-    return rating_cells(good, "mask")
+    return masks if genres_over is None else masks.where(F.bit_count("mask") > genres_over)
 
 
-def _scored_with_genres(cell_pairs: DataFrame, genres_over: int | None) -> DataFrame:
-    overlap = genre_overlap(F.col("a.mask"), F.col("b.mask"))
-    if genres_over is not None:
-        cell_pairs = cell_pairs.where(overlap > genres_over)
-    sums = _sum_by_pair(cell_pairs.withColumn("genre_overlap", overlap), "genre_overlap")
-    return sums.select(*PAIR, _score().alias("score"), "num_pairs", "genre_overlap")
+def _with_genre_overlap(pairs: DataFrame, ends: tuple[str, str], masks: DataFrame) -> DataFrame:
+    overlap = genre_overlap(F.col("mask1"), F.col("mask2")).alias("genre_overlap")
+    return with_both_sides(pairs, ends, masks, "movie_id").select(*pairs.columns, overlap)
 
 
 def cosine_pairs(ratings: DataFrame) -> DataFrame:
     """``score`` and ``num_pairs`` of every two co-rated movies, over good and bad ratings alike."""
-    sums = _sum_by_pair(_cell_pairs(rating_cells(usable_ratings(ratings))))
-    return sums.select(*PAIR, _score().alias("score"), "num_pairs")
+    return _scored_pairs(usable_ratings(ratings))
 
 
 def genre_pairs(
@@ -130,8 +119,11 @@ def genre_pairs(
     only pairs that share more genres are returned, and movies that cannot are never paired at all.
     """
     mask = genre_mask() if null_flag_is_zero else known_genre_mask()
-    cells = _genre_cells(ratings, movies, mask, genres_over)
-    return _scored_with_genres(_cell_pairs(cells), genres_over)
+    masks, good = _genre_masks(movies, mask, genres_over), good_ratings(ratings)
+    if genres_over is None:
+        return _with_genre_overlap(_scored_pairs(good), PAIR, masks)
+    pairs = _scored_pairs(join_lookup(good, masks.select("movie_id"), "movie_id"))
+    return _with_genre_overlap(pairs, PAIR, masks).where(F.col("genre_overlap") > genres_over)
 
 
 def good_rating_pairs(ratings: DataFrame) -> DataFrame:
@@ -147,11 +139,10 @@ def good_rating_pairs(ratings: DataFrame) -> DataFrame:
         .groupBy(*RATING_KEY, "rating")
         .agg(F.count("*").alias("copies"))
         .withColumn("taken", F.explode(F.sequence(F.lit(0), copies - 1, piece)))
-        .select(*RATING_KEY, "rating", F.least(piece, copies - F.col("taken")).alias("copies"))
+        .withColumn("copies", F.least(piece, copies - F.col("taken")))
     )
     return (
-        _cell_pairs(pieces)
-        .where(F.col("a.movie_id") < F.col("b.movie_id"))
+        tiled_pairs(materialize(pieces, "pieces"), "user_id", "movie_id")
         .withColumn("copy1", F.explode(F.sequence(F.lit(1), "a.copies")))
         .withColumn("copy2", F.explode(F.sequence(F.lit(1), "b.copies")))
         .select("user_id", "a.movie_id", "b.movie_id", "a.rating", "b.rating")
@@ -168,18 +159,33 @@ def most_similar_to(
 ) -> DataFrame:
     """The movies most similar to ``target``, with both titles.
 
-    Only the target's cell is paired with the rest of each history, so the work is linear.
+    Only the target's cell meets the rest of each history, and only the movies that share enough
+    genres with it, so the work is linear in a small part of the ratings.
     """
-    cells = _genre_cells(ratings, movies, known_genre_mask(), thresholds.genres)
-    cell = F.struct("movie_id", "mask", *CELL_SUMS)
     is_target = F.col("movie_id") == F.lit(target)
-    of_target = cells.where(is_target).select("user_id", cell.alias("a"))
-    of_others = cells.where(~is_target).select("user_id", cell.alias("b"))
-    scored = _scored_with_genres(of_target.join(of_others, "user_id"), thresholds.genres)
-    candidates = scored.where(thresholds.passed()).withColumnsRenamed(dict(zip(PAIR, LISTED_PAIR)))
-    listed = _named_lists(candidates, movies, count).withColumnRenamed("movie_id", "target_id")
-    named = with_titles(listed, movies, "target_id", "target_title")
-    return named.select("target_id", "target_title", *listed.columns[1:]).orderBy("place")
+    title, mask = movies.where(is_target).select("title", known_genre_mask()).first() or (None, None)
+    overlap = genre_overlap(known_genre_mask(), F.lit(mask).cast("int")).alias("genre_overlap")
+    eligible = movies.where(~is_target).select("movie_id", "title", overlap)
+    eligible = eligible.where(F.col("genre_overlap") > thresholds.genres)
+
+    good = good_ratings(ratings)
+    of_target = rating_cells(good.where(is_target)).alias("target")
+    of_others = rating_cells(join_lookup(good, eligible.select("movie_id"), "movie_id"))
+    sums = (
+        F.sum(F.col(f"target.{first}") * F.col(f"other.{second}")).alias(name)
+        for name, (first, second) in PRODUCTS.items()
+    )
+    candidates = (
+        of_target.join(of_others.alias("other"), "user_id")
+        .groupBy(F.col("target.movie_id").alias("target_id"), "other.movie_id")
+        .agg(*sums)
+        .withColumns({"score": _score(), "target_title": F.lit(title).cast("string")})
+        .join(eligible, "movie_id")
+        .where(thresholds.passed())
+        .withColumnsRenamed({"movie_id": "similar_id", "title": "similar_title"})
+    )
+    best = top_per_group(candidates, ["target_id"], _best_first("score"), count)
+    return best.select("target_id", "target_title", *LIST_ENTRY).orderBy("place")
 
 
 def most_similar_to_each(
@@ -190,18 +196,18 @@ def most_similar_to_each(
 ) -> DataFrame:
     """The most similar movies, with their titles, for every movie that has any."""
     kept = genre_pairs(ratings, movies, thresholds.genres).where(thresholds.passed())
-    return _named_lists(both_directions(kept, PAIR, LISTED_PAIR), movies, count)
+    named = with_titles(_best(kept, "score", count), movies, "similar_id", "similar_title")
+    return named.select("movie_id", *LIST_ENTRY)
 
 
-def _best(candidates: DataFrame, score: str, count: int) -> DataFrame:
-    return top_per_group(candidates, ["movie_id"], [comparable(score).desc(), "similar_id"], count)
+def _best_first(score: str) -> list[Column | str]:
+    return [comparable(score).desc(), "similar_id"]
 
 
-def _named_lists(candidates: DataFrame, movies: DataFrame, count: int) -> DataFrame:
-    named = with_titles(_best(candidates, "score", count), movies, "similar_id", "similar_title")
-    return named.select(
-        "movie_id", "place", "similar_id", "similar_title", "score", "num_pairs", "genre_overlap"
-    )
+def _best(pairs: DataFrame, score: str, count: int) -> DataFrame:
+    """Each movie's ``count`` best pairs. A pair is a candidate for both its movies."""
+    candidates = both_directions(pairs, PAIR, LISTED_PAIR)
+    return top_per_group(candidates, ["movie_id"], _best_first(score), count)
 
 
 def boosted_by_genre(
@@ -217,7 +223,7 @@ def boosted_by_genre(
         .where(F.col("num_pairs") > pairs_over)
         .withColumn("boosted_score", F.col("score") * (1 + genre_weight * F.col("genre_overlap")))
     )
-    return _best(both_directions(kept, PAIR, LISTED_PAIR), "boosted_score", count).select(
+    return _best(kept, "boosted_score", count).select(
         "movie_id", "place", "similar_id", "score", "num_pairs", "genre_overlap", "boosted_score"
     )
 
@@ -282,42 +288,33 @@ def stored_pairs_of(store: Store, movie_id: int) -> DataFrame:
     """One movie's partners in the table that :func:`build_pair_table` wrote, best first."""
     pairs = store.read(PAIRS).where((F.col("movie1") == movie_id) | (F.col("movie2") == movie_id))
     own = both_directions(pairs, PAIR, LISTED_PAIR).where(F.col("movie_id") == movie_id)
-    return own.orderBy(comparable("score").desc(), "similar_id")
+    return own.orderBy(_best_first("score"))
 
 
 def store_pair_sums(spark: SparkSession, ratings_path: str, output_path: str) -> Store:
     """Start the tables of cells and pair sums that :func:`refresh_pair_sums` keeps up to date."""
-    cells = rating_cells(good_ratings(RATINGS.read(spark, ratings_path)))
+    cells = materialize(rating_cells(good_ratings(RATINGS.read(spark, ratings_path))), "cells")
     store = Store(spark, output_path)
-    sums = _sum_by_pair(_cell_pairs(cells)).withColumn("score", _score())
-    store.start({CELLS: cells, PAIR_SUMS: sums})
+    store.start({CELLS: cells, PAIR_SUMS: pair_sums(cells)})
     return store
 
 
 def added_pair_sums(stored_cells: DataFrame, new_cells: DataFrame) -> DataFrame:
     """What ``new_cells`` add to the ``SUMS`` of each pair of movies.
 
-    Only the users with new cells are looked at, and of their pairs only those with a new cell.
+    Only the users with new cells are looked at: their sums now, less their sums before.
     """
-    earlier = stored_cells.join(new_cells, "user_id", "left_semi").withColumn("is_old", F.lit(True))
-    is_old = F.col("is_old")
+    earlier = join_lookup(stored_cells, new_cells.select("user_id").distinct(), "user_id")
     cells = (
-        earlier.unionByName(new_cells.withColumn("is_old", F.lit(False)))
+        earlier.withColumns({f"old_{name}": F.col(name) for name in CELL_SUMS})
+        .unionByName(new_cells.withColumns({f"old_{name}": F.lit(0) for name in CELL_SUMS}))
         .groupBy(RATING_KEY)
-        .agg(
-            F.bool_and(is_old).alias("unchanged"),
-            F.struct(*(F.sum(name).alias(name) for name in CELL_SUMS)).alias("now"),
-            F.struct(*(F.sum(F.col(n) * is_old.cast("int")).alias(n) for n in CELL_SUMS)).alias("old"),
-        )
-    )
-    # Changed cells sort first, so a pair has a changed cell exactly if its first one is.
-    touched = tiled_pairs(cells, ["user_id"], ["unchanged", "movie_id"]).where("NOT a.unchanged")
-    a, b, in_order = F.col("a"), F.col("b"), F.col("a.movie_id") < F.col("b.movie_id")
-    low, high = F.when(in_order, a).otherwise(b), F.when(in_order, b).otherwise(a)
-    now, old = _pair_terms(low["now"], high["now"]), _pair_terms(low["old"], high["old"])
-    return touched.groupBy(low["movie_id"].alias("movie1"), high["movie_id"].alias("movie2")).agg(
-        *(F.sum(now[name] - old[name]).alias(name) for name in SUMS)
+        .agg(*(F.sum(age + name).alias(age + name) for age in ("", "old_") for name in CELL_SUMS))
     )
+    before = {f"old_{name}": (f"old_{a}", f"old_{b}") for name, (a, b) in PRODUCTS.items()}
+    sums = cooccurrence(materialize(cells, "cells"), "user_id", "movie_id", PRODUCTS | before)
+    added = sums.select(*ITEMS, *(F.col(name) - F.col(f"old_{name}") for name in SUMS))
+    return added.toDF(*PAIR, *SUMS).where(F.col("num_pairs") > 0)
 
 
 def refresh_pair_sums(spark: SparkSession, input_path: str, output_path: str) -> Store:
@@ -327,7 +324,7 @@ def refresh_pair_sums(spark: SparkSession, input_path: str, output_path: str) ->
     """
     store = Store(spark, output_path)
     delivery = new_delivery(store, RATINGS, input_path)
-    checked = check_ratings(delivery.lines)
+    checked = staged(check_ratings(delivery.lines), RATINGS.schema.names)
     new_cells = materialize(rating_cells(good_ratings(accepted(checked))), "cells")
     added = added_pair_sums(store.read(CELLS), new_cells)
     stored = store.read(PAIR_SUMS).withColumnsRenamed({n: f"old_{n}" for n in (*SUMS, "score")})

@@ -1,11 +1,12 @@
 """Reports over stored access logs. The parsing and the window counts also serve the streams."""
 
 import datetime
+import math
 from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions import weblog
@@ -14,12 +15,13 @@ from tallyworks.operators.columns import with_columns_once
 from tallyworks.operators.quantiles import approximate_percentiles
 from tallyworks.operators.ranking import top_per_group
 from tallyworks.sources.logs import read_log
-from tallyworks.sources.tables import read_table, small_table, table_path
+from tallyworks.sources.tables import read_table, table_path
 from tallyworks.storage.scratch import scratch_folder
 from tallyworks.storage.store import ReplacePartitions, Store
 
 COUNTS = "counts"
-HEAVY_SCHEMA = "endpoint string, estimated_hits bigint, total_lines bigint"
+# The sketch of heavy endpoints tracks this many endpoints for each one that could be heavy.
+SKETCH_ENTRIES_PER_HEAVY = 100
 # The bands of a line's delay, each with its upper limit in seconds.
 DELAY_BANDS = {"within_10s": 10, "within_1m": 60, "within_10m": 600}
 
@@ -159,21 +161,20 @@ def lateness(lines: DataFrame, slot_seconds: int = SlidingWindows.slide_seconds)
 
 
 def heavy_endpoints(lines: DataFrame, share: float = 0.01) -> DataFrame:
-    """The endpoints with more than ``share`` of all lines, in memory that only ``share`` sets.
+    """The endpoints with more than ``share`` of all lines, in one pass and in fixed memory.
 
-    A frequent-items sketch names at most 1 / ``share`` suspects and misses no heavy endpoint. A
-    second pass counts just those, with all other endpoints in one group, and drops false alarms.
+    Each task sends one frequent-items sketch. It misses no heavy endpoint, and an estimate is too
+    high by less than a thirtieth of ``share`` of the lines.
     """
-    endpoints = parse_lines(lines).select("endpoint")
-    suspects = endpoints.freqItems(["endpoint"], share).first()[0]
-    counts = (
-        endpoints.groupBy(F.when(F.col("endpoint").isin(suspects), F.col("endpoint")))
-        .count()
-        .collect()
+    most_heavy = math.ceil(1 / share)
+    tracked = SKETCH_ENTRIES_PER_HEAVY * most_heavy
+    top = F.call_function("approx_top_k", "endpoint", F.lit(most_heavy), F.lit(tracked))
+    return (
+        parse_lines(lines)
+        .agg(top.alias("top"), F.count("*").alias("total_lines"))
+        .select(F.inline("top").alias("endpoint", "estimated_hits"), "total_lines")
+        .where(F.col("estimated_hits") > share * F.col("total_lines"))
     )
-    total = sum(hits for _, hits in counts)
-    heavy = [(name, hits, total) for name, hits in counts if name is not None and hits > share * total]
-    return small_table(lines.sparkSession, heavy, HEAVY_SCHEMA)
 
 
 def size_percentiles(

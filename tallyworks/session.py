@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 T = TypeVar("T")
 
 SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -35,8 +36,8 @@ def build_session(
 
 
 def is_local(spark: SparkSession) -> bool:
-    """Whether all of the session's tasks run in one process."""
-    return spark.sparkContext.master.partition("[")[0] == "local"
+    """Whether all of the session's tasks run on this machine."""
+    return spark.sparkContext.master.partition("[")[0] in ("local", "local-cluster")
 
 
 def shuffle_width(spark: SparkSession) -> int:

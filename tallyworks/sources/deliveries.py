@@ -9,17 +9,20 @@ import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.sources.feeds import Feed
 from tallyworks.sources.lines import text_lines
 from tallyworks.sources.tables import is_parquet
-from tallyworks.storage.store import Append, Change, Store
+from tallyworks.storage.scratch import materialize
+from tallyworks.storage.store import Append, Change, Distribute, Store
 
 LOADED_FILES = "loaded_files"
 QUARANTINE = "quarantine"
 OK = "ok"
+# What it takes to find a rejected line and repair it.
+QUARANTINE_COLUMNS = ("line_id", "file_name", "raw_line", "verdict")
 
 
 def accepted(checked: DataFrame) -> DataFrame:
@@ -28,9 +31,20 @@ def accepted(checked: DataFrame) -> DataFrame:
 
 
 def quarantined(checked: DataFrame, also: Sequence[str] = ()) -> DataFrame:
-    """The lines with any other ``verdict``, with what it takes to find and repair them."""
-    rejected = checked.where(F.col("verdict") != OK)
-    return rejected.select("line_id", "file_name", "raw_line", "verdict", *also)
+    """The lines with any other ``verdict``."""
+    return checked.where(F.col("verdict") != OK).select(*QUARANTINE_COLUMNS, *also)
+
+
+def rejection_columns() -> list[Column]:
+    """The ``verdict``, and the other quarantine columns for rejected lines only."""
+    is_rejected = F.col("verdict") != OK
+    origin = (F.when(is_rejected, F.col(name)).alias(name) for name in QUARANTINE_COLUMNS[:-1])
+    return [*origin, F.col("verdict")]
+
+
+def staged(checked: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Checked lines as a narrow stored table, so that using both kinds parses them only once."""
+    return materialize(checked.select(*rejection_columns(), *columns), "checked")
 
 
 @dataclass(frozen=True)
@@ -41,6 +55,15 @@ class Delivery:
     files: DataFrame
     lines: DataFrame
 
+    def load(
+        self, checked: DataFrame, table: str, columns: Sequence[str], also: Sequence[str] = ()
+    ) -> Store:
+        """In one pass, add accepted lines to ``table`` and quarantine the others with ``also``."""
+        target = F.when(F.col("verdict") == OK, table).otherwise(QUARANTINE)
+        wanted = {table: ["line_id", *columns], QUARANTINE: [*QUARANTINE_COLUMNS, *also]}
+        self.commit({table: Distribute(checked, target, wanted)})
+        return self.store
+
     def commit(self, changes: Mapping[str, Change], rejected: DataFrame | None = None) -> None:
         """Apply ``changes``, quarantine the ``rejected`` lines and mark the files as taken."""
         bookkeeping = {LOADED_FILES: Append(self.files)}

@@ -18,6 +18,7 @@ from pyspark.sql.types import (
 from tallyworks.functions import fields
 from tallyworks.functions.genres import GENRE_COLUMNS
 from tallyworks.operators.columns import with_columns_once
+from tallyworks.operators.joins import join_lookup
 from tallyworks.operators.latest import latest_per_key
 from tallyworks.sources.lines import (
     UTF_8,
@@ -28,6 +29,7 @@ from tallyworks.sources.lines import (
     text_lines,
 )
 from tallyworks.sources.tables import is_parquet
+from tallyworks.storage.scratch import materialize
 from tallyworks.storage.store import Store
 
 
@@ -101,29 +103,34 @@ class Feed:
         """
         if not self.header:
             return self.parse(_filled(lines))
-        names = F.transform("names", F.lower)
-        found = F.array(*(F.array_position(names, name.lower()) - 1 for name in self.header))
-        layouts = self.headers(lines).select(
-            "file_name", F.when(F.array_max(found) >= 0, found.cast("array<int>")).alias("layout")
-        )
+        layouts = self._unusual_layouts(lines)
+        if layouts.isEmpty():
+            return self.parse(self.data_lines(lines))
         positions = [F.coalesce(F.col("layout")[n], F.lit(n)) for n in range(len(self.header))]
-        data = self.data_lines(lines).join(layouts, "file_name", "left")
+        data = join_lookup(self.data_lines(lines), layouts, "file_name", "left")
         return self.parse(data, positions).drop("layout")
 
+    def _unusual_layouts(self, lines: DataFrame) -> DataFrame:
+        """For the files that differ from the declared order, each column's position or -1."""
+        names = F.transform("names", F.lower)
+        found = F.array(*(F.array_position(names, name.lower()) - 1 for name in self.header))
+        declared = F.lit(list(range(len(self.header))))
+        layouts = self.headers(lines).select("file_name", found.cast("array<int>").alias("layout"))
+        unusual = layouts.where((F.array_max("layout") >= 0) & (F.col("layout") != declared))
+        return materialize(unusual, "layouts")
+
     def parse(self, lines: DataFrame, positions: Sequence[Column] | None = None) -> DataFrame:
         """Every line with its ``fields`` and the schema's columns, null where unreadable."""
-        cut = with_columns_once(lines, fields=self.split(F.col("raw_line")))
-        values = {
-            column.name: fields.read_as(self.field(position), column.dataType)
-            for column, position in zip(self.schema, positions or range(len(self.schema)))
-        }
-        return with_columns_once(cut, **values)
+        cut = lines.withColumn("fields", self.split(F.col("raw_line")))
+        texts = dict(zip(self.schema.names, map(self.field, positions or range(len(self.schema)))))
+        values = {c.name: fields.read_as(F.col(c.name), c.dataType) for c in self.schema}
+        return with_columns_once(cut.withColumns(texts), fields=F.col("fields"), **values)
 
     def headers(self, lines: DataFrame) -> DataFrame:
         """``file_name`` and the column ``names`` of each file that has a first line."""
         first_lines = _filled(_without_file_marks(lines.where("is_first")))
         names = F.transform(self.split(F.col("raw_line")), lambda name: F.trim(self.content(name)))
-        return first_lines.select("file_name", names.alias("names"))
+        return with_columns_once(first_lines, names=names).select("file_name", "names")
 
     def data_lines(self, lines: DataFrame) -> DataFrame:
         """The lines below the header that are not blank, without file marks."""

@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from tallyworks.sources.lines import stream_lines
 from tallyworks.sources.tables import is_parquet, table_path
 
+# Streaming jobs expect the log in order of arrival, give or take this much.
+DISORDER_SECONDS = 60
+
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:
     """A Parquet table of log lines, or text files, whose lines arrived when they were written."""
@@ -19,6 +22,11 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def in_arrival_order(lines: DataFrame) -> DataFrame:
+    """Mark a stream of lines as ordered, which lets Spark forget what can no longer change."""
+    return lines.withWatermark("arrived_at", f"{DISORDER_SECONDS} seconds")
+
+
 def stream_log_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """A data folder's stored log as a stream of one batch, so its file order does not matter."""
     return stream_lines(spark, table_path(data_dir, "access_log"))

@@ -7,14 +7,15 @@ a time.
 """
 
 import json
-from collections import deque
+from collections import defaultdict, deque
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import partial, reduce
+from operator import or_
 from typing import Any
 
 from pyspark.ml.util import MLWritable
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,6 +25,7 @@ from tallyworks.storage.files import OwnPaths, child, list_names, read_text
 
 VERSIONS_FOLDER = "_versions"
 DELETED = "_deleted"
+PART = "part"
 # A table's pending upserts are folded into one folder when there are more than this many.
 MAX_PENDING_UPSERTS = 8
 # A long-running writer keeps this many of its own versions for readers that are still at work.
@@ -44,6 +46,18 @@ class Append:
     rows: DataFrame
 
 
+@dataclass(frozen=True)
+class Distribute:
+    """In a single pass, each of ``rows`` is added to the table that its ``target`` names.
+
+    ``columns`` says which columns each of those tables takes.
+    """
+
+    rows: DataFrame
+    target: Column
+    columns: Mapping[str, Sequence[str]]
+
+
 @dataclass(frozen=True)
 class Upsert:
     """``rows``, unique on the non-null ``key``, take the place of stored rows or are added.
@@ -58,7 +72,7 @@ class Upsert:
 
 @dataclass(frozen=True)
 class ReplacePartitions:
-    """For each value of ``column`` in ``rows`` or in ``values``, ``rows`` replace what is stored."""
+    """``rows`` replace what is stored for each value of ``column`` in them or in ``values``."""
 
     rows: DataFrame
     column: str
@@ -72,7 +86,7 @@ class SaveModel:
     model: MLWritable
 
 
-Change = Replace | Append | Upsert | ReplacePartitions | SaveModel
+Change = Replace | Append | Distribute | Upsert | ReplacePartitions | SaveModel
 
 
 @dataclass(frozen=True)
@@ -84,6 +98,10 @@ class _Table:
     key: list[str] = field(default_factory=list)
 
 
+def _table(rows: DataFrame, folders: list[str], key: Sequence[str] = ()) -> _Table:
+    return _Table(rows.schema.jsonValue(), folders, list(key))
+
+
 class Store:
     """The tables under ``root`` as they were when this object was made or last committed."""
 
@@ -136,7 +154,7 @@ class Store:
     def commit(self, changes: Mapping[str, Change], **notes: Any) -> None:
         """Write all ``changes``, then publish them and the JSON-ready ``notes`` as one version."""
         writes = [partial(self._write, name, change) for name, change in changes.items()]
-        tables = self._tables | dict(zip(changes, run_together(self.spark, writes)))
+        tables = reduce(or_, run_together(self.spark, writes), self._tables)
         notes = self.notes | notes
         listing = {"notes": notes, "tables": {name: asdict(t) for name, t in tables.items()}}
         version_file = self._version_file(self.version + 1)
@@ -150,34 +168,57 @@ class Store:
     def _version_file(self, version: int) -> str:
         return child(self.root, VERSIONS_FOLDER, f"{version:012d}.json")
 
-    def _write(self, name: str, change: Change) -> _Table:
+    def _write(self, name: str, change: Change) -> dict[str, _Table]:
+        """Write a change to a new folder, and return the tables as they will be with it."""
         path = self._own_paths.new_folder(child(self.root, name), f"v{self.version + 1}")
         folder = child(name, path.rpartition("/")[2])
-        if isinstance(change, SaveModel):
-            change.model.save(path)
-            return _Table({}, [folder])
-
-        schema = change.rows.schema.jsonValue()
-        stored = self._tables[name].folders if name in self._tables else []
-        if isinstance(change, ReplacePartitions):
-            # The folders are named after a copy, so that the column itself stays in the files.
-            label = f"by_{change.column}"
-            labelled = change.rows.withColumn(label, F.col(change.column))
-            labelled.write.partitionBy(label).parquet(path)
-            written = [part for part in list_names(self.spark, path) if part.startswith(label)]
-            replaced = {*written, *(f"{label}={value}" for value in change.values)}
-            kept = [part for part in stored if part.rpartition("/")[2] not in replaced]
-            return _Table(schema, kept + [child(folder, part) for part in written])
-
-        change.rows.write.parquet(path)
-        if isinstance(change, Replace):
-            return _Table(schema, [folder])
-        if isinstance(change, Append):
-            return _Table(schema, [*stored, folder])
-        table = _Table(schema, [*stored, folder], list(change.key))
-        if len(stored) > MAX_PENDING_UPSERTS:
-            return self._write(name, Replace(self._read(table)))
-        return table
+        match change:
+            case SaveModel(model):
+                model.save(path)
+                return {name: _Table({}, [folder])}
+            case Replace(rows):
+                rows.write.parquet(path)
+                return {name: _table(rows, [folder])}
+            case Append(rows):
+                rows.write.parquet(path)
+                return {name: _table(rows, [*self._stored(name), folder])}
+            case Upsert(rows, key):
+                rows.write.parquet(path)
+                table = _table(rows, [*self._stored(name), folder], key)
+                if len(self._stored(name)) > MAX_PENDING_UPSERTS:
+                    return self._write(name, Replace(self._read(table)))
+                return {name: table}
+            case ReplacePartitions(rows, column, values):
+                parts = self._write_parts(rows.withColumn(PART, F.col(column)), folder)
+                replaced = {*parts, *values}
+                kept = [old for old in self._stored(name) if old.rpartition("=")[2] not in replaced]
+                return {name: _table(rows, [*kept, *parts.values()])}
+            case Distribute():
+                return self._distribute(change, folder)
+
+    def _distribute(self, change: Distribute, folder: str) -> dict[str, _Table]:
+        takers = defaultdict(list)
+        for name, columns in change.columns.items():
+            for column in columns:
+                takers[column].append(name)
+        values = (F.when(F.col(PART).isin(takers[c]), F.col(c)).alias(c) for c in takers)
+        labelled = change.rows.withColumn(PART, change.target).select(PART, *values)
+        parts = self._write_parts(labelled, folder)
+        tables = {}
+        for name, columns in change.columns.items():
+            added = [parts[name]] if name in parts else []
+            tables[name] = _table(change.rows.select(*columns), self._stored(name) + added)
+        return tables
+
+    def _write_parts(self, rows: DataFrame, folder: str) -> dict[str, str]:
+        """Write one subfolder for each value of the column ``PART``, and return them by value."""
+        path, prefix = child(self.root, folder), f"{PART}="
+        rows.write.partitionBy(PART).parquet(path)
+        parts = (name for name in list_names(self.spark, path) if name.startswith(prefix))
+        return {part.removeprefix(prefix): child(folder, part) for part in parts}
+
+    def _stored(self, name: str) -> list[str]:
+        return self._tables[name].folders if name in self._tables else []
 
     def _read(self, table: _Table) -> DataFrame:
         rows = self._overlaid(table)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tallyworks.functions import weblog
 from tallyworks.functions.weblog import SlidingWindows
@@ -9,20 +10,19 @@ from tallyworks.operators.columns import with_columns_once
 from tallyworks.plans.weblogs import parse_lines, sliding_endpoint_counts
 from tallyworks.sources.deliveries import OK, accepted, quarantined
 from tallyworks.sources.logs import stream_log_table
+from tallyworks.storage.scratch import materialize
 from tallyworks.storage.store import Replace
 from tallyworks.streaming.sink import Sink, StreamJob
 
 
-def ranked_counts(
-    lines: DataFrame, wall_clock: bool = False, windows: SlidingWindows = SlidingWindows()
-) -> DataFrame:
-    """The sliding counts of every endpoint, busiest first.
-
-    Lines count at their ``arrived_at`` or, with ``wall_clock``, at the moment they are read.
-    """
+def _monitored_counts(lines: DataFrame, wall_clock: bool, windows: SlidingWindows) -> DataFrame:
     if wall_clock:
         lines = lines.withColumn("arrived_at", F.current_timestamp())
-    return sliding_endpoint_counts(lines, windows=windows).orderBy(F.desc("hits"))
+    return sliding_endpoint_counts(lines, windows=windows)
+
+
+def _busiest_first(counts: DataFrame) -> DataFrame:
+    return counts.orderBy(F.desc("hits"))
 
 
 def start_monitor(
@@ -31,14 +31,30 @@ def start_monitor(
     wall_clock: bool = False,
     windows: SlidingWindows = SlidingWindows(),
 ) -> StreamJob:
-    """Publish the complete table of :func:`ranked_counts` after each batch.
+    """After each batch, publish the sliding counts of every endpoint, busiest first.
 
-    No line is too late and no window is forgotten, so the table grows for as long as the job runs.
+    Lines count at their ``arrived_at`` or, with ``wall_clock``, at the moment they are read. No
+    line is too late and no window is forgotten, so the table grows for as long as the job runs.
     :func:`start_closed_windows` is the form to leave running indefinitely.
     """
-    counts = ranked_counts(lines, wall_clock, windows)
-    job = sink.commit_batches(counts, "endpoint_counts", "complete", Replace)
-    return StreamJob(job.queries, lambda: job.read().orderBy(F.desc("hits")))
+
+    def sorted_table(counts: DataFrame) -> Replace:
+        # A sort samples its input first, which would update all of the state a second time.
+        return Replace(_busiest_first(materialize(counts, "counts")))
+
+    counts = _monitored_counts(lines, wall_clock, windows)
+    job = sink.commit_batches(counts, "endpoint_counts", "complete", sorted_table)
+    return StreamJob(job.queries, lambda: _busiest_first(job.read()))
+
+
+def start_console_monitor(
+    lines: DataFrame,
+    sink: Sink,
+    wall_clock: bool = False,
+    windows: SlidingWindows = SlidingWindows(),
+) -> StreamingQuery:
+    """As :func:`start_monitor`, but print the top of the table instead of storing it."""
+    return sink.console(_busiest_first(_monitored_counts(lines, wall_clock, windows)), "counts")
 
 
 def start_closed_windows(

@@ -1,42 +1,43 @@
 """Cleaning the raw log stream for other jobs: dropping resent lines, and archiving typed ones."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions import weblog
-from tallyworks.operators.columns import with_columns_once
 from tallyworks.sources.deliveries import QUARANTINE
-from tallyworks.sources.logs import stream_log_table
+from tallyworks.sources.logs import in_arrival_order, stream_log_table
 from tallyworks.storage.store import Append
 from tallyworks.streaming.sink import Sink, StreamJob
 
 ARCHIVE = "archive"
 # A whole line of the common or the combined log format, and what its groups hold.
 FULL_LINE_PATTERN = (
-    r'(\S+) \S+ \S+ \[([^\]]+)\] "([^"]*)" (\d{3}) (\d{1,18}|-)(?: "([^"]*)" "([^"]*)")?'
+    rf"(\S+) \S+ \S+ \[({weblog.ANY_TIME})\] "
+    r'"([^"]*)" (\d{3}) (\d{1,18}|-)(?: "([^"]*)" "([^"]*)")?'
 )
 ARCHIVE_FIELDS = ("host", "logged_at", "request", "status", "content_size", "referrer", "agent")
+GROUPS_JOINED = '$2"$3"$4"$5"$6"$7'
 
 
 def archive_records(lines: DataFrame) -> DataFrame:
     """Each line on its ``shelf``: typed, with UTC date and hour, or in quarantine with its text."""
     line = F.trim("raw_line")
+    # One match yields all fields after the host. They are joined by quotes, which none can hold,
+    # and are all empty for a line of another format.
+    any_line = rf"(?s)\A(?:{FULL_LINE_PATTERN}|.*)\z"
+    cut = lines.withColumn("parts", F.split(F.regexp_replace(line, any_line, GROUPS_JOINED), '"'))
+    written = {name: F.get("parts", index) for index, name in enumerate(ARCHIVE_FIELDS[1:])}
 
-    def written(field: str) -> Column:
-        return F.regexp_extract(line, rf"\A{FULL_LINE_PATTERN}\z", ARCHIVE_FIELDS.index(field) + 1)
-
-    time = written("logged_at")
-    logged_at = F.when(time.rlike(rf"\A{weblog.ANY_TIME}\z"), weblog.instant(time))
     is_valid, is_combined = F.col("logged_at").isNotNull(), line.endswith('"')
     values = {
         "host": F.substring_index(line, " ", 1),
-        "request": written("request"),
-        "status": written("status").cast("int"),
-        "content_size": F.nullif(written("content_size"), F.lit("-")).cast("long"),
-        "referrer": F.when(is_combined, written("referrer")),
-        "agent": F.when(is_combined, written("agent")),
+        "request": written["request"],
+        "status": written["status"].cast("int"),
+        "content_size": F.nullif(written["content_size"], F.lit("-")).cast("long"),
+        "referrer": F.when(is_combined, written["referrer"]),
+        "agent": F.when(is_combined, written["agent"]),
     }
-    return with_columns_once(lines, logged_at=logged_at).select(
+    return cut.withColumn("logged_at", weblog.instant(written["logged_at"])).select(
         "line_id",
         "file_name",
         "logged_at",
@@ -75,20 +76,20 @@ def start_resend_filter(lines: DataFrame, sink: Sink, memory_seconds: int = 3600
     in_later_slot = arrived_at >= F.col("window.start") + memory
     # The batch's own time, which a replay keeps, tells a first line from one that was passed on.
     this_batch = F.current_timestamp()
-    sighting = F.struct("batch", "arrived_at", "line_id")
+    sighting = F.struct("batch", "arrived_at", "line_id", "raw_line")
     two_slots = weblog.SlidingWindows(2 * memory_seconds, memory_seconds)
     kept = (
-        lines.withWatermark("arrived_at", "0 seconds")
+        in_arrival_order(lines)
         .withColumn("batch", this_batch)
         .withColumn("window", two_slots.over("arrived_at"))
-        .groupBy("window", "raw_line")
+        .groupBy(F.unhex(F.sha2("raw_line", 256)), "window")
         .agg(
             F.min(F.when(in_later_slot, sighting)).alias("first"),
             F.max(F.when(~in_later_slot, arrived_at)).alias("last_before"),
         )
         .where(first.batch == this_batch)
         .where(F.col("last_before").isNull() | (first.arrived_at > F.col("last_before") + memory))
-        .select("first.line_id", "first.arrived_at", "raw_line")
+        .select("first.line_id", "first.arrived_at", "first.raw_line")
     )
     return sink.commit_batches(kept, "kept_lines", "update", Append)
 

@@ -1,7 +1,6 @@
 """Pricing houses as they arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyworks.operators.regression import TREE, RegressionTree, all_finite
 from tallyworks.plans.houses import FEATURES, known_price, train_price_tree, with_predicted_price

@@ -2,10 +2,14 @@
 
 A streaming aggregate can keep the latest rating of each user and movie, but cannot say which rating
 that one displaced. This operator does, so that sums downstream can take the old one back.
+
+One entry of the state covers a range of user ids by a range of movie ids. That bounds its size
+whatever the skew. Ratings travel to it in packs, because Python state costs most per row and key.
 """
 
 import sys
 from collections.abc import Iterable, Iterator
+from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -17,13 +21,20 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 # The task code travels with the job, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# One entry of the state covers 2 ** 7 user ids by 2 ** 11 movie ids. That bounds its size whatever
-# the skew, and spares a call into Python for every single rating.
-USER_RANGE_BITS, MOVIE_RANGE_BITS = 7, 11
+USER_RANGE_BITS, MOVIE_RANGE_BITS = 8, 13
+# A task packs this many of its Arrow batches at a time.
+BATCHES_PER_PACKING = 50
 
-# A rating as five integers. Of two with the same ids, the one that sorts last wins.
-FIELDS = ["user_id", "movie_id", "has_time", "rated_at", "rating"]
-MOVIE, RATING = FIELDS.index("movie_id"), FIELDS.index("rating")
+# A packed rating. Of two with the same ids, the one that sorts last by these fields wins.
+RECORD = np.dtype(
+    [
+        ("user_id", "<i8"),
+        ("movie_id", "<i8"),
+        ("has_time", "?"),
+        ("rated_at", "<i8"),
+        ("rating", "<i4"),
+    ]
+)
 
 
 def rating_revisions(ratings: DataFrame) -> DataFrame:
@@ -32,52 +43,51 @@ def rating_revisions(ratings: DataFrame) -> DataFrame:
     ``ratings`` is a stream whose rows have both ids and a rating. Repeats, and ratings older than
     the current one, yield nothing.
     """
-    encoded = ratings.withColumn("has_time", F.col("rated_at").isNotNull()).fillna({"rated_at": 0})
-    encoded = encoded.select([F.col(name).cast("long") for name in FIELDS])
     return (
-        encoded.mapInPandas(_drop_superseded, encoded.schema)
-        .withColumn("user_range", F.shiftright("user_id", USER_RANGE_BITS))
-        .withColumn("movie_range", F.shiftright("movie_id", MOVIE_RANGE_BITS))
+        ratings.withColumn("has_time", F.col("rated_at").isNotNull())
+        .fillna({"rated_at": 0})
+        .select(*RECORD.names)
+        .mapInPandas(_pack, "user_range bigint, movie_range bigint, pack binary")
         .groupBy("user_range", "movie_range")
         .applyInPandasWithState(
             _revise,
-            outputStructType="movie_id bigint, rating bigint, sign bigint",
+            outputStructType="movie_id array<bigint>, rating array<int>, sign array<bigint>",
             stateStructType="current binary",
             outputMode="append",
             timeoutConf=GroupStateTimeout.NoTimeout,
         )
+        .select(F.inline(F.arrays_zip("movie_id", "rating", "sign")))
     )
 
 
 def _wins(ratings: np.ndarray) -> np.ndarray:
-    """Which rows win for their user and movie; among equal rows, the last."""
-    order = np.lexsort(ratings.T[::-1])
-    ids = ratings[order, :2]
+    """Which ratings win for their user and movie; among equal ones, the last."""
+    order = np.lexsort([ratings[name] for name in reversed(RECORD.names)])
+    users, movies = ratings["user_id"][order], ratings["movie_id"][order]
     wins = np.ones(len(ratings), dtype=bool)
-    wins[order[:-1]] = (ids[1:] != ids[:-1]).any(axis=1)
+    wins[order[:-1]] = (users[1:] != users[:-1]) | (movies[1:] != movies[:-1])
     return wins
 
 
-def _drop_superseded(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Reduce each batch before the shuffle, so that a flood of repeats never reaches one task."""
-    for batch in batches:
-        yield batch[_wins(batch.to_numpy())]
+def _pack(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Pack only winners, so that a flood of repeats is reduced before the shuffle."""
+    for some in batched(batches, BATCHES_PER_PACKING):
+        ratings = np.asarray(pd.concat(some).to_records(index=False), RECORD)
+        ratings = ratings[_wins(ratings)]
+        ranges = [ratings["user_id"] >> USER_RANGE_BITS, ratings["movie_id"] >> MOVIE_RANGE_BITS]
+        by_range = pd.Series(ratings["rating"]).groupby(ranges).indices
+        packs = [(*key, ratings[rows].tobytes()) for key, rows in by_range.items()]
+        yield pd.DataFrame(packs, columns=["user_range", "movie_range", "pack"])
 
 
 def _revise(_: tuple, batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    saved = state.get[0] if state.exists else b""
-    current = np.frombuffer(saved, dtype="<i8").reshape(-1, len(FIELDS))
+    current = np.frombuffer(state.get[0] if state.exists else b"", RECORD)
     for batch in batches:
-        ratings = np.concatenate([batch.to_numpy()[:, : len(FIELDS)], current])
+        arrived = np.frombuffer(b"".join(batch["pack"]), RECORD)
+        ratings = np.concatenate([arrived, current])
         wins = _wins(ratings)
-        signs = wins.astype(np.int64) - (np.arange(len(ratings)) >= len(batch))
-        changed = signs != 0
-        current = ratings[wins]
-        yield pd.DataFrame(
-            {
-                "movie_id": ratings[changed, MOVIE],
-                "rating": ratings[changed, RATING],
-                "sign": signs[changed],
-            }
-        )
-    state.update((current.astype("<i8").tobytes(),))
+        signs = wins.astype(np.int64) - (np.arange(len(ratings)) >= len(arrived))
+        current, changed = ratings[wins], signs != 0
+        revisions = {"movie_id": ratings["movie_id"], "rating": ratings["rating"], "sign": signs}
+        yield pd.DataFrame({name: [values[changed]] for name, values in revisions.items()})
+    state.update((current.tobytes(),))

@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 from tallyworks.functions import weblog
 from tallyworks.functions.weblog import SlidingWindows, window_bounds
 from tallyworks.operators.columns import with_columns_once
-from tallyworks.sources.logs import stream_log_table
+from tallyworks.sources.logs import DISORDER_SECONDS, in_arrival_order, stream_log_table
 from tallyworks.storage.store import DELETED
 from tallyworks.streaming.sink import Sink, StreamJob
 
-DISORDER_SECONDS = 60
 # Sketches of 2 ** 13 registers count hosts with a standard error of about 1.1%.
 HOST_SKETCH_BITS = 13
 
@@ -24,10 +23,6 @@ def _with_host(lines: DataFrame) -> DataFrame:
     return hosted.where(F.col("host") != "")
 
 
-def _in_arrival_order(lines: DataFrame) -> DataFrame:
-    return lines.withWatermark("arrived_at", f"{DISORDER_SECONDS} seconds")
-
-
 def start_error_alerts(
     lines: DataFrame,
     sink: Sink,
@@ -44,7 +39,7 @@ def start_error_alerts(
     answered = with_columns_once(lines, status=weblog.status(F.col("raw_line")))
     is_alert = (F.col("requests") >= min_requests) & (F.col("error_rate") > max_error_rate)
     rates = (
-        _in_arrival_order(answered.where(status.isNotNull()))
+        in_arrival_order(answered.where(status.isNotNull()))
         .groupBy(windows.over("arrived_at"))
         .agg(
             F.count("*").alias("requests"),
@@ -62,7 +57,7 @@ def start_host_bursts(
     """Keep a table of the hosts with over ``max_hits`` lines in a window, from when they pass it."""
     client_error = weblog.is_client_error(weblog.status(F.col("raw_line")))
     bursts = (
-        _in_arrival_order(_with_host(lines).withColumn("client_error", client_error))
+        in_arrival_order(_with_host(lines).withColumn("client_error", client_error))
         .groupBy(windows.over("arrived_at"), "host")
         .agg(F.count("*").alias("hits"), F.count_if("client_error").alias("client_errors"))
         .where(F.col("hits") > max_hits)
@@ -77,7 +72,7 @@ def start_active_hosts(
     """Keep a table of each window's lines and estimated hosts, with one small sketch per window."""
     hosts = F.hll_sketch_estimate(F.hll_sketch_agg("host", HOST_SKETCH_BITS))
     counts = (
-        _in_arrival_order(_with_host(lines))
+        in_arrival_order(_with_host(lines))
         .groupBy(windows.over("arrived_at"))
         .agg(F.count("*").alias("hits"), hosts.alias("estimated_hosts"))
         .select(*window_bounds(), "hits", "estimated_hosts")

@@ -20,6 +20,8 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            # Some tests look at how many rows a stream remembers.
+            "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true",
             # No result may depend on the session's zone, so the tests run in an awkward one.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
         },

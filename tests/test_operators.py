@@ -1,19 +1,22 @@
 """The shared operators against brute force, on inputs with hot keys."""
 
 import random
+from collections import defaultdict
 from itertools import accumulate, combinations
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tallyworks.operators import cooccurrence as cooccurrence_module
 from tallyworks.operators.best_matches import best_matches
+from tallyworks.operators.cooccurrence import cooccurrence
 from tallyworks.operators.graph import connected_components, walk_with_restart
 from tallyworks.operators.joins import BROADCAST_LIMIT_SETTING, fits_broadcast, join_lookup
 from tallyworks.operators.pairs import tiled_pairs
 from tallyworks.operators.quantiles import approximate_percentiles
 from tallyworks.operators.ranking import with_running_totals
-from tallyworks.operators.similar_sets import similar_sets
+from tallyworks.operators.similar_sets import band_layout, similar_sets
 from tallyworks.session import session_settings
 from tallyworks.sources.tables import small_table
 from tests.support import NO_BROADCASTS, assert_rows, rows_of
@@ -31,7 +34,7 @@ def test_tiles_hold_every_pair_once(spark, chunk_size):
     groups = {1: range(23), 2: [5], 3: [2**40, -1, 7, 8]}
     rows = [(group, item, -item) for group, items in groups.items() for item in items]
     members = small_table(spark, rows, "owner int, item bigint, value bigint")
-    pairs = tiled_pairs(members, ["owner"], ["item"], chunk_size)
+    pairs = tiled_pairs(members, "owner", "item", chunk_size)
     expected = [
         (group, a, b, -b) for group, items in groups.items() for a, b in combinations(sorted(items), 2)
     ]
@@ -40,7 +43,57 @@ def test_tiles_hold_every_pair_once(spark, chunk_size):
 
 def test_one_long_history_is_paired_by_many_tasks(spark):
     members = spark.range(2000).select(F.lit(1).alias("owner"), "id")
-    assert largest_partition_share(tiled_pairs(members, ["owner"], ["id"])) < 0.25
+    assert largest_partition_share(tiled_pairs(members, "owner", "id")) < 0.25
+
+
+@pytest.mark.parametrize(
+    "limits",
+    [
+        {},
+        {"SHARD_MEMBERS": 100},
+        {"BLOCK_MEMBERS": 8},
+        {"SHARD_MEMBERS": 150, "BLOCK_MEMBERS": 10, "SLAB_TERMS": 7, "DENSE_SLOTS_PER_TERM": 0},
+    ],
+    ids=["one shard", "many shards", "large groups", "sparse slabs"],
+)
+def test_cooccurrence_equals_brute_force(spark, monkeypatch, limits):
+    for name, limit in limits.items():
+        monkeypatch.setattr(cooccurrence_module, name, limit)
+    chance = random.Random(2)
+    items = [*range(-3, 55), 2**40, 2**62]
+    groups = {owner: [0, *chance.sample(items[4:20], chance.randint(0, 6))] for owner in range(60)}
+    groups |= {-1: items, 2**50: items[5:50]}
+    # The counts are too large for their products to be added exactly as doubles.
+    values = {
+        (owner, item): (chance.randrange(2**28), chance.uniform(-2, 2))
+        for owner, own_items in groups.items()
+        for item in own_items
+    }
+    terms = defaultdict(list)
+    for owner, own_items in groups.items():
+        for a, b in combinations(sorted(own_items), 2):
+            (count_a, weight_a), (count_b, _) = values[owner, a], values[owner, b]
+            terms[a, b].append((1, count_a * count_b, weight_a * count_b))
+
+    rows = [(*key, *value) for key, value in values.items()]
+    members = small_table(spark, rows, "owner bigint, thing bigint, count int, weight double")
+    products = {"counts": ("count", "count"), "mixed": ("weight", "count")}
+    found = cooccurrence(members, "owner", "thing", products, min_shared=2)
+    assert_rows(found, [(*pair, *map(sum, zip(*t))) for pair, t in terms.items() if len(t) >= 2])
+
+
+def test_a_large_group_is_summed_by_more_tasks_than_a_whole_shard(spark, monkeypatch):
+    monkeypatch.setattr(cooccurrence_module, "BLOCK_MEMBERS", 50)
+    members = spark.range(500).select(F.lit(1).alias("group"), F.col("id").alias("item"))
+    tiled, _ = cooccurrence_module.in_tiles(members)
+    tile_sizes = [size for _, size in tiled.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(tile_sizes) == 55 and max(tile_sizes) < 3 * 50
+
+
+def test_bands_grow_with_the_sets_and_keep_their_recall():
+    layouts = [band_layout(sets, 0.7) for sets in (0, 50_000, 10**9 - 1)]
+    assert [hashes for _, hashes in layouts] == [4, 5, 9]
+    assert all(1 - (1 - 0.7**hashes) ** bands > 0.99 for bands, hashes in layouts)
 
 
 def test_running_totals_continue_across_ranges(spark):
