@@ -23,6 +23,7 @@ from tallyworks.plans import (
     evaluation,
     houses,
     loads,
+    pair_tables,
     people,
     recommender,
     similarity,
@@ -47,7 +48,7 @@ MAINTAINED = {
     "people": (people.store_people, people.merge_profiles),
     "ratings": (loads.store_current_ratings, loads.merge_ratings),
     "movies": (loads.store_movies, loads.merge_movies),
-    "pairs": (similarity.store_pair_sums, similarity.refresh_pair_sums),
+    "pairs": (pair_tables.store_pair_sums, pair_tables.refresh_pair_sums),
 }
 MAINTAINED_KIND = argument("kind", "what the stored table holds", choices=MAINTAINED)
 
@@ -123,7 +124,7 @@ def similar(spark: SparkSession, args: Namespace) -> Store:
 @commands.command(RATINGS, MOVIES, OUTPUT)
 def pair_table(spark: SparkSession, args: Namespace) -> Store:
     """Build the table of all movie pairs with score, strength and genre overlap."""
-    return similarity.build_pair_table(spark, args.ratings, args.movies, args.output)
+    return pair_tables.build_pair_table(spark, args.ratings, args.movies, args.output)
 
 
 @commands.command(
@@ -137,7 +138,13 @@ def pair_table(spark: SparkSession, args: Namespace) -> Store:
 def recommend(spark: SparkSession, args: Namespace) -> Store:
     """Train a model and give the named users ten titled movies each."""
     return recommender.recommend_to_users(
-        spark, args.ratings, args.movies, args.output, args.users, args.requests, _fit_settings(args)
+        spark,
+        args.ratings,
+        args.movies,
+        args.output,
+        args.users,
+        args.requests,
+        _fit_settings(args),
     )
 
 

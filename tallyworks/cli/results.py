@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks import plans, streaming
 from tallyworks.cli.commands import Commands, argument, number, path
-from tallyworks.plans.similarity import stored_pairs_of
-from tallyworks.sources.tables import is_parquet
+from tallyworks.plans.pair_tables import stored_pairs_of
+from tallyworks.sources.tables import is_parquet, read_inferred_csv
 from tallyworks.storage.store import Store
 
 commands = Commands()
@@ -19,7 +19,7 @@ commands = Commands()
 PRESENTATION = (
     number("--rows", 20, "how many rows to print"),
     argument("--export", "write all rows to this new folder instead of printing", metavar="PATH"),
-    argument("--format", "format of the export", choices=("parquet", "csv", "json"), default="parquet"),
+    argument("--format", "of the export", choices=("parquet", "csv", "json"), default="parquet"),
 )
 
 
@@ -72,11 +72,18 @@ def show(spark: SparkSession, args: Namespace) -> None:
     elif is_parquet(spark, args.path):
         rows = spark.read.parquet(args.path)
     else:
-        rows = spark.read.csv(args.path, header=True, inferSchema=True, escape='"')
+        rows = read_inferred_csv(spark, args.path)
     print(f"{rows.count()} rows")
     _present(rows.orderBy(args.order_by) if args.order_by else rows, args)
 
 
+@commands.command(argument("path", "a job's output folder"))
+def unused(spark: SparkSession, args: Namespace) -> None:
+    """List the folders that only old versions need; delete them when no job or reader is active."""
+    for folder in Store(spark, args.path).unused_folders():
+        print(folder)
+
+
 @commands.command(
     argument("path", "the output folder of pair-table"),
     argument("--movie", "the movie's id", type=int, required=True, metavar="ID"),

@@ -5,7 +5,7 @@ from argparse import Namespace
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.cli.commands import MODEL, MOVIES, OUTPUT, Commands, argument, number, path, switch
-from tallyworks.functions.weblog import SlidingWindows
+from tallyworks.functions.times import SlidingWindows
 from tallyworks.operators.regression import RegressionTree
 from tallyworks.sources import feeds
 from tallyworks.sources.lines import stream_lines

@@ -37,12 +37,6 @@ def genre_overlap(mask1: Column, mask2: Column) -> Column:
     return F.bit_count(mask1.bitwiseAND(mask2))
 
 
-def genre_subsets(mask: Column) -> Column:
-    """An array of the masks of all non-empty subsets of a mask's genres."""
-
-    def with_and_without(subsets: Column, bit: Column) -> Column:
-        return F.concat(subsets, F.transform(subsets, lambda subset: subset + bit))
-
-    all_bits = F.lit([1 << bit for bit in range(len(GENRE_COLUMNS))])
-    own_bits = F.filter(all_bits, lambda bit: mask.bitwiseAND(bit) != 0)
-    return F.array_remove(F.aggregate(own_bits, F.array(F.lit(0)), with_and_without), 0)
+def genre_flags(mask: Column) -> list[Column]:
+    """A mask's flags in order, each 0 or 1."""
+    return [F.bit_get(mask, F.lit(bit)) for bit in range(len(GENRE_COLUMNS))]

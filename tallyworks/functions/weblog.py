@@ -1,10 +1,8 @@
-"""Fields of access-log lines, and the time windows they are counted in.
+"""Fields of access-log lines.
 
 None of these expressions fails on an odd line, and none depends on the session's time zone.
 """
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,10 +22,6 @@ TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
 # never match. This look-ahead turns such a line away after one pass.
 _FIRST_WORD_ENDS = r"\A(?=\S++\s)"
 
-MICROS_PER_SECOND = 1_000_000
-SECONDS_PER_HOUR = 3600
-SECONDS_PER_DAY = 24 * SECONDS_PER_HOUR
-
 
 def host(line: Column) -> Column:
     """The client's dotted name or address; empty without a match."""
@@ -93,41 +87,3 @@ def instant(text: Column) -> Column:
 def logged_at(line: Column) -> Column:
     """The instant of the line's first log time, with any offset; null if absent or impossible."""
     return instant(F.regexp_extract(line, rf"\[({ANY_TIME})\]", 1))
-
-
-def delay_seconds(logged: Column, arrived: Column) -> Column:
-    """Seconds, with their fraction, from a line's log time to its arrival."""
-    return (F.unix_micros(arrived) - F.unix_micros(logged)) / MICROS_PER_SECOND
-
-
-def slot_start(time: Column, seconds: int) -> Column:
-    """The start of the slot of ``seconds``, counted from the epoch, in which ``time`` lies."""
-    micros = F.unix_micros(time)
-    return F.timestamp_micros(micros - F.pmod(micros, F.lit(seconds * MICROS_PER_SECOND)))
-
-
-def utc_date(time: Column) -> Column:
-    """The date of an instant in UTC."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(time) / SECONDS_PER_DAY).cast("int"))
-
-
-def utc_hour(time: Column) -> Column:
-    """The hour of the day of an instant in UTC."""
-    return (F.pmod(F.unix_seconds(time), F.lit(SECONDS_PER_DAY)) / SECONDS_PER_HOUR).cast("int")
-
-
-@dataclass(frozen=True)
-class SlidingWindows:
-    """Windows that start every ``slide_seconds`` from the epoch and exclude their end."""
-
-    length_seconds: int = 30
-    slide_seconds: int = 10
-
-    def over(self, time: str) -> Column:
-        """The grouping column ``window`` for the timestamp column ``time``."""
-        return F.window(time, f"{self.length_seconds} seconds", f"{self.slide_seconds} seconds")
-
-
-def window_bounds() -> list[Column]:
-    """The ``window`` struct of a grouped result as ``window_start`` and ``window_end``."""
-    return [F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")]

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.operators.ranking import top_per_group
-from tallyworks.session import shuffle_width
+from tallyworks.session import run_together, shuffle_width
 
 # The task code travels with the job, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -46,9 +46,9 @@ def best_matches(
     """
     spark = queries.sparkSession
     queries, candidates = queries.toDF("id", "vector"), candidates.toDF("id", "vector")
-    query_blocks, candidate_blocks = _grid(
-        queries.count(), candidates.count(), max_block_rows, spark.sparkContext.defaultParallelism
-    )
+    sizes = run_together(spark, [queries.count, candidates.count])
+    cores = spark.sparkContext.defaultParallelism
+    query_blocks, candidate_blocks = _grid(*sizes, max_block_rows, cores)
 
     def in_tiles(rows: DataFrame, role: int, query: str | None, candidate: str | None) -> DataFrame:
         return (

@@ -35,6 +35,8 @@ BLOCKS = 4
 TILES_PER_SHARD = BLOCKS * (BLOCKS + 1) // 2
 # A group gets more blocks if it would have over this many members in each.
 BLOCK_MEMBERS = 2048
+# With more tiles than this, a task works through several, one after the other.
+MAX_PARTITIONS = 50_021
 # A task forms about this many terms at a time, which fit a processor's cache.
 SLAB_TERMS = 1 << 16
 # Terms are added in a dense array if it has at most this many slots for each of them.
@@ -66,13 +68,14 @@ def cooccurrence(
         name: "bigint" if types[first] == types[second] == "bigint" else "double"
         for name, (first, second) in products.items()
     }
-    tiled, is_one_shard = in_tiles(
+    tiled, tiles = in_tiles(
         members.select(
             F.col(group).cast("bigint").alias("group"),
             F.col(item).cast("bigint").alias("item"),
             *(F.col(name).cast(data_type) for name, data_type in types.items()),
         )
     )
+    is_one_shard = tiles == TILES_PER_SHARD
 
     def sum_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if tile := list(batches):
@@ -80,7 +83,11 @@ def cooccurrence(
                 yield sums.filter(sums["shared"].to_numpy() >= min_shared) if is_one_shard else sums
 
     schema = ", ".join(["item1 bigint, item2 bigint", *map(" ".join, sum_types.items())])
-    tile_sums = tiled.mapInArrow(sum_tile, schema)
+    if tiles <= MAX_PARTITIONS:
+        # Each tile has a partition to itself, which spares the sort that grouping needs.
+        tile_sums = tiled.drop("tile").mapInArrow(sum_tile, schema)
+    else:
+        tile_sums = tiled.groupBy("tile").applyInArrow(sum_tile, schema)
     if is_one_shard:
         return tile_sums
     totals = tile_sums.groupBy("item1", "item2").agg(*(F.sum(n).alias(n) for n in sum_types))
@@ -88,7 +95,7 @@ def cooccurrence(
 
 
 def in_tiles(members: DataFrame) -> tuple[DataFrame, bool]:
-    """The members with their ``side``, one partition per tile, and whether all are in one shard."""
+    """Each member in every ``tile`` that needs it, with its ``side``, and the number of tiles."""
     total, items = members.agg(F.count("*"), F.approx_count_distinct("item")).first()
     shards = max(1, math.ceil(total / SHARD_MEMBERS))
     tiles = shards * TILES_PER_SHARD
@@ -111,9 +118,9 @@ def in_tiles(members: DataFrame) -> tuple[DataFrame, bool]:
         .withColumn("other_block", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .select(tile.cast("int"), F.signum(own - other).cast("tinyint"), *members.columns)
         .toDF("tile", "side", *members.columns)
-        .repartitionById(tiles, "tile")
+        .repartitionById(min(tiles, MAX_PARTITIONS), "tile")
     )
-    return tiled.drop("tile"), tiles == TILES_PER_SHARD
+    return tiled, tiles
 
 
 def _tile_count(blocks: Column) -> Column:

@@ -54,7 +54,7 @@ class RatingModel:
         return cls(users, movies, FitSettings(**store.notes["settings"]))
 
     def save(self, store: Store, **other_tables: Change) -> None:
-        """Publish the factors, the settings and ``other_tables`` as the store's next ``edition``."""
+        """Publish factors, settings and ``other_tables`` as the store's next ``edition``."""
         factors = {USER_FACTORS: Replace(self.users), MOVIE_FACTORS: Replace(self.movies)}
         edition = store.notes.get("edition", 0) + 1
         store.commit(factors | other_tables, settings=asdict(self.settings), edition=edition)

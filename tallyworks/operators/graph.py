@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.operators.joins import fits_broadcast
+from tallyworks.operators.joins import join_lookup, lookup_joiner
 from tallyworks.operators.pairs import both_directions
 from tallyworks.storage.scratch import materialize
 
@@ -37,7 +37,8 @@ def _with_lowest_neighbour(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's higher neighbours to the lowest id around it."""
     around = _with_lowest_neighbour(both_directions(links, ENDS, ENDS))
-    return around.where(F.col("neighbour") > F.col("node")).select("neighbour", "lowest").toDF(*ENDS)
+    higher = around.where(F.col("neighbour") > F.col("node"))
+    return higher.select("neighbour", "lowest").toDF(*ENDS)
 
 
 def _small_star(links: DataFrame) -> DataFrame:
@@ -74,18 +75,14 @@ def walk_with_restart(edges: DataFrame, start: int, steps: int, restart: float)
     if strengths.where(F.col("node") == start).isEmpty():
         return reached
 
+    share = (F.col("weight") / F.col("strength")).alias("share")
+    moves = materialize(join_lookup(links, strengths, "node").select(*ENDS, share), "moves")
     # The walk has one row per node at most, so one measurement holds for all its steps.
-    per_node = F.broadcast if fits_broadcast(strengths.withColumn("hops", F.lit(0))) else _as_is
-    moves = materialize(
-        links.join(per_node(strengths), "node").select(
-            *ENDS, (F.col("weight") / F.col("strength")).alias("share")
-        ),
-        "moves",
-    )
+    moves_from = lookup_joiner(moves, strengths.withColumn("hops", F.lit(0)), "node")
     for step in range(steps):
         if step and step % STEPS_PER_PLAN == 0:
             reached = materialize(reached, "walk")
-        passed_on = moves.join(per_node(reached), "node").select(
+        passed_on = moves_from(reached).select(
             "neighbour", F.col("hops") + 1, (1 - restart) * F.col("mass") * F.col("share")
         )
         # Every reached node has a link, so no mass is lost and the returning share is constant.
@@ -96,7 +93,3 @@ def walk_with_restart(edges: DataFrame, start: int, steps: int, restart: float)
             .agg(F.min("hops").alias("hops"), F.sum("mass").alias("mass"))
         )
     return reached.where(F.col("mass") > 0)
-
-
-def _as_is(rows: DataFrame) -> DataFrame:
-    return rows

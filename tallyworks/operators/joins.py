@@ -1,4 +1,6 @@
-"""Attaching a lookup table to facts whose key may be very skewed."""
+"""Joins that broadcast only what has been measured, and that withstand a very skewed key."""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +27,17 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     return F.broadcast(lookup) if fits_broadcast(lookup) else lookup
 
 
+def narrowed_to(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """At least those rows of ``table`` that match stored ``keys``, for joining with them later.
+
+    Few keys filter the table as it is scanned, so merging a small change never shuffles all of a
+    large table. Many keys leave it as it is.
+    """
+    if fits_broadcast(keys):
+        return table.join(F.broadcast(keys), keys.columns, "left_semi").select(table.columns)
+    return table
+
+
 def join_lookup(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """An inner or left join of ``facts`` with a ``lookup`` that has few rows for each ``key``.
 
@@ -33,16 +46,27 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner
     key's lookup rows. The lookup is read twice, and so are the facts in the second case: pass
     stored tables rather than costly plans.
     """
-    if fits_broadcast(lookup):
-        return facts.join(F.broadcast(lookup), key, how)
+    return lookup_joiner(facts, lookup, key, how)(lookup)
+
+
+def lookup_joiner(
+    facts: DataFrame, largest_lookup: DataFrame, key: str, how: str = "inner"
+) -> Callable[[DataFrame], DataFrame]:
+    """:func:`join_lookup` for a loop: measure once, then join any lookup that is no larger."""
+    if fits_broadcast(largest_lookup):
+        return lambda lookup: facts.join(F.broadcast(lookup), key, how)
 
     width = shuffle_width(facts.sparkSession)
     hot_keys = facts.freqItems([key], max(1 / width, MIN_HOT_SHARE)).first()[0]
     is_hot = F.col(key).isin(hot_keys) | F.col(key).isNull()
     salts = F.when(is_hot, width).otherwise(1)
     salted = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), salts))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+
+    def join_copies(lookup: DataFrame) -> DataFrame:
+        copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        return salted.join(copies, [key, "_salt"], how).drop("_salt")
+
+    return join_copies
 
 
 def _value_bytes(value: Column, data_type: DataType) -> Column:

@@ -25,7 +25,7 @@ def approximate_percentiles(
 
 
 def integer_summary(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
-    """Each group's ``rows``, and the ``count``, ``mean``, exact ``median`` and ``max`` of its values.
+    """Each group's ``rows``, and its values' ``count``, ``mean``, exact ``median`` and ``max``.
 
     The rows are first reduced to how often each value occurs, so the sort that finds the middle
     covers a group's distinct values and not its rows.
@@ -38,13 +38,14 @@ def integer_summary(rows: DataFrame, group: Sequence[str], value: str) -> DataFr
     whole = rising.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     up_to_here, in_all = F.sum("count").over(rising), F.sum("count").over(whole)
     touches_middle = in_all.between(2 * (up_to_here - F.col("count")), 2 * up_to_here)
+    total = F.sum(number.cast("double") * F.col("count"))
     return (
         histogram.withColumn("middle", F.when(touches_middle, number))
         .groupBy(*group)
         .agg(
             F.sum("rows").alias("rows"),
             F.sum("count").alias("count"),
-            F.try_divide(F.sum(number.cast("double") * F.col("count")), F.sum("count")).alias("mean"),
+            F.try_divide(total, F.sum("count")).alias("mean"),
             F.avg("middle").alias("median"),
             F.max(value).alias("max"),
         )

@@ -29,7 +29,7 @@ def with_running_totals(
     leave no ties. The table is cut into ranges that are summed in parallel, and each range starts
     from the sum of the ranges before it.
     """
-    # Range boundaries come from a sample, so the ranges are fixed on disk before they are used twice.
+    # Range boundaries come from a sample, so the ranges are fixed on disk before their two uses.
     ranged = materialize(
         rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()), "ranges"
     )
@@ -46,6 +46,7 @@ def with_running_totals(
         starts = [0]
         for index in range(max(sums, default=0)):
             starts.append(starts[-1] + (sums[index][name] if index in sums else 0))
+        # As text, because a list would be sent to the JVM one literal at a time.
         start = F.from_json(F.lit(str(starts)), "array<bigint>")[F.col("_range")]
         running[name] = start + F.sum(value).over(within_range)
     return ranged.withColumns(running).drop("_range")

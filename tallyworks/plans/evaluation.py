@@ -10,16 +10,18 @@ from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyworks.operators.factorization import FitSettings, RatingModel, TrainingSet
-from tallyworks.operators.joins import join_lookup
+from tallyworks.operators.joins import lookup_joiner
 from tallyworks.operators.regression import rmse
 from tallyworks.plans.ratings import (
     HIGHEST_RATING,
+    LIST_LENGTH,
     LOWEST_RATING,
     RATING_KEY,
     current_ratings,
+    is_good,
     mark_latest,
 )
-from tallyworks.plans.recommender import NIGHTLY_FIT
+from tallyworks.plans.recommender import NIGHTLY_FIT, nightly_store, top_movies
 from tallyworks.session import run_together, shuffle_width
 from tallyworks.sources.feeds import RATINGS
 from tallyworks.sources.tables import read_table, small_table, table_path
@@ -28,7 +30,8 @@ from tallyworks.storage.store import Replace, Store
 
 SEARCH = "search"
 SEARCH_SCHEMA = (
-    "factor_rank int, reg_pct int, scored bigint, baseline_rmse double, rmse double, is_best boolean"
+    "factor_rank int, reg_pct int, scored bigint, "
+    "baseline_rmse double, rmse double, is_best boolean"
 )
 
 
@@ -41,7 +44,7 @@ class Holdout:
         training = split.where(~F.col("held_out"))
         self.training = TrainingSet(training)
         self._mean_rating = training.agg(F.avg("rating")).first()[0]
-        self._held_out = split.where("held_out")
+        self.held_out = split.where("held_out")
 
     def predictions(self, model: RatingModel) -> DataFrame:
         """Each held-out rating with the training mean and the model's value, kept on the scale."""
@@ -49,7 +52,7 @@ class Holdout:
         on_scale = F.when(value < LOWEST_RATING, LOWEST_RATING).when(
             value > HIGHEST_RATING, HIGHEST_RATING
         )
-        return model.predict(self._held_out).select(
+        return model.predict(self.held_out).select(
             *RATING_KEY,
             "rating",
             F.lit(self._mean_rating).cast("double").alias("baseline"),
@@ -88,6 +91,38 @@ def search_settings(
     return store
 
 
+def hits_by_place(model: RatingModel, seen: DataFrame, liked: DataFrame) -> DataFrame:
+    """For each length of list, how many of the ``liked`` movies are on their user's unseen list.
+
+    ``liked`` has one movie for each tested user, which the model must not have been trained on.
+    """
+    tested = liked.select(RATING_KEY)
+    places = top_movies(model, tested, seen).join(tested, RATING_KEY)
+    lengths = range(1, LIST_LENGTH + 1)
+    hits = F.array(*(F.count_if(F.col("place") <= length) for length in lengths))
+    return (
+        places.agg(hits.alias("hits"))
+        .select(F.posexplode("hits").alias("index", "hits"))
+        .select(F.col("index") + 1, tested.agg(F.count("*")).scalar(), "hits")
+        .toDF("list_length", "tested_users", "hits")
+        .withColumn("hit_rate", F.try_divide("hits", "tested_users"))
+    )
+
+
+def list_coverage(model: RatingModel, lists: DataFrame) -> DataFrame:
+    """For every movie of a model, on how many users' ``lists`` it is, and how often it leads."""
+    listed = lists.groupBy("movie_id").agg(
+        F.count("*").alias("lists"), F.count_if(F.col("place") == 1).alias("first_places")
+    )
+    users = model.users.agg(F.count("*")).scalar()
+    return (
+        model.movies.select("movie_id", "rating_count")
+        .join(listed, "movie_id", "left")
+        .fillna(0)
+        .withColumn("user_share", F.col("lists") / users)
+    )
+
+
 def rating_biases(ratings: DataFrame, iterations: int = 10, damping: float = 10) -> DataFrame:
     """What each movie earns from an average user, and each user gives to an average movie.
 
@@ -99,24 +134,21 @@ def rating_biases(ratings: DataFrame, iterations: int = 10, damping: float = 10)
         raise ValueError("at least one iteration is needed")
     width = shuffle_width(ratings.sparkSession)
     current = current_ratings(ratings).select(*RATING_KEY, "rating")
-    history = Window.partitionBy("user_id")
+    history, unexplained = Window.partitionBy("user_id"), F.sum(F.col("rating") - F.col("bias"))
+    user_bias = unexplained.over(history) / (F.count("*").over(history) + damping)
+
+    def fit_side(rows: DataFrame, key: str) -> DataFrame:
+        bias = (unexplained / (F.count("*") + damping)).alias("bias")
+        return materialize(rows.groupBy(key).agg(F.count("*").alias("rating_count"), bias), "bias")
 
     with cached(current.repartition(width, "user_id").sortWithinPartitions("user_id")) as by_user:
         mean = by_user.agg(F.avg("rating")).first()[0] or 0.0
         centred = by_user.withColumn("rating", F.col("rating") - mean)
-
-        def fit_side(rows: DataFrame, key: str) -> DataFrame:
-            bias = F.sum(F.col("rating") - F.col("bias")) / (F.count("*") + damping)
-            return rows.groupBy(key).agg(F.count("*").alias("rating_count"), bias.alias("bias"))
-
-        with_user_bias = centred.withColumn("bias", F.lit(0.0))
-        for _ in range(iterations):
-            movies = materialize(fit_side(with_user_bias, "movie_id"), "movie-biases")
-            with_movie_bias = join_lookup(centred, movies.drop("rating_count"), "movie_id")
-            unexplained = F.sum(F.col("rating") - F.col("bias")).over(history)
-            user_bias = unexplained / (F.count("*").over(history) + damping)
-            with_user_bias = with_movie_bias.withColumn("bias", user_bias)
-        users = materialize(fit_side(with_movie_bias, "user_id"), "user-biases")
+        movies = fit_side(centred.withColumn("bias", F.lit(0.0)), "movie_id")
+        with_bias_of = lookup_joiner(centred, movies, "movie_id")
+        for _ in range(iterations - 1):
+            movies = fit_side(with_bias_of(movies).withColumn("bias", user_bias), "movie_id")
+        users = fit_side(with_bias_of(movies), "user_id")
 
     both = users.select(F.lit("user"), "*").union(movies.select(F.lit("movie"), "*"))
     named = both.toDF("kind", "entity_id", "rating_count", "expected_rating")
@@ -135,6 +167,25 @@ def rating_model_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return search_settings(spark, ratings, scratch_folder(spark, "model")).read(SEARCH)
 
 
+def rating_model_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the model's list holds the movie that a user went on to like, by list length.
+
+    A small error in stars does not yet make a useful list, and this measures the list.
+    """
+    holdout = Holdout(read_table(spark, data_dir, "ratings"))
+    store = Store(spark, scratch_folder(spark, "model"))
+    holdout.training.fit(NIGHTLY_FIT).save(store)
+    liked = holdout.held_out.where(is_good())
+    return hits_by_place(RatingModel.load(store), holdout.training.ratings, liked)
+
+
+def recommendation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the nightly lists spread over the catalogue, to catch a model that pushes few movies."""
+    store = nightly_store(spark, data_dir)
+    model = RatingModel.load(store)
+    return list_coverage(model, top_movies(model, seen=store.read(RATINGS.name)))
+
+
 def rating_bias_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """How good each movie is, told apart from how generous each user is."""
     return rating_biases(read_table(spark, data_dir, "ratings"))

@@ -5,14 +5,19 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.genres import (
     GENRE_COLUMNS,
+    genre_flags,
     genre_mask,
     genre_string,
-    genre_subsets,
     known_genre_mask,
 )
+from tallyworks.operators.best_matches import best_matches
 from tallyworks.operators.ranking import top_per_group
 from tallyworks.plans.ratings import GOOD_ABOVE, LIST_LENGTH, current_ratings, likes
 from tallyworks.sources.tables import read_table
+from tallyworks.storage.scratch import materialize
+
+# One shared genre outweighs any number of likers, and a sum of both is still exact as a double.
+GENRE_WEIGHT = 2**44
 
 
 def genre_summary(movies: DataFrame) -> DataFrame:
@@ -33,7 +38,7 @@ def best_of_each_genre(
     )
     members = (
         good.join(movies, "movie_id")
-        .select(*good.columns, "title", F.posexplode(F.array(*GENRE_COLUMNS)).alias("index", "flag"))
+        .select("*", F.posexplode(F.array(*GENRE_COLUMNS)).alias("index", "flag"))
         .where(F.col("flag") == 1)
         .withColumn("genre_no", F.col("index") + 1)
     )
@@ -46,35 +51,34 @@ def best_of_each_genre(
 def closest_by_genre(movies: DataFrame, ratings: DataFrame, count: int = LIST_LENGTH) -> DataFrame:
     """For each movie, the others that share most genres with it, the better liked first.
 
-    Movies are not compared with each other. For every combination of genres, the ``count + 1`` best
-    liked movies that have it are found once. A movie on somebody's list must be among the leaders
-    of exactly the genres the two share, since every leader ahead of it shares at least as many.
-    Movies with the same genres then share one shortlist, from which each strikes out itself.
+    The work follows the distinct combinations of genres, not the movies. Movies with the same
+    genres share one shortlist of ``count + 1``, from which each strikes out itself, and only the
+    ``count + 1`` best liked of them can be on any list.
     """
     likers = likes(ratings).groupBy("movie_id").agg(F.count("*").alias("likers"))
     masks = movies.select("movie_id", genre_mask().alias("mask"))
-    offers = (
-        masks.join(likers, "movie_id", "left")
-        .fillna({"likers": 0})
-        .withColumn("shared", F.explode(genre_subsets(F.col("mask"))))
-        .withColumnsRenamed({"movie_id": "similar_id", "mask": "similar_mask"})
-    )
-    by_likers = [F.desc("likers"), "similar_id"]
-    leaders = top_per_group(offers, ["shared"], by_likers, count + 1)
-
-    matches = (
-        masks.select("mask")
-        .distinct()
-        .withColumn("shared", F.explode(genre_subsets(F.col("mask"))))
-        .join(leaders, "shared")
-        .where(F.col("mask").bitwiseAND(F.col("similar_mask")) == F.col("shared"))
-        .select("mask", "similar_id", F.bit_count("shared").alias("genre_overlap"), "likers")
-    )
-    order = [F.desc("genre_overlap"), *by_likers]
-    shortlists = top_per_group(matches, ["mask"], order, count + 1)
-    candidates = masks.join(shortlists, "mask").where(F.col("movie_id") != F.col("similar_id"))
-    return top_per_group(candidates, ["movie_id"], order, count).select(
-        "movie_id", "place", "similar_id", "genre_overlap", "likers"
+    offers = masks.join(likers, "movie_id", "left").fillna({"likers": 0})
+    leaders = top_per_group(offers, ["mask"], [F.desc("likers"), "movie_id"], count + 1)
+    leaders = materialize(leaders, "leaders")
+
+    # The dot product of these vectors is the shared genres times GENRE_WEIGHT, plus the likers.
+    flags = genre_flags(F.col("mask"))
+    wishes = F.array(*(flag * GENRE_WEIGHT for flag in flags), F.lit(1))
+    shortlists = best_matches(
+        leaders.where(F.col("place") == 1).select("mask", wishes),
+        leaders.select("movie_id", F.array(*flags, "likers")),
+        count + 1,
+    ).toDF("mask", "place", "similar_id", "score")
+
+    score = F.col("score")
+    is_candidate = (F.col("movie_id") != F.col("similar_id")) & (score >= GENRE_WEIGHT)
+    candidates = masks.join(shortlists, "mask").where(is_candidate)
+    return top_per_group(candidates, ["movie_id"], ["place"], count).select(
+        "movie_id",
+        "place",
+        "similar_id",
+        (score / GENRE_WEIGHT).cast("int").alias("genre_overlap"),
+        (score % GENRE_WEIGHT).cast("long").alias("likers"),
     )
 
 

@@ -14,7 +14,8 @@ FROM (
     SELECT movie_id, count(*) AS raters, sum(rating) / count(*) AS mean_rating
     FROM {CURRENT_RATINGS} GROUP BY movie_id HAVING raters > 10 AND mean_rating > 3
 )
-JOIN (SELECT movie_id, title, unnest(genre_nos)::INT AS genre_no FROM {MOVIE_GENRES}) USING (movie_id)
+JOIN (SELECT movie_id, title, unnest(genre_nos)::INT AS genre_no FROM {MOVIE_GENRES})
+    USING (movie_id)
 WINDOW ranking AS (PARTITION BY genre_no ORDER BY mean_rating DESC, raters DESC, movie_id)
 QUALIFY place <= 10
 """

@@ -1,4 +1,4 @@
-"""Learning a house's price per unit of area from its age, its distance to transit and nearby shops."""
+"""Learning a house's price per unit of area from its age, distance to transit and nearby shops."""
 
 from collections.abc import Mapping, Sequence
 from functools import partial
@@ -26,6 +26,7 @@ from tallyworks.storage.store import Replace, Store
 
 FEATURES = ("house_age", "distance_to_mrt", "convenience_stores")
 LABEL = "unit_price"
+PLACE = ("latitude", "longitude")
 TRAIN, TEST = "train", "test"
 HALVES = {TRAIN: 0.5, TEST: 0.5}
 HELD_OUT, FITTED = "held_out", "fitted"
@@ -51,7 +52,7 @@ def verdict() -> Column:
 
 def usable_sales(sales: DataFrame) -> DataFrame:
     """The sales that a model can learn from."""
-    return sales.where(all_finite([*FEATURES, LABEL])).select("sale_no", *FEATURES, LABEL)
+    return sales.where(all_finite([*FEATURES, LABEL]))
 
 
 def with_features(sales: DataFrame) -> DataFrame:
@@ -66,9 +67,10 @@ def with_features(sales: DataFrame) -> DataFrame:
 
 
 def split_sales(sales: DataFrame, seeds: Sequence[int], weights: Mapping[str, float]) -> DataFrame:
-    """Each sale's ``side`` under each seed. No other sale, and no layout of the data, affects it."""
+    """Each sale's ``side`` under each seed. No other sale and no layout of the data affects it."""
+    number = F.col("sale_no")
     sides = (
-        F.struct(F.lit(seed).alias("seed"), split_side(F.col("sale_no"), weights, seed).alias("side"))
+        F.struct(F.lit(seed).alias("seed"), split_side(number, weights, seed).alias("side"))
         for seed in seeds
     )
     return sales.select("sale_no", F.inline(F.array(*sides)))
@@ -83,7 +85,9 @@ def fit_price_tree(training: DataFrame, max_depth: int = 5, seed: int = 1) -> Re
 
 def with_predicted_price(tree: RegressionTree | None, sales: DataFrame) -> DataFrame:
     """Add the tree's ``prediction`` to sales with finite features; without a tree it is null."""
-    return tree.predict(sales) if tree else sales.withColumn("prediction", F.lit(None).cast("double"))
+    if tree is None:
+        return sales.withColumn("prediction", F.lit(None).cast("double"))
+    return tree.predict(sales)
 
 
 def tree_errors(sales: DataFrame, is_training: Column) -> DataFrame:
@@ -108,7 +112,34 @@ def tree_errors(sales: DataFrame, is_training: Column) -> DataFrame:
     return small_table(sales.sparkSession, sides if len(sides) == 2 else [], errors.schema.toDDL())
 
 
-def cross_validate(sales: DataFrame, depths: Sequence[int] = (2, 5, 8), folds: int = 3) -> DataFrame:
+def errors_by_area(sales: DataFrame, is_training: Column, cell_degrees: float = 0.01) -> DataFrame:
+    """A tree's errors on the sales it has not seen, for each square of a grid over the map.
+
+    A square is named by its south-west corner, which is null for the sales without a place. A
+    positive ``mean_error`` means that the tree asks too much there.
+    """
+    usable = usable_sales(sales)
+    scored = with_predicted_price(fit_price_tree(usable.where(is_training)), usable)
+    price, prediction = F.col(LABEL), F.col("prediction")
+    corner = (
+        F.when(all_finite(PLACE), F.floor(F.col(name) / cell_degrees) * cell_degrees).alias(name)
+        for name in PLACE
+    )
+    return (
+        scored.where(~is_training)
+        .groupBy(*corner)
+        .agg(
+            F.count("*").alias("sale_count"),
+            F.avg(price).alias("mean_price"),
+            F.avg(prediction - price).alias("mean_error"),
+            rmse(prediction, price).alias("rmse"),
+        )
+    )
+
+
+def cross_validate(
+    sales: DataFrame, depths: Sequence[int] = (2, 5, 8), folds: int = 3
+) -> DataFrame:
     """The error on each fold of a tree of each depth that was fitted on the other folds."""
     spark = sales.sparkSession
     usable = usable_sales(sales).withColumn("fold", F.pmod("sale_no", F.lit(folds)))
@@ -137,7 +168,8 @@ def price_line(sales: DataFrame) -> DataFrame:
     if line:
         fit = usable.agg(F.count("*"), rmse(line.prediction(), F.col(LABEL))).first()
         rows.append(("intercept", line.intercept, None, *fit))
-        rows += [(name, line.coefficients[name], line.correlations[name], *fit) for name in FEATURES]
+        for name in FEATURES:
+            rows.append((name, line.coefficients[name], line.correlations[name], *fit))
     return small_table(sales.sparkSession, rows, LINE_SCHEMA)
 
 
@@ -177,12 +209,13 @@ def train_price_tree(
 
 def predict_house_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable sale's known and predicted price, and whether it was held out of training."""
-    store = predict_prices(spark, table_path(data_dir, "real_estate"), scratch_folder(spark, "prices"))
+    sales = table_path(data_dir, "real_estate")
+    store = predict_prices(spark, sales, scratch_folder(spark, "prices"))
     held_out, fitted = (
-        store.read(name).select("sale_no", F.lit(name == HELD_OUT).alias("held_out"), "label", "prediction")
+        store.read(name).withColumn("held_out", F.lit(name == HELD_OUT))
         for name in (HELD_OUT, FITTED)
     )
-    return held_out.union(fitted)
+    return held_out.union(fitted).select("sale_no", "held_out", "label", "prediction")
 
 
 def house_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,7 +230,8 @@ def house_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def house_tree_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rules of the saved price tree, as a table that a person can read and check."""
-    store = train_price_tree(spark, table_path(data_dir, "real_estate"), scratch_folder(spark, "tree"))
+    sales = table_path(data_dir, "real_estate")
+    store = train_price_tree(spark, sales, scratch_folder(spark, "tree"))
     names = {"row_count": "sale_count", "mean_label": "mean_price"}
     return saved_tree_nodes(store).withColumnsRenamed(names)
 
@@ -207,6 +241,11 @@ def house_price_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return tree_errors(read_table(spark, data_dir, "real_estate"), F.col("sale_no") % 2 == 0)
 
 
+def house_price_errors_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where on the map that tree is off, which shows what its three features fail to tell."""
+    return errors_by_area(read_table(spark, data_dir, "real_estate"), F.col("sale_no") % 2 == 0)
+
+
 def house_tree_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the default depth of the tree suits the amount of data."""
     return cross_validate(read_table(spark, data_dir, "real_estate"))

@@ -176,5 +176,5 @@ def movie_cosine_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Users with nearly the same likes, such as duplicate accounts that inflate a pair's strength."""
+    """Users with nearly the same likes, such as duplicate accounts that inflate similarities."""
     return look_alike_users(read_table(spark, data_dir, "ratings"))

@@ -85,7 +85,7 @@ def compare_hit_rates(ratings: DataFrame, count: int = LIST_LENGTH) -> DataFrame
         seen = training.withColumn("liked", F.lit(True))
         return _recommend(seen, _strongest_links(pairs, count), count).join(held_out, RATING_KEY)
 
-    found = run_together(ratings.sparkSession, [lambda: _popular_hits(split, count), neighbour_hits])
+    found = run_together(split.sparkSession, [lambda: _popular_hits(split, count), neighbour_hits])
     tested = held_out.agg(F.count("*")).scalar()
     popular, neighbours = (
         hits.agg(F.count("*").alias("hits")).select(
@@ -137,7 +137,7 @@ def closeness_by_walk(
     steps: int = 10,
     restart: float = 0.15,
 ) -> DataFrame:
-    """Where a walk from ``target`` along shared likes ends up. Without a target there is no walk."""
+    """Where a walk from ``target`` along shared likes ends up; nowhere without a target."""
     links = shared_likers(materialize(likes(ratings), "likes"), min_shared).toDF(*ENDS, "weight")
     reached = walk_with_restart(links, target, steps, restart)
     return reached.dropna(subset=["node"]).withColumnRenamed("node", "movie_id")

@@ -43,13 +43,16 @@ scores AS (
 ),
 recommended AS (
     SELECT * FROM scores ANTI JOIN training USING (user_id, movie_id)
-    QUALIFY row_number() OVER (PARTITION BY recommender, user_id ORDER BY score DESC, movie_id) <= 10
+    QUALIFY row_number() OVER (
+        PARTITION BY recommender, user_id ORDER BY score DESC, movie_id
+    ) <= 10
 )
 SELECT *, hits / nullif(tested_users, 0) AS hit_rate
 FROM (
     SELECT recommender, (SELECT count(*) FROM held_out) AS tested_users, count(user_id) AS hits
     FROM (SELECT unnest(['popular', 'neighbours']) AS recommender)
-    LEFT JOIN (SELECT * FROM recommended JOIN held_out USING (user_id, movie_id)) USING (recommender)
+    LEFT JOIN (SELECT * FROM recommended JOIN held_out USING (user_id, movie_id))
+        USING (recommender)
     GROUP BY recommender
 )
 """

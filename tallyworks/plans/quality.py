@@ -5,10 +5,11 @@ from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, LongType
+from pyspark.sql.types import DoubleType, LongType
 
 from tallyworks.functions.fields import is_blank, read_as
 from tallyworks.functions.genres import genres_known
+from tallyworks.operators.joins import broadcast_if_small
 from tallyworks.plans.ratings import has_ids, is_on_scale
 from tallyworks.session import run_together
 from tallyworks.sources.feeds import PEOPLE, SALES, Feed
@@ -33,7 +34,7 @@ def column_fill(tables: Mapping[str, DataFrame]) -> DataFrame:
                 nans.alias("nan_count"),
             )
 
-        each = [counts(c.name, isinstance(c.dataType, (FloatType, DoubleType))) for c in table.schema]
+        each = [counts(column, kind in ("float", "double")) for column, kind in table.dtypes]
         counted = table.agg(F.array(*each).alias("columns"))
         return counted.select(F.lit(name).alias("table_name"), F.inline("columns"))
 
@@ -80,6 +81,24 @@ def rating_problems(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     )
 
 
+def repeated_sales(sales: DataFrame) -> DataFrame:
+    """Each sale whose every value is also there under a lower number, the ``first_sale_no``.
+
+    Nulls count as equal. ``entries`` says how often the sale was entered in all.
+    """
+    values = F.struct(*(name for name in sales.columns if name != "sale_no")).alias("values")
+    entered = sales.select("sale_no", values)
+    firsts = entered.groupBy("values").agg(
+        F.min("sale_no").alias("first_sale_no"), F.count("*").alias("entries")
+    )
+    repeated = materialize(firsts.where(F.col("entries") > 1), "repeated")
+    return (
+        entered.join(broadcast_if_small(repeated), "values")
+        .where(F.col("sale_no") > F.col("first_sale_no"))
+        .drop("values")
+    )
+
+
 def _narrowest_type(text: Column) -> Column:
     """The index of the first of ``INFERRED_TYPES`` that holds a value."""
     integer, width = read_as(text, LongType()), INFERRED_TYPES.index
@@ -136,6 +155,11 @@ def ratings_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return rating_problems(ratings, read_table(spark, data_dir, "movies"))
 
 
+def house_double_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales entered twice, which flatter the price tree when they fall on both sides of a split."""
+    return repeated_sales(read_table(spark, data_dir, "real_estate"))
+
+
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Column types per file and per feed, showing which deliveries would change the schema."""
 

@@ -75,3 +75,13 @@ SELECT feed, file_name, ordinal, column_name, value_count,
     ] AS feed_type
 FROM widths
 """
+
+HOUSE_DOUBLE_ENTRIES = """
+SELECT sale_no, min(sale_no) OVER equals AS first_sale_no, count(*) OVER equals AS entries
+FROM real_estate
+WINDOW equals AS (
+    PARTITION BY transaction_date, house_age, distance_to_mrt, convenience_stores, latitude,
+        longitude, unit_price
+)
+QUALIFY sale_no > first_sale_no
+"""

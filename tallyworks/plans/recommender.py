@@ -15,7 +15,7 @@ from tallyworks.operators.factorization import (
     TrainingSet,
     solve_users,
 )
-from tallyworks.operators.joins import join_lookup
+from tallyworks.operators.joins import broadcast_if_small, join_lookup, narrowed_to
 from tallyworks.plans.loads import valid_ratings
 from tallyworks.plans.ratings import (
     LIST_LENGTH,
@@ -47,7 +47,8 @@ def top_movies(
     """The best-scoring movies for the known ones of ``users``, or for all, apart from ``seen``."""
     vectors = model.users.select("user_id", "factors")
     if users is not None:
-        vectors = vectors.join(users.select("user_id").distinct(), "user_id", "left_semi")
+        wanted = broadcast_if_small(users.select("user_id").distinct())
+        vectors = materialize(vectors.join(wanted, "user_id", "left_semi"), "users")
     excluded = None if seen is None else seen.select("user_id", "movie_id")
     best = best_matches(vectors, model.movies.select("movie_id", "factors"), count, excluded)
     return best.toDF("user_id", "place", "movie_id", "score")
@@ -55,14 +56,17 @@ def top_movies(
 
 def top_users(model: RatingModel, seen: DataFrame, count: int = LIST_LENGTH) -> DataFrame:
     """For every movie, the users who would like it most among those who have not ``seen`` it."""
-    movies, users = model.movies.select("movie_id", "factors"), model.users.select("user_id", "factors")
+    movies = model.movies.select("movie_id", "factors")
+    users = model.users.select("user_id", "factors")
     best = best_matches(movies, users, count, seen.select("movie_id", "user_id"))
     return best.toDF("movie_id", "place", "user_id", "score")
 
 
-def nearest_movies(model: RatingModel, min_ratings: int = 10, count: int = LIST_LENGTH) -> DataFrame:
+def nearest_movies(
+    model: RatingModel, min_ratings: int = 10, count: int = LIST_LENGTH
+) -> DataFrame:
     """Among movies with ``min_ratings``, each one's nearest by the cosine of their factors."""
-    eligible = model.movies.where(F.col("rating_count") >= min_ratings).select("movie_id", "factors")
+    eligible = model.movies.where(F.col("rating_count") >= min_ratings).drop("rating_count")
     length = F.sqrt(dot(F.col("factors"), F.col("factors"), model.settings.rank))
     unit = F.transform("factors", lambda x: F.coalesce(F.try_divide(x, "length"), F.lit(0.0)))
     directions = eligible.withColumn("length", length).select("movie_id", unit)
@@ -177,7 +181,9 @@ def fold_in_new_users(spark: SparkSession, input_path: str, model_path: str) ->
     store = Store(spark, model_path)
     model = RatingModel.load(store)
     arrived = current_ratings(valid_ratings(RATINGS.lines(spark, input_path)))
-    of_strangers = arrived.join(model.users, "user_id", "left_anti")
+    arrived = materialize(arrived, "arrived")
+    known_users = narrowed_to(model.users, arrived.select("user_id"))
+    of_strangers = arrived.join(known_users, "user_id", "left_anti")
     usable = join_lookup(of_strangers, model.movies.select("movie_id"), "movie_id")
     usable = materialize(usable.select(RATINGS.schema.names), "first-ratings")
     newcomers = solve_users(usable, model.movies, model.settings)
@@ -187,8 +193,10 @@ def fold_in_new_users(spark: SparkSession, input_path: str, model_path: str) ->
     return store
 
 
-def _nightly_store(spark: SparkSession, data_dir: str) -> Store:
-    return train_nightly_model(spark, table_path(data_dir, "ratings"), scratch_folder(spark, "model"))
+def nightly_store(spark: SparkSession, data_dir: str) -> Store:
+    """A nightly model of a data folder's ratings, newly trained into a scratch folder."""
+    ratings = table_path(data_dir, "ratings")
+    return train_nightly_model(spark, ratings, scratch_folder(spark, "model"))
 
 
 def recommend_movies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,7 +213,8 @@ def recommend_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rating_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved factors of every user and every movie."""
-    store = train_quick_model(spark, table_path(data_dir, "ratings"), scratch_folder(spark, "model"))
+    ratings = table_path(data_dir, "ratings")
+    store = train_quick_model(spark, ratings, scratch_folder(spark, "model"))
     model = RatingModel.load(store)
     users, movies = model.users.select(F.lit("user"), "*"), model.movies.select(F.lit("movie"), "*")
     return users.union(movies).toDF("kind", "entity_id", "rating_count", "factors")
@@ -213,30 +222,30 @@ def rating_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommend_unseen_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nightly batch: ten movies for every user that they have not rated yet."""
-    return recommend_unseen(spark, _nightly_store(spark, data_dir).root).read(RECOMMENDATIONS)
+    return recommend_unseen(spark, nightly_store(spark, data_dir).root).read(RECOMMENDATIONS)
 
 
 def recommend_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """An answer to every request, also from users the model has never seen."""
     requests = read_table(spark, data_dir, "user_requests")
     movies = read_table(spark, data_dir, "movies")
-    return answer_requests(_nightly_store(spark, data_dir), requests, movies)
+    return answer_requests(nightly_store(spark, data_dir), requests, movies)
 
 
 def movie_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every movie, the ten users who have not rated it and would like it most."""
-    return find_audiences(spark, _nightly_store(spark, data_dir).root).read(AUDIENCES)
+    return find_audiences(spark, nightly_store(spark, data_dir).root).read(AUDIENCES)
 
 
 def similar_movies_by_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each well-known movie's ten nearest movies in the learned model."""
-    return nearest_movies(RatingModel.load(_nightly_store(spark, data_dir)))
+    return nearest_movies(RatingModel.load(nightly_store(spark, data_dir)))
 
 
 def new_user_fold_in(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first ratings of newly arrived users, with the factors they were given and their fit."""
     lines = table_path(data_dir, "rating_lines")
-    store = fold_in_new_users(spark, lines, _nightly_store(spark, data_dir).root)
+    store = fold_in_new_users(spark, lines, nightly_store(spark, data_dir).root)
     scored = RatingModel.load(store).predict(store.read(FOLDED_IN))
     return scored.select(
         *RATING_KEY, "rating", MOVIE_FACTORS, USER_FACTORS, F.col("prediction").alias("fitted")

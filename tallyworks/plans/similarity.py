@@ -18,7 +18,6 @@ from tallyworks.operators.cooccurrence import cooccurrence
 from tallyworks.operators.joins import join_lookup
 from tallyworks.operators.pairs import ITEMS, both_directions, tiled_pairs, with_both_sides
 from tallyworks.operators.ranking import top_per_group
-from tallyworks.plans.loads import CHANGES, check_ratings
 from tallyworks.plans.ratings import (
     LIST_LENGTH,
     RATING_KEY,
@@ -27,13 +26,12 @@ from tallyworks.plans.ratings import (
     usable_ratings,
     with_titles,
 )
-from tallyworks.sources.deliveries import accepted, new_delivery, quarantined, staged
 from tallyworks.sources.feeds import MOVIES, RATINGS
 from tallyworks.sources.tables import read_table, small_table, table_path
 from tallyworks.storage.scratch import materialize, scratch_folder
-from tallyworks.storage.store import Append, Replace, Store, Upsert
+from tallyworks.storage.store import Replace, Store
 
-SIMILAR, PAIRS, CELLS, PAIR_SUMS = "similar", "pairs", "cells", "pair_sums"
+SIMILAR = "similar"
 PAIR = ("movie1", "movie2")
 LISTED_PAIR = ("movie_id", "similar_id")
 LIST_ENTRY = ("place", "similar_id", "similar_title", "score", "num_pairs", "genre_overlap")
@@ -77,18 +75,20 @@ def rating_cells(ratings: DataFrame) -> DataFrame:
     )
 
 
+def pair_score() -> Column:
+    """The cosine of a pair of movies, from its ``SUMS``."""
+    return cosine(F.col("sum_xy"), F.col("sum_xx"), F.col("sum_yy"))
+
+
 def pair_sums(cells: DataFrame) -> DataFrame:
     """The ``SUMS`` and the cosine ``score`` of every two movies that share a user in ``cells``."""
     sums = cooccurrence(cells, "user_id", "movie_id", PRODUCTS)
-    return sums.select(*ITEMS, *SUMS, _score()).toDF(*PAIR, *SUMS, "score")
+    return sums.select(*ITEMS, *SUMS, pair_score()).toDF(*PAIR, *SUMS, "score")
 
 
 def _scored_pairs(ratings: DataFrame) -> DataFrame:
-    return pair_sums(materialize(rating_cells(ratings), "cells")).select(*PAIR, "score", "num_pairs")
-
-
-def _score() -> Column:
-    return cosine(F.col("sum_xy"), F.col("sum_xx"), F.col("sum_yy"))
+    cells = materialize(rating_cells(ratings), "cells")
+    return pair_sums(cells).select(*PAIR, "score", "num_pairs")
 
 
 def _genre_masks(movies: DataFrame, mask: Column, genres_over: int | None) -> DataFrame:
@@ -163,7 +163,8 @@ def most_similar_to(
     genres with it, so the work is linear in a small part of the ratings.
     """
     is_target = F.col("movie_id") == F.lit(target)
-    title, mask = movies.where(is_target).select("title", known_genre_mask()).first() or (None, None)
+    listed = movies.where(is_target).select("title", known_genre_mask()).first()
+    title, mask = listed or (None, None)
     overlap = genre_overlap(known_genre_mask(), F.lit(mask).cast("int")).alias("genre_overlap")
     eligible = movies.where(~is_target).select("movie_id", "title", overlap)
     eligible = eligible.where(F.col("genre_overlap") > thresholds.genres)
@@ -179,12 +180,12 @@ def most_similar_to(
         of_target.join(of_others.alias("other"), "user_id")
         .groupBy(F.col("target.movie_id").alias("target_id"), "other.movie_id")
         .agg(*sums)
-        .withColumns({"score": _score(), "target_title": F.lit(title).cast("string")})
+        .withColumns({"score": pair_score(), "target_title": F.lit(title).cast("string")})
         .join(eligible, "movie_id")
         .where(thresholds.passed())
         .withColumnsRenamed({"movie_id": "similar_id", "title": "similar_title"})
     )
-    best = top_per_group(candidates, ["target_id"], _best_first("score"), count)
+    best = top_per_group(candidates, ["target_id"], best_first("score"), count)
     return best.select("target_id", "target_title", *LIST_ENTRY).orderBy("place")
 
 
@@ -200,14 +201,15 @@ def most_similar_to_each(
     return named.select("movie_id", *LIST_ENTRY)
 
 
-def _best_first(score: str) -> list[Column | str]:
+def best_first(score: str) -> list[Column | str]:
+    """The order of a list of similar movies: by falling ``score``, then by id."""
     return [comparable(score).desc(), "similar_id"]
 
 
 def _best(pairs: DataFrame, score: str, count: int) -> DataFrame:
     """Each movie's ``count`` best pairs. A pair is a candidate for both its movies."""
     candidates = both_directions(pairs, PAIR, LISTED_PAIR)
-    return top_per_group(candidates, ["movie_id"], _best_first(score), count)
+    return top_per_group(candidates, ["movie_id"], best_first(score), count)
 
 
 def boosted_by_genre(
@@ -274,88 +276,14 @@ def list_similar_movies(
     return store
 
 
-def build_pair_table(
-    spark: SparkSession, ratings_path: str, movies_path: str, output_path: str
-) -> Store:
-    """Write all scored pairs, without thresholds, in place of those of an earlier run."""
-    pairs = genre_pairs(RATINGS.read(spark, ratings_path), MOVIES.read_current(spark, movies_path))
-    store = Store(spark, output_path)
-    store.commit({PAIRS: Replace(pairs)})
-    return store
-
-
-def stored_pairs_of(store: Store, movie_id: int) -> DataFrame:
-    """One movie's partners in the table that :func:`build_pair_table` wrote, best first."""
-    pairs = store.read(PAIRS).where((F.col("movie1") == movie_id) | (F.col("movie2") == movie_id))
-    own = both_directions(pairs, PAIR, LISTED_PAIR).where(F.col("movie_id") == movie_id)
-    return own.orderBy(_best_first("score"))
-
-
-def store_pair_sums(spark: SparkSession, ratings_path: str, output_path: str) -> Store:
-    """Start the tables of cells and pair sums that :func:`refresh_pair_sums` keeps up to date."""
-    cells = materialize(rating_cells(good_ratings(RATINGS.read(spark, ratings_path))), "cells")
-    store = Store(spark, output_path)
-    store.start({CELLS: cells, PAIR_SUMS: pair_sums(cells)})
-    return store
-
-
-def added_pair_sums(stored_cells: DataFrame, new_cells: DataFrame) -> DataFrame:
-    """What ``new_cells`` add to the ``SUMS`` of each pair of movies.
-
-    Only the users with new cells are looked at: their sums now, less their sums before.
-    """
-    earlier = join_lookup(stored_cells, new_cells.select("user_id").distinct(), "user_id")
-    cells = (
-        earlier.withColumns({f"old_{name}": F.col(name) for name in CELL_SUMS})
-        .unionByName(new_cells.withColumns({f"old_{name}": F.lit(0) for name in CELL_SUMS}))
-        .groupBy(RATING_KEY)
-        .agg(*(F.sum(age + name).alias(age + name) for age in ("", "old_") for name in CELL_SUMS))
-    )
-    before = {f"old_{name}": (f"old_{a}", f"old_{b}") for name, (a, b) in PRODUCTS.items()}
-    sums = cooccurrence(materialize(cells, "cells"), "user_id", "movie_id", PRODUCTS | before)
-    added = sums.select(*ITEMS, *(F.col(name) - F.col(f"old_{name}") for name in SUMS))
-    return added.toDF(*PAIR, *SUMS).where(F.col("num_pairs") > 0)
-
-
-def refresh_pair_sums(spark: SparkSession, input_path: str, output_path: str) -> Store:
-    """Add new rating files to the stored pairs, each file once, as a full rebuild would.
-
-    The table ``changes`` then lists the pairs that grew, with their values before and after.
-    """
-    store = Store(spark, output_path)
-    delivery = new_delivery(store, RATINGS, input_path)
-    checked = staged(check_ratings(delivery.lines), RATINGS.schema.names)
-    new_cells = materialize(rating_cells(good_ratings(accepted(checked))), "cells")
-    added = added_pair_sums(store.read(CELLS), new_cells)
-    stored = store.read(PAIR_SUMS).withColumnsRenamed({n: f"old_{n}" for n in (*SUMS, "score")})
-    changed = materialize(
-        added.join(stored, list(PAIR), "left")
-        .fillna({f"old_{name}": 0 for name in SUMS})
-        .withColumns({name: F.col(name) + F.col(f"old_{name}") for name in SUMS})
-        .select(*PAIR, "old_num_pairs", "old_score", *SUMS, _score().alias("score")),
-        "pairs",
-    )
-    tables = {
-        CELLS: Append(new_cells),
-        PAIR_SUMS: Upsert(changed.select(*PAIR, *SUMS, "score"), PAIR),
-        CHANGES: Replace(changed.drop(*SUMS[1:])),
-    }
-    delivery.commit(tables, quarantined(checked))
-    return store
-
-
 def _ratings_and_movies(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "ratings"), read_table(spark, data_dir, "movies")
 
 
-def _ratings_and_movies_paths(data_dir: str) -> tuple[str, str]:
-    return table_path(data_dir, "ratings"), table_path(data_dir, "movies")
-
-
 def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten movies most similar to the most rated one, with score, strength and genre overlap."""
-    folder = scratch_folder(spark, "similar")
-    store = list_similar_movies(spark, *_ratings_and_movies_paths(data_dir), folder)
+    ratings, movies = table_path(data_dir, "ratings"), table_path(data_dir, "movies")
+    store = list_similar_movies(spark, ratings, movies, scratch_folder(spark, "similar"))
     return store.read(SIMILAR).orderBy("place")
 
 
@@ -382,16 +310,3 @@ def corating_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def movie_cosine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cosine and the strength of every pair of co-rated movies."""
     return cosine_pairs(read_table(spark, data_dir, "ratings"))
-
-
-def movie_similarity_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored table of all pairs, from which any movie's list can be served."""
-    folder = scratch_folder(spark, "pairs")
-    return build_pair_table(spark, *_ratings_and_movies_paths(data_dir), folder).read(PAIRS)
-
-
-def similarity_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored pairs that the delivered ratings changed, before and after."""
-    folder = scratch_folder(spark, "pairs")
-    store_pair_sums(spark, table_path(data_dir, "ratings"), folder)
-    return refresh_pair_sums(spark, table_path(data_dir, "rating_lines"), folder).read(CHANGES)

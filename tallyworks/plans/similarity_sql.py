@@ -1,10 +1,10 @@
 """What the reports of :mod:`tallyworks.plans.similarity` return, in DuckDB SQL."""
 
 from tallyworks.plans.ratings_sql import MOST_RATED_MOVIE, MOVIE_GENRES
-from tallyworks.sources.feeds_sql import VALID_RATINGS
 
 
-def _row_pairs(ratings: str, condition: str) -> str:
+def row_pairs(ratings: str, condition: str) -> str:
+    """SQL for every two ratings of one user whose values meet ``condition``."""
     return f"""
         SELECT a.user_id, a.movie_id AS movie1, b.movie_id AS movie2,
             a.rating AS rating1, b.rating AS rating2
@@ -13,28 +13,30 @@ def _row_pairs(ratings: str, condition: str) -> str:
     """
 
 
-def _cosines(row_pairs: str) -> str:
+def cosines(pairs: str) -> str:
+    """SQL for the score and the strength of each pair of movies among row ``pairs``."""
     return f"""
         SELECT movie1, movie2,
             coalesce(sum(x * y) / nullif(sqrt(sum(x * x)) * sqrt(sum(y * y)), 0), 0) AS score,
             count(*) AS num_pairs
-        FROM (SELECT *, rating1::DOUBLE AS x, rating2::DOUBLE AS y FROM ({row_pairs}))
+        FROM (SELECT *, rating1::DOUBLE AS x, rating2::DOUBLE AS y FROM ({pairs}))
         GROUP BY movie1, movie2
     """
 
 
-CORATING_PAIRS = _row_pairs("ratings", "> 3")
+CORATING_PAIRS = row_pairs("ratings", "> 3")
 
-MOVIE_COSINE = _cosines(_row_pairs("ratings", "IS NOT NULL"))
+MOVIE_COSINE = cosines(row_pairs("ratings", "IS NOT NULL"))
 
 # The scored pairs of listed movies, once from either end.
-_CANDIDATES = f"""(
-    SELECT a.movie_id, a.title, b.movie_id AS similar_id, b.title AS similar_title, score, num_pairs,
+CANDIDATES = f"""(
+    SELECT a.movie_id, a.title, b.movie_id AS similar_id, b.title AS similar_title,
+        score, num_pairs,
         len(list_intersect(a.genre_nos, b.genre_nos))::INT AS genre_overlap,
         a.known AND b.known AS known
     FROM (
         SELECT unnest([movie1, movie2]) AS source, unnest([movie2, movie1]) AS target, *
-        FROM ({_cosines(CORATING_PAIRS)})
+        FROM ({cosines(CORATING_PAIRS)})
     )
     JOIN {MOVIE_GENRES} a ON a.movie_id = source
     JOIN {MOVIE_GENRES} b ON b.movie_id = target
@@ -46,16 +48,10 @@ def _place_by(score: str) -> str:
     return f"(row_number() OVER ({ranking}))::INT"
 
 
-MOVIE_SIMILARITY_TABLE = f"""
-SELECT movie_id AS movie1, similar_id AS movie2, score, num_pairs,
-    CASE WHEN known THEN genre_overlap END AS genre_overlap
-FROM {_CANDIDATES} WHERE movie_id < similar_id
-"""
-
 SIMILAR_MOVIES_ALL = f"""
 SELECT movie_id, {_place_by("score")} AS place, similar_id, similar_title, score, num_pairs,
     genre_overlap
-FROM {_CANDIDATES}
+FROM {CANDIDATES}
 WHERE known AND round(score, 9) > 0.97 AND num_pairs > 100 AND genre_overlap > 2
 QUALIFY place <= 10
 """
@@ -69,7 +65,7 @@ WHERE movie_id = {MOST_RATED_MOVIE} ORDER BY place
 SIMILAR_MOVIES_BOOSTED = f"""
 SELECT movie_id, {_place_by("boosted_score")} AS place, similar_id, score, num_pairs,
     genre_overlap, boosted_score
-FROM (SELECT *, score * (1 + 0.1::DOUBLE * genre_overlap) AS boosted_score FROM {_CANDIDATES})
+FROM (SELECT *, score * (1 + 0.1::DOUBLE * genre_overlap) AS boosted_score FROM {CANDIDATES})
 WHERE num_pairs > 10 QUALIFY place <= 10
 """
 
@@ -78,18 +74,12 @@ SELECT score_pct, pairs_over, overlap_over, count(movie_id) // 2 AS kept_pairs,
     count(DISTINCT movie_id) AS covered_movies
 FROM (
     SELECT *, unnest([0, 1, 2]) AS overlap_over
-    FROM (SELECT *, unnest([10, 50, 100]) AS pairs_over FROM (SELECT unnest([97, 98, 99]) AS score_pct))
+    FROM (
+        SELECT *, unnest([10, 50, 100]) AS pairs_over
+        FROM (SELECT unnest([97, 98, 99]) AS score_pct)
+    )
 )
-LEFT JOIN (SELECT * FROM {_CANDIDATES} WHERE known AND num_pairs > 10)
+LEFT JOIN (SELECT * FROM {CANDIDATES} WHERE known AND num_pairs > 10)
     ON round(score, 9) > score_pct / 100 AND num_pairs > pairs_over AND genre_overlap > overlap_over
 GROUP BY ALL
 """
-
-SIMILARITY_REFRESH = f"""
-WITH everything AS (SELECT * FROM ratings UNION ALL BY NAME SELECT * FROM {VALID_RATINGS})
-SELECT movie1, movie2, coalesce(old.num_pairs, 0) AS old_num_pairs, old.score AS old_score,
-    rebuilt.num_pairs, rebuilt.score
-FROM ({_cosines(_row_pairs("everything", "> 3"))}) rebuilt
-LEFT JOIN ({_cosines(CORATING_PAIRS)}) old USING (movie1, movie2)
-WHERE rebuilt.num_pairs > old_num_pairs
-"""

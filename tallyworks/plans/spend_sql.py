@@ -73,7 +73,9 @@ pairs AS (
     GROUP BY a.item_id, b.item_id HAVING count(*) >= 3
 )
 SELECT item_id,
-    (row_number() OVER (PARTITION BY item_id ORDER BY round(score, 9) DESC, other_id))::INT AS place,
+    (row_number() OVER (
+        PARTITION BY item_id ORDER BY round(score, 9) DESC, other_id
+    ))::INT AS place,
     other_id, shared_buyers, score
 FROM pairs QUALIFY place <= 10
 """

@@ -10,7 +10,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions import weblog
-from tallyworks.functions.weblog import SECONDS_PER_HOUR, SlidingWindows, slot_start, window_bounds
+from tallyworks.functions.times import (
+    SECONDS_PER_HOUR,
+    SECONDS_PER_MINUTE,
+    SlidingWindows,
+    seconds_between,
+    slot_start,
+    utc_date,
+    window_bounds,
+)
 from tallyworks.operators.columns import with_columns_once
 from tallyworks.operators.quantiles import approximate_percentiles
 from tallyworks.operators.ranking import top_per_group
@@ -49,6 +57,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return lines.withColumns(log_fields())
 
 
+def with_log_time(lines: DataFrame) -> DataFrame:
+    """Add ``logged_at``, the instant that a line names; null if it names none."""
+    return with_columns_once(lines, logged_at=weblog.logged_at(_line()))
+
+
 def sliding_endpoint_counts(
     lines: DataFrame, time: str = "arrived_at", windows: SlidingWindows = SlidingWindows()
 ) -> DataFrame:
@@ -145,13 +158,13 @@ def traffic_spikes(
 def lateness(lines: DataFrame, slot_seconds: int = SlidingWindows.slide_seconds) -> DataFrame:
     """Lines per hour of arrival and band of delay, and how many arrive in another slot."""
     logged, arrived = F.col("logged_at"), F.col("arrived_at")
-    delay = weblog.delay_seconds(logged, arrived)
+    delay = seconds_between(logged, arrived)
     band = F.when(logged.isNull(), "no_time").when(delay < 0, "early")
     for name, limit in DELAY_BANDS.items():
         band = band.when(delay <= limit, name)
     misplaced = slot_start(logged, slot_seconds) != slot_start(arrived, slot_seconds)
     return (
-        with_columns_once(lines, logged_at=weblog.logged_at(_line()))
+        with_log_time(lines)
         .groupBy(
             slot_start(arrived, SECONDS_PER_HOUR).alias("arrival_hour"),
             band.otherwise("later").alias("band"),
@@ -160,6 +173,20 @@ def lateness(lines: DataFrame, slot_seconds: int = SlidingWindows.slide_seconds)
     )
 
 
+def stalled_minutes(lines: DataFrame, max_delay_seconds: int = 60, min_lines: int = 3) -> DataFrame:
+    """The minutes of log time in which even a file's promptest line came too late.
+
+    Single lines straggle all the time. If ``min_lines`` and more all do, their server was stalled.
+    """
+    delay = seconds_between(F.col("logged_at"), F.col("arrived_at"))
+    return (
+        with_log_time(lines)
+        .groupBy("file_name", slot_start(F.col("logged_at"), SECONDS_PER_MINUTE).alias("minute"))
+        .agg(F.count("*").alias("line_count"), F.min(delay).alias("least_delay"))
+        .where((F.col("line_count") >= min_lines) & (F.col("least_delay") > max_delay_seconds))
+    )
+
+
 def heavy_endpoints(lines: DataFrame, share: float = 0.01) -> DataFrame:
     """The endpoints with more than ``share`` of all lines, in one pass and in fixed memory.
 
@@ -201,9 +228,9 @@ def backfill_counts(
     Only the dates that are written are replaced. Name them in ``dates`` when the input is not the
     whole log: a stray line from another day would otherwise replace that day's counts.
     """
-    timed = with_columns_once(read_log(spark, input_path), logged_at=weblog.logged_at(_line()))
+    timed = with_log_time(read_log(spark, input_path))
     counts = sliding_endpoint_counts(timed, "logged_at", windows)
-    counts = counts.withColumn("date", weblog.utc_date(F.col("window_start")))
+    counts = counts.withColumn("date", utc_date(F.col("window_start")))
     if dates:
         counts = counts.where(F.col("date").isin(*dates))
     # Rebalancing gives each date a few full files, and still splits a date that is too large.
@@ -229,7 +256,8 @@ def log_pattern_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def endpoint_counts_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sliding endpoint counts by the time each request happened, late lines included."""
-    store = backfill_counts(spark, table_path(data_dir, "access_log"), scratch_folder(spark, "counts"))
+    lines = table_path(data_dir, "access_log")
+    store = backfill_counts(spark, lines, scratch_folder(spark, "counts"))
     return store.read(COUNTS).drop("date")
 
 
@@ -253,6 +281,11 @@ def log_lateness_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return lateness(_log(spark, data_dir))
 
 
+def log_stalls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When a server held back its log, which explains dips and later spikes in the monitor."""
+    return stalled_minutes(_log(spark, data_dir))
+
+
 def heavy_endpoints_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The endpoints that take more than one percent of all requests."""
     return heavy_endpoints(_log(spark, data_dir))

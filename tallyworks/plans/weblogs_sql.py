@@ -43,7 +43,8 @@ def in_windows(time: str, lines: str = PARSED_LINES) -> str:
 
 
 ENDPOINT_COUNTS_BY_ARRIVAL = f"""
-SELECT window_start, window_end, endpoint, count(*) AS hits FROM {in_windows("arrived")} GROUP BY ALL
+SELECT window_start, window_end, endpoint, count(*) AS hits
+FROM {in_windows("arrived")} GROUP BY ALL
 """
 
 ENDPOINT_COUNTS_BACKFILL = f"""
@@ -111,6 +112,12 @@ SELECT date_trunc('hour', make_timestamp(arrived)) AS arrival_hour,
 FROM {PARSED_LINES} GROUP BY ALL
 """
 
+LOG_STALLS = f"""
+SELECT file_name, date_trunc('minute', make_timestamp(logged)) AS minute, count(*) AS line_count,
+    min(arrived - logged) / 1e6 AS least_delay
+FROM {PARSED_LINES} GROUP BY ALL HAVING line_count >= 3 AND least_delay > 60
+"""
+
 HEAVY_ENDPOINTS = f"""
 SELECT endpoint, count(*) AS estimated_hits, (sum(count(*)) OVER ())::BIGINT AS total_lines
 FROM {PARSED_LINES} GROUP BY endpoint QUALIFY 100 * estimated_hits > total_lines

@@ -60,14 +60,14 @@ class Feed:
         return records.select(self.schema.names)
 
     def _open(self, spark: SparkSession, path: str) -> DataFrame:
-        if is_parquet(spark, path):
-            table = spark.read.parquet(path)
-            if holds_lines(table):
-                return self.records(table_lines(table, path, self.encoding))
-            return table
         if (store := Store(spark, path)).version:
             return store.read(self.name)
-        return self.records(text_lines(spark, [path], self.encoding))
+        if not is_parquet(spark, path):
+            return self.records(text_lines(spark, [path], self.encoding))
+        table = spark.read.parquet(path)
+        if holds_lines(table):
+            return self.records(table_lines(table, path, self.encoding))
+        return table
 
     def last_per_id(self, records: DataFrame) -> DataFrame:
         """The record of the last line for each non-null id, which is the schema's first column."""

@@ -8,7 +8,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from tallyworks.storage.files import child, has_match, is_folder
+from tallyworks.storage.files import child, first_data_name, is_folder
 
 PARQUET_SUFFIX = ".parquet"
 # The folder by which Spark's streaming file sink marks its output, which is Parquet in all jobs.
@@ -26,7 +26,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
-    """A few rows of summary figures as a DataFrame. Going through Arrow starts no Python workers."""
+    """A few rows of summary figures as a DataFrame. Going through Arrow starts no Python worker."""
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
@@ -34,9 +34,17 @@ def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> D
 
 def is_parquet(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is named like Parquet or holds files that are. All else is read as text."""
-    if child(path).endswith(PARQUET_SUFFIX):
+    if child(path).endswith(PARQUET_SUFFIX) or is_folder(spark, child(path, STREAM_SINK_LOG)):
         return True
-    return has_match(spark, child(path, f"{{*{PARQUET_SUFFIX},{STREAM_SINK_LOG}}}"))
+    return (first_data_name(spark, path) or "").endswith(PARQUET_SUFFIX)
+
+
+def read_inferred_csv(spark: SparkSession, path: str, separator: str = ",") -> DataFrame:
+    """Files of an unknown layout: names come from the header and types from a pass over all rows.
+
+    This is for a first look. One odd value changes an inferred type, so jobs declare their feeds.
+    """
+    return spark.read.csv(path, sep=separator, header=True, inferSchema=True, escape='"')
 
 
 def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:

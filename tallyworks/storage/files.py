@@ -29,10 +29,20 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
-def has_match(spark: SparkSession, pattern: str) -> bool:
-    """Whether any path matches the glob ``pattern``."""
+def first_data_name(spark: SparkSession, pattern: str) -> str | None:
+    """The name of one data file that the glob ``pattern`` matches or holds, at any depth.
+
+    As in Spark, names that begin with a dot or an underscore are not data.
+    """
     system, location = _locate(spark, pattern)
-    return bool(system.globStatus(location))
+    for match in system.globStatus(location) or []:
+        files = system.listFiles(match.getPath(), True)
+        while files.hasNext():
+            file = files.next().getPath()
+            below = file.toString().removeprefix(match.getPath().toString())
+            if not any(name.startswith((".", "_")) for name in [*below.split("/"), file.getName()]):
+                return file.getName()
+    return None
 
 
 def read_text(spark: SparkSession, path: str) -> str:

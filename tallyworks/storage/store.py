@@ -134,6 +134,16 @@ class Store:
         """The Parquet folders that hold a table."""
         return [child(self.root, folder) for folder in self._tables[name].folders]
 
+    def unused_folders(self) -> list[str]:
+        """What earlier versions and failed runs have left beside the tables' present folders."""
+        used = {tuple(f.split("/")[:2]) for table in self._tables.values() for f in table.folders}
+        return [
+            child(self.root, name, folder)
+            for name in self.table_names
+            for folder in list_names(self.spark, child(self.root, name))
+            if (name, folder) not in used
+        ]
+
     def read(self, name: str, or_empty: StructType | None = None) -> DataFrame:
         """A table's rows. A missing table is an error unless ``or_empty`` gives its schema."""
         if name in self._tables:

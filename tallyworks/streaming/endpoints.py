@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyworks.functions import weblog
-from tallyworks.functions.weblog import SlidingWindows
-from tallyworks.operators.columns import with_columns_once
-from tallyworks.plans.weblogs import parse_lines, sliding_endpoint_counts
+from tallyworks.functions.times import SlidingWindows, seconds_between
+from tallyworks.plans.weblogs import parse_lines, sliding_endpoint_counts, with_log_time
 from tallyworks.sources.deliveries import OK, accepted, quarantined
 from tallyworks.sources.logs import stream_log_table
 from tallyworks.storage.scratch import materialize
@@ -69,14 +68,13 @@ def start_closed_windows(
     ``set_aside`` before the watermark sees them. So one wrong clock cannot close windows early, and
     in a stream in arrival order no accepted line can come too late for its windows.
     """
-    delay = weblog.delay_seconds(F.col("logged_at"), F.col("arrived_at"))
+    delay = seconds_between(F.col("logged_at"), F.col("arrived_at"))
     verdict = (
         F.when(delay.isNull(), "undated")
         .when(delay < 0, "future")
         .when(delay > max_delay_seconds, "late")
     )
-    timed = with_columns_once(lines, logged_at=weblog.logged_at(F.col("raw_line")))
-    checked = timed.withColumn("verdict", verdict.otherwise(OK))
+    checked = with_log_time(lines).withColumn("verdict", verdict.otherwise(OK))
     on_time = accepted(checked).withWatermark("logged_at", f"{max_delay_seconds} seconds")
     counts = sliding_endpoint_counts(on_time, "logged_at", windows)
     set_aside = quarantined(checked, ["arrived_at", "logged_at"])

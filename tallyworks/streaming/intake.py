@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions import weblog
+from tallyworks.functions.times import SlidingWindows, utc_date, utc_hour
 from tallyworks.sources.deliveries import QUARANTINE
 from tallyworks.sources.logs import in_arrival_order, stream_log_table
 from tallyworks.storage.store import Append
@@ -44,8 +45,8 @@ def archive_records(lines: DataFrame) -> DataFrame:
         *(F.when(is_valid, value).alias(name) for name, value in values.items()),
         F.when(~is_valid, F.col("raw_line")).alias("raw_line"),
         F.when(is_valid, ARCHIVE).otherwise(QUARANTINE).alias("shelf"),
-        weblog.utc_date(F.col("logged_at")).alias("date"),
-        weblog.utc_hour(F.col("logged_at")).alias("hour"),
+        utc_date(F.col("logged_at")).alias("date"),
+        utc_hour(F.col("logged_at")).alias("hour"),
     )
 
 
@@ -77,7 +78,7 @@ def start_resend_filter(lines: DataFrame, sink: Sink, memory_seconds: int = 3600
     # The batch's own time, which a replay keeps, tells a first line from one that was passed on.
     this_batch = F.current_timestamp()
     sighting = F.struct("batch", "arrived_at", "line_id", "raw_line")
-    two_slots = weblog.SlidingWindows(2 * memory_seconds, memory_seconds)
+    two_slots = SlidingWindows(2 * memory_seconds, memory_seconds)
     kept = (
         in_arrival_order(lines)
         .withColumn("batch", this_batch)

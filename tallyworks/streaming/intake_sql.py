@@ -6,7 +6,8 @@ from tallyworks.streaming.intake import ARCHIVE_FIELDS, FULL_LINE_PATTERN
 
 ARCHIVED_LINES = f"""
 SELECT line_id, part.host, make_timestamp({micros_of("part.logged_at")}) AS logged_at, part.request,
-    part.status::INTEGER AS status, TRY_CAST(nullif(part.content_size, '-') AS BIGINT) AS content_size,
+    part.status::INTEGER AS status,
+    TRY_CAST(nullif(part.content_size, '-') AS BIGINT) AS content_size,
     CASE WHEN line LIKE '%"' THEN part.referrer END AS referrer,
     CASE WHEN line LIKE '%"' THEN part.agent END AS agent
 FROM (

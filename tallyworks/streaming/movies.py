@@ -9,6 +9,7 @@ from tallyworks.plans.ratings import RATING_KEY, has_ids, is_good, is_on_scale
 from tallyworks.plans.recommender import answer_requests, fit_stored_ratings
 from tallyworks.sources.feeds import RATINGS
 from tallyworks.sources.tables import table_path
+from tallyworks.storage.scratch import materialize
 from tallyworks.storage.store import Append, Store, Upsert
 from tallyworks.streaming.revisions import rating_revisions
 from tallyworks.streaming.sink import Sink, StreamJob
@@ -41,7 +42,8 @@ def start_retraining(rating_lines: DataFrame, model_sink: Sink) -> StreamJob:
     store = Store(rating_lines.sparkSession, model_sink.root)
     settings = RatingModel.load(store).settings
 
-    def retrain(arrived: DataFrame, _: int) -> None:
+    def retrain(batch: DataFrame, _: int) -> None:
+        arrived = materialize(batch, "arrived")
         if arrived.isEmpty():
             return
         changes = winning_ratings(store.read(RATINGS.name), arrived).drop("outcome")
@@ -52,7 +54,9 @@ def start_retraining(rating_lines: DataFrame, model_sink: Sink) -> StreamJob:
     return StreamJob([query], lambda: store.read(RATINGS.name))
 
 
-def start_answering(requests: DataFrame, movies: DataFrame, model_path: str, sink: Sink) -> StreamJob:
+def start_answering(
+    requests: DataFrame, movies: DataFrame, model_path: str, sink: Sink
+) -> StreamJob:
     """Append an answer to every request, from the newest model, whose ``edition`` is recorded.
 
     Each batch opens the model anew. A model is published in one step, so answering never waits for
@@ -70,7 +74,7 @@ def start_answering(requests: DataFrame, movies: DataFrame, model_path: str, sin
 def start_recommender(
     requests: DataFrame, rating_lines: DataFrame, movies: DataFrame, model_sink: Sink, sink: Sink
 ) -> StreamJob:
-    """Answer requests and retrain side by side, starting from the nightly model in ``model_sink``."""
+    """Answer requests and retrain side by side, from the nightly model in ``model_sink``."""
     retraining = start_retraining(rating_lines, model_sink)
     return start_answering(requests, movies, model_sink.root, sink).alongside(retraining)
 

@@ -25,4 +25,5 @@ def house_price_scoring_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     sales = table_path(data_dir, "real_estate")
     model = train_price_tree(spark, sales, scratch_folder(spark, "tree"))
     tree = RegressionTree.load(model) if TREE in model else None
-    return start_pricing(SALES.stream(spark, sales), tree, Sink.scratch(spark, "prices")).wait().read()
+    job = start_pricing(SALES.stream(spark, sales), tree, Sink.scratch(spark, "prices"))
+    return job.wait().read()

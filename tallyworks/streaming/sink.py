@@ -77,10 +77,10 @@ class Sink:
         """A new scratch folder for draining a stream once."""
         return cls(scratch_folder(spark, label), drain=True)
 
-    def append_files(self, rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> StreamJob:
+    def append_files(self, rows: DataFrame, name: str, folders_by: Sequence[str] = ()) -> StreamJob:
         """Append final rows to the Parquet folder ``name``, through Spark's own file sink."""
         folder = child(self.root, name)
-        writer = rows.writeStream.format("parquet").option("path", folder).partitionBy(*partition_by)
+        writer = rows.writeStream.format("parquet").option("path", folder).partitionBy(*folders_by)
         reader = rows.sparkSession.read.schema(rows.schema)
         query = self._start(writer, rows.sparkSession, name, "append")
         return StreamJob([query], lambda: reader.parquet(folder).select(rows.columns))

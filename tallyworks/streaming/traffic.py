@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions import weblog
-from tallyworks.functions.weblog import SlidingWindows, window_bounds
+from tallyworks.functions.times import SlidingWindows, window_bounds
 from tallyworks.operators.columns import with_columns_once
 from tallyworks.sources.logs import DISORDER_SECONDS, in_arrival_order, stream_log_table
 from tallyworks.storage.store import DELETED
@@ -54,7 +54,7 @@ def start_error_alerts(
 def start_host_bursts(
     lines: DataFrame, sink: Sink, max_hits: int = 20, windows: SlidingWindows = SlidingWindows()
 ) -> StreamJob:
-    """Keep a table of the hosts with over ``max_hits`` lines in a window, from when they pass it."""
+    """Keep a table of the hosts with over ``max_hits`` lines in a window, as soon as they have."""
     client_error = weblog.is_client_error(weblog.status(F.col("raw_line")))
     bursts = (
         in_arrival_order(_with_host(lines).withColumn("client_error", client_error))

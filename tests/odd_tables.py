@@ -128,7 +128,8 @@ def _ratings(chance):
     rows += [row(1, chance.choice(MOVIE_IDS)) for _ in range(800)]
     chain = [(1000 + 3 * movie + n, movie) for movie in range(100, 125) for n in range(3)]
     rows += [(user, movie + step, 5, 1) for user, movie in chain for step in (0, 1)]
-    return rows + [(5, 4, 5, 7)] * 300 + [(500, 150, 0, 1), (500, 999, 3, 1), (501, 1, 2**31 - 1, 1)]
+    rows += [(5, 4, 5, 7)] * 300
+    return rows + [(500, 150, 0, 1), (500, 999, 3, 1), (501, 1, 2**31 - 1, 1)]
 
 
 def _rating_lines(chance):
@@ -191,14 +192,19 @@ def _order_lines(chance):
 
 def _people(chance):
     friends = [None, -1, 0, 3, 3, 8, 2**31 - 1]
-    rows = [(n, "A", chance.choice([None, 18, 18, 30, -1]), chance.choice(friends)) for n in range(45)]
+    ages = [None, 18, 18, 30, -1]
+    rows = [(n, "A", chance.choice(ages), chance.choice(friends)) for n in range(45)]
     return rows + [(100, None, 99, None), (101, "Moves away", 77, 4)]
 
 
 def _people_files(chance):
     header = "userID,name,age,friends"
     plain = [f"{chance.randint(1, 60)},B,{chance.choice([18, 40])},{n}" for n in range(50)]
-    halves = [f"{200 + n},C,{age},{sign * (n == 0)}" for n in range(8) for age, sign in [(50, 1), (51, -1)]]
+    halves = [
+        f"{200 + n},C,{age},{sign * (n == 0)}"
+        for n in range(8)
+        for age, sign in [(50, 1), (51, -1)]
+    ]
     return {
         "a.csv": [BYTE_ORDER_MARK + header + "\r", *(line + "\r" for line in plain), "\r", " \r"],
         "b.csv": [header, *(f'{odd},"Doe, ""J""",{odd},5' for odd in ODD_NUMBERS), "101,D,18,1"],
@@ -222,7 +228,12 @@ def _sales(chance):
 
 def _sales_files():
     return {
-        "a.csv": [BYTE_ORDER_MARK + SALES_HEADER + "\r", "1,2022.5,3,4.5,6,-1.5,2.5,40\r", "\r", "2,2022\r"],
+        "a.csv": [
+            BYTE_ORDER_MARK + SALES_HEADER + "\r",
+            "1,2022.5,3,4.5,6,-1.5,2.5,40\r",
+            "\r",
+            "2,2022\r",
+        ],
         "b.csv": [SALES_HEADER, *(f"{odd},1,{odd},2,{odd},3,4,5,extra" for odd in ODD_NUMBERS)],
     }
 
@@ -243,7 +254,8 @@ def _log(chance):
     broken = [
         "", " ", "worker restarted", good[:30], good + good, f" {good} ", good + ' "-" "Agent 1"',
         good + ' "" ""', good.replace("Feb", "fEB"), good.replace("Feb", "Mrz"),
-        good.replace("29/", "30/"), good.replace("2024:17", "2024:25"), good.replace(" HTTP/1.1", ""),
+        good.replace("29/", "30/"), good.replace("2024:17", "2024:25"),
+        good.replace(" HTTP/1.1", ""), good.replace("-0500]", '-0500"x]'), f'a"b{good}',
         good.replace("GET / HTTP/1.1", "-"), good.replace("GET /", "GET /a b"), "a.b." * 3000,
         log_line(seconds=365 * 86400), log_line(seconds=-365 * 86400),
         log_line(endpoint="/\N{REPLACEMENT CHARACTER}"), log_line(endpoint="/\N{GRINNING FACE}"),
@@ -256,6 +268,8 @@ def _log(chance):
     timed += [(at, "sent again") for at in (100, 100, 3700, 7300, 10_900.001)]
     # Visits that end exactly 31 minutes, and a millisecond more, before the last line with a host.
     timed += [(at, log_line(f"end{at}.example", at)) for at in (12_139.999, 12_140, 14_000)]
+    # A stalled server: all lines of one minute arrive together, ten minutes late.
+    timed += [(3000, log_line(seconds=2400 + second)) for second in range(6)]
     timed += [(20_000, "no host here")]
     timed.sort(key=lambda entry: entry[0])
     return [(n, f"web{n % 2}.log", arrival(at), line) for n, (at, line) in enumerate(timed)]

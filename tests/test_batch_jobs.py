@@ -9,7 +9,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tallyworks.plans import loads, people, similarity, spend, weblogs
+from tallyworks.plans import loads, pair_tables, people, spend, weblogs
 from tallyworks.sources.deliveries import QUARANTINE
 from tallyworks.sources.feeds import RATINGS
 from tallyworks.sources.tables import table_path
@@ -42,7 +42,8 @@ def run_after_a_crash_and_twice(job, spark, input_path, output):
 
 
 def test_line_totals_are_written_in_order_and_bad_lines_set_aside(spark, inbox, output):
-    lines = ["2,a,5", "007,b,0.1", " 7 ,c,0.2", "1,d,0.3,gift", "3,e,-1e1", '"4",f,1', "5,g,NaN", ""]
+    lines = ["2,a,5", "007,b,0.1", " 7 ,c,0.2", "1,d,0.3,gift", "3,e,-1e1"]
+    lines += ['"4",f,1', "5,g,NaN", ""]
     store = spend.total_order_lines(spark, deliver(inbox, "orders.csv", lines), output)
     parts = sorted(Path(store.folders(spend.TOTALS)[0]).glob("*.parquet"))
     written = [row for part in parts for row in rows_of(pq.read_table(part))]
@@ -116,7 +117,10 @@ def test_order_files_are_added_to_the_totals_once(spark, tmp_path, inbox, output
 
 @pytest.mark.parametrize("order", [("a", "b"), ("b", "a")])
 def test_rating_files_merge_to_the_same_table_in_any_order(spark, tmp_path, inbox, output, order):
-    files = {"a": ["1\t1\t2\t50", "1\t2\t1\t200", "2\t1\t3\t7", "bad"], "b": ["2\t1\t4\t7", "1\t2\t5\t150"]}
+    files = {
+        "a": ["1\t1\t2\t50", "1\t2\t1\t200", "2\t1\t3\t7", "bad"],
+        "b": ["2\t1\t4\t7", "1\t2\t5\t150"],
+    }
     stored = deliver(tmp_path / "old", "old.tsv", ["1\t1\t5\t100", "1\t2\t3\t", "3\t3\t9\t1"])
     loads.store_current_ratings(spark, stored, output)
     for name in order:
@@ -158,24 +162,24 @@ def test_refreshed_pairs_equal_a_full_rebuild(spark, tmp_path, inbox, output):
         "first": ratings((1, 4, 5), (1, 6, 5), (3, 5, 4), (3, 9, 5), (3, 9, 5)),
         "second": ratings((1, 9, 4), (3, 4, 4), (2, 8, 1)),
     }
-    similarity.store_pair_sums(spark, deliver(tmp_path / "all", "old", files["old"]), output)
+    pair_tables.store_pair_sums(spark, deliver(tmp_path / "all", "old", files["old"]), output)
     for name in ("first", "second"):
         deliver(tmp_path / "all", name, files[name])
-        similarity.refresh_pair_sums(spark, deliver(inbox, name, files[name]), output)
-    refreshed = similarity.refresh_pair_sums(spark, str(inbox), output)
-    rebuilt = similarity.store_pair_sums(spark, str(tmp_path / "all"), str(tmp_path / "rebuilt"))
-    assert_rows(refreshed.read(similarity.PAIR_SUMS), rows_of(rebuilt.read(similarity.PAIR_SUMS)))
+        pair_tables.refresh_pair_sums(spark, deliver(inbox, name, files[name]), output)
+    refreshed = pair_tables.refresh_pair_sums(spark, str(inbox), output)
+    rebuilt = pair_tables.store_pair_sums(spark, str(tmp_path / "all"), str(tmp_path / "rebuilt"))
+    assert_rows(refreshed.read(pair_tables.PAIR_SUMS), rows_of(rebuilt.read(pair_tables.PAIR_SUMS)))
     assert_rows(refreshed.read(loads.CHANGES), [])
 
 
 def test_the_pair_table_is_replaced_and_serves_one_movie(spark, tmp_path, inbox, output):
     movies = deliver(tmp_path / "movies", "m", [f"{n}|Title|||{'|1' * 19}" for n in (1, 2, 3)])
     deliver(inbox, "a", ["1\t1\t4\t0", "1\t2\t5\t0", "1\t3\t5\t0"])
-    similarity.build_pair_table(spark, str(inbox), movies, output)
+    pair_tables.build_pair_table(spark, str(inbox), movies, output)
     deliver(inbox, "b", ["2\t1\t5\t0", "2\t2\t4\t0"])
-    store = similarity.build_pair_table(spark, str(inbox), movies, output)
+    store = pair_tables.build_pair_table(spark, str(inbox), movies, output)
     expected = [(2, 3, 1.0, 1, 19), (2, 1, 40 / 41, 2, 19)]
-    assert_rows(similarity.stored_pairs_of(store, 2), expected, ordered=True)
+    assert_rows(pair_tables.stored_pairs_of(store, 2), expected, ordered=True)
 
 
 def test_backfilling_a_date_replaces_only_that_date(spark, tmp_path, output):

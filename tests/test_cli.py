@@ -13,19 +13,22 @@ from tests.support import assert_rows, deliver
 FILES = {
     "orders": ["1,7,2.5", "2,7,1", "1,8,0.25"],
     "people": ["userID,name,age,friends", "1,Ann,30,1", "2,Bo,30,2"],
-    "ratings": [f"{u}\t{m}\t{4 + u * m % 2}\t{m}" for u in range(1, 7) for m in range(1, 8) if u != m],
+    "ratings": [
+        f"{u}\t{m}\t{4 + u * m % 2}\t{m}" for u in range(1, 7) for m in range(1, 8) if u != m
+    ],
     "arrivals": ["9\t1\t5\t0"],
     "movies": [f"{movie}|Été {movie}|||{'|1' * 3}{'|0' * 16}" for movie in range(1, 8)],
     "requests": ["1,1", "2,99"],
     "sales": [SALES_HEADER, *(f"{n},2022,{n % 2},100,3,0,0,{10 + n % 2}" for n in range(30))],
     "log": [log_line(endpoint="/busy", status=500)] * 2 + [log_line()],
 }
+MOVIE_INPUTS = "--ratings {ratings} --movies {movies}"
 
 
 @pytest.fixture
 def run(spark, tmp_path):
     """Run a command line whose ``{name}`` are inputs or outputs; return the store at ``{out}``."""
-    paths = {name: deliver(tmp_path / name, "a.txt", lines, "latin-1") for name, lines in FILES.items()}
+    paths = {name: deliver(tmp_path / name, "a.txt", FILES[name], "latin-1") for name in FILES}
     paths |= {name: str(tmp_path / name) for name in ("out", "other")}
 
     def run_line(line):
@@ -42,9 +45,9 @@ def run(spark, tmp_path):
         ("spend-records --input {orders}", "totals", 2),
         ("friends --input {people}", "averages", 1),
         ("load sales --input {sales}", "sales", 30),
-        ("similar --ratings {ratings} --movies {movies} --movie 7 --pairs-over 4", "similar", 6),
-        ("similar --ratings {ratings} --movies {movies} --pairs-over 4 --genres-over 3", "similar", 0),
-        ("recommend --ratings {ratings} --movies {movies} --users 1 2 99 --seed 5", "recommendations", 14),
+        (f"similar {MOVIE_INPUTS} --movie 7 --pairs-over 4", "similar", 6),
+        (f"similar {MOVIE_INPUTS} --pairs-over 4 --genres-over 3", "similar", 0),
+        (f"recommend {MOVIE_INPUTS} --users 1 2 99 --seed 5", "recommendations", 14),
         ("search-model --ratings {ratings}", "search", 6),
         ("predict-prices --input {sales} --seed 2 --test-share 0", "fitted", 30),
         ("backfill --input {log} --dates 2024-02-29", "counts", 6),
@@ -63,7 +66,8 @@ def test_a_command_fills_its_table(run, line, table, rows):
 
 
 @pytest.mark.parametrize(
-    "command, folder, rows", [("archive", "lines", 3), ("closed-windows", "set_aside", 3), ("visits", "visits", 0)]
+    "command, folder, rows",
+    [("archive", "lines", 3), ("closed-windows", "set_aside", 3), ("visits", "visits", 0)],
 )
 def test_a_stream_appends_to_its_folder(run, capsys, command, folder, rows):
     run(command + " --input {log} --output {out} --drain")
@@ -84,6 +88,14 @@ def test_a_table_is_started_merged_and_exported(run, tmp_path):
     assert exported.read_text().split() == ["cust_id,order_count,total_cents", "2,2,200", "1,4,550"]
 
 
+def test_the_folders_of_a_replaced_result_are_listed(run, capsys):
+    old_folders = run("friends --input {people} --output {out}").folders("averages")
+    run("friends --input {people} --output {out}")
+    capsys.readouterr()
+    run("unused {out}")
+    assert capsys.readouterr().out.splitlines() == old_folders
+
+
 def test_one_nightly_model_serves_all_later_commands(run, tmp_path):
     run("train-model --ratings {ratings} --model {other} --rank 2 --iterations 2")
     run("fold-in --input {arrivals} --model {other}")
@@ -93,14 +105,18 @@ def test_one_nightly_model_serves_all_later_commands(run, tmp_path):
     model = Store(store.spark, tmp_path / "other")
     assert model.read("recommendations").count() == model.read("audiences").count() == 12
     assert_rows(store.read("answers").groupBy("basis").count(), [("model", 7), ("popular", 7)])
-    run("serve --input {requests} --ratings {arrivals} --movies {movies} --model {other} --output {out}/live --drain")
+    run(
+        "serve --input {requests} --ratings {arrivals} --movies {movies} --model {other}"
+        " --output {out}/live --drain"
+    )
     assert Store(store.spark, tmp_path / "out" / "live").read("answers").count() == 14
 
 
 def test_a_saved_tree_prices_arriving_sales(run):
     run("train-tree --input {sales} --model {other}")
     store = run("price-sales --input {sales} --model {other} --output {out} --drain")
-    assert store.spark.read.parquet(f"{store.root}/predictions").where("label = prediction").count() == 30
+    predictions = store.spark.read.parquet(f"{store.root}/predictions")
+    assert predictions.where("label = prediction").count() == 30
 
 
 def test_tables_and_reports_are_printed(run, capsys, odd_dir):
@@ -109,5 +125,6 @@ def test_tables_and_reports_are_printed(run, capsys, odd_dir):
     run("pairs-of {out} --movie 3")
     run(f"report ratings_quality_report --data {odd_dir}")
     printed = capsys.readouterr().out
-    assert all(text in printed for text in ("2 rows", "userID: integer", "similar_id", "repeated_key"))
+    for text in ("2 rows", "userID: integer", "similar_id", "repeated_key"):
+        assert text in printed
     assert {"similar_movies", "host_sessions_stream"} <= set(find_reports())

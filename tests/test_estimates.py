@@ -1,5 +1,6 @@
 """The approximate reports, against exact answers from SQL."""
 
+import random
 from bisect import bisect_left, bisect_right
 
 import pytest
@@ -25,14 +26,16 @@ def exact(data_dir, sql):
 
 def is_near_rank(value, values, pct, tolerance):
     smaller, up_to, size = bisect_left(values, value), bisect_right(values, value), len(values)
-    near = smaller <= (pct / 100 + tolerance) * size + 1 and up_to >= (pct / 100 - tolerance) * size - 1
+    lowest, highest = (pct / 100 - tolerance) * size - 1, (pct / 100 + tolerance) * size + 1
+    near = smaller <= highest and up_to >= lowest
     return near and smaller < up_to
 
 
 def test_spend_tiers_are_totals_near_their_rank(spark, data_dir):
     totals = sorted(cents for *_, cents in exact(data_dir, CUSTOMER_TOTALS))
     rows = sorted(rows_of(spend.spend_quantiles_approx(spark, data_dir)))
-    assert [row[:2] for row in rows] == [(pct, len(totals)) for pct in spend.TIER_PERCENTILES if totals]
+    expected = [(pct, len(totals)) for pct in spend.TIER_PERCENTILES if totals]
+    assert [row[:2] for row in rows] == expected
     assert all(is_near_rank(cents, totals, pct, 0.001) for pct, _, cents in rows)
 
 
@@ -41,12 +44,25 @@ def test_size_percentiles_are_sizes_near_their_rank(spark, data_dir):
         SELECT endpoint, list(size ORDER BY size) FROM {PARSED_LINES} WHERE size IS NOT NULL
         GROUP BY endpoint HAVING count(*) >= 20
     """
-    sizes, rows = dict(exact(data_dir, sql)), rows_of(weblogs.content_size_quantiles_approx(spark, data_dir))
+    sizes = dict(exact(data_dir, sql))
+    rows = rows_of(weblogs.content_size_quantiles_approx(spark, data_dir))
     expected = [(endpoint, pct, len(sizes[endpoint])) for endpoint in sizes for pct in (50, 95, 99)]
     assert sorted(row[:3] for row in rows) == sorted(expected)
     assert all(is_near_rank(size, sizes[endpoint], pct, 0.005) for endpoint, pct, _, size in rows)
 
 
+def test_heavy_endpoints_stand_out_among_far_more_than_the_sketch_holds(spark, tmp_path):
+    hits = {"/hot": 60_000, "/heavy": 2001, "/light": 1900}
+    paths = [path for path, count in hits.items() for _ in range(count)]
+    paths += [f"/once/{n}" for n in range(200_000 - len(paths))]
+    random.Random(1).shuffle(paths)
+    lines = [(n, "a.log", arrival(0), f'"GET {path} HTTP/1.1"') for n, path in enumerate(paths)]
+    write_table(tmp_path, "access_log", lines)
+    found = rows_of(weblogs.heavy_endpoints_approx(spark, str(tmp_path)))
+    assert {(path, total) for path, _, total in found} == {("/hot", 200_000), ("/heavy", 200_000)}
+    assert all(0 <= estimate - hits[path] < 2000 / 30 for path, estimate, _ in found)
+
+
 def assert_cosines_are_close(data_dir, found):
     sql = f"""
         SELECT movie1, movie2, shared / sqrt(likers1 * likers2) FROM {SHARED_LIKES}
@@ -58,7 +74,8 @@ def assert_cosines_are_close(data_dir, found):
     assert len(estimates) == len(rows) and all(0.2 <= value <= 1 for value in estimates.values())
     strong = [pair for pair, value in truth.items() if value >= 0.3]
     assert sum(pair in estimates for pair in strong) >= 0.9 * len(strong)
-    assert sum(abs(value / truth[pair] - 1) <= 0.25 for pair, value in estimates.items()) >= 0.9 * len(rows)
+    close = [pair for pair, value in estimates.items() if abs(value / truth[pair] - 1) <= 0.25]
+    assert len(close) >= 0.9 * len(rows)
     return estimates
 
 
@@ -78,11 +95,13 @@ def test_look_alike_users_are_exact_and_nearly_complete(spark, data_dir):
         WITH active AS (
             SELECT *, count(*) OVER (PARTITION BY user_id) AS size FROM {LIKES} QUALIFY size >= 20
         )
-        SELECT a.user_id, b.user_id, count(*), count(*) / (max(a.size + b.size) - count(*)) AS jaccard
+        SELECT a.user_id, b.user_id, count(*),
+            count(*) / (max(a.size + b.size) - count(*)) AS jaccard
         FROM active a JOIN active b ON a.movie_id = b.movie_id AND a.user_id < b.user_id
         GROUP BY ALL HAVING jaccard >= 0.5
     """
-    truth, found = set(exact(data_dir, sql)), rows_of(measures.similar_users_approx(spark, data_dir))
+    truth = set(exact(data_dir, sql))
+    found = rows_of(measures.similar_users_approx(spark, data_dir))
     assert len(set(found)) == len(found) and set(found) <= truth
     strong = {pair for pair in truth if pair[3] >= 0.7}
     assert len(strong.intersection(found)) >= 0.9 * len(strong)
@@ -94,7 +113,8 @@ def assert_hosts_are_close(spark, data_dir):
         SELECT window_start, window_end, count(*), count(DISTINCT host) FROM {in_windows("arrived")}
         WHERE host <> '' GROUP BY ALL ORDER BY ALL
     """
-    truth, found = exact(data_dir, sql), sorted(rows_of(traffic.distinct_hosts_approx_stream(spark, data_dir)))
+    truth = exact(data_dir, sql)
+    found = sorted(rows_of(traffic.distinct_hosts_approx_stream(spark, data_dir)))
     assert [row[:3] for row in found] == [row[:3] for row in truth]
     assert all(abs(a[3] - b[3]) <= 0.05 * b[3] + 1 and a[3] >= 1 for a, b in zip(found, truth))
 

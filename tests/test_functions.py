@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType
 
-from tallyworks.functions import amounts, fields, genres, scores, weblog
+from tallyworks.functions import amounts, fields, genres, scores, times, weblog
 from tallyworks.functions.chance import split_side
 from tallyworks.plans.weblogs import log_fields
 from tests.support import rows_of, utc
@@ -73,10 +73,11 @@ def test_means_are_rounded_exactly(spark, values, mean):
     assert evaluate(spark, amounts.rounded_mean, values, "int") == [mean]
 
 
-def test_genre_subsets_and_overlap(spark):
-    subsets = {0: [], 0b101: [0b001, 0b100, 0b101], 1 << 18: [1 << 18]}
-    check(spark, lambda mask: F.sort_array(genres.genre_subsets(mask)), subsets, "int")
-    check(spark, lambda mask: genres.genre_overlap(mask, F.lit(0b111)), {0b101: 2, None: None}, "int")
+def test_genre_flags_and_overlap(spark):
+    flags = {0: [0] * 19, 0b101: [1, 0, 1] + [0] * 16, 1 << 18: [0] * 18 + [1]}
+    check(spark, lambda mask: F.array(genres.genre_flags(mask)), flags, "int")
+    overlaps = {0b101: 2, None: None}
+    check(spark, lambda mask: genres.genre_overlap(mask, F.lit(0b111)), overlaps, "int")
 
 
 def test_cosine_of_a_vector_without_length_is_zero(spark):
@@ -95,11 +96,15 @@ def test_log_fields_of_ordinary_and_odd_lines(spark):
     when = "29/Nov/2015:03:50:05 -0500"
     start = f"10.1.2.3 - - [{when}]"
     expected = {
-        f'{start} "GET /a?x=1 HTTP/1.1" 200 55': ("10.1.2.3", when, "GET", "/a?x=1", "HTTP/1.1", 200, 55),
+        f'{start} "GET /a?x=1 HTTP/1.1" 200 55': (
+            "10.1.2.3", when, "GET", "/a?x=1", "HTTP/1.1", 200, 55
+        ),
         f'{start} "GET /a" 404 -': ("10.1.2.3", when, "GET", "/a", "", 404, None),
         f'{start} "-" 400 3000000000': ("10.1.2.3", when, "", "", "", 400, None),
         f'{start} "GET / H" 200 10 "-" "UA"': ("10.1.2.3", when, "GET", "/", "H", 200, None),
-        'localhost - - [29/Nov/2015:03:50:08 +0100] "GET /b H" 200 1': ("", "", "GET", "/b", "H", 200, 1),
+        'localhost - - [29/Nov/2015:03:50:08 +0100] "GET /b H" 200 1': (
+            "", "", "GET", "/b", "H", 200, 1
+        ),
         "": ("", "", "", "", "", None, None),
     }
     lines = spark.createDataFrame([(line,) for line in expected], "raw_line string")
@@ -127,7 +132,8 @@ def test_log_time_takes_any_offset_and_no_impossible_date(spark):
 def test_dates_and_hours_are_in_utc_whatever_the_session_zone(spark):
     def date_and_hour(seconds):
         instant = F.timestamp_seconds(seconds)
-        return F.struct(weblog.utc_date(instant).alias("date"), weblog.utc_hour(instant).alias("hour"))
+        date, hour = times.utc_date(instant), times.utc_hour(instant)
+        return F.struct(date.alias("date"), hour.alias("hour"))
 
     expected = {
         86_399: {"date": datetime.date(1970, 1, 1), "hour": 23},
@@ -139,5 +145,5 @@ def test_dates_and_hours_are_in_utc_whatever_the_session_zone(spark):
 @pytest.mark.parametrize("second, starts", [(7, [-20, -10, 0]), (10, [-10, 0, 10])])
 def test_an_instant_lies_in_three_windows(spark, second, starts):
     instant = spark.range(1).select(F.timestamp_seconds(F.lit(second)).alias("time"))
-    windows = instant.select(weblog.SlidingWindows().over("time"))
+    windows = instant.select(times.SlidingWindows().over("time"))
     assert sorted(rows_of(windows.select(F.unix_seconds("window.start")))) == [(s,) for s in starts]

@@ -105,7 +105,8 @@ def test_a_loaded_tree_predicts_as_the_saved_one(spark, odd_dir, tmp_path):
     sales = houses.usable_sales(read_table(spark, odd_dir, "real_estate"))
     tree = houses.fit_price_tree(sales)
     tree.save(Store(spark, tmp_path))
-    assert_rows(RegressionTree.load(Store(spark, tmp_path)).predict(sales), rows_of(tree.predict(sales)))
+    loaded = RegressionTree.load(Store(spark, tmp_path))
+    assert_rows(loaded.predict(sales), rows_of(tree.predict(sales)))
 
 
 def test_metrics_compare_the_tree_with_the_training_mean(spark, data_dir):
@@ -123,16 +124,24 @@ def test_metrics_compare_the_tree_with_the_training_mean(spark, data_dir):
 
 def test_tested_sales_never_reach_training(spark, tmp_path):
     # A sale's age gives its price away, but only to a tree that has seen such a sale.
-    write_table(tmp_path, "real_estate", [(n, 0, n % 6, 0, 0, 0, 0, 10.0 * (n % 6)) for n in range(60)])
+    sales = [(n, 0, n % 6, 0, 0, 0, 0, 10.0 * (n % 6)) for n in range(60)]
+    write_table(tmp_path, "real_estate", sales)
     errors = dict(houses.house_price_metrics(spark, str(tmp_path)).select("side", "rmse").collect())
     assert errors == {"train": 0, "test": 10}
-    assert all(row.rmse >= 10 for row in houses.house_tree_cross_validation(spark, str(tmp_path)).collect())
+    folds = houses.house_tree_cross_validation(spark, str(tmp_path)).collect()
+    assert all(row.rmse >= 10 for row in folds)
 
 
 def test_cross_validation_marks_the_depth_with_the_lowest_mean_error(spark, data_dir):
-    prices, result = finite_sales(data_dir)[LABEL], houses.house_tree_cross_validation(spark, data_dir)
-    folds = [(prices[prices.index % 3 == f], prices[prices.index % 3 != f].mean()) for f in range(3)]
-    expected = [(d, f, len(p), rms(p - mean)) for d in (2, 5, 8) for f, (p, mean) in enumerate(folds)]
+    prices = finite_sales(data_dir)[LABEL]
+    result = houses.house_tree_cross_validation(spark, data_dir)
+    fold_of = prices.index % 3
+    folds = [(prices[fold_of == f], prices[fold_of != f].mean()) for f in range(3)]
+    expected = [
+        (depth, fold, len(tested), rms(tested - mean))
+        for depth in (2, 5, 8)
+        for fold, (tested, mean) in enumerate(folds)
+    ]
     assert_rows(result.drop("rmse", "is_best"), expected)
     rows = result.toPandas()
     assert (rows.rmse < 0.9 * rows.baseline_rmse).all()
@@ -146,7 +155,8 @@ def test_cross_validation_measures_the_tree_of_each_depth(spark, odd_dir):
     for depth in (2, 5, 8):
         scored = houses.fit_price_tree(sales.where(~in_fold), depth).predict(sales.where(in_fold))
         expected.append((depth, rms(np.diff(rows_of(scored.select("prediction", LABEL))))))
-    assert_rows(houses.cross_validate(sales).where("fold = 1").select("max_depth", "rmse"), expected)
+    second_fold = houses.cross_validate(sales).where("fold = 1")
+    assert_rows(second_fold.select("max_depth", "rmse"), expected)
 
 
 def test_the_line_is_the_least_squares_one(spark, data_dir):
@@ -169,7 +179,8 @@ def test_the_line_is_the_least_squares_one(spark, data_dir):
     ids=["constant", "dependent", "too few"],
 )
 def test_a_line_that_is_not_unique_has_no_rows(spark, tmp_path, features):
-    write_table(tmp_path, "real_estate", [(n, 0, *row, 0, 0, n % 4) for n, row in enumerate(features)])
+    sales = [(n, 0, *row, 0, 0, n % 4) for n, row in enumerate(features)]
+    write_table(tmp_path, "real_estate", sales)
     assert_rows(houses.house_linear_fit(spark, str(tmp_path)), [])
 
 
@@ -202,3 +213,18 @@ def test_errors_are_null_where_a_side_is_empty(spark, tmp_path):
     assert_rows(houses.house_price_metrics(spark, str(tmp_path)), [])
     expected = [(d, f, 4 * (f == 0), None, None, d == 2) for d in (2, 5, 8) for f in range(3)]
     assert_rows(houses.house_tree_cross_validation(spark, str(tmp_path)), expected)
+
+
+def test_errors_by_area_show_what_the_features_do_not(spark, tmp_path):
+    # All sales look alike to the tree, so it asks the mean training price of 20 everywhere.
+    training = [(0.005, 0.005, 10.0), (0.015, 0.005, 30.0)]
+    unseen = [(0.001, 0.009, 12.0), (0.009, 0.001, 14.0), (0.015, -0.005, 29.0)]
+    unseen += [(None, 0.005, 21.0), (np.nan, np.inf, 19.0), (0.005, 0.005, None)]
+    rows = [(n, 2022.0, 5.0, 100.0, 3, *sale) for n, sale in enumerate(training + unseen)]
+    sales = spark.read.parquet(write_table(tmp_path, "real_estate", rows))
+    expected = [
+        (0.0, 0.0, 2, 13.0, 7.0, 50**0.5),
+        (0.01, -0.01, 1, 29.0, -9.0, 9.0),
+        (None, None, 2, 20.0, 0.0, 1.0),
+    ]
+    assert_rows(houses.errors_by_area(sales, F.col("sale_no") < 2), expected)

@@ -36,7 +36,9 @@ def test_tiles_hold_every_pair_once(spark, chunk_size):
     members = small_table(spark, rows, "owner int, item bigint, value bigint")
     pairs = tiled_pairs(members, "owner", "item", chunk_size)
     expected = [
-        (group, a, b, -b) for group, items in groups.items() for a, b in combinations(sorted(items), 2)
+        (group, a, b, -b)
+        for group, items in groups.items()
+        for a, b in combinations(sorted(items), 2)
     ]
     assert_rows(pairs.select("owner", "a.item", "b.item", "b.value"), expected)
 
@@ -51,7 +53,7 @@ def test_one_long_history_is_paired_by_many_tasks(spark):
     [
         {},
         {"SHARD_MEMBERS": 100},
-        {"BLOCK_MEMBERS": 8},
+        {"BLOCK_MEMBERS": 8, "MAX_PARTITIONS": 7},
         {"SHARD_MEMBERS": 150, "BLOCK_MEMBERS": 10, "SLAB_TERMS": 7, "DENSE_SLOTS_PER_TERM": 0},
     ],
     ids=["one shard", "many shards", "large groups", "sparse slabs"],
@@ -100,7 +102,8 @@ def test_running_totals_continue_across_ranges(spark):
     values = [random.Random(n).randint(-(2**40), 2**40) for n in range(300)]
     rows = small_table(spark, list(enumerate(values)), "id int, value bigint").repartition(5)
     with session_settings(spark, NO_COALESCING):
-        totals = with_running_totals(rows, [F.desc("value")], {"n": F.lit(1), "sum": F.col("value")})
+        sums = {"n": F.lit(1), "sum": F.col("value")}
+        totals = with_running_totals(rows, [F.desc("value")], sums)
     falling = sorted(values, reverse=True)
     assert len(totals.inputFiles()) > 1
     assert_rows(totals.drop("id"), zip(falling, range(1, 301), accumulate(falling)))
@@ -156,7 +159,10 @@ def test_similar_sets_are_exact_and_include_all_copies(spark):
     rows = [(owner, element) for owner, elements in sets.items() for element in elements]
     found = similar_sets(small_table(spark, rows, "owner int, element bigint"), 0.5, min_size=20)
     large = {owner: elements for owner, elements in sets.items() if len(elements) >= 20}
-    pairs = [(m, n, len(a & b), len(a & b) / len(a | b)) for (m, a), (n, b) in combinations(large.items(), 2)]
+    pairs = [
+        (m, n, len(a & b), len(a & b) / len(a | b))
+        for (m, a), (n, b) in combinations(large.items(), 2)
+    ]
     assert_rows(found, [pair for pair in pairs if pair[3] >= 0.5])
 
 
@@ -171,19 +177,21 @@ def test_best_matches_equal_brute_force(spark, max_block_rows):
     excluded += [(2**40 + 2, 3), (2**40 + 2, 3), (77, 3)]
 
     def vectors(by_id):
-        return small_table(spark, [(i, v.tolist()) for i, v in by_id.items()], "i bigint, v array<float>")
+        rows = [(key, vector.tolist()) for key, vector in by_id.items()]
+        return small_table(spark, rows, "key bigint, vector array<float>")
 
     barred = small_table(spark, excluded, "q bigint, c bigint")
     found = best_matches(vectors(queries), vectors(candidates), 5, barred, max_block_rows)
     expected = []
     for q, query in queries.items():
-        ranked = sorted((-float(query @ v), c) for c, v in candidates.items() if (q, c) not in excluded)
+        allowed = (c for c in candidates if (q, c) not in excluded)
+        ranked = sorted((-float(query @ candidates[c]), c) for c in allowed)
         expected += [(q, place, c, -score) for place, (score, c) in enumerate(ranked[:5], start=1)]
     assert_rows(found, expected)
 
 
 def test_approximate_percentiles_are_values_near_their_rank(spark):
-    rows = spark.range(60_000).select((F.col("id") % 3 == 0).alias("third"), F.col("id").alias("value"))
+    rows = spark.range(60_000).select(F.col("id") % 3 == 0, "id").toDF("third", "value")
     found = approximate_percentiles(rows, ["third"], "value", [10, 50, 99], accuracy=1000)
     assert found.count() == 6
     for third, count, pct, value in rows_of(found):

@@ -12,7 +12,7 @@ from tallyworks.plans.ratings import usable_ratings
 from tallyworks.plans.ratings_sql import CURRENT_RATINGS, current
 from tallyworks.session import session_settings
 from tallyworks.sources.feeds_sql import VALID_RATINGS
-from tallyworks.sources.tables import read_table, table_path
+from tallyworks.sources.tables import read_table, small_table, table_path
 from tallyworks.storage.store import Store
 from tests.support import NO_BROADCASTS, assert_rows, read_rows, rows_of, run_sql
 
@@ -81,22 +81,26 @@ def assert_top_lists(rows, queries, candidates, excluded=frozenset()):
 @pytest.fixture(scope="module", params=["sample_dir", "odd_dir"])
 def nightly(spark, request, tmp_path_factory):
     data_dir, folder = request.getfixturevalue(request.param), str(tmp_path_factory.mktemp("model"))
-    model = RatingModel.load(recommender.train_nightly_model(spark, table_path(data_dir, "ratings"), folder))
+    store = recommender.train_nightly_model(spark, table_path(data_dir, "ratings"), folder)
+    model = RatingModel.load(store)
     return data_dir, folder, vectors(model.users), vectors(model.movies)
 
 
 def test_factors_cover_all_ids_and_fit_the_ratings(spark, sample_dir):
-    ratings, factors = triples(sample_dir, RAW_RATINGS), recommender.rating_factors(spark, sample_dir)
+    ratings = triples(sample_dir, RAW_RATINGS)
+    factors = recommender.rating_factors(spark, sample_dir)
     counts = Counter(end for u, m, _ in ratings for end in (("user", u), ("movie", m)))
     assert_rows(factors.drop("factors"), [(*end, count) for end, count in counts.items()])
-    users, movies = (vectors(factors.where(factors.kind == k).drop("kind")) for k in ("user", "movie"))
+    users = vectors(factors.where("kind = 'user'").drop("kind"))
+    movies = vectors(factors.where("kind = 'movie'").drop("kind"))
     error, objective = error_and_objective(ratings, users, movies, 0.01)
     _, best = error_and_objective(ratings, best_user_vectors(ratings, movies, 0.01), movies, 0.01)
     assert error < 1.2 and best > 0.999 * objective
 
 
 def test_sharding_hot_ids_keeps_the_fit(spark, sample_dir):
-    ratings, rows = triples(sample_dir, RAW_RATINGS), usable_ratings(read_table(spark, sample_dir, "ratings"))
+    ratings = triples(sample_dir, RAW_RATINGS)
+    rows = usable_ratings(read_table(spark, sample_dir, "ratings"))
     whole = TrainingSet(rows).fit(FitSettings())
     with session_settings(spark, NO_BROADCASTS):
         sharded = TrainingSet(rows, shard_ratings=500).fit(FitSettings())
@@ -148,6 +152,30 @@ def test_audiences_leave_out_every_rater(spark, nightly, sample_dir):
         assert lift([row[2] for row in rows], mean_ratings(ratings, 0)) >= 0.2
 
 
+def test_coverage_counts_the_lists_of_every_movie(spark, nightly):
+    data_dir, folder, users, _ = nightly
+    model = RatingModel.load(Store(spark, folder))
+    lists = recommender.top_movies(model)
+    entries = [(movie, place) for _, place, movie, _ in rows_of(lists)]
+    listed, at_place = Counter(movie for movie, _ in entries), Counter(entries)
+    raters = Counter(movie for _, movie, _ in triples(data_dir, CURRENT_RATINGS))
+    expected = [(m, raters[m], listed[m], at_place[m, 1], listed[m] / len(users)) for m in raters]
+    assert_rows(evaluation.list_coverage(model, lists), expected)
+
+
+def test_hits_are_counted_for_every_length_of_list(spark, nightly):
+    data_dir, folder, users, movies = nightly
+    seen = {(user, movie) for user, movie, _ in triples(data_dir, CURRENT_RATINGS)}
+    # Twelve users go on to like the movie at place 1, 2, ... 12 of their lists; one is a stranger.
+    liked = [(-77, 1)]
+    for index, user in enumerate(sorted(users)[5:17]):
+        ranked = sorted((-users[user] @ movies[m], m) for m in movies if (user, m) not in seen)
+        liked.append((user, ranked[index][1]))
+    store, tested = Store(spark, folder), small_table(spark, liked, "user_id long, movie_id long")
+    found = evaluation.hits_by_place(RatingModel.load(store), store.read("ratings"), tested)
+    assert_rows(found, [(length, 13, length, length / 13) for length in range(1, 11)])
+
+
 def test_nearest_movies_follow_from_their_factors(spark, nightly):
     data_dir, folder, _, movies = nightly
     counts = Counter(movie for _, movie, _ in triples(data_dir, CURRENT_RATINGS))
@@ -167,7 +195,8 @@ def test_every_request_is_answered_from_the_model_or_by_popularity(spark, nightl
     assert_rows(answers.groupBy("request_id", "user_id", "basis").count(), expected)
 
     personal = answers.where("basis = 'model'").select("user_id", "place", "movie_id", "score")
-    assert_top_lists(rows_of(personal.distinct()), {u: users[u] for _, u in requests if u in users}, movies)
+    asking = {user: users[user] for _, user in requests if user in users}
+    assert_top_lists(rows_of(personal.distinct()), asking, movies)
     good = Counter(movie for _, movie, rating in triples(data_dir, CURRENT_RATINGS) if rating > 3)
     chart = sorted(good, key=lambda movie: (-good[movie], movie))[:10]
     popular = answers.where("basis = 'popular'").select("place", "movie_id", "score").distinct()
@@ -176,7 +205,8 @@ def test_every_request_is_answered_from_the_model_or_by_popularity(spark, nightl
 
 def test_folding_in_adds_the_best_vectors_and_changes_no_other(spark, odd_dir, tmp_path):
     folder, lines = str(tmp_path), table_path(odd_dir, "rating_lines")
-    before = RatingModel.load(recommender.train_nightly_model(spark, table_path(odd_dir, "ratings"), folder))
+    trained = recommender.train_nightly_model(spark, table_path(odd_dir, "ratings"), folder)
+    before = RatingModel.load(trained)
     users, movies = vectors(before.users), vectors(before.movies)
     arrived = triples(odd_dir, current(VALID_RATINGS))
     first_ratings = [(u, m, rating) for u, m, rating in arrived if u not in users and m in movies]
@@ -193,7 +223,8 @@ def test_folding_in_adds_the_best_vectors_and_changes_no_other(spark, odd_dir, t
 
 def test_held_out_ratings_are_not_trained_on_and_beat_the_mean(spark, sample_dir):
     training = triples(sample_dir, f"{SPLIT_RATINGS} WHERE NOT held_out")
-    assert_rows(evaluation.Holdout(read_table(spark, sample_dir, "ratings")).training.ratings, training)
+    holdout = evaluation.Holdout(read_table(spark, sample_dir, "ratings"))
+    assert_rows(holdout.training.ratings, training)
 
     result = evaluation.rating_holdout_predictions(spark, sample_dir)
     mean, known = fmean(rating for *_, rating in training), {movie for _, movie, _ in training}
@@ -211,12 +242,14 @@ def test_the_search_saves_the_model_with_the_lowest_error(spark, sample_dir, tmp
     assert sorted(row[:2] for row in rows) == [(r, p) for r in (5, 10) for p in (1, 10, 30)]
     (best,) = [row for row in rows if row.is_best]
     assert best.rmse == min(row.rmse for row in rows) < best.baseline_rmse
-    assert (model.settings.rank, model.settings.regularization) == (best.factor_rank, best.reg_pct / 100)
+    assert model.settings.rank == best.factor_rank
+    assert model.settings.regularization == best.reg_pct / 100
 
     users, movies = vectors(model.users), vectors(model.movies)
     held_out = triples(sample_dir, f"{SPLIT_RATINGS} WHERE held_out")
     errors = [np.clip(users[u] @ movies[m], 1, 5) - r for u, m, r in held_out if m in movies]
-    assert (best.scored, best.rmse) == (len(errors), pytest.approx(np.sqrt(np.mean(np.square(errors)))))
+    assert best.scored == len(errors)
+    assert best.rmse == pytest.approx(np.sqrt(np.mean(np.square(errors))))
 
 
 @pytest.mark.parametrize(
@@ -230,16 +263,25 @@ def test_the_search_saves_the_model_with_the_lowest_error(spark, sample_dir, tmp
         recommender.similar_movies_by_factors,
         recommender.new_user_fold_in,
         evaluation.rating_holdout_predictions,
+        evaluation.recommendation_coverage,
     ],
     ids=lambda report: report.__name__,
 )
-def test_reports_give_finite_rows_for_odd_ratings_and_none_without(spark, odd_dir, empty_dir, report):
+def test_reports_are_finite_for_odd_ratings_and_empty_without(spark, odd_dir, empty_dir, report):
     rows = rows_of(report(spark, odd_dir))
     numbers = [value for row in rows for value in row if isinstance(value, float | list)]
     assert numbers and np.isfinite(np.hstack(numbers)).all()
     assert_rows(report(spark, empty_dir), [])
 
 
+def test_the_hit_rate_tests_each_good_held_out_rating(spark, odd_dir, empty_dir):
+    liked = triples(odd_dir, f"{SPLIT_RATINGS} WHERE held_out AND rating > 3")
+    found = evaluation.rating_model_hit_rate(spark, odd_dir).select("list_length", "tested_users")
+    assert_rows(found, [(length, len(liked)) for length in range(1, 11)])
+    nobody = [(length, 0, 0, None) for length in range(1, 11)]
+    assert_rows(evaluation.rating_model_hit_rate(spark, empty_dir), nobody)
+
+
 def test_a_search_without_ratings_scores_nothing(spark, empty_dir):
     expected = [(r, p, 0, None, None, (r, p) == (5, 1)) for r in (5, 10) for p in (1, 10, 30)]
     assert_rows(evaluation.rating_model_search(spark, empty_dir), expected)

@@ -15,6 +15,8 @@ from tallyworks.plans import (
     measures_sql,
     neighbours,
     neighbours_sql,
+    pair_tables,
+    pair_tables_sql,
     people,
     people_sql,
     quality,
@@ -23,6 +25,8 @@ from tallyworks.plans import (
     similarity_sql,
     spend,
     spend_sql,
+    trends,
+    trends_sql,
     weblogs,
     weblogs_sql,
 )
@@ -58,6 +62,7 @@ SQL_BY_REPORT = {
     loads.movies_upsert: loads_sql.MOVIES_UPSERT,
     quality.column_fill_report: quality_sql.COLUMN_FILL_REPORT,
     quality.ratings_quality_report: quality_sql.RATINGS_QUALITY_REPORT,
+    quality.house_double_entries: quality_sql.HOUSE_DOUBLE_ENTRIES,
     quality.csv_schema_inference: quality_sql.CSV_SCHEMA_INFERENCE,
     similarity.similar_movies: similarity_sql.SIMILAR_MOVIES,
     similarity.similar_movies_all: similarity_sql.SIMILAR_MOVIES_ALL,
@@ -65,8 +70,8 @@ SQL_BY_REPORT = {
     similarity.similarity_threshold_sweep: similarity_sql.SIMILARITY_THRESHOLD_SWEEP,
     similarity.corating_pairs: similarity_sql.CORATING_PAIRS,
     similarity.movie_cosine: similarity_sql.MOVIE_COSINE,
-    similarity.movie_similarity_table: similarity_sql.MOVIE_SIMILARITY_TABLE,
-    similarity.similarity_refresh: similarity_sql.SIMILARITY_REFRESH,
+    pair_tables.movie_similarity_table: pair_tables_sql.MOVIE_SIMILARITY_TABLE,
+    pair_tables.similarity_refresh: pair_tables_sql.SIMILARITY_REFRESH,
     measures.movie_jaccard: measures_sql.MOVIE_JACCARD,
     measures.movie_pearson: measures_sql.MOVIE_PEARSON,
     measures.movie_adjusted_cosine: measures_sql.MOVIE_ADJUSTED_COSINE,
@@ -74,6 +79,7 @@ SQL_BY_REPORT = {
     genres.movie_genre_strings: genres_sql.MOVIE_GENRE_STRINGS,
     genres.good_movies_by_genre: genres_sql.GOOD_MOVIES_BY_GENRE,
     genres.similar_movies_by_genre: genres_sql.SIMILAR_MOVIES_BY_GENRE,
+    trends.trending_movies: trends_sql.TRENDING_MOVIES,
     neighbours.item_based_recommendations: neighbours_sql.ITEM_BASED_RECOMMENDATIONS,
     neighbours.item_based_hit_rate: neighbours_sql.ITEM_BASED_HIT_RATE,
     neighbours.movie_clusters: neighbours_sql.MOVIE_CLUSTERS,
@@ -87,6 +93,7 @@ SQL_BY_REPORT = {
     weblogs.endpoint_traffic_report: weblogs_sql.ENDPOINT_TRAFFIC_REPORT,
     weblogs.endpoint_spikes: weblogs_sql.ENDPOINT_SPIKES,
     weblogs.log_lateness_report: weblogs_sql.LOG_LATENESS_REPORT,
+    weblogs.log_stalls: weblogs_sql.LOG_STALLS,
     weblogs.heavy_endpoints_approx: weblogs_sql.HEAVY_ENDPOINTS,
     endpoints.endpoint_monitor_stream: endpoints_sql.RANKED_COUNTS,
     endpoints.endpoint_counts_event_time_stream: endpoints_sql.CLOSED_WINDOWS,

@@ -8,13 +8,18 @@ from tallyworks.functions.fields import BYTE_ORDER_MARK
 from tallyworks.session import session_settings
 from tallyworks.sources.feeds import MOVIES, ORDERS, PEOPLE, RATINGS, SALES
 from tallyworks.sources.lines import read_lines
-from tallyworks.sources.tables import table_path
+from tallyworks.sources.tables import is_parquet, read_inferred_csv, table_path
 from tests.support import assert_rows, deliver, deliver_table, rows_of
 
 
 @pytest.mark.parametrize(
     "feed, table",
-    [(ORDERS, "order_lines"), (RATINGS, "rating_lines"), (PEOPLE, "people_lines"), (SALES, "estate_lines")],
+    [
+        (ORDERS, "order_lines"),
+        (RATINGS, "rating_lines"),
+        (PEOPLE, "people_lines"),
+        (SALES, "estate_lines"),
+    ],
 )
 def test_text_files_read_like_their_table_of_lines(spark, sample_dir, tmp_path, feed, table):
     from_files = feed.read(spark, deliver_table(sample_dir, table, tmp_path))
@@ -23,7 +28,8 @@ def test_text_files_read_like_their_table_of_lines(spark, sample_dir, tmp_path,
 
 
 def test_bad_and_missing_fields_are_null_and_the_record_stays(spark, tmp_path):
-    folder = deliver(tmp_path, "orders.csv", ["1,2,3.5", "x,2,4.0", "", "5,6", '"7","8,9", 1e1 ,more'])
+    lines = ["1,2,3.5", "x,2,4.0", "", "5,6", '"7","8,9", 1e1 ,more']
+    folder = deliver(tmp_path, "orders.csv", lines)
     expected = [(1, 2, 3.5), (None, 2, 4.0), (5, 6, None), (7, None, 10.0)]
     assert_rows(ORDERS.read(spark, folder), expected)
 
@@ -51,3 +57,18 @@ def test_movie_files_keep_their_accents_and_the_last_line_of_an_id_is_current(sp
     lines = ["1|Draft", '2|"Señor" ÿ', "1|Café", "x|No id"]
     movies = MOVIES.read_current(spark, deliver(tmp_path, "movies.txt", lines, "latin-1"))
     assert_rows(movies.select("movie_id", "title"), [(1, "Café"), (2, '"Señor" ÿ')])
+
+
+def test_types_are_inferred_despite_a_byte_order_mark_and_carriage_returns(spark, tmp_path):
+    lines = [BYTE_ORDER_MARK + "No,Age,Who\r", '1,32,"Doe, ""J"""\r', "2,19.5,Bo\r"]
+    table = read_inferred_csv(spark, deliver(tmp_path, "a.csv", lines))
+    assert table.dtypes == [("No", "int"), ("Age", "double"), ("Who", "string")]
+    assert_rows(table, [(1, 32.0, 'Doe, "J"'), (2, 19.5, "Bo")])
+
+
+def test_parquet_is_told_from_text_at_any_depth(spark, tmp_path):
+    table, texts = str(tmp_path / "table"), deliver(tmp_path / "texts", "a.csv", ["1,2,3"])
+    ORDERS.read(spark, texts).write.partitionBy("item_id").parquet(table)
+    assert is_parquet(spark, table) and is_parquet(spark, f"{table}/*")
+    assert not is_parquet(spark, texts) and not is_parquet(spark, str(tmp_path / "missing"))
+    assert_rows(ORDERS.read(spark, table), [(1, 2, 3.0)])

@@ -5,12 +5,21 @@ from pathlib import Path
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyworks.session import run_together, session_settings
 from tallyworks.sources.tables import small_table
 from tallyworks.storage import store as store_module
 from tallyworks.storage.scratch import materialize, scratch_scope, shared_folder
-from tallyworks.storage.store import DELETED, Append, Replace, ReplacePartitions, Store, Upsert
+from tallyworks.storage.store import (
+    DELETED,
+    Append,
+    Distribute,
+    Replace,
+    ReplacePartitions,
+    Store,
+    Upsert,
+)
 from tests.support import Crash, assert_rows, crash_before_publishing
 
 
@@ -43,7 +52,8 @@ def test_upserts_and_deletions_survive_folding(spark, tmp_path, monkeypatch):
         changes = small_table(spark, rows, f"key int, value int, {DELETED} boolean")
         store.commit({"a": Upsert(changes, ["key"])})
         expected |= {key: (value, deleted) for key, value, deleted in rows}
-        assert_rows(store.read("a"), [(k, value) for k, (value, gone) in expected.items() if not gone])
+        remaining = [(key, value) for key, (value, gone) in expected.items() if not gone]
+        assert_rows(store.read("a"), remaining)
         assert len(store.folders("a")) <= 3
 
 
@@ -54,6 +64,22 @@ def test_partitions_are_replaced_one_by_one(spark, tmp_path, pairs):
     assert_rows(store.read("a"), [(1, "x"), (2, "y"), (4, "y")])
 
 
+def test_one_pass_fills_several_tables_even_if_one_gets_no_rows(spark, tmp_path, pairs):
+    store, columns = Store(spark, tmp_path), {"a": ["key"], "b": ["value", "key"]}
+    for rows in (pairs((1, "a")), pairs((2, "a"), (3, "b"))):
+        store.commit({"a": Distribute(rows, F.col("value"), columns)})
+    assert_rows(store.read("a"), [(1,), (2,)])
+    assert_rows(store.read("b"), [("b", 3)])
+    assert store.unused_folders() == []
+
+
+def test_folders_of_replaced_versions_are_listed_as_unused(spark, tmp_path, pairs):
+    earlier_run = Store(spark, tmp_path)
+    earlier_run.commit({"a": Replace(pairs((1, "old")))})
+    Store(spark, tmp_path).commit({"a": Replace(pairs((1, "new")))})
+    assert Store(spark, tmp_path).unused_folders() == earlier_run.folders("a")
+
+
 def test_a_commit_that_dies_changes_no_table(spark, tmp_path, pairs):
     Store(spark, tmp_path).commit({"a": Replace(pairs((1, "old")))})
     with crash_before_publishing(), pytest.raises(Crash):

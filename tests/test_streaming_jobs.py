@@ -80,7 +80,7 @@ class Feeder:
         return start(stream_parquet(self.spark, str(self.inbox)), self.sink).wait()
 
     def lose_last_commit(self):
-        """Leave the checkpoints as a crash just after publishing would, so the batch is replayed."""
+        """Leave the checkpoints as a crash just after publishing would, to have a replay."""
         for commits in Path(self.sink.root).glob("_checkpoints/*/commits"):
             last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
             for path in (commits / str(last), commits / f".{last}.crc"):
@@ -139,11 +139,13 @@ def test_the_live_monitor_counts_text_files_by_the_wall_clock_until_stopped(spar
         assert job.catch_up().read().count() == 6
         deliver(inbox, "b.log", [log_line(endpoint="/b")] * 4)
         counts = job.catch_up().read()
-        assert [(query.name, query.isActive) for query in job.queries] == [("endpoint_counts", True)]
+        (query,) = job.queries
+        assert query.name == "endpoint_counts" and query.isActive
     finally:
         job.stop()
     assert [hits for *_, hits in rows_of(counts)] == [4] * 3 + [1] * 6
-    for start, end in rows_of(counts.select(F.unix_seconds("window_start"), F.unix_seconds("window_end"))):
+    bounds = counts.select(F.unix_seconds("window_start"), F.unix_seconds("window_end"))
+    for start, end in rows_of(bounds):
         assert start <= time.time() and end > started and end - start == 30
 
 
@@ -195,15 +197,18 @@ def test_each_line_is_either_archived_by_its_hour_or_quarantined(spark, feeder):
     folder = Path(feeder.sink.root) / "lines"
     assert (folder / "shelf=archive" / "date=2024-03-01" / "hour=0").is_dir()
     shelved = spark.read.parquet(str(folder)).select("line_id", "shelf", "host", "raw_line")
-    assert_rows(shelved, [(0, "archive", "localhost", None), (1, "quarantine", None, " not a request ")])
+    expected = [(0, "archive", "localhost", None), (1, "quarantine", None, " not a request ")]
+    assert_rows(shelved, expected)
 
 
 def test_sales_are_priced_once_or_quarantined(spark, odd_dir, tmp_path):
-    saved = houses.train_price_tree(spark, table_path(odd_dir, "real_estate"), str(tmp_path / "tree"))
+    sales = table_path(odd_dir, "real_estate")
+    saved = houses.train_price_tree(spark, sales, str(tmp_path / "tree"))
     tree, sink = RegressionTree.load(saved), Sink(str(tmp_path / "output"), drain=True)
     files = {"a": ["1,0,10,500,3,0,0,50", "2,0,,500,3,0,0,50"], "b": ["3,0,10,500,3,0,0,"]}
     for name, lines in files.items():
-        arriving = feeds.SALES.stream(spark, deliver(tmp_path / "inbox", name, [SALES_HEADER, *lines]))
+        inbox = deliver(tmp_path / "inbox", name, [SALES_HEADER, *lines])
+        arriving = feeds.SALES.stream(spark, inbox)
         job = pricing.start_pricing(arriving, tree, sink).wait()
     (_, _, price), _ = rows_of(job.read())
     assert_rows(job.read(), [(1, 50.0, price), (3, None, price)])
@@ -211,7 +216,7 @@ def test_sales_are_priced_once_or_quarantined(spark, odd_dir, tmp_path):
 
 
 def test_the_recommender_swaps_in_a_retrained_model_without_stopping(spark, odd_dir, tmp_path):
-    ratings = [f"{user}\t{movie}\t{1 + (user + movie) % 5}\t0" for user in (1, 2) for movie in (1, 2)]
+    ratings = [f"{u}\t{m}\t{1 + (u + m) % 5}\t0" for u in (1, 2) for m in (1, 2)]
     model = str(tmp_path / "model")
     train_nightly_model(spark, deliver(tmp_path / "old", "r", ratings), model)
     (tmp_path / "ratings").mkdir()
