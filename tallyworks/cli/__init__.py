@@ -12,9 +12,25 @@ from tallyworks.storage.scratch import scratch_scope
 from tallyworks.storage.store import Store
 
 
+def _setting(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"expected NAME=VALUE, not {text!r}")
+    return name, value
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all subcommands. A parsed command carries its function as ``run``."""
     parser = argparse.ArgumentParser(prog="tallyworks", description="Run a job on Spark.")
+    parser.add_argument("--master", help="where to run; without it, spark-submit decides")
+    parser.add_argument(
+        "--conf",
+        help="a Spark setting, which overrides the library's defaults",
+        type=_setting,
+        action="append",
+        default=[],
+        metavar="NAME=VALUE",
+    )
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for commands in (batch.commands, streams.commands, results.commands):
         commands.add_to(subparsers)
@@ -26,7 +42,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger("tallyworks").setLevel(logging.INFO)
-    spark = spark or build_session(f"tallyworks {args.command}")
+    spark = spark or build_session(f"tallyworks {args.command}", args.master, dict(args.conf))
     with scratch_scope(spark):
         outcome = args.run(spark, args)
     if isinstance(outcome, Store):

@@ -16,6 +16,7 @@ from tallyworks.storage.store import Store
 
 commands = Commands()
 
+REPORT_SIGNATURE = {"spark": SparkSession, "data_dir": str, "return": DataFrame}
 PRESENTATION = (
     number("--rows", 20, "how many rows to print"),
     argument("--export", "write all rows to this new folder instead of printing", metavar="PATH"),
@@ -24,7 +25,7 @@ PRESENTATION = (
 
 
 def find_reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The library's reports by name: its public functions of ``(spark, data_dir)``."""
+    """The library's reports by name: its public functions from ``(spark, data_dir)`` to a table."""
     modules = [
         importlib.import_module(found.name)
         for package in (plans, streaming)
@@ -35,8 +36,8 @@ def find_reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
+        and function.__annotations__ == REPORT_SIGNATURE
         and not name.startswith("_")
-        and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
     }
 
 

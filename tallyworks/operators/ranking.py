@@ -1,6 +1,7 @@
 """Ranking within groups and across a whole table, with no step that sees all rows in one task."""
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,20 +34,16 @@ def with_running_totals(
     ranged = materialize(
         rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()), "ranges"
     )
-    per_range = ranged.groupBy("_range").agg(*(F.sum(v).alias(name) for name, v in totals.items()))
-    sums = {row["_range"]: row for row in per_range.collect()}
+    range_sums = ranged.groupBy("_range").agg(*(F.sum(v).alias(name) for name, v in totals.items()))
+    sums = {row["_range"]: row for row in range_sums.collect()}
+    ranges = max(sums, default=0) + 1
 
-    within_range = (
-        Window.partitionBy("_range")
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    running = {}
-    for name, value in totals.items():
-        starts = [0]
-        for index in range(max(sums, default=0)):
-            starts.append(starts[-1] + (sums[index][name] if index in sums else 0))
+    def sum_before_range(name: str) -> Column:
+        starts = accumulate((sums[n][name] if n in sums else 0 for n in range(ranges)), initial=0)
         # As text, because a list would be sent to the JVM one literal at a time.
-        start = F.from_json(F.lit(str(starts)), "array<bigint>")[F.col("_range")]
-        running[name] = start + F.sum(value).over(within_range)
-    return ranged.withColumns(running).drop("_range")
+        return F.from_json(F.lit(str(list(starts))), "array<bigint>")[F.col("_range")]
+
+    in_order = Window.partitionBy("_range").orderBy(*order)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = {name: sum_before_range(name) + F.sum(v).over(so_far) for name, v in totals.items()}
+    return ranged.repartitionById(ranges, "_range").withColumns(running).drop("_range")

@@ -50,9 +50,9 @@ def verdict() -> Column:
     return unusable.otherwise(OK)
 
 
-def usable_sales(sales: DataFrame) -> DataFrame:
-    """The sales that a model can learn from."""
-    return sales.where(all_finite([*FEATURES, LABEL]))
+def usable_sales(sales: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """The sales that a model can learn from: their number, features, price and ``also``."""
+    return sales.where(all_finite([*FEATURES, LABEL])).select("sale_no", *FEATURES, LABEL, *also)
 
 
 def with_features(sales: DataFrame) -> DataFrame:
@@ -118,7 +118,7 @@ def errors_by_area(sales: DataFrame, is_training: Column, cell_degrees: float =
     A square is named by its south-west corner, which is null for the sales without a place. A
     positive ``mean_error`` means that the tree asks too much there.
     """
-    usable = usable_sales(sales)
+    usable = usable_sales(sales, also=PLACE)
     scored = with_predicted_price(fit_price_tree(usable.where(is_training)), usable)
     price, prediction = F.col(LABEL), F.col("prediction")
     corner = (

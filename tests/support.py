@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame
 
 from tallyworks.operators.joins import BROADCAST_LIMIT_SETTING
 
+Rows = DataFrame | pa.Table
+
 # Settings under which every join takes the path meant for tables too large to broadcast.
 NO_BROADCASTS = {BROADCAST_LIMIT_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -28,7 +30,7 @@ def run_sql(data_dir: str | Path, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
+def rows_of(result: Rows) -> list[tuple]:
     """The rows in their own order, as tuples in which instants are naive times in UTC."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
     columns = [
@@ -51,7 +53,7 @@ def _same(actual, expected) -> bool:
     return type(actual) is type(expected) and actual == expected
 
 
-def assert_rows(actual: DataFrame, expected: Iterable[Sequence], ordered: bool = False) -> None:
+def assert_rows(actual: Rows, expected: Iterable[Sequence], ordered: bool = False) -> None:
     """Check that ``actual`` has the ``expected`` rows. Floats may differ by rounding noise."""
     found, wanted = rows_of(actual), list(expected)
     if not ordered:
@@ -61,10 +63,10 @@ def assert_rows(actual: DataFrame, expected: Iterable[Sequence], ordered: bool =
     assert len(found) == len(wanted)
 
 
-def assert_matches_sql(actual: DataFrame, data_dir: str | Path, sql: str, ordered=False) -> None:
+def assert_matches_sql(actual: Rows, data_dir: str | Path, sql: str, ordered=False) -> None:
     """Check that ``actual`` has the columns and rows that ``sql`` gives on the same tables."""
     expected = run_sql(data_dir, sql)
-    assert actual.columns == expected.column_names
+    assert actual.schema.names == expected.schema.names
     assert_rows(actual, rows_of(expected), ordered)
 
 

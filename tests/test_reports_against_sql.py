@@ -1,5 +1,7 @@
 """Every report with an exact result, against the same result stated in DuckDB SQL."""
 
+from functools import partial
+
 import pytest
 
 from tallyworks.plans import (
@@ -30,6 +32,7 @@ from tallyworks.plans import (
     weblogs,
     weblogs_sql,
 )
+from tallyworks.session import run_together
 from tallyworks.streaming import (
     endpoints,
     endpoints_sql,
@@ -115,9 +118,24 @@ SORTED_REPORTS = {
 }
 
 
+@pytest.fixture(scope="module", params=SQL_BY_REPORT, ids=lambda report: report.__name__)
+def report(request):
+    return request.param
+
+
+@pytest.fixture(scope="module")
+def results(spark, report, sample_dir, odd_dir, empty_dir):
+    """The report's rows for each data folder. Small jobs mostly wait, so they run side by side."""
+
+    def run(data_dir):
+        # Two streams of the same name cannot run in one session.
+        return report(spark.newSession(), data_dir).toArrow()
+
+    folders = [sample_dir, odd_dir, empty_dir]
+    return dict(zip(folders, run_together(spark, [partial(run, folder) for folder in folders])))
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"])
-@pytest.mark.parametrize("report", SQL_BY_REPORT, ids=lambda report: report.__name__)
-def test_report_matches_its_sql(spark, request, report, tables):
-    data_dir = request.getfixturevalue(tables)
-    result = report(spark, data_dir)
-    assert_matches_sql(result, data_dir, SQL_BY_REPORT[report], ordered=report in SORTED_REPORTS)
+def test_report_matches_its_sql(request, report, results, tables):
+    data_dir, is_sorted = request.getfixturevalue(tables), report in SORTED_REPORTS
+    assert_matches_sql(results[data_dir], data_dir, SQL_BY_REPORT[report], ordered=is_sorted)
