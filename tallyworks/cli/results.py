@@ -69,6 +69,8 @@ def show(spark: SparkSession, args: Namespace) -> None:
     """Print a table's row count, schema and first rows, or export it."""
     store = Store(spark, args.path)
     if store.version:
+        if args.table not in store:
+            raise SystemExit(f"--table must be one of: {', '.join(store.table_names)}")
         rows = store.read(args.table)
     elif is_parquet(spark, args.path):
         rows = spark.read.parquet(args.path)

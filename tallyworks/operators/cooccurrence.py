@@ -17,6 +17,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -138,7 +139,7 @@ def _large_groups(members: DataFrame) -> tuple[DataFrame, int]:
 
 def _tile_sums(tile: pa.Table, products: Products) -> Iterator[pa.RecordBatch]:
     """The sums of one tile, a few first items at a time."""
-    item_ids, item = np.unique(tile["item"].to_numpy(), return_inverse=True)
+    item_ids, item = _ranked(tile["item"])
     order, first_partner, partner_count = _partners(tile, item, len(item_ids))
     item = item[order]
     values = {name: tile[name].to_numpy()[order] for two in products.values() for name in two}
@@ -164,13 +165,19 @@ def _tile_sums(tile: pa.Table, products: Products) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(sums)
 
 
+def _ranked(ids: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``ids`` in rising order, and each id's index among them."""
+    distinct = ids.unique().sort()
+    return distinct.to_numpy(), pc.index_in(ids, distinct).to_numpy().astype(np.int64)
+
+
 def _partners(tile: pa.Table, item: np.ndarray, items: int) -> tuple[np.ndarray, ...]:
     """An order of the tile's members and, in it, where each one's partners begin and their number.
 
     A member's partners are those of its group on the opposite ``side`` with a higher item. The two
     blocks of a tile are the sides -1 and 1, and a block against itself is side 0.
     """
-    group = np.unique(tile["group"].to_numpy(), return_inverse=True)[1]
+    _, group = _ranked(tile["group"])
     side = tile["side"].to_numpy()
     position = (3 * group + side) * items + item
     order = np.argsort(position)

@@ -83,7 +83,8 @@ def search_settings(
     holdout = Holdout(RATINGS.read(spark, ratings_path))
     grid = sorted(product(ranks, regularization_percents))
     settings = [replace(NIGHTLY_FIT, rank=r, regularization=p / 100, seed=seed) for r, p in grid]
-    models, errors = zip(*run_together(spark, [partial(holdout.trial, s) for s in settings]))
+    trials = [partial(holdout.trial, tried) for tried in settings]
+    models, errors = zip(*run_together(spark, trials))
     best = min(range(len(grid)), key=lambda n: inf if errors[n].rmse is None else errors[n].rmse)
     rows = [(*grid[n], *errors[n], n == best) for n in range(len(grid))]
     store = Store(spark, output_path)

@@ -28,7 +28,8 @@ from tallyworks.sources.lines import (
     table_lines,
     text_lines,
 )
-from tallyworks.sources.tables import is_parquet
+from tallyworks.sources.tables import is_parquet, stream_parquet
+from tallyworks.storage.files import first_data_name
 from tallyworks.storage.scratch import materialize
 from tallyworks.storage.store import Store
 
@@ -83,13 +84,14 @@ class Feed:
         A stream cannot tell which line of a file came first. Fields are therefore taken by
         position, and a header is recognised by its text.
         """
+        if is_parquet(spark, path) and not _has_line_files(spark, path):
+            records = stream_parquet(spark, path, self.schema, files_per_batch)
+            return records.select(self.schema.names)
         arriving = stream_lines(spark, path, files_per_batch, self.encoding)
-        if holds_lines(arriving):
-            lines = _filled(_without_file_marks(arriving))
-            if self.header:
-                lines = lines.where(F.col("raw_line") != self.separator.join(self.header))
-            arriving = self.parse(lines)
-        return arriving.select(self.schema.names)
+        lines = _filled(_without_file_marks(arriving))
+        if self.header:
+            lines = lines.where(F.col("raw_line") != self.separator.join(self.header))
+        return self.parse(lines).select(self.schema.names)
 
     def lines(self, spark: SparkSession, path: str) -> DataFrame:
         """The feed's delivered lines, decoded but not parsed."""
@@ -153,6 +155,10 @@ class Feed:
         return F.size("fields") == len(self.schema)
 
 
+def _has_line_files(spark: SparkSession, path: str) -> bool:
+    return bool(first_data_name(spark, path)) and holds_lines(spark.read.parquet(path))
+
+
 def _without_file_marks(lines: DataFrame) -> DataFrame:
     return lines.withColumn("raw_line", fields.without_file_marks(F.col("raw_line")))
 

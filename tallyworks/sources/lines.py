@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tallyworks.sources.tables import file_stream, is_parquet, stream_parquet
 
 UTF_8 = "UTF-8"
+ARRIVING_LINE = "line_id bigint, file_name string, arrived_at timestamp, raw_line string"
 
 
 def read_lines(spark: SparkSession, path: str, encoding: str = UTF_8) -> DataFrame:
@@ -71,13 +72,13 @@ def text_lines(spark: SparkSession, paths: Sequence[str], encoding: str = UTF_8)
 def stream_lines(
     spark: SparkSession, path: str, files_per_batch: int | None = None, encoding: str = UTF_8
 ) -> DataFrame:
-    """The rows of the Parquet files, or the lines of the text files, that appear under ``path``.
+    """The lines of the Parquet or text files that appear under ``path``, as ``ARRIVING_LINE``.
 
     A text line's ``arrived_at`` is when its file was written, which a restart does not change. A
     stream cannot number lines, so ``line_id`` is a hash of file and text, which equal lines share.
     """
     if is_parquet(spark, path):
-        return stream_parquet(spark, path, files_per_batch)
+        return stream_parquet(spark, path, ARRIVING_LINE, files_per_batch)
     file_name = F.col("_metadata.file_path")
     return (
         file_stream(spark, files_per_batch)

@@ -53,13 +53,15 @@ def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamR
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
-def stream_parquet(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """A Parquet file, or the present and future files of a folder, as a stream.
+def stream_parquet(
+    spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None
+) -> DataFrame:
+    """A Parquet file, or the present and future files of a folder, as a stream of ``schema``.
 
     A job that needs its input in time order may limit ``files_per_batch`` only if the files were
     written in that order.
     """
-    reader = file_stream(spark, files_per_batch).schema(spark.read.parquet(path).schema)
+    reader = file_stream(spark, files_per_batch).schema(schema)
     if is_folder(spark, path):
         return reader.parquet(path)
     # The file source takes folders and globs only, so one file is named by a glob of itself.

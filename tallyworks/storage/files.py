@@ -1,8 +1,10 @@
 """Small file operations through Hadoop's file systems, so that any path Spark can read works."""
 
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def child(folder: str, *names: str) -> str:
@@ -48,29 +50,40 @@ def first_data_name(spark: SparkSession, pattern: str) -> str | None:
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = _locate(spark, path)
-    stream = system.open(location)
-    try:
+    with closing(system.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode()
+
+
+@contextmanager
+def _draft_of(spark: SparkSession, path: str) -> Iterator[str]:
+    """A hidden path to write to, which takes the name ``path`` in one step afterwards."""
+    parent, slash, name = path.rpartition("/")
+    draft = f"{parent}{slash}.{name}.{uuid4().hex}.draft"
+    (system, location), (_, draft_location) = _locate(spark, path), _locate(spark, draft)
+    try:
+        yield draft
+        if system.exists(location) or not system.rename(draft_location, location):
+            raise FileExistsError(path)
     finally:
-        stream.close()
+        system.delete(draft_location, True)
 
 
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that appears whole or not at all. An existing file is an error."""
-    system, location = _locate(spark, path)
-    draft = location.suffix(f".{uuid4().hex}.draft")
-    stream = system.create(draft, False)
-    try:
-        stream.write(text.encode())
-    finally:
-        stream.close()
-    if system.exists(location) or not system.rename(draft, location):
-        system.delete(draft, False)
-        raise FileExistsError(path)
+    with _draft_of(spark, path) as draft:
+        system, location = _locate(spark, draft)
+        with closing(system.create(location, False)) as stream:
+            stream.write(text.encode())
+
+
+def publish_parquet(rows: DataFrame, folder: str) -> None:
+    """Create a Parquet folder that appears whole or not at all. An existing folder is an error."""
+    with _draft_of(rows.sparkSession, folder) as draft:
+        rows.write.parquet(draft)
 
 
 class OwnPaths:
-    """Hands out new paths and is the only way to remove one, so nothing else can be deleted."""
+    """Hands out new paths and removes only those, so that nothing older can be deleted."""
 
     def __init__(self, spark: SparkSession):
         self._spark = spark

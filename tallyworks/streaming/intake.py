@@ -7,7 +7,6 @@ from tallyworks.functions import weblog
 from tallyworks.functions.times import SlidingWindows, utc_date, utc_hour
 from tallyworks.sources.deliveries import QUARANTINE
 from tallyworks.sources.logs import in_arrival_order, stream_log_table
-from tallyworks.storage.store import Append
 from tallyworks.streaming.sink import Sink, StreamJob
 
 ARCHIVE = "archive"
@@ -66,6 +65,8 @@ def start_archive(lines: DataFrame, sink: Sink) -> StreamJob:
 def start_resend_filter(lines: DataFrame, sink: Sink, memory_seconds: int = 3600) -> StreamJob:
     """Append, as they arrive, the lines whose text was not seen in the ``memory_seconds`` before.
 
+    The folder ``kept_lines`` is a log like any other, which the monitor can watch in its turn.
+
     Each resend renews the memory, which ``dropDuplicatesWithinWatermark`` does not do. Instead,
     time is cut into slots as long as the memory. Within a slot only a text's first line can be new,
     and it is new if the text's last line in the slot before is long enough ago. Both are plain
@@ -77,7 +78,7 @@ def start_resend_filter(lines: DataFrame, sink: Sink, memory_seconds: int = 3600
     in_later_slot = arrived_at >= F.col("window.start") + memory
     # The batch's own time, which a replay keeps, tells a first line from one that was passed on.
     this_batch = F.current_timestamp()
-    sighting = F.struct("batch", "arrived_at", "line_id", "raw_line")
+    sighting = F.struct("batch", "arrived_at", "line_id", "file_name", "raw_line")
     two_slots = SlidingWindows(2 * memory_seconds, memory_seconds)
     kept = (
         in_arrival_order(lines)
@@ -90,9 +91,10 @@ def start_resend_filter(lines: DataFrame, sink: Sink, memory_seconds: int = 3600
         )
         .where(first.batch == this_batch)
         .where(F.col("last_before").isNull() | (first.arrived_at > F.col("last_before") + memory))
-        .select("first.line_id", "first.arrived_at", "first.raw_line")
+        .select("first.line_id", "first.file_name", "first.arrived_at", "first.raw_line")
     )
-    return sink.commit_batches(kept, "kept_lines", "update", Append)
+    job = sink.append_batches(kept, "kept_lines", "update", kept.schema)
+    return StreamJob(job.queries, lambda: job.read().drop("file_name"))
 
 
 def log_archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:

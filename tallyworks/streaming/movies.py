@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyworks.operators.factorization import RatingModel
 from tallyworks.plans.loads import valid_ratings, winning_ratings
@@ -10,10 +11,15 @@ from tallyworks.plans.recommender import answer_requests, fit_stored_ratings
 from tallyworks.sources.feeds import RATINGS
 from tallyworks.sources.tables import table_path
 from tallyworks.storage.scratch import materialize
-from tallyworks.storage.store import Append, Store, Upsert
+from tallyworks.storage.store import Store, Upsert
 from tallyworks.streaming.revisions import rating_revisions
 from tallyworks.streaming.sink import Sink, StreamJob
 
+ANSWER = (
+    "request_id bigint, user_id bigint, place int, basis string, "
+    "movie_id bigint, title string, score double, edition int"
+)
+
 
 def start_movie_averages(ratings: DataFrame, sink: Sink) -> StreamJob:
     """Keep a table of each movie's raters, good ratings and mean over the current ratings.
@@ -63,12 +69,12 @@ def start_answering(
     a fit and never mixes two models' factors.
     """
 
-    def answers(batch: DataFrame) -> Append:
+    def answers(batch: DataFrame) -> DataFrame:
         model = Store(requests.sparkSession, model_path)
         edition = F.lit(model.notes["edition"])
-        return Append(answer_requests(model, batch, movies).withColumn("edition", edition))
+        return answer_requests(model, batch, movies).withColumn("edition", edition)
 
-    return sink.commit_batches(requests, "answers", "append", answers)
+    return sink.append_batches(requests, "answers", "append", StructType.fromDDL(ANSWER), answers)
 
 
 def start_recommender(

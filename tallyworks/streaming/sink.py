@@ -5,9 +5,10 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from tallyworks.session import session_settings, shuffle_width
-from tallyworks.storage.files import child
+from tallyworks.storage.files import child, is_folder, publish_parquet
 from tallyworks.storage.scratch import scratch_folder, scratch_scope
 from tallyworks.storage.store import DELETED, Change, Store, Upsert
 
@@ -28,6 +29,11 @@ STREAM_DEFAULTS = {
 }
 
 
+def _compute_only(batch: DataFrame) -> None:
+    """Run a replayed batch without publishing it. Left out, it would not save its state."""
+    batch.write.format("noop").mode("append").save()
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """The running ``queries`` of one job. ``read()`` gives what the job has published so far."""
@@ -85,6 +91,35 @@ class Sink:
         query = self._start(writer, rows.sparkSession, name, "append")
         return StreamJob([query], lambda: reader.parquet(folder).select(rows.columns))
 
+    def append_batches(
+        self,
+        rows: DataFrame,
+        name: str,
+        mode: str,
+        schema: StructType,
+        result: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    ) -> StreamJob:
+        """Add each batch's ``result``, of ``schema``, to the Parquet folder ``name``.
+
+        This is for what the file sink cannot take. A batch's subfolder appears in one step, which
+        also tells a replay that the batch is done.
+        """
+        spark, folder = rows.sparkSession, child(self.root, name)
+
+        def publish(batch: DataFrame, number: int) -> None:
+            subfolder = child(folder, f"batch={number}")
+            if is_folder(spark, subfolder):
+                _compute_only(batch)
+            else:
+                publish_parquet(result(batch), subfolder)
+
+        def read() -> DataFrame:
+            if not is_folder(spark, folder):
+                return spark.createDataFrame([], schema)
+            return spark.read.schema(schema).parquet(folder).select(schema.names)
+
+        return StreamJob([self.for_each_batch(rows, name, mode, publish)], read)
+
     def upsert(self, rows: DataFrame, name: str, key: Sequence[str]) -> StreamJob:
         """After each batch, put the rows of an aggregate that changed into the store's table."""
         return self.commit_batches(rows, name, "update", lambda batch: Upsert(batch, key))
@@ -104,8 +139,7 @@ class Sink:
             if number > store.notes.get("batch", -1):
                 store.commit({name: change(batch)}, batch=number)
             else:
-                # The batch must still be computed in full, or its state would not be saved.
-                batch.write.format("noop").mode("append").save()
+                _compute_only(batch)
 
         def read() -> DataFrame:
             return Store(spark, self.root).read(name, or_empty=rows.drop(DELETED).schema)

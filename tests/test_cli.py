@@ -56,7 +56,6 @@ def run(spark, tmp_path):
         ("error-alerts --input {log} --drain --min-requests 3", "error_alerts", 3),
         ("host-bursts --input {log} --drain --max-hits 2", "host_bursts", 3),
         ("active-hosts --input {log} --drain", "active_hosts", 3),
-        ("drop-resends --input {log} --drain", "kept_lines", 2),
         ("running-spend --input {orders} --drain --files-per-batch 1", "totals", 2),
         ("movie-averages --input {ratings} --drain", "movie_averages", 7),
     ],
@@ -67,7 +66,12 @@ def test_a_command_fills_its_table(run, line, table, rows):
 
 @pytest.mark.parametrize(
     "command, folder, rows",
-    [("archive", "lines", 3), ("closed-windows", "set_aside", 3), ("visits", "visits", 0)],
+    [
+        ("archive", "lines", 3),
+        ("closed-windows", "set_aside", 3),
+        ("visits", "visits", 0),
+        ("drop-resends", "kept_lines", 2),
+    ],
 )
 def test_a_stream_appends_to_its_folder(run, capsys, command, folder, rows):
     run(command + " --input {log} --output {out} --drain")
@@ -83,6 +87,8 @@ def test_the_monitor_can_print_to_the_console(run, tmp_path):
 def test_a_table_is_started_merged_and_exported(run, tmp_path):
     run("start totals --input {orders} --output {out}")
     run("merge totals --input {orders} --output {out}")
+    with pytest.raises(SystemExit, match="loaded_files, quarantine, totals"):
+        run("show {out}")
     run("show {out} --table totals --order-by total_cents --export {other} --format csv")
     (exported,) = (tmp_path / "other").glob("*.csv")
     assert exported.read_text().split() == ["cust_id,order_count,total_cents", "2,2,200", "1,4,550"]
@@ -109,7 +115,7 @@ def test_one_nightly_model_serves_all_later_commands(run, tmp_path):
         "serve --input {requests} --ratings {arrivals} --movies {movies} --model {other}"
         " --output {out}/live --drain"
     )
-    assert Store(store.spark, tmp_path / "out" / "live").read("answers").count() == 14
+    assert store.spark.read.parquet(f"{store.root}/live/answers").count() == 14
 
 
 def test_a_saved_tree_prices_arriving_sales(run):

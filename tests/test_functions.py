@@ -61,8 +61,8 @@ def test_sums_neither_drift_nor_lose_extreme_amounts(spark):
 
 
 def test_half_cents_go_away_from_zero(spark):
-    check(spark, amounts.cents_as_written, {1.005: 101, -1.005: -101, 0.004: 0}, "double")
-    check(spark, amounts.cents_of_float, {0.125: 13, -0.125: -13, 37.19: 3719, 0.0: 0}, "float")
+    check(spark, amounts.cents, {1.005: 101, -1.005: -101, 0.004: 0}, "double")
+    check(spark, amounts.cents, {0.125: 13, -0.125: -13, 37.19: 3719, 0.0: 0}, "float")
 
 
 @pytest.mark.parametrize(

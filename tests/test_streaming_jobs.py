@@ -77,7 +77,8 @@ class Feeder:
         self.add(pq.read_table(write_table(self.inbox.parent, "access_log", rows)))
 
     def drain(self, start):
-        return start(stream_parquet(self.spark, str(self.inbox)), self.sink).wait()
+        schema = self.spark.read.parquet(str(self.inbox)).schema
+        return start(stream_parquet(self.spark, str(self.inbox), schema), self.sink).wait()
 
     def lose_last_commit(self):
         """Leave the checkpoints as a crash just after publishing would, to have a replay."""
@@ -191,6 +192,24 @@ def test_resends_renew_the_memory_across_restarts_and_old_texts_are_forgotten(fe
     assert state_rows(job) == 2
 
 
+def test_the_monitor_can_watch_the_lines_that_the_resend_filter_keeps(spark, feeder, tmp_path):
+    for timed_lines in ([(0, log_line())], [(1, log_line()), (2, log_line(endpoint="/new"))]):
+        feeder.add_log(timed_lines)
+        feeder.drain(intake.start_resend_filter)
+        kept = stream_lines(spark, f"{feeder.sink.root}/kept_lines")
+        monitor = endpoints.start_monitor(kept, Sink(str(tmp_path / "monitor"), drain=True)).wait()
+    assert_rows(monitor.read().select("endpoint", "hits"), [("/", 1), ("/new", 1)] * 3)
+
+
+def test_typed_order_files_can_arrive_in_a_folder_that_was_empty(spark, tmp_path):
+    inbox = tmp_path / "orders.parquet"
+    inbox.mkdir()
+    arriving = feeds.ORDERS.stream(spark, str(inbox))
+    write_table(inbox, "customer_orders", [(1, 2, 0.125), (1, 3, 1.005)])
+    job = orders.start_spend_totals(arriving, Sink(str(tmp_path / "output"), drain=True))
+    assert_rows(job.wait().read(), [(1, 2, 113)])
+
+
 def test_each_line_is_either_archived_by_its_hour_or_quarantined(spark, feeder):
     feeder.add_log([(0, log_line("localhost", 7200, offset_minutes=330)), (1, " not a request ")])
     feeder.drain(intake.start_archive)
