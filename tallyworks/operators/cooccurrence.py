@@ -95,7 +95,7 @@ def cooccurrence(
     return totals.where(F.col("shared") >= min_shared)
 
 
-def in_tiles(members: DataFrame) -> tuple[DataFrame, bool]:
+def in_tiles(members: DataFrame) -> tuple[DataFrame, int]:
     """Each member in every ``tile`` that needs it, with its ``side``, and the number of tiles."""
     total, items = members.agg(F.count("*"), F.approx_count_distinct("item")).first()
     shards = max(1, math.ceil(total / SHARD_MEMBERS))

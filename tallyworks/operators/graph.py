@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.operators.joins import join_lookup, lookup_joiner
 from tallyworks.operators.pairs import both_directions
+from tallyworks.sources.tables import small_table
 from tallyworks.storage.scratch import materialize
 
 ENDS = ("node", "neighbour")
@@ -65,12 +66,9 @@ def walk_with_restart(edges: DataFrame, start: int, steps: int, restart: float)
     its neighbours by weight. ``hops`` is the fewest links from the start. A start without links
     keeps all the mass.
     """
-    spark = edges.sparkSession
     links = both_directions(materialize(edges, "links"), ENDS, ENDS)
     strengths = materialize(links.groupBy("node").agg(F.sum("weight").alias("strength")), "nodes")
-    at_start = spark.range(1, numPartitions=1).select(
-        F.lit(start).cast("long").alias("node"), F.lit(0).alias("hops")
-    )
+    at_start = small_table(edges.sparkSession, [(start, 0)], "node bigint, hops int")
     reached = at_start.withColumn("mass", F.lit(1.0))
     if strengths.where(F.col("node") == start).isEmpty():
         return reached

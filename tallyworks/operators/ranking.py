@@ -6,6 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyworks.session import shuffle_width
 from tallyworks.storage.scratch import materialize
 
 
@@ -30,13 +31,12 @@ def with_running_totals(
     leave no ties. The table is cut into ranges that are summed in parallel, and each range starts
     from the sum of the ranges before it.
     """
+    ranges = shuffle_width(rows.sparkSession)
+    ranged = rows.repartitionByRange(ranges, *order).withColumn("_range", F.spark_partition_id())
     # Range boundaries come from a sample, so the ranges are fixed on disk before their two uses.
-    ranged = materialize(
-        rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()), "ranges"
-    )
+    ranged = materialize(ranged, "ranges")
     range_sums = ranged.groupBy("_range").agg(*(F.sum(v).alias(name) for name, v in totals.items()))
     sums = {row["_range"]: row for row in range_sums.collect()}
-    ranges = max(sums, default=0) + 1
 
     def sum_before_range(name: str) -> Column:
         starts = accumulate((sums[n][name] if n in sums else 0 for n in range(ranges)), initial=0)

@@ -1,10 +1,11 @@
 """Helpers for comparing results and for making small inputs."""
 
 import datetime
+import io
 import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 from unittest import mock
 
@@ -70,6 +71,13 @@ def assert_matches_sql(actual: Rows, data_dir: str | Path, sql: str, ordered=Fal
     assert_rows(actual, rows_of(expected), ordered)
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text, in which later steps stand above earlier ones."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
 def utc(text: str) -> datetime.datetime:
     """A naive time in UTC, as :func:`rows_of` returns it."""
     return datetime.datetime.fromisoformat(text)

@@ -1,5 +1,6 @@
 """Every report with an exact result, against the same result stated in DuckDB SQL."""
 
+import re
 from functools import partial
 
 import pytest
@@ -44,7 +45,7 @@ from tallyworks.streaming import (
     traffic,
     traffic_sql,
 )
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, plan_of
 
 SQL_BY_REPORT = {
     spend.spend_from_text_lines: spend_sql.SPEND_FROM_TEXT_LINES,
@@ -125,11 +126,12 @@ def report(request):
 
 @pytest.fixture(scope="module")
 def results(spark, report, sample_dir, odd_dir, empty_dir):
-    """The report's rows for each data folder. Small jobs mostly wait, so they run side by side."""
+    """Each data folder's query and rows. Small jobs mostly wait, so they run side by side."""
 
     def run(data_dir):
         # Two streams of the same name cannot run in one session.
-        return report(spark.newSession(), data_dir).toArrow()
+        query = report(spark.newSession(), data_dir)
+        return query, query.toArrow()
 
     folders = [sample_dir, odd_dir, empty_dir]
     return dict(zip(folders, run_together(spark, [partial(run, folder) for folder in folders])))
@@ -138,4 +140,10 @@ def results(spark, report, sample_dir, odd_dir, empty_dir):
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"])
 def test_report_matches_its_sql(request, report, results, tables):
     data_dir, is_sorted = request.getfixturevalue(tables), report in SORTED_REPORTS
-    assert_matches_sql(results[data_dir], data_dir, SQL_BY_REPORT[report], ordered=is_sorted)
+    _, rows = results[data_dir]
+    assert_matches_sql(rows, data_dir, SQL_BY_REPORT[report], ordered=is_sorted)
+
+
+def test_report_has_no_cross_join_and_calls_no_python_per_row(results, sample_dir):
+    query, _ = results[sample_dir]
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(query))
