@@ -14,6 +14,7 @@ import math
 import sys
 from collections.abc import Iterator, Mapping
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,11 +31,10 @@ from tallyworks.operators.ranking import with_running_totals
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # A shard has about this many members, and a tile never more than its shard.
-SHARD_MEMBERS = 8_000_000
-# Each member travels to one tile per block.
-BLOCKS = 4
-TILES_PER_SHARD = BLOCKS * (BLOCKS + 1) // 2
-# A group gets more blocks if it would have over this many members in each.
+SHARD_MEMBERS = 6_000_000
+# Blocks divide a shard among idle cores, at the price of shuffling each member once per block.
+MAX_BLOCKS = 4
+# A group is large if it would have over this many members in each of the most blocks.
 BLOCK_MEMBERS = 2048
 # With more tiles than this, a task works through several, one after the other.
 MAX_PARTITIONS = 50_021
@@ -46,6 +46,14 @@ DENSE_SLOTS_PER_TERM = 32
 Products = Mapping[str, tuple[str, str]]
 
 
+class Tiling(NamedTuple):
+    """Members partitioned by tile. With one shard, each tile's sums are already final."""
+
+    members: DataFrame
+    tiles: int
+    is_one_shard: bool
+
+
 def cooccurrence(
     members: DataFrame,
     group: str,
@@ -69,14 +77,13 @@ def cooccurrence(
         name: "bigint" if types[first] == types[second] == "bigint" else "double"
         for name, (first, second) in products.items()
     }
-    tiled, tiles = in_tiles(
+    tiled, tiles, is_one_shard = in_tiles(
         members.select(
             F.col(group).cast("bigint").alias("group"),
             F.col(item).cast("bigint").alias("item"),
             *(F.col(name).cast(data_type) for name, data_type in types.items()),
         )
     )
-    is_one_shard = tiles == TILES_PER_SHARD
 
     def sum_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if tile := list(batches):
@@ -91,29 +98,33 @@ def cooccurrence(
         tile_sums = tiled.groupBy("tile").applyInArrow(sum_tile, schema)
     if is_one_shard:
         return tile_sums
-    totals = tile_sums.groupBy("item1", "item2").agg(*(F.sum(n).alias(n) for n in sum_types))
+    # A tile has each pair only once, so there is nothing to add up before the shuffle.
+    by_pair = tile_sums.repartition("item1", "item2").groupBy("item1", "item2")
+    totals = by_pair.agg(*(F.sum(name).alias(name) for name in sum_types))
     return totals.where(F.col("shared") >= min_shared)
 
 
-def in_tiles(members: DataFrame) -> tuple[DataFrame, int]:
-    """Each member in every ``tile`` that needs it, with its ``side``, and the number of tiles."""
+def in_tiles(members: DataFrame) -> Tiling:
+    """Copy each member to every ``tile`` that needs it, and tell its ``side`` there."""
     total, items = members.agg(F.count("*"), F.approx_count_distinct("item")).first()
     shards = max(1, math.ceil(total / SHARD_MEMBERS))
-    tiles = shards * TILES_PER_SHARD
-    first_tile = F.pmod(F.xxhash64("group"), F.lit(shards)) * TILES_PER_SHARD
-    placed, blocks = members, F.lit(BLOCKS)
+    shard_blocks = _blocks_for(members.sparkSession.sparkContext.defaultParallelism / shards)
+    shard_tiles = math.comb(shard_blocks + 1, 2)
+    first_tile = F.pmod(F.xxhash64("group"), F.lit(shards)) * shard_tiles
+    placed, blocks, extra_tiles = members, F.lit(shard_blocks), 0
 
     # No group has more members than there are items, so with few items none is large.
-    if items > BLOCKS * BLOCK_MEMBERS:
-        large_groups, their_tiles = _large_groups(members)
+    if items > MAX_BLOCKS * BLOCK_MEMBERS:
+        large_groups, extra_tiles = _large_groups(members)
         placed = join_lookup(members, large_groups, "group", "left")
-        first_tile = F.coalesce(F.col("first_tile") + tiles, first_tile)
-        blocks, tiles = F.coalesce("blocks", blocks), tiles + their_tiles
+        first_tile = F.coalesce(F.col("first_tile") + shards * shard_tiles, first_tile)
+        blocks = F.coalesce("blocks", blocks)
 
     own, other = F.col("own_block"), F.col("other_block")
     # A block against itself is half the work of two blocks, so those tiles come last in a shard.
     tile_row = F.when(own == other, blocks).otherwise(F.greatest(own, other))
     tile = first_tile + _tile_count(tile_row - 1) + F.least(own, other)
+    tiles = shards * shard_tiles + extra_tiles
     tiled = (
         placed.withColumn("own_block", F.pmod(F.xxhash64("item"), blocks))
         .withColumn("other_block", F.explode(F.sequence(F.lit(0), blocks - 1)))
@@ -121,7 +132,12 @@ def in_tiles(members: DataFrame) -> tuple[DataFrame, int]:
         .toDF("tile", "side", *members.columns)
         .repartitionById(min(tiles, MAX_PARTITIONS), "tile")
     )
-    return tiled, tiles
+    return Tiling(tiled, tiles, is_one_shard=tiles == shard_tiles)
+
+
+def _blocks_for(cores_per_shard: float) -> int:
+    """How many blocks keep a shard's cores at work: n blocks make n² / 2 full tiles."""
+    return min(MAX_BLOCKS, max(1, round(math.sqrt(2 * cores_per_shard))))
 
 
 def _tile_count(blocks: Column) -> Column:
@@ -132,7 +148,8 @@ def _large_groups(members: DataFrame) -> tuple[DataFrame, int]:
     """The groups that need more ``blocks``, each with its ``first_tile``, and all their tiles."""
     needs = members.groupBy("group").agg(F.ceil(F.count("*") / BLOCK_MEMBERS).alias("blocks"))
     tiles = _tile_count(F.col("blocks"))
-    large = with_running_totals(needs.where(F.col("blocks") > BLOCKS), ["group"], {"end": tiles})
+    large = needs.where(F.col("blocks") > MAX_BLOCKS)
+    large = with_running_totals(large, ["group"], {"end": tiles})
     numbered = large.select("group", "blocks", (F.col("end") - tiles).alias("first_tile"))
     return numbered, large.agg(F.sum(tiles)).first()[0] or 0
 

@@ -76,8 +76,8 @@ class TrainingSet:
 
     A movie that nearly everyone rates would bring every user's vector to one task. A movie or user
     with more than ``shard_ratings`` ratings is therefore trained as several stand-ins, each on a
-    random share of the ratings. With shares that large the stand-ins' vectors all but agree. They
-    are averaged afterwards, and the users are solved once more against the final movie vectors.
+    random share of the ratings. The stand-ins drift apart a little, so afterwards they are
+    averaged, and all users are solved once more against the final movie vectors.
     That last solve also takes in full any absurdly large rating that the solver had to see clipped.
     """
 

@@ -53,10 +53,11 @@ def test_one_long_history_is_paired_by_many_tasks(spark):
     [
         {},
         {"SHARD_MEMBERS": 100},
+        {"SHARD_MEMBERS": 10},
         {"BLOCK_MEMBERS": 8, "MAX_PARTITIONS": 7},
         {"SHARD_MEMBERS": 150, "BLOCK_MEMBERS": 10, "SLAB_TERMS": 7, "DENSE_SLOTS_PER_TERM": 0},
     ],
-    ids=["one shard", "many shards", "large groups", "sparse slabs"],
+    ids=["one shard", "some shards", "many shards", "large groups", "sparse slabs"],
 )
 def test_cooccurrence_equals_brute_force(spark, monkeypatch, limits):
     for name, limit in limits.items():
@@ -87,7 +88,7 @@ def test_cooccurrence_equals_brute_force(spark, monkeypatch, limits):
 def test_a_large_group_is_summed_by_more_tasks_than_a_whole_shard(spark, monkeypatch):
     monkeypatch.setattr(cooccurrence_module, "BLOCK_MEMBERS", 50)
     members = spark.range(500).select(F.lit(1).alias("group"), F.col("id").alias("item"))
-    tiled, _ = cooccurrence_module.in_tiles(members)
+    tiled = cooccurrence_module.in_tiles(members).members
     tile_sizes = [size for _, size in tiled.groupBy(F.spark_partition_id()).count().collect()]
     assert len(tile_sizes) == 55 and max(tile_sizes) < 3 * 50
 
