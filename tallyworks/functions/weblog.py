@@ -64,9 +64,12 @@ def content_size(line: Column) -> Column:
     return _matched_number(line, SIZE_PATTERN)
 
 
-def bytes_served(line: Column) -> Column:
-    """What a line adds to a total of bytes: its size, or 0 without one."""
-    return F.coalesce(content_size(line), F.lit(0))
+def total_bytes(size: Column) -> Column:
+    """Aggregate: the sum of the sizes, 0 without any.
+
+    A total beyond 64 bits is null, so that a few absurd lines cannot stop a stream for good.
+    """
+    return F.try_sum(F.coalesce(size, F.lit(0)))
 
 
 def is_client_error(code: Column) -> Column:

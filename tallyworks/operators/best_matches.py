@@ -78,12 +78,14 @@ def best_matches(
 
 def _grid(queries: int, candidates: int, max_block_rows: int, cores: int) -> tuple[int, int]:
     """How many blocks of queries and of candidates keep tiles bounded and all cores at work."""
-    if queries < candidates:
-        return _grid(candidates, queries, max_block_rows, cores)[::-1]
-    many, few = (max(1, math.ceil(rows / max_block_rows)) for rows in (queries, candidates))
-    whole_waves = math.ceil(many * few / cores) * cores
+    query_blocks = max(1, math.ceil(queries / max_block_rows))
+    candidate_blocks = max(1, math.ceil(candidates / max_block_rows))
+    whole_waves = math.ceil(query_blocks * candidate_blocks / cores) * cores
     tiles = min(whole_waves, queries * candidates // MIN_TILE_SCORES)
-    return max(many, tiles // few), few
+    # Dividing the larger side further copies only the smaller one.
+    if candidate_blocks > query_blocks:
+        return query_blocks, max(candidate_blocks, tiles // query_blocks)
+    return max(query_blocks, tiles // candidate_blocks), candidate_blocks
 
 
 def _block(key: str | None, blocks: int) -> Column:

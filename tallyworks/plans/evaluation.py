@@ -129,7 +129,7 @@ def rating_biases(ratings: DataFrame, iterations: int = 10, damping: float = 10)
 
     Movie biases and user biases are fitted in turn, each shrunk as if it had ``damping`` further
     average ratings. The ratings are laid out by user once. A user's bias is then a window over rows
-    that are already together, so a pass shuffles nothing but partial sums per movie.
+    that are already together, one per movie at most, so a pass shuffles only partial sums.
     """
     if iterations < 1:
         raise ValueError("at least one iteration is needed")

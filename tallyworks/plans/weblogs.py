@@ -109,7 +109,8 @@ def endpoint_traffic(lines: DataFrame) -> DataFrame:
 
     Counting per endpoint and host first spreads a busy endpoint's hosts over all tasks.
     """
-    status, sums = F.col("status"), ("client_errors", "server_errors", "total_bytes")
+    status, sums = F.col("status"), ("client_errors", "server_errors")
+    host_bytes = F.col("total_bytes")
     return (
         parse_lines(lines)
         .groupBy("endpoint", "host")
@@ -117,13 +118,14 @@ def endpoint_traffic(lines: DataFrame) -> DataFrame:
             F.count("*").alias("hits"),
             F.count_if(weblog.is_client_error(status)).alias("client_errors"),
             F.count_if(weblog.is_server_error(status)).alias("server_errors"),
-            F.sum(weblog.bytes_served(_line())).alias("total_bytes"),
+            weblog.total_bytes(weblog.content_size(_line())).alias("total_bytes"),
         )
         .groupBy("endpoint")
         .agg(
             F.sum("hits").alias("hits"),
             F.count_if(F.col("host") != "").alias("hosts"),
             *(F.sum(name).alias(name) for name in sums),
+            F.when(F.every(host_bytes.isNotNull()), F.try_sum(host_bytes)).alias("total_bytes"),
         )
     )
 

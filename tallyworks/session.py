@@ -18,6 +18,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join partition even where that costs one more shuffle afterwards.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A few compressed megabytes are seconds of parsing, so even they are worth several tasks.
+    "spark.sql.files.openCostInBytes": "512k",
 }
 
 MAX_CONCURRENT_JOBS = 6

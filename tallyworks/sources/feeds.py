@@ -105,11 +105,11 @@ class Feed:
         """
         if not self.header:
             return self.parse(_filled(lines))
-        layouts = self._unusual_layouts(lines)
+        data, layouts = self.data_lines(lines), self._unusual_layouts(lines)
         if layouts.isEmpty():
-            return self.parse(self.data_lines(lines))
+            return self.parse(data)
         positions = [F.coalesce(F.col("layout")[n], F.lit(n)) for n in range(len(self.header))]
-        data = join_lookup(self.data_lines(lines), layouts, "file_name", "left")
+        data = join_lookup(data, materialize(layouts, "layouts"), "file_name", "left")
         return self.parse(data, positions).drop("layout")
 
     def _unusual_layouts(self, lines: DataFrame) -> DataFrame:
@@ -118,8 +118,7 @@ class Feed:
         found = F.array(*(F.array_position(names, name.lower()) - 1 for name in self.header))
         declared = F.lit(list(range(len(self.header))))
         layouts = self.headers(lines).select("file_name", found.cast("array<int>").alias("layout"))
-        unusual = layouts.where((F.array_max("layout") >= 0) & (F.col("layout") != declared))
-        return materialize(unusual, "layouts")
+        return layouts.where((F.array_max("layout") >= 0) & (F.col("layout") != declared))
 
     def parse(self, lines: DataFrame, positions: Sequence[Column] | None = None) -> DataFrame:
         """Every line with its ``fields`` and the schema's columns, null where unreadable."""

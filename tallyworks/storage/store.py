@@ -191,7 +191,8 @@ class Store:
                 return {name: _table(rows, [folder])}
             case Append(rows):
                 rows.write.parquet(path)
-                return {name: _table(rows, [*self._stored(name), folder])}
+                key = self._tables[name].key if name in self._tables else ()
+                return {name: _table(rows, [*self._stored(name), folder], key)}
             case Upsert(rows, key):
                 rows.write.parquet(path)
                 table = _table(rows, [*self._stored(name), folder], key)

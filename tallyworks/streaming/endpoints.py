@@ -89,7 +89,7 @@ def start_endpoint_totals(lines: DataFrame, sink: Sink) -> StreamJob:
         .groupBy("endpoint")
         .agg(
             F.count("*").alias("hits"),
-            F.sum(weblog.bytes_served(F.col("raw_line"))).alias("total_bytes"),
+            weblog.total_bytes(weblog.content_size(F.col("raw_line"))).alias("total_bytes"),
             F.min("arrived_at").alias("first_seen"),
             F.max("arrived_at").alias("last_seen"),
         )

@@ -85,7 +85,7 @@ def start_visits(lines: DataFrame, sink: Sink, gap_minutes: int = 30) -> StreamJ
 
     A visit has ended when the log is more than the gap and ``DISORDER_SECONDS`` past its last line.
     """
-    sized = _with_host(lines).withColumn("bytes", weblog.bytes_served(F.col("raw_line")))
+    sized = _with_host(lines).withColumn("size", weblog.content_size(F.col("raw_line")))
     visits = (
         # Spark closes a session when the watermark reaches its end, one tick before passing it.
         sized.withWatermark("arrived_at", f"{DISORDER_SECONDS} seconds 1 millisecond")
@@ -94,7 +94,7 @@ def start_visits(lines: DataFrame, sink: Sink, gap_minutes: int = 30) -> StreamJ
             F.min("arrived_at").alias("started_at"),
             F.max("arrived_at").alias("ended_at"),
             F.count("*").alias("hits"),
-            F.sum("bytes").alias("total_bytes"),
+            weblog.total_bytes(F.col("size")).alias("total_bytes"),
         )
     )
     return sink.append_files(visits.drop("session_window"), "visits")

@@ -5,11 +5,13 @@ from pathlib import Path
 from unittest import mock
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallyworks.session import run_together, session_settings
 from tallyworks.sources.tables import small_table
 from tallyworks.storage import store as store_module
+from tallyworks.storage.files import publish_parquet
 from tallyworks.storage.scratch import materialize, scratch_scope, shared_folder
 from tallyworks.storage.store import (
     DELETED,
@@ -57,6 +59,14 @@ def test_upserts_and_deletions_survive_folding(spark, tmp_path, monkeypatch):
         assert len(store.folders("a")) <= 3
 
 
+def test_appending_after_an_upsert_does_not_bring_back_replaced_rows(spark, tmp_path, pairs):
+    store = Store(spark, tmp_path)
+    store.commit({"a": Replace(pairs((1, "old")))})
+    store.commit({"a": Upsert(pairs((1, "new")), ["key"])})
+    store.commit({"a": Append(pairs((2, "more")))})
+    assert_rows(store.read("a"), [(1, "new"), (2, "more")])
+
+
 def test_partitions_are_replaced_one_by_one(spark, tmp_path, pairs):
     store = Store(spark, tmp_path)
     store.commit({"a": ReplacePartitions(pairs((1, "x"), (2, "x"), (3, "x")), "key")})
@@ -111,6 +121,18 @@ def test_a_writer_removes_only_its_own_old_versions(spark, tmp_path, pairs, monk
     assert store.read("log").count() == 4
 
 
+def test_a_published_folder_is_whole_or_absent_and_is_never_replaced(spark, tmp_path, pairs):
+    folder = str(tmp_path / "batch")
+    with pytest.raises(PySparkException):
+        publish_parquet(spark.range(3).where(F.assert_true(F.col("id") < 2).isNull()), folder)
+    assert os.listdir(tmp_path) == []
+    publish_parquet(pairs((1, "first")), folder)
+    with pytest.raises(FileExistsError):
+        publish_parquet(pairs((1, "second")), folder)
+    assert os.listdir(tmp_path) == ["batch"]
+    assert_rows(spark.read.parquet(folder), [(1, "first")])
+
+
 def test_scratch_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
     def file_of(rows):
         return Path(rows.inputFiles()[0].removeprefix("file://"))

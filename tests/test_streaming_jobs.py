@@ -123,6 +123,13 @@ def test_a_batch_that_dies_is_invisible_and_then_counts_once(spark, feeder):
     assert_rows(totals.select("endpoint", "hits"), [("/", 2), ("/new", 1)])
 
 
+def test_sizes_too_large_to_add_up_do_not_stop_the_totals(feeder):
+    absurd = log_line(size=str(2**63 - 1))
+    feeder.add_log([(0, absurd), (1, absurd), (2, log_line(endpoint="/sane"))])
+    totals = feeder.drain(endpoints.start_endpoint_totals).read()
+    assert_rows(totals.select("endpoint", "hits", "total_bytes"), [("/", 2, None), ("/sane", 1, 5)])
+
+
 def test_a_batch_writes_only_the_customers_it_changed(spark, tmp_path):
     inbox, sink = tmp_path / "inbox", Sink(str(tmp_path / "output"), drain=True)
     for name, lines in {"a": ["1,0,1.5", "2,0,2", "x,0,1"], "b": ['"2",0,-0.5', ""]}.items():
