@@ -9,7 +9,7 @@ a time.
 import json
 from collections import defaultdict, deque
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from functools import partial, reduce
 from operator import or_
 from typing import Any
@@ -21,12 +21,12 @@ from pyspark.sql.types import StructType
 
 from tallyworks.operators.latest import latest_per_key
 from tallyworks.session import run_together
-from tallyworks.storage.files import OwnPaths, child, list_names, read_text
+from tallyworks.storage.files import OwnPaths, child, folder_bytes, list_names, read_text
 
 VERSIONS_FOLDER = "_versions"
 DELETED = "_deleted"
 PART = "part"
-# A table's pending upserts are folded into one folder when there are more than this many.
+# Reading a table overlays this many upserts at most; beyond that they are folded together.
 MAX_PENDING_UPSERTS = 8
 # A long-running writer keeps this many of its own versions for readers that are still at work.
 KEPT_VERSIONS = 20
@@ -196,9 +196,8 @@ class Store:
             case Upsert(rows, key):
                 rows.write.parquet(path)
                 table = _table(rows, [*self._stored(name), folder], key)
-                if len(self._stored(name)) > MAX_PENDING_UPSERTS:
-                    return self._write(name, Replace(self._read(table)))
-                return {name: table}
+                is_due = len(self._stored(name)) > MAX_PENDING_UPSERTS
+                return {name: self._folded(name, table) if is_due else table}
             case ReplacePartitions(rows, column, values):
                 parts = self._write_parts(rows.withColumn(PART, F.col(column)), folder)
                 replaced = {*parts, *values}
@@ -207,6 +206,17 @@ class Store:
             case Distribute():
                 return self._distribute(change, folder)
 
+    def _folded(self, name: str, table: _Table) -> _Table:
+        """Rewrite the newest folders as one. A large one waits until the newer ones outweigh it."""
+        sizes = [folder_bytes(self.spark, child(self.root, folder)) for folder in table.folders]
+        outweighed = (n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :]))
+        first = next(outweighed, len(sizes) - 2)
+        newest = replace(table, folders=table.folders[first:])
+        # Deletions must be remembered for as long as an older folder may hold their rows.
+        rows = self._overlaid(newest) if first else self._read(newest)
+        rewritten = self._write(name, Replace(rows))[name]
+        return replace(table, folders=table.folders[:first] + rewritten.folders)
+
     def _distribute(self, change: Distribute, folder: str) -> dict[str, _Table]:
         takers = defaultdict(list)
         for name, columns in change.columns.items():

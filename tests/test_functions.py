@@ -1,6 +1,8 @@
 """Column expressions, on hand-picked values. All lines and addresses are made up."""
 
 import datetime
+import random
+from decimal import ROUND_HALF_UP, Decimal
 import time
 
 import pytest
@@ -65,6 +67,13 @@ def test_half_cents_go_away_from_zero(spark):
     check(spark, amounts.cents, {0.125: 13, -0.125: -13, 37.19: 3719, 0.0: 0}, "float")
 
 
+def test_cents_equal_decimal_rounding_at_every_magnitude(spark):
+    chance = random.Random(4)
+    thousandths = [chance.randint(-(10**n), 10**n) for n in range(1, 16) for _ in range(40)]
+    expected = {n / 1000: int((Decimal(n) / 10).quantize(0, ROUND_HALF_UP)) for n in thousandths}
+    check(spark, amounts.cents, expected, "double")
+
+
 @pytest.mark.parametrize(
     "values, mean",
     [([1, *[0] * 7], 0.13), ([-1, *[0] * 7], -0.13), ([201, *[0] * 199], 1.01), ([None], None)],

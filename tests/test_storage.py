@@ -59,6 +59,20 @@ def test_upserts_and_deletions_survive_folding(spark, tmp_path, monkeypatch):
         assert len(store.folders("a")) <= 3
 
 
+def test_small_upserts_never_rewrite_a_large_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_PENDING_UPSERTS", 2)
+    store = Store(spark, tmp_path)
+    store.start({"a": spark.range(50_000).withColumn("value", F.xxhash64("id"))})
+    (large,) = store.folders("a")
+    for step in range(6):
+        rows = [(0, step, False), (1 + step, None, True)]
+        changes = small_table(spark, rows, f"id long, value long, {DELETED} boolean")
+        store.commit({"a": Upsert(changes, ["id"])})
+    assert store.folders("a")[0] == large and len(store.folders("a")) <= 3
+    assert_rows(store.read("a").where("id <= 6"), [(0, 5)])
+    assert store.read("a").count() == 50_000 - 6
+
+
 def test_appending_after_an_upsert_does_not_bring_back_replaced_rows(spark, tmp_path, pairs):
     store = Store(spark, tmp_path)
     store.commit({"a": Replace(pairs((1, "old")))})
