@@ -26,6 +26,7 @@ from pyspark.sql.types import IntegralType
 
 from tallyworks.operators.joins import join_lookup
 from tallyworks.operators.ranking import with_running_totals
+from tallyworks.storage.scratch import materialize
 
 # The task code travels with the job, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -65,7 +66,7 @@ def cooccurrence(
 
     ``members`` has one row for each integer ``group`` and ``item``, and no nulls. It is counted
     first, so pass a stored table. Each of ``products`` names a column of the first item and a
-    column of the second. Integers are summed exactly.
+    column of the second. Integers are summed exactly. Pairs below ``min_shared`` are left out.
     """
     products = dict(products or {})
     types = {
@@ -77,13 +78,12 @@ def cooccurrence(
         name: "bigint" if types[first] == types[second] == "bigint" else "double"
         for name, (first, second) in products.items()
     }
-    tiled, tiles, is_one_shard = in_tiles(
-        members.select(
-            F.col(group).cast("bigint").alias("group"),
-            F.col(item).cast("bigint").alias("item"),
-            *(F.col(name).cast(data_type) for name, data_type in types.items()),
-        )
+    members = members.select(
+        F.col(group).cast("bigint").alias("group"),
+        F.col(item).cast("bigint").alias("item"),
+        *(F.col(name).cast(data_type) for name, data_type in types.items()),
     )
+    tiled, tiles, is_one_shard = in_tiles(members, min_shared)
 
     def sum_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if tile := list(batches):
@@ -104,7 +104,7 @@ def cooccurrence(
     return totals.where(F.col("shared") >= min_shared)
 
 
-def in_tiles(members: DataFrame) -> Tiling:
+def in_tiles(members: DataFrame, min_shared: int = 1) -> Tiling:
     """Copy each member to every ``tile`` that needs it, and tell its ``side`` there."""
     total, items = members.agg(F.count("*"), F.approx_count_distinct("item")).first()
     shards = max(1, math.ceil(total / SHARD_MEMBERS))
@@ -115,8 +115,9 @@ def in_tiles(members: DataFrame) -> Tiling:
 
     # No group has more members than there are items, so with few items none is large.
     if items > MAX_BLOCKS * BLOCK_MEMBERS:
-        large_groups, extra_tiles = _large_groups(members)
-        placed = join_lookup(members, large_groups, "group", "left")
+        placed = _without_rare_items(members, min_shared)
+        large_groups, extra_tiles = _large_groups(placed)
+        placed = join_lookup(placed, large_groups, "group", "left")
         first_tile = F.coalesce(F.col("first_tile") + shards * shard_tiles, first_tile)
         blocks = F.coalesce("blocks", blocks)
 
@@ -144,6 +145,14 @@ def _tile_count(blocks: Column) -> Column:
     return F.shiftright(blocks * (blocks + 1), 1)
 
 
+def _without_rare_items(members: DataFrame, min_shared: int) -> DataFrame:
+    """Leave out the items in too few groups to share ``min_shared`` with any other."""
+    if min_shared <= 1:
+        return members
+    common = members.groupBy("item").count().where(F.col("count") >= min_shared).select("item")
+    return materialize(join_lookup(members, materialize(common, "items"), "item"), "members")
+
+
 def _large_groups(members: DataFrame) -> tuple[DataFrame, int]:
     """The groups that need more ``blocks``, each with its ``first_tile``, and all their tiles."""
     needs = members.groupBy("group").agg(F.ceil(F.count("*") / BLOCK_MEMBERS).alias("blocks"))

@@ -93,6 +93,14 @@ def test_a_large_group_is_summed_by_more_tasks_than_a_whole_shard(spark, monkeyp
     assert len(tile_sizes) == 55 and max(tile_sizes) < 3 * 50
 
 
+def test_a_long_tail_of_rare_items_is_never_paired(spark):
+    collector = spark.range(100_000).select(F.lit(0).alias("group"), F.col("id").alias("item"))
+    others = small_table(spark, [(1, 5), (1, 7), (1, 8), (2, 5), (2, 7)], "group int, item long")
+    members = collector.union(others)
+    assert cooccurrence_module.in_tiles(members, min_shared=3).members.count() < 100
+    assert_rows(cooccurrence(members, "group", "item", min_shared=3), [(5, 7, 3)])
+
+
 def test_bands_grow_with_the_sets_and_keep_their_recall():
     layouts = [band_layout(sets, 0.7) for sets in (0, 50_000, 10**9 - 1)]
     assert [hashes for _, hashes in layouts] == [4, 5, 9]

@@ -33,7 +33,7 @@ from tallyworks.plans import (
     weblogs,
     weblogs_sql,
 )
-from tallyworks.session import run_together
+from tallyworks.session import run_together, session_settings
 from tallyworks.streaming import (
     endpoints,
     endpoints_sql,
@@ -45,7 +45,7 @@ from tallyworks.streaming import (
     traffic,
     traffic_sql,
 )
-from tests.support import assert_matches_sql, plan_of
+from tests.support import NO_BROADCASTS, assert_matches_sql, plan_of
 
 SQL_BY_REPORT = {
     spend.spend_from_text_lines: spend_sql.SPEND_FROM_TEXT_LINES,
@@ -147,3 +147,20 @@ def test_report_matches_its_sql(request, report, results, tables):
 def test_report_has_no_cross_join_and_calls_no_python_per_row(results, sample_dir):
     query, _ = results[sample_dir]
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(query))
+
+
+@pytest.mark.parametrize(
+    "joining_report",
+    [
+        spend.spend_totals_merge,
+        similarity.similar_movies_all,
+        similarity.corating_pairs,
+        pair_tables.similarity_refresh,
+        neighbours.item_based_recommendations,
+        evaluation.rating_bias_baseline,
+    ],
+    ids=lambda report: report.__name__,
+)
+def test_report_matches_its_sql_when_nothing_may_be_broadcast(spark, odd_dir, joining_report):
+    with session_settings(spark, NO_BROADCASTS):
+        assert_matches_sql(joining_report(spark, odd_dir), odd_dir, SQL_BY_REPORT[joining_report])
