@@ -154,10 +154,10 @@ def train_model(spark: SparkSession, args: Namespace) -> Store:
     return recommender.train_nightly_model(spark, args.ratings, args.model, _fit_settings(args))
 
 
-@commands.command(MODEL)
+@commands.command(MODEL, number("--min-ratings", 1, "ratings that a movie needs to be offered"))
 def recommend_unseen(spark: SparkSession, args: Namespace) -> Store:
     """Draw ten unrated movies for every user from a nightly model."""
-    return recommender.recommend_unseen(spark, args.model)
+    return recommender.recommend_unseen(spark, args.model, args.min_ratings)
 
 
 @commands.command(MODEL)

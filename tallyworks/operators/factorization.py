@@ -1,7 +1,7 @@
 """The rating model: Spark's alternating least squares, for 64-bit ids and very skewed ratings."""
 
 import math
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -59,6 +59,10 @@ class RatingModel:
         edition = store.notes.get("edition", 0) + 1
         store.commit(factors | other_tables, settings=asdict(self.settings), edition=edition)
 
+    def with_known_movies(self, min_ratings: float) -> "RatingModel":
+        """This model without the movies of fewer ratings, whose factors are mostly noise."""
+        return replace(self, movies=self.movies.where(F.col("rating_count") >= min_ratings))
+
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add both sides' factors and the unclipped ``prediction``, null if either is unknown."""
         users = self.users.select(USER, F.col("factors").alias(USER_FACTORS))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import replace
-from functools import partial
+from functools import partial, reduce
 from itertools import product
 from math import inf
 
@@ -110,6 +110,26 @@ def hits_by_place(model: RatingModel, seen: DataFrame, liked: DataFrame) -> Data
     )
 
 
+def model_hit_rates(ratings: DataFrame, min_rater_percents: Sequence[int] = (0, 1, 5)) -> DataFrame:
+    """:func:`hits_by_place` for held-out good ratings, with obscure movies on offer or not.
+
+    A movie is on offer if at least ``min_rater_pct`` percent of the users have rated it.
+    """
+    spark, holdout = ratings.sparkSession, Holdout(ratings)
+    store = Store(spark, scratch_folder(spark, "model"))
+    holdout.training.fit(NIGHTLY_FIT).save(store)
+    model = RatingModel.load(store)
+    users, liked = model.users.count(), holdout.held_out.where(is_good())
+
+    def hits(percent: int) -> DataFrame:
+        offering = model.with_known_movies(users * percent / 100)
+        found = hits_by_place(offering, holdout.training.ratings, liked)
+        return found.select(F.lit(percent).alias("min_rater_pct"), "*")
+
+    each = run_together(spark, [partial(hits, percent) for percent in min_rater_percents])
+    return reduce(DataFrame.union, each)
+
+
 def list_coverage(model: RatingModel, lists: DataFrame) -> DataFrame:
     """For every movie of a model, on how many users' ``lists`` it is, and how often it leads."""
     listed = lists.groupBy("movie_id").agg(
@@ -169,15 +189,11 @@ def rating_model_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rating_model_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often the model's list holds the movie that a user went on to like, by list length.
+    """How often the model's list holds the movie that a user went on to like.
 
     A small error in stars does not yet make a useful list, and this measures the list.
     """
-    holdout = Holdout(read_table(spark, data_dir, "ratings"))
-    store = Store(spark, scratch_folder(spark, "model"))
-    holdout.training.fit(NIGHTLY_FIT).save(store)
-    liked = holdout.held_out.where(is_good())
-    return hits_by_place(RatingModel.load(store), holdout.training.ratings, liked)
+    return model_hit_rates(read_table(spark, data_dir, "ratings"))
 
 
 def recommendation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -242,8 +242,9 @@ def house_price_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def house_price_errors_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where on the map that tree is off, which shows what its three features fail to tell."""
-    return errors_by_area(read_table(spark, data_dir, "real_estate"), F.col("sale_no") % 2 == 0)
+    """Where on the map the price tree is off, which shows what its three features fail to tell."""
+    is_training = split_side(F.col("sale_no"), HALVES, seed=1) == TRAIN
+    return errors_by_area(read_table(spark, data_dir, "real_estate"), is_training)
 
 
 def house_tree_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:

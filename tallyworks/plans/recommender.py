@@ -66,7 +66,7 @@ def nearest_movies(
     model: RatingModel, min_ratings: int = 10, count: int = LIST_LENGTH
 ) -> DataFrame:
     """Among movies with ``min_ratings``, each one's nearest by the cosine of their factors."""
-    eligible = model.movies.where(F.col("rating_count") >= min_ratings).drop("rating_count")
+    eligible = model.with_known_movies(min_ratings).movies.select("movie_id", "factors")
     length = F.sqrt(dot(F.col("factors"), F.col("factors"), model.settings.rank))
     unit = F.transform("factors", lambda x: F.coalesce(F.try_divide(x, "length"), F.lit(0.0)))
     directions = eligible.withColumn("length", length).select("movie_id", unit)
@@ -147,11 +147,11 @@ def recommend_to_users(
     return store
 
 
-def recommend_unseen(spark: SparkSession, model_path: str) -> Store:
-    """Write, beside a nightly model, ten movies for every user that they have not rated."""
+def recommend_unseen(spark: SparkSession, model_path: str, min_ratings: int = 1) -> Store:
+    """Write, beside a nightly model, ten unrated movies with ``min_ratings`` for every user."""
     store = Store(spark, model_path)
-    best = top_movies(RatingModel.load(store), seen=store.read(RATINGS.name))
-    store.commit({RECOMMENDATIONS: Replace(best)})
+    model = RatingModel.load(store).with_known_movies(min_ratings)
+    store.commit({RECOMMENDATIONS: Replace(top_movies(model, seen=store.read(RATINGS.name)))})
     return store
 
 

@@ -11,8 +11,8 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-SESSION_DEFAULTS = {
-    "spark.ui.enabled": "false",
+# Used wherever neither the caller nor spark-submit sets a value.
+SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -34,7 +34,10 @@ def build_session(
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={"spark.ui.enabled": "false", **(settings or {})}).getOrCreate()
+    for name, value in SQL_DEFAULTS.items():
+        spark.conf.set(name, spark.conf.get(name, value))
+    return spark
 
 
 def is_local(spark: SparkSession) -> bool:

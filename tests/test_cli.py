@@ -111,6 +111,9 @@ def test_one_nightly_model_serves_all_later_commands(run, tmp_path):
     model = Store(store.spark, tmp_path / "other")
     assert model.read("recommendations").count() == model.read("audiences").count() == 12
     assert_rows(store.read("answers").groupBy("basis").count(), [("model", 7), ("popular", 7)])
+    run("recommend-unseen --model {other} --min-ratings 6")
+    offered = Store(store.spark, model.root).read("recommendations")
+    assert_rows(offered.select("user_id", "movie_id"), [(9, 7)])
     run(
         "serve --input {requests} --ratings {arrivals} --movies {movies} --model {other}"
         " --output {out}/live --drain"

@@ -274,11 +274,14 @@ def test_reports_are_finite_for_odd_ratings_and_empty_without(spark, odd_dir, em
     assert_rows(report(spark, empty_dir), [])
 
 
-def test_the_hit_rate_tests_each_good_held_out_rating(spark, odd_dir, empty_dir):
-    liked = triples(odd_dir, f"{SPLIT_RATINGS} WHERE held_out AND rating > 3")
-    found = evaluation.rating_model_hit_rate(spark, odd_dir).select("list_length", "tested_users")
-    assert_rows(found, [(length, len(liked)) for length in range(1, 11)])
-    nobody = [(length, 0, 0, None) for length in range(1, 11)]
+def test_the_hit_rate_tests_each_good_held_out_rating(spark, sample_dir, empty_dir):
+    liked = triples(sample_dir, f"{SPLIT_RATINGS} WHERE held_out AND rating > 3")
+    choices = [(percent, length) for percent in (0, 1, 5) for length in range(1, 11)]
+    rows = sorted(rows_of(evaluation.rating_model_hit_rate(spark, sample_dir)))
+    assert [row[:3] for row in rows] == [(*choice, len(liked)) for choice in choices]
+    hits = {(percent, length): found for percent, length, _, found, _ in rows}
+    assert hits[0, 10] < hits[1, 10] < hits[5, 10]
+    nobody = [(*choice, 0, 0, None) for choice in choices]
     assert_rows(evaluation.rating_model_hit_rate(spark, empty_dir), nobody)
 
 
