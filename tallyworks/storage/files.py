@@ -23,6 +23,13 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.isDirectory(location)
 
 
+def create_folder(spark: SparkSession, path: str) -> str:
+    """Make sure that a folder exists, and return the full URI by which tasks can reach it."""
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+    return system.resolvePath(location).toUri().toASCIIString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a small folder; none if it does not exist."""
     system, location = _locate(spark, folder)
