@@ -1,5 +1,12 @@
 """Connected components and random walks over edge lists."""
 
+import math
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,31 +15,51 @@ from tallyworks.operators.pairs import both_directions
 from tallyworks.sources.tables import small_table
 from tallyworks.storage.scratch import materialize
 
+# The task code travels with the job, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 ENDS = ("node", "neighbour")
+LINKS_PER_TASK = 1_000_000
 # A walk's plan is written out after this many steps, so that it stays small.
 STEPS_PER_PLAN = 5
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """``node`` and ``component``, its lowest reachable id, for edges ``node`` to ``neighbour``.
 
-    This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
-    MapReduce and Beyond" (2014), until every component is a star around its lowest id. The passes
-    grow with the logarithm of the longest chain, and the edge list never grows. A node's
-    neighbours are only ever reduced by ``min``, so a hub is not gathered in one task.
+    Each task first reduces its own share of the edges to stars. Then the large-star and small-star
+    steps of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014), alternate until
+    every component is one star around its lowest id. The passes grow with the logarithm of the
+    longest chain, the edge list never grows, and a hub's links are spread over many tasks.
     """
-    links = edges.select(F.greatest(*ENDS).alias("node"), F.least(*ENDS).alias("neighbour"))
-    while True:
-        links = materialize(_small_star(_large_star(links)), "components")
-        if _are_stars(links):
-            break
+    links = materialize(edges.select(*(F.col(end).cast("long") for end in ENDS)), "links")
+    shares = links.repartition(max(1, math.ceil(links.count() / links_per_task)))
+    links = materialize(shares.mapInArrow(_own_stars, "node long, neighbour long"), "components")
+    while not _are_stars(links):
+        links = materialize(_small_star(materialize(_large_star(links), "links")), "components")
     members = F.explode(F.array(*ENDS)).alias("node")
     return links.select(members, F.col("neighbour").alias("component")).distinct()
 
 
+def _own_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One link from each node of a task's edges to the lowest node that those edges reach."""
+    ends = [np.array([batch[end].to_numpy() for end in ENDS]) for batch in batches]
+    if not ends:
+        return
+    nodes, links = np.unique(np.hstack(ends), return_inverse=True)
+    links, lowest = links.reshape(2, -1), np.arange(len(nodes))
+    while links.size:
+        np.minimum.at(lowest, links.max(axis=0), links.min(axis=0))
+        while not np.array_equal(lowest, lowest[lowest]):
+            lowest = lowest[lowest]
+        links = lowest[links]
+        links = links[:, links[0] != links[1]]
+    yield pa.record_batch([nodes, nodes[lowest]], list(ENDS)).filter(nodes != nodes[lowest])
+
+
 def _with_lowest_neighbour(links: DataFrame) -> DataFrame:
     lowest = links.groupBy("node").agg(F.min(F.least(*ENDS)).alias("lowest"))
-    return links.join(lowest, "node")
+    return join_lookup(links, materialize(lowest, "lowest"), "node")
 
 
 def _large_star(links: DataFrame) -> DataFrame:
