@@ -34,6 +34,11 @@ def key_columns() -> list[Column]:
     return [part.alias(name) for part, name in zip(parts, KEY)]
 
 
+def private_name(label: str) -> str:
+    """A column name that no table of a caller has."""
+    return f"{label}_{uuid4().hex}"
+
+
 def keyed_texts(docs: DataFrame) -> DataFrame:
     """The non-null ``text`` and the :data:`KEY` of every row."""
     return docs.select(text_or_empty(), *key_columns())
@@ -47,7 +52,7 @@ def with_texts(results: DataFrame, docs: DataFrame) -> DataFrame:
 
 def with_results(docs: DataFrame, results: DataFrame) -> DataFrame:
     """``docs`` with the other columns of stored ``results``; null where a :data:`KEY` has none."""
-    private = {name: f"{name}_{uuid4().hex}" for name in KEY}
+    private = {name: private_name(name) for name in KEY}
     added = [name for name in results.columns if name not in KEY]
     keyed = docs.drop(*added).withColumns(dict(zip(private.values(), key_columns())))
     lookup = broadcast_if_small(results.withColumnsRenamed(private))

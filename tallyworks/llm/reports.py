@@ -8,9 +8,13 @@ from pyspark.sql import functions as F
 
 from tallyworks.llm.byte_dedup import remove_repeated_bytes
 from tallyworks.llm.decontamination import decontaminate
+from tallyworks.llm.line_dedup import remove_repeated_lines
+from tallyworks.llm.minhash import Similarity
+from tallyworks.llm.near_dedup import group_near_duplicates
 from tallyworks.llm.pieces import encode_pieces
 from tallyworks.llm.repetition import judge_repetition
 from tallyworks.llm.secret_scan import PATTERNS, scan_secrets
+from tallyworks.llm.toxicity import is_held_out, train_toxicity_model
 from tallyworks.llm.warc import normalize_archives, page_records, read_archives, write_archives
 from tallyworks.llm.window_dedup import remove_repeated_windows
 from tallyworks.sources.tables import read_table
@@ -74,6 +78,20 @@ def repeated_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, learned without the labels of a fifth of the documents."""
+    docs = _documents(spark, data_dir)
+    model = train_toxicity_model(docs, read_table(spark, data_dir, "labels").where(~is_held_out()))
+    return model.score(docs).select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, where 85% of the three-word shingles make a link."""
+    groups = group_near_duplicates(_documents(spark, data_dir), Similarity(3, 85))
+    kept = F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")
+    return groups.select("doc_id", "n_shingles", "component_id", kept, "group_size")
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's record, as read back after its archive has been written and normalised."""
     written, normalized = (scratch_folder(spark, label) for label in ("warc", "indexed-warc"))
@@ -103,6 +121,17 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the later copies of repeated lines, and what it lost."""
+    return remove_repeated_lines(_documents(spark, data_dir)).select(
+        "doc_id",
+        F.col("clean_text").alias("text"),
+        F.size("removed_lines").cast("long").alias("n_removed"),
+        "removed_lines",
+        "longest_run",
+    )
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
 

@@ -17,11 +17,10 @@ from tallyworks.llm.arrays import (
 from tallyworks.llm.documents import keyed_texts, text_or_empty, with_results
 from tallyworks.llm.fingerprints import Fingerprints, repeated_ranges
 from tallyworks.llm.shards import SHARD_BYTES, Columns, annotate
-from tallyworks.llm.words import Words
+from tallyworks.llm.words import WORDS_PER_BYTE, Words
 
 # Arbitrary odd numbers, one for each of a window's two polynomial hashes.
 HASH_BASES = (0x9E3779B97F4A7C15, 0xD1342543DE82EF95)
-WORDS_PER_BYTE = 1 / 6
 
 _RESULT = f"n_words long, n_removed long, removed_spans {SPANS}, clean_text string"
 

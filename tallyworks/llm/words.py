@@ -12,6 +12,8 @@ from tallyworks.llm.arrays import binary_array, bytes_of, covered, offsets_of, o
 # The bytes that can separate words: ASCII white space, or all of ASCII but letters and digits.
 WHITESPACE = b" \t\n\v\f\r"
 PUNCTUATION = bytes(code for code in range(128) if not chr(code).isalnum())
+# Typical of prose; used only to size partitions.
+WORDS_PER_BYTE = 1 / 6
 
 
 @dataclass(frozen=True)
