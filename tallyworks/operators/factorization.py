@@ -1,32 +1,43 @@
-"""The rating model: Spark's alternating least squares, for 64-bit ids and very skewed ratings."""
+"""The rating model: alternating least squares for any number of 64-bit ids and any skew.
+
+Users are hashed into blocks, and ratings stay with their users. A movie's normal equations are sums
+over its raters, so each block sends one partial sum for each of its movies, and the solved vector
+comes back to the blocks that sent one. A movie that everyone rates thus costs one message per
+block, and the result is that of solving every vector in one place.
+"""
 
 import math
+import sys
+from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass, replace
-from itertools import combinations_with_replacement
+from functools import partial
 
 import numpy as np
-import pandas as pd
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallyworks.functions.scores import dot
 from tallyworks.operators.joins import join_lookup
+from tallyworks.session import run_together, shuffle_width
 from tallyworks.storage.scratch import materialize
 from tallyworks.storage.store import Change, Replace, Store
 
+# The task code travels with the job, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 USER, MOVIE = "user_id", "movie_id"
 USER_FACTORS, MOVIE_FACTORS = "user_factors", "movie_factors"
 
-# The solver holds all ratings of one user or movie in one task; above this they are divided.
-SHARD_RATINGS = 1_000_000
-# The solver's blocks hold between these numbers of ratings, aiming at one block for each core.
-MIN_BLOCK_RATINGS, MAX_BLOCK_RATINGS = 75_000, 5_000_000
-# The solver takes 32-bit ids. Each hash bucket numbers its own ids within its share of that range;
-# the share is prime, so that the numbers spread evenly over any count of blocks.
-CODE_BUCKETS, CODES_PER_BUCKET = 1024, 2_097_143
-# One rating far beyond this size makes the solver's equations singular in double precision.
-MAX_SOLVER_RATING = 10_000.0
+# A block holds between these numbers of ratings, aiming at one block for each core.
+MIN_BLOCK_RATINGS, MAX_BLOCK_RATINGS = 75_000, 1_000_000
+# The plan is written out after this many iterations, so that a lost executor repeats no more.
+ITERATIONS_PER_PLAN = 5
+
+# For the ``block`` that receives it: some movies, and a row of doubles for each, packed.
+_MESSAGE = "block int, sender int, ids binary, numbers binary"
 
 
 @dataclass(frozen=True)
@@ -41,7 +52,7 @@ class FitSettings:
 
 @dataclass(frozen=True)
 class RatingModel:
-    """Two tables of id, ``rating_count`` and ``factors``. A prediction is a dot product."""
+    """Two stored tables of id, ``rating_count`` and ``factors``. A prediction is a dot product."""
 
     users: DataFrame
     movies: DataFrame
@@ -75,147 +86,211 @@ class RatingModel:
 class TrainingSet:
     """Ratings made ready for the solver once, so that any number of models can be fitted.
 
-    ``ratings`` has non-null ``user_id``, ``movie_id`` and ``rating``. It is read several times, so
-    pass a stored table.
-
-    A movie that nearly everyone rates would bring every user's vector to one task. A movie or user
-    with more than ``shard_ratings`` ratings is therefore trained as several stand-ins, each on a
-    random share of the ratings. The stand-ins drift apart a little, so afterwards they are
-    averaged, and all users are solved once more against the final movie vectors.
-    That last solve also takes in full any absurdly large rating that the solver had to see clipped.
+    ``ratings`` has non-null ``user_id``, ``movie_id`` and ``rating``, and is read once. Repeats are
+    added up, so a user has one row for each movie at most.
     """
 
-    def __init__(self, ratings: DataFrame, shard_ratings: int = SHARD_RATINGS):
+    def __init__(self, ratings: DataFrame, max_block_ratings: int = MAX_BLOCK_RATINGS):
         self.ratings = ratings.select(USER, MOVIE, "rating")
-        self._entities = materialize(_number_entities(self.ratings, shard_ratings), "entities")
-        totals = self._entities.agg(F.sum("rating_count"), F.max("shards"), F.max("magnitude"))
-        ends, shards, magnitude = totals.fillna(0).first()
-        self._size = ends // 2
-        self._is_sharded = shards > 1
-        self._is_clipped = magnitude > MAX_SOLVER_RATING
-        self._coded = self._with_codes()
-
-    def fit(self, settings: FitSettings) -> RatingModel:
-        """Fit a model. Save it before using it more than once."""
-        if not self._size:
-            no_factors = F.lit(None).cast("array<float>").alias("factors")
-            users, movies = (
-                self._side(key).select(key, "rating_count", no_factors) for key in (USER, MOVIE)
-            )
-            return RatingModel(users, movies, settings)
-
-        cores = self.ratings.sparkSession.sparkContext.defaultParallelism
-        blocks = max(
-            min(cores, math.ceil(self._size / MIN_BLOCK_RATINGS)),
-            math.ceil(self._size / MAX_BLOCK_RATINGS),
-        )
-        fitted = ALS(
-            rank=settings.rank,
-            maxIter=settings.iterations,
-            regParam=settings.regularization,
-            seed=settings.seed,
-            numUserBlocks=blocks,
-            numItemBlocks=blocks,
-        ).fit(self._coded)
-
-        movies = self._decoded(fitted.itemFactors, MOVIE)
-        if not (self._is_sharded or self._is_clipped):
-            return RatingModel(self._decoded(fitted.userFactors, USER), movies, settings)
-        mean = F.array(*(F.avg(F.col("factors")[n]).cast("float") for n in range(settings.rank)))
-        movies = movies.groupBy(MOVIE, "rating_count").agg(mean.alias("factors"))
-        movies = materialize(movies, "movie-factors")
-        return RatingModel(solve_users(self.ratings, movies, settings), movies, settings)
-
-    def _side(self, key: str) -> DataFrame:
-        return self._entities.where(F.col("side") == key).withColumnRenamed("entity_id", key)
-
-    def _with_codes(self) -> DataFrame:
-        """The ratings under the solver's ids, as ``user``, ``item`` and ``rating``."""
-        coded = self.ratings.withColumn("row", F.lit(0))
-        if self._is_sharded:
-            # Equal rows must be able to reach different shards, and the same ones after a retry.
-            numbered = self.ratings.withColumn("row", F.monotonically_increasing_id())
-            coded = materialize(numbered, "ratings")
-        for key, name in ((USER, "user"), (MOVIE, "item")):
-            code = F.col("first_code") + F.pmod(F.xxhash64(F.lit(name), "row"), F.col("shards"))
-            coded = (
-                join_lookup(coded, self._side(key).select(key, "first_code", "shards"), key)
-                .withColumn(name, code.cast("int"))
-                .drop("first_code", "shards")
-            )
-        clipped = F.signum("rating") * F.least(_magnitude(), F.lit(MAX_SOLVER_RATING))
-        return coded.select("user", "item", clipped.alias("rating"))
-
-    def _decoded(self, factors: DataFrame, key: str) -> DataFrame:
-        codes = F.sequence("first_code", F.col("first_code") + F.col("shards") - 1)
-        stand_ins = self._side(key).withColumn("id", F.explode(codes))
-        return stand_ins.join(factors, "id").select(
-            key, "rating_count", F.col("features").alias("factors")
-        )
-
-
-def _magnitude() -> Column:
-    return F.abs(F.col("rating").cast("double"))
-
-
-def _number_entities(ratings: DataFrame, shard_ratings: int) -> DataFrame:
-    """Each user's and movie's ``rating_count``, its ``shards`` and the first of their codes."""
-    ends = (
-        F.struct(F.lit(key).alias("side"), F.col(key).cast("long").alias("entity_id"))
-        for key in (USER, MOVIE)
-    )
-    entities = (
-        ratings.select(F.inline(F.array(*ends)), "rating")
-        .groupBy("side", "entity_id")
-        .agg(F.count("*").alias("rating_count"), F.max(_magnitude()).alias("magnitude"))
-        .withColumn("shards", F.ceil(F.col("rating_count") / shard_ratings))
-        .withColumn("bucket", F.pmod(F.xxhash64("entity_id"), F.lit(CODE_BUCKETS)))
+        pairs = self.ratings.groupBy(*(F.col(key).cast("long").alias(key) for key in (USER, MOVIE)))
+        total = F.sum(F.col("rating").cast("double")).alias("total")
+        self._cells = materialize(pairs.agg(F.count("*").alias("count"), total), "cells")
+        size, cores = self._cells.count(), ratings.sparkSession.sparkContext.defaultParallelism
+        for_all_cores = min(cores, math.ceil(size / MIN_BLOCK_RATINGS))
+        self._blocks = max(1, for_all_cores, math.ceil(size / max_block_ratings))
+
+    def fit(self, settings: FitSettings, start_users: DataFrame | None = None) -> RatingModel:
+        """Fit a model: each iteration solves all movies and then all users.
+
+        Users begin with their ``factors`` in ``start_users``, or else with a random vector that
+        depends only on their id and the seed.
+        """
+        if settings.iterations < 1:
+            raise ValueError("at least one iteration is needed")
+        if start_users is None:
+            no_factors = F.array().cast("array<float>").alias("factors")
+            start_users = self._cells.select(USER, no_factors).limit(0)
+        by_user = self._grouped(self._cells, USER)
+        known = self._grouped(start_users.select(USER, "factors"), USER)
+        for done in range(1, settings.iterations + 1):
+            send = _sum_sender(settings, self._blocks, is_first=done == 1)
+            sums = by_user.cogroup(known).applyInArrow(send, _MESSAGE)
+            solved = self._grouped(sums).applyInArrow(_movie_solver(settings), _MESSAGE)
+            if done % ITERATIONS_PER_PLAN == 0 or done == settings.iterations:
+                solved = materialize(solved, "movie-vectors")
+            known = self._grouped(solved)
+
+        movies = solved.groupBy("sender").applyInArrow(_movie_factors, _factor_schema(MOVIE))
+        sides = self._solved_users(solved, settings), movies
+        writes = [partial(materialize, side, "factors") for side in sides]
+        return RatingModel(*run_together(movies.sparkSession, writes), settings)
+
+    def solve_users(self, movies: DataFrame, settings: FitSettings) -> DataFrame:
+        """Each user's best vector, given stored ``movies`` with factors for all rated ones."""
+        wanted = self._cells.select(self._block_of(USER).alias("block"), MOVIE).distinct()
+        vectors = self._grouped(join_lookup(wanted, movies, MOVIE))
+        return self._solved_users(vectors.applyInArrow(_as_message, _MESSAGE), settings)
+
+    def _solved_users(self, movie_vectors: DataFrame, settings: FitSettings) -> DataFrame:
+        both = self._grouped(self._cells, USER).cogroup(self._grouped(movie_vectors))
+        return both.applyInArrow(_user_solver(settings), _factor_schema(USER))
+
+    def _block_of(self, key: str) -> Column:
+        return F.pmod(F.xxhash64(F.col(key).cast("long")), F.lit(self._blocks)).cast("int")
+
+    def _grouped(self, rows: DataFrame, key: str | None = None) -> GroupedData:
+        """``rows`` by their ``block``, or by that of their ``key``."""
+        rows = rows.withColumn("block", self._block_of(key)) if key else rows
+        tasks = min(self._blocks, shuffle_width(rows.sparkSession))
+        return rows.repartitionById(tasks, "block").groupBy("block")
+
+
+def _factor_schema(key: str) -> str:
+    return f"{key} bigint, rating_count bigint, factors array<float>"
+
+
+class _Block:
+    """One block's ratings as a sparse matrix of its users by its movies."""
+
+    def __init__(self, cells: pa.Table):
+        self.number, self.ids, self._index = cells["block"][0].as_py(), {}, {}
+        for key in (USER, MOVIE):
+            encoded = cells[key].combine_chunks().dictionary_encode()
+            self.ids[key], self._index[key] = encoded.dictionary, encoded.indices.to_numpy()
+        self._counts, self._totals = cells["count"].to_numpy(), cells["total"].to_numpy()
+
+    def equations(self, key: str, others: np.ndarray) -> np.ndarray:
+        """For each id of one side: its rating count, right-hand side, and the matrix's triangle."""
+        order = np.argsort(self._index[key])
+        starts = np.flatnonzero(np.diff(self._index[key][order], prepend=-1))
+        factors = others.T.take(self._index[USER if key == MOVIE else MOVIE][order], axis=1)
+        counts, totals = self._counts[order], self._totals[order]
+        sums = [np.add.reduceat(counts, starts), np.add.reduceat(factors * totals, starts, axis=1)]
+        for row, factor in enumerate(factors):
+            sums.append(np.add.reduceat(factor * counts * factors[row:], starts, axis=1))
+        return np.vstack(sums).T
+
+    def solve_users(self, messages: pa.Table, settings: FitSettings) -> np.ndarray:
+        """Each user's rating count and best vector, given the movies' vectors."""
+        ids, movies = _unpacked(messages)
+        in_own_order = movies[pc.index_in(self.ids[MOVIE], pa.array(ids)).to_numpy(), 1:]
+        return _solve(self.equations(USER, in_own_order), settings)
+
+    def start_users(self, given: pa.Table, settings: FitSettings) -> np.ndarray:
+        """Each user's ``given`` vector, or a random one."""
+        users = _random_vectors(self.ids[USER].to_numpy(), settings)
+        places = pc.index_in(given[USER], self.ids[USER]).fill_null(-1).to_numpy()
+        vectors = pc.list_flatten(given["factors"]).to_numpy().reshape(-1, settings.rank)
+        users[places[places >= 0]] = vectors[places >= 0]
+        return users
+
+
+def _sum_sender(settings: FitSettings, blocks: int, is_first: bool) -> Callable:
+    def send_sums(cells: pa.Table, known: pa.Table) -> pa.Table:
+        """Work out a block's users, and address their share of each movie's equations."""
+        if not cells:
+            return pa.table({})
+        block = _Block(cells)
+        if is_first:
+            users = block.start_users(known, settings)
+        else:
+            users = block.solve_users(known, settings)[:, 1:]
+        ids = block.ids[MOVIE].to_numpy()
+        receivers = (_scrambled(ids.view(np.uint64)) % np.uint64(blocks)).astype(np.int32)
+        return pa.table(_packed(receivers, block.number, ids, block.equations(MOVIE, users)))
+
+    return send_sums
+
+
+def _user_solver(settings: FitSettings) -> Callable:
+    def solve_users(cells: pa.Table, movies: pa.Table) -> pa.Table:
+        block = _Block(cells)
+        return _factor_table(USER, block.ids[USER], block.solve_users(movies, settings))
+
+    return solve_users
+
+
+def _movie_solver(settings: FitSettings) -> Callable:
+    def solve_movies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Add up the messages as they come, and answer each with its movies' counts and vectors."""
+        known, sums, asked, senders = np.zeros(0, np.int64), None, [], []
+        for batch in batches:
+            ids, parts = _unpacked(batch)
+            asked.append(ids)
+            lengths = pc.binary_length(batch["ids"]).to_numpy() // ids.itemsize
+            senders.append(np.repeat(batch["sender"].to_numpy(), lengths))
+            ids, parts = np.append(known, ids), parts if sums is None else np.vstack([sums, parts])
+            order = np.argsort(ids)
+            known, starts = np.unique(ids[order], return_index=True)
+            sums = np.add.reduceat(parts[order], starts)
+        ids, own = np.concatenate(asked), batch["block"][0].as_py()
+        vectors = _solve(sums, settings)[np.searchsorted(known, ids)]
+        yield _packed(np.concatenate(senders), own, ids, vectors)
+
+    return solve_movies
+
+
+def _solve(equations: np.ndarray, settings: FitSettings) -> np.ndarray:
+    """Each row's rating count, followed by the solution of its penalised normal equations."""
+    rank = settings.rank
+    counts, targets, triangles = np.split(equations, [1, 1 + rank], axis=1)
+    rows, columns = np.triu_indices(rank)
+    matrices = np.empty((len(equations), rank, rank))
+    matrices[:, rows, columns] = matrices[:, columns, rows] = triangles
+    # A penalty below the rounding noise of the sums would leave a matrix singular.
+    noise = 64 * np.finfo(float).eps * np.trace(matrices, axis1=1, axis2=2)[:, None]
+    matrices[:, range(rank), range(rank)] += np.maximum(settings.regularization * counts, noise)
+    return np.hstack([counts, np.linalg.solve(matrices, targets[:, :, None])[:, :, 0]])
+
+
+def _random_vectors(ids: np.ndarray, settings: FitSettings) -> np.ndarray:
+    salts = np.random.SeedSequence(settings.seed % 2**64).generate_state(settings.rank, np.uint64)
+    vectors = _scrambled(ids.view(np.uint64)[:, None] + salts) / 2.0**64
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+def _scrambled(numbers: np.ndarray) -> np.ndarray:
+    """The mixing function of the SplitMix64 generator."""
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+        numbers = (numbers ^ numbers >> np.uint64(shift)) * np.uint64(factor)
+    return numbers
+
+
+def _packed(
+    receivers: np.ndarray, sender: int, ids: np.ndarray, numbers: np.ndarray
+) -> pa.RecordBatch:
+    order = np.argsort(receivers)
+    blocks, starts = np.unique(receivers[order], return_index=True)
+    shares = np.split(order, starts[1:])
+    return pa.record_batch(
+        {
+            "block": blocks,
+            "sender": np.full_like(blocks, sender),
+            "ids": [ids[share].tobytes() for share in shares],
+            "numbers": [numbers[share].tobytes() for share in shares],
+        }
     )
-    used = F.sum("shards").over(Window.partitionBy("bucket").orderBy("side", "entity_id"))
-    first_code = F.when(
-        used <= CODES_PER_BUCKET, F.col("bucket") * CODES_PER_BUCKET + used - F.col("shards")
-    ).otherwise(F.raise_error("one model holds about two billion users and movies at most"))
-    return entities.withColumn("first_code", first_code).drop("bucket")
 
 
-def solve_users(ratings: DataFrame, movies: DataFrame, settings: FitSettings) -> DataFrame:
-    """The best vector for each user of ``ratings``, given the fixed factors of stored ``movies``.
+def _unpacked(messages: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    ids = np.frombuffer(b"".join(messages["ids"].to_pylist()), np.int64)
+    return ids, np.frombuffer(b"".join(messages["numbers"].to_pylist())).reshape(len(ids), -1)
 
-    Ratings of other movies are left out. Each user's normal equations are plain sums in Spark; only
-    the small final solve runs in Python, many users at a time. The sums are far wider than a
-    rating, so the users are brought together first, with one row for each movie they rated.
-    """
-    cells = ratings.groupBy(USER, MOVIE).agg(
-        F.count("*").alias("count"), F.sum("rating").alias("total")
-    )
-    names = [f"factor{n}" for n in range(settings.rank)]
-    unpacked = (F.col("factors")[n].cast("double").alias(name) for n, name in enumerate(names))
-    factor = [F.col(name) for name in names]
-    products = (a * b * F.col("count") for a, b in combinations_with_replacement(factor, 2))
-    equations = (
-        join_lookup(cells.repartition(USER), movies.select(MOVIE, *unpacked), MOVIE)
-        .groupBy(USER)
-        .agg(
-            F.sum("count").alias("rating_count"),
-            F.array(*map(F.sum, products)).alias("products"),
-            F.array(*(F.sum(value * F.col("total")) for value in factor)).alias("targets"),
-        )
-    )
-    penalty = F.col("rating_count") * float(settings.regularization)
-    vector = _ridge_solution(F.col("products"), F.col("targets"), penalty, settings.rank)
-    return equations.select(USER, "rating_count", vector.alias("factors"))
+
+def _as_message(movies: pa.Table) -> pa.Table:
+    factors = pc.list_flatten(movies["factors"]).to_numpy().reshape(len(movies), -1)
+    numbers = np.column_stack([movies["rating_count"].to_numpy(), factors])
+    return pa.table(_packed(movies["block"].to_numpy(), 0, movies[MOVIE].to_numpy(), numbers))
 
 
-def _ridge_solution(upper: Column, targets: Column, penalty: Column, rank: int) -> Column:
-    """x with (A + penalty · I) x = targets, for the symmetric A whose upper triangle is given."""
+def _movie_factors(messages: pa.Table) -> pa.Table:
+    ids, solved = _unpacked(messages)
+    ids, firsts = np.unique(ids, return_index=True)
+    return _factor_table(MOVIE, ids, solved[firsts])
 
-    @F.pandas_udf("array<float>")
-    def solve(uppers: pd.Series, sides: pd.Series, penalties: pd.Series) -> pd.Series:
-        rows, columns = np.triu_indices(rank)
-        matrices = np.empty((len(uppers), rank, rank))
-        matrices[:, rows, columns] = matrices[:, columns, rows] = np.stack(uppers)
-        matrices += penalties.to_numpy()[:, None, None] * np.eye(rank)
-        solutions = np.linalg.solve(matrices, np.stack(sides)[:, :, None])
-        return pd.Series(list(solutions[:, :, 0].astype(np.float32)))
 
-    return solve(upper, targets, penalty)
+def _factor_table(key: str, ids: pa.Array | np.ndarray, solved: np.ndarray) -> pa.Table:
+    factors = solved[:, 1:].astype(np.float32)
+    offsets = np.arange(0, factors.size + 1, factors.shape[1], dtype=np.int32)
+    lists = pa.ListArray.from_arrays(offsets, factors.ravel())
+    return pa.table({key: ids, "rating_count": solved[:, 0].astype(np.int64), "factors": lists})

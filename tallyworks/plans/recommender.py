@@ -1,6 +1,7 @@
 """Training the rating model, and drawing recommendations from a saved one."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,10 +14,9 @@ from tallyworks.operators.factorization import (
     FitSettings,
     RatingModel,
     TrainingSet,
-    solve_users,
 )
 from tallyworks.operators.joins import broadcast_if_small, join_lookup, narrowed_to
-from tallyworks.plans.loads import valid_ratings
+from tallyworks.plans.loads import valid_ratings, winning_ratings
 from tallyworks.plans.ratings import (
     LIST_LENGTH,
     RATING_KEY,
@@ -28,11 +28,13 @@ from tallyworks.plans.ratings import (
 from tallyworks.sources.feeds import MOVIES, RATINGS, REQUESTS
 from tallyworks.sources.tables import read_table, table_path
 from tallyworks.storage.scratch import materialize, scratch_folder
-from tallyworks.storage.store import Append, Replace, Store
+from tallyworks.storage.store import Append, Change, Replace, Store, Upsert
 
 # A quick, lightly regularised fit on the raw rows, and the steadier one for the nightly model.
 QUICK_FIT = FitSettings(rank=10, iterations=5, regularization=0.01)
 NIGHTLY_FIT = FitSettings(rank=10, iterations=10, regularization=0.1)
+# A fit that starts from the saved factors needs only this many iterations.
+REFIT_ITERATIONS = 3
 
 RECOMMENDATIONS, AUDIENCES, POPULARITY = "recommendations", "audiences", "popularity"
 ANSWERS, FOLDED_IN = "answers", "folded_in"
@@ -100,11 +102,25 @@ def answer_requests(
     )
 
 
-def fit_stored_ratings(store: Store, settings: FitSettings = NIGHTLY_FIT) -> None:
-    """Fit the store's current ratings; publish the model together with each movie's popularity."""
-    current = store.read(RATINGS.name)
+def refit_nightly_model(store: Store, arrived: DataFrame) -> None:
+    """Merge stored ``arrived`` ratings into a nightly model's, and refit it from its own factors.
+
+    If they change no current rating, the model is left as it is.
+    """
+    before, model = store.read(RATINGS.name), RatingModel.load(store)
+    changes = materialize(winning_ratings(before, arrived).select(before.columns), "changes")
+    if changes.isEmpty():
+        return
+    current = before.join(changes, RATING_KEY, "left_anti").unionByName(changes)
+    briefly = replace(model.settings, iterations=REFIT_ITERATIONS)
+    refitted = replace(TrainingSet(current).fit(briefly, model.users), settings=model.settings)
+    _publish_nightly(store, refitted, current, Upsert(changes, RATING_KEY))
+
+
+def _publish_nightly(store: Store, model: RatingModel, current: DataFrame, change: Change) -> None:
+    """One commit for the ``current`` ratings, their model and each movie's popularity."""
     popularity = current.groupBy("movie_id").agg(F.count_if(is_good()).alias("good_ratings"))
-    TrainingSet(current).fit(settings).save(store, **{POPULARITY: Replace(popularity)})
+    model.save(store, **{RATINGS.name: change, POPULARITY: Replace(popularity)})
 
 
 def train_quick_model(
@@ -121,8 +137,8 @@ def train_nightly_model(
 ) -> Store:
     """Fit the current ratings, and save them beside the model for the jobs that serve from it."""
     store = Store(spark, output_path)
-    store.commit({RATINGS.name: Replace(current_ratings(RATINGS.read(spark, ratings_path)))})
-    fit_stored_ratings(store, settings)
+    current = materialize(current_ratings(RATINGS.read(spark, ratings_path)), "ratings")
+    _publish_nightly(store, TrainingSet(current).fit(settings), current, Replace(current))
     return store
 
 
@@ -182,11 +198,11 @@ def fold_in_new_users(spark: SparkSession, input_path: str, model_path: str) ->
     model = RatingModel.load(store)
     arrived = current_ratings(valid_ratings(RATINGS.lines(spark, input_path)))
     arrived = materialize(arrived, "arrived")
-    known_users = narrowed_to(model.users, arrived.select("user_id"))
+    known_users = narrowed_to(model.users, arrived.select("user_id").distinct())
     of_strangers = arrived.join(known_users, "user_id", "left_anti")
     usable = join_lookup(of_strangers, model.movies.select("movie_id"), "movie_id")
     usable = materialize(usable.select(RATINGS.schema.names), "first-ratings")
-    newcomers = solve_users(usable, model.movies, model.settings)
+    newcomers = TrainingSet(usable).solve_users(model.movies, model.settings)
     store.commit(
         {USER_FACTORS: Append(newcomers), RATINGS.name: Append(usable), FOLDED_IN: Replace(usable)}
     )

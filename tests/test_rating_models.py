@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from statistics import fmean
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -10,11 +11,10 @@ from tallyworks.operators.factorization import FitSettings, RatingModel, Trainin
 from tallyworks.plans import evaluation, recommender
 from tallyworks.plans.ratings import usable_ratings
 from tallyworks.plans.ratings_sql import CURRENT_RATINGS, current
-from tallyworks.session import session_settings
 from tallyworks.sources.feeds_sql import VALID_RATINGS
 from tallyworks.sources.tables import read_table, small_table, table_path
 from tallyworks.storage.store import Store
-from tests.support import NO_BROADCASTS, assert_rows, read_rows, rows_of, run_sql
+from tests.support import Crash, assert_rows, deliver, read_rows, rows_of, run_sql
 
 RAW_RATINGS = "(SELECT * FROM ratings WHERE COLUMNS(['user_id', 'movie_id', 'rating']) IS NOT NULL)"
 SPLIT_RATINGS = f"""(
@@ -98,19 +98,53 @@ def test_factors_cover_all_ids_and_fit_the_ratings(spark, sample_dir):
     assert error < 1.2 and best > 0.999 * objective
 
 
-def test_sharding_hot_ids_keeps_the_fit(spark, sample_dir):
-    ratings = triples(sample_dir, RAW_RATINGS)
-    rows = usable_ratings(read_table(spark, sample_dir, "ratings"))
-    whole = TrainingSet(rows).fit(FitSettings())
-    with session_settings(spark, NO_BROADCASTS):
-        sharded = TrainingSet(rows, shard_ratings=500).fit(FitSettings())
-        users, movies = vectors(sharded.users), vectors(sharded.movies)
-    assert_rows(sharded.movies.drop("factors"), rows_of(whole.movies.drop("factors")))
-    assert_rows(sharded.users.drop("factors"), rows_of(whole.users.drop("factors")))
-    _, objective = error_and_objective(ratings, users, movies, 0.1)
-    _, best = error_and_objective(ratings, best_user_vectors(ratings, movies, 0.1), movies, 0.1)
-    _, unsharded = error_and_objective(ratings, vectors(whole.users), vectors(whole.movies), 0.1)
-    assert best > 0.999 * objective and objective < 1.03 * unsharded
+@pytest.mark.parametrize("max_block_ratings", [1_000_000, 100])
+def test_any_number_of_blocks_gives_the_factors_of_plain_least_squares(spark, max_block_ratings):
+    chance = np.random.default_rng(2)
+    users = {int(user): chance.random(10, np.float32) for user in chance.integers(0, 2**63, 300)}
+    # One movie holds a third of the rows, and one rating is far off the scale.
+    rated = [(user, movie) for user in users for movie in (-7, *chance.integers(40, size=2))]
+    ratings = [(user, int(movie), int(chance.integers(1, 6))) for user, movie in rated]
+    ratings.append((min(users), 2**40, 10**6))
+    start = small_table(spark, list(users.items()), "user_id long, factors array<float>")
+    rows = small_table(spark, ratings, "user_id long, movie_id long, rating int")
+    model = TrainingSet(rows, max_block_ratings).fit(FitSettings(iterations=6), start)
+
+    users = {user: vector.astype(float) for user, vector in users.items()}
+    for _ in range(6):
+        movies = best_user_vectors([(m, u, rating) for u, m, rating in ratings], users, 0.1)
+        users = best_user_vectors(ratings, movies, 0.1)
+    for found, expected in ((vectors(model.users), users), (vectors(model.movies), movies)):
+        assert found.keys() == expected.keys()
+        for key, vector in expected.items():
+            assert np.linalg.norm(found[key] - vector) < 1e-4 * np.linalg.norm(vector)
+    assert users[min(users)] @ movies[2**40] > 0.9e6
+
+
+def test_a_crash_leaves_ratings_and_factors_of_one_edition(spark, tmp_path):
+    folder = str(tmp_path / "model")
+    recommender.train_nightly_model(spark, deliver(tmp_path / "old", "r", ["1\t1\t5\t0"]), folder)
+    newer = deliver(tmp_path / "new", "r", ["2\t2\t4\t0"])
+    with mock.patch.object(TrainingSet, "fit", side_effect=Crash), pytest.raises(Crash):
+        recommender.train_nightly_model(spark, newer, folder)
+    assert_rows(Store(spark, folder).read("ratings"), [(1, 1, 5, 0)])
+
+
+def test_a_refit_starts_from_the_saved_factors_and_needs_a_change(spark, odd_dir, tmp_path):
+    store = recommender.train_nightly_model(spark, table_path(odd_dir, "ratings"), str(tmp_path))
+    users, (user, movie, *_) = vectors(RatingModel.load(store).users), store.read("ratings").first()
+    recommender.refit_nightly_model(store, read_table(spark, odd_dir, "ratings"))
+    assert store.notes["edition"] == 1
+
+    schema = "user_id long, movie_id long, rating int, rated_at long"
+    recommender.refit_nightly_model(store, small_table(spark, [(user, movie, 1, 10**9)], schema))
+    ratings = rows_of(store.read("ratings").drop("rated_at"))
+    for _ in range(recommender.REFIT_ITERATIONS):
+        movies = best_user_vectors([(m, u, rating) for u, m, rating in ratings], users, 0.1)
+        users = best_user_vectors(ratings, movies, 0.1)
+    found = vectors(RatingModel.load(store).users)
+    assert (user, movie, 1) in ratings
+    assert all(np.allclose(found[key], vector, atol=1e-5) for key, vector in users.items())
 
 
 def test_a_saved_model_keeps_its_settings_and_predictions(spark, odd_dir, tmp_path):
