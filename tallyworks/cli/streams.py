@@ -8,7 +8,7 @@ from tallyworks.cli.commands import MODEL, MOVIES, OUTPUT, Commands, argument, n
 from tallyworks.functions.times import SlidingWindows
 from tallyworks.operators.regression import RegressionTree
 from tallyworks.sources import feeds
-from tallyworks.sources.lines import stream_lines
+from tallyworks.sources.lines import PARQUET, TEXT, stream_lines
 from tallyworks.storage.store import Store
 from tallyworks.streaming import endpoints, intake, movies, orders, pricing, traffic
 from tallyworks.streaming.sink import Sink
@@ -18,6 +18,7 @@ commands = Commands()
 DRAIN = switch("--drain", "process what has arrived, then end")
 STREAM = (
     path("--input", "the folder to watch for text or Parquet files"),
+    argument("--input-format", "needed if the folder is still empty", choices=(TEXT, PARQUET)),
     OUTPUT,
     DRAIN,
     number("--interval", 0, "least seconds between the starts of two batches"),
@@ -34,11 +35,11 @@ def _sink(args: Namespace) -> Sink:
 
 
 def _log(spark: SparkSession, args: Namespace) -> DataFrame:
-    return stream_lines(spark, args.input, args.files_per_batch)
+    return stream_lines(spark, args.input, args.files_per_batch, file_format=args.input_format)
 
 
 def _records(spark: SparkSession, args: Namespace, feed: feeds.Feed) -> DataFrame:
-    return feed.stream(spark, args.input, args.files_per_batch)
+    return feed.stream(spark, args.input, args.files_per_batch, args.input_format)
 
 
 def _windows(args: Namespace) -> SlidingWindows:
@@ -48,7 +49,7 @@ def _windows(args: Namespace) -> SlidingWindows:
 @commands.command(
     *STREAM,
     *WINDOWS,
-    switch("--wall-clock", "count a line when it is read, not when its file arrived"),
+    switch("--wall-clock", "count a line when it is read, not at its stored time of arrival"),
     switch("--console", "print the busiest rows after each batch instead of storing the table"),
 )
 def monitor(spark: SparkSession, args: Namespace) -> None:

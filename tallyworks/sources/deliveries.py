@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.sources.feeds import Feed
-from tallyworks.sources.lines import text_lines
 from tallyworks.sources.tables import is_parquet
 from tallyworks.storage.scratch import materialize
 from tallyworks.storage.store import Append, Change, Distribute, Store
@@ -89,7 +88,7 @@ def new_delivery(store: Store, feed: Feed, path: str) -> Delivery:
     files = not_taken(listing.select(F.col("path").alias("file_name")))
     # Only names are fetched: no more than Spark itself holds to plan a scan of the same folder.
     paths = [_escape_glob(row.file_name) for row in files.collect()]
-    lines = text_lines(spark, paths, feed.encoding) if paths else feed.lines(spark, path).limit(0)
+    lines = feed.text_lines(spark, paths) if paths else feed.lines(spark, path).limit(0)
     return Delivery(store, files, lines)
 
 

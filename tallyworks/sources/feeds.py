@@ -25,6 +25,7 @@ from tallyworks.sources.lines import (
     holds_lines,
     read_lines,
     stream_lines,
+    streams_parquet,
     table_lines,
     text_lines,
 )
@@ -64,7 +65,7 @@ class Feed:
         if (store := Store(spark, path)).version:
             return store.read(self.name)
         if not is_parquet(spark, path):
-            return self.records(text_lines(spark, [path], self.encoding))
+            return self.records(self.text_lines(spark, [path]))
         table = spark.read.parquet(path)
         if holds_lines(table):
             return self.records(table_lines(table, path, self.encoding))
@@ -77,25 +78,44 @@ class Feed:
         return latest_per_key(lines, key, ["line_order"]).drop("line_order")
 
     def stream(
-        self, spark: SparkSession, path: str, files_per_batch: int | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        files_per_batch: int | None = None,
+        file_format: str | None = None,
     ) -> DataFrame:
         """Typed records from the delivered or Parquet files that appear under ``path``.
 
-        A stream cannot tell which line of a file came first. Fields are therefore taken by
-        position, and a header is recognised by its text.
+        A line of a stream cannot see its file's header. Delivered files with headers therefore come
+        as lines, and the job applies :meth:`batch_records` to each batch.
         """
-        if is_parquet(spark, path) and not _has_line_files(spark, path):
+        if streams_parquet(spark, path, file_format) and not _has_line_files(spark, path):
             records = stream_parquet(spark, path, self.schema, files_per_batch)
             return records.select(self.schema.names)
-        arriving = stream_lines(spark, path, files_per_batch, self.encoding)
-        lines = _filled(_without_file_marks(arriving))
+        arriving = stream_lines(spark, path, files_per_batch, self.encoding, file_format)
         if self.header:
-            lines = lines.where(F.col("raw_line") != self.separator.join(self.header))
-        return self.parse(lines).select(self.schema.names)
+            return arriving
+        return self.records(_without_file_marks(arriving)).select(self.schema.names)
+
+    def batch_records(self, batch: DataFrame) -> DataFrame:
+        """The typed records of one batch of :meth:`stream`, which holds whole files.
+
+        A header is any line that has two or more of the declared names as fields.
+        """
+        if not holds_lines(batch):
+            return batch
+        written = self._names(F.lower(fields.without_file_marks(F.col("raw_line"))))
+        known = F.array_intersect(written, F.lit([name.lower() for name in self.header]))
+        lines = materialize(batch.withColumn("is_first", F.size(known) > 1), "lines")
+        return self.records(lines).select(self.schema.names)
 
     def lines(self, spark: SparkSession, path: str) -> DataFrame:
         """The feed's delivered lines, decoded but not parsed."""
-        return read_lines(spark, path, self.encoding)
+        return read_lines(spark, path, self.encoding, bool(self.header))
+
+    def text_lines(self, spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+        """The same for the given text files."""
+        return text_lines(spark, paths, self.encoding, bool(self.header))
 
     def records(self, lines: DataFrame) -> DataFrame:
         """:meth:`parse` for the lines that hold data, which blank lines and headers do not.
@@ -118,7 +138,8 @@ class Feed:
         found = F.array(*(F.array_position(names, name.lower()) - 1 for name in self.header))
         declared = F.lit(list(range(len(self.header))))
         layouts = self.headers(lines).select("file_name", found.cast("array<int>").alias("layout"))
-        return layouts.where((F.array_max("layout") >= 0) & (F.col("layout") != declared))
+        unusual = layouts.where((F.array_max("layout") >= 0) & (F.col("layout") != declared))
+        return unusual.groupBy("file_name").agg(F.max("layout").alias("layout"))
 
     def parse(self, lines: DataFrame, positions: Sequence[Column] | None = None) -> DataFrame:
         """Every line with its ``fields`` and the schema's columns, null where unreadable."""
@@ -130,9 +151,12 @@ class Feed:
     def headers(self, lines: DataFrame) -> DataFrame:
         """``file_name`` and the column ``names`` of each file that has a first line."""
         first_lines = _filled(_without_file_marks(lines.where("is_first")))
-        names = F.transform(self.split(F.col("raw_line")), lambda name: F.trim(self.content(name)))
+        names = self._names(F.col("raw_line"))
         return with_columns_once(first_lines, names=names).select("file_name", "names")
 
+    def _names(self, line: Column) -> Column:
+        return F.transform(self.split(line), lambda name: F.trim(self.content(name)))
+
     def data_lines(self, lines: DataFrame) -> DataFrame:
         """The lines below the header that are not blank, without file marks."""
         return _filled(_without_file_marks(lines.where(~F.col("is_first"))))

@@ -7,26 +7,31 @@ Both are read into the same columns, so each feed has one parser:
 ``line_id``     unique within one read
 ``file_name``   the file that the line came from
 ``line_order``  sorts later lines after earlier ones; text files go by name
-``is_first``    whether this is the first line of its file
+``is_first``    whether this is the first line of its file; for text, only where asked for
 ``raw_line``    the decoded text, without the line feed
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.sources.tables import file_stream, is_parquet, stream_parquet
+from tallyworks.operators.joins import join_lookup
+from tallyworks.sources.tables import PARQUET_SUFFIX, file_stream, is_parquet, stream_parquet
+from tallyworks.storage.scratch import materialize
 
 UTF_8 = "UTF-8"
+TEXT, PARQUET = "text", "parquet"
 ARRIVING_LINE = "line_id bigint, file_name string, arrived_at timestamp, raw_line string"
 
 
-def read_lines(spark: SparkSession, path: str, encoding: str = UTF_8) -> DataFrame:
+def read_lines(
+    spark: SparkSession, path: str, encoding: str = UTF_8, find_first: bool = True
+) -> DataFrame:
     """The lines of a file, a folder, a glob or a Parquet table of lines."""
     if is_parquet(spark, path):
         return table_lines(spark.read.parquet(path), path, encoding)
-    return text_lines(spark, [path], encoding)
+    return text_lines(spark, [path], encoding, find_first)
 
 
 def holds_lines(table: DataFrame) -> bool:
@@ -47,11 +52,12 @@ def table_lines(table: DataFrame, path: str, encoding: str = UTF_8) -> DataFrame
     )
 
 
-def text_lines(spark: SparkSession, paths: Sequence[str], encoding: str = UTF_8) -> DataFrame:
-    """The lines of text files.
+def text_lines(
+    spark: SparkSession, paths: Sequence[str], encoding: str = UTF_8, find_first: bool = True
+) -> DataFrame:
+    """The lines of text files, which are read in many splits and never shuffled.
 
-    A large file is read in many splits. Finding first lines groups the rows by split, never by
-    file, and Catalyst drops that step from jobs that do not ask for ``is_first``.
+    With ``find_first``, an earlier pass reduces each file's first split to its lowest ``line_id``.
     """
     lines = spark.read.text(list(paths)).select(
         F.monotonically_increasing_id().alias("line_id"),
@@ -59,34 +65,50 @@ def text_lines(spark: SparkSession, paths: Sequence[str], encoding: str = UTF_8)
         F.col("_metadata.file_block_start").alias("split_start"),
         _decoded(F.col("value"), encoding).alias("raw_line"),
     )
-    in_split = Window.partitionBy("file_name", "split_start").orderBy("line_id")
-    return lines.select(
-        "line_id",
-        "file_name",
-        F.struct("file_name", "split_start", "line_id").alias("line_order"),
-        ((F.col("split_start") == 0) & (F.row_number().over(in_split) == 1)).alias("is_first"),
-        "raw_line",
-    )
+    is_first = F.lit(False)
+    if find_first:
+        first_splits = lines.where(F.col("split_start") == 0).groupBy("file_name")
+        firsts = materialize(first_splits.agg(F.min("line_id").alias("first_id")), "first-lines")
+        lines = join_lookup(lines, firsts, "file_name", "left")
+        is_first = F.col("line_id").eqNullSafe(F.col("first_id"))
+    line_order = F.struct("file_name", "split_start", "line_id").alias("line_order")
+    return lines.select("line_id", "file_name", line_order, is_first.alias("is_first"), "raw_line")
+
+
+def streams_parquet(spark: SparkSession, path: str, file_format: str | None) -> bool:
+    """Whether a watched folder takes Parquet: as ``file_format`` says, or else as it does now."""
+    if file_format not in (TEXT, PARQUET, None):
+        raise ValueError(f"the format must be {TEXT!r} or {PARQUET!r}, not {file_format!r}")
+    return file_format == PARQUET if file_format else is_parquet(spark, path)
 
 
 def stream_lines(
-    spark: SparkSession, path: str, files_per_batch: int | None = None, encoding: str = UTF_8
+    spark: SparkSession,
+    path: str,
+    files_per_batch: int | None = None,
+    encoding: str = UTF_8,
+    file_format: str | None = None,
 ) -> DataFrame:
     """The lines of the Parquet or text files that appear under ``path``, as ``ARRIVING_LINE``.
 
-    A text line's ``arrived_at`` is when its file was written, which a restart does not change. A
-    stream cannot number lines, so ``line_id`` is a hash of file and text, which equal lines share.
+    Give ``file_format`` for a folder that may still be empty. It is otherwise taken for text, and
+    the stream fails if Parquet turns up after all.
+
+    A text line's ``arrived_at`` is the time of the batch that picks it up, which a replay keeps, so
+    even an old file is never late. A stream cannot number lines, so ``line_id`` is drawn at random.
     """
-    if is_parquet(spark, path):
+    if streams_parquet(spark, path, file_format):
         return stream_parquet(spark, path, ARRIVING_LINE, files_per_batch)
     file_name = F.col("_metadata.file_path")
+    refusal = F.raise_error(F.concat(F.lit("expected text, but found "), file_name))
     return (
         file_stream(spark, files_per_batch)
         .text(path)
+        .where(F.when(file_name.endswith(PARQUET_SUFFIX), refusal).otherwise(True))
         .select(
-            F.xxhash64(file_name, "value").alias("line_id"),
+            F.xxhash64(F.expr("uuid()")).alias("line_id"),
             file_name.alias("file_name"),
-            F.col("_metadata.file_modification_time").alias("arrived_at"),
+            F.current_timestamp().alias("arrived_at"),
             _decoded(F.col("value"), encoding).alias("raw_line"),
         )
     )

@@ -49,7 +49,8 @@ def read_inferred_csv(spark: SparkSession, path: str, separator: str = ",") -> D
 
 def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     """A reader that takes the oldest ``files_per_batch`` new files at a time, or all of them."""
-    reader = spark.readStream
+    # By default, Spark passes over a file that is a week older than the newest it has seen.
+    reader = spark.readStream.option("maxFileAge", "36500d")
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 

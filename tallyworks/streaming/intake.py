@@ -1,15 +1,20 @@
 """Cleaning the raw log stream for other jobs: dropping resent lines, and archiving typed ones."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyworks.functions import weblog
-from tallyworks.functions.times import SlidingWindows, utc_date, utc_hour
+from tallyworks.functions.times import slot_start, utc_date, utc_hour
+from tallyworks.operators.joins import narrowed_to
 from tallyworks.sources.deliveries import QUARANTINE
 from tallyworks.sources.logs import in_arrival_order, stream_log_table
+from tallyworks.storage.scratch import materialize
+from tallyworks.storage.store import DELETED, Store, Upsert
 from tallyworks.streaming.sink import Sink, StreamJob
 
-ARCHIVE = "archive"
+ARCHIVE, KEPT_LINES, RECENT_TEXTS = "archive", "kept_lines", "recent_texts"
+RECENT_TEXT = "digest binary, last_seen timestamp"
 # A whole line of the common or the combined log format, and what its groups hold.
 FULL_LINE_PATTERN = (
     rf"(\S+) \S+ \S+ \[({weblog.ANY_TIME})\] "
@@ -67,34 +72,51 @@ def start_resend_filter(lines: DataFrame, sink: Sink, memory_seconds: int = 3600
 
     The folder ``kept_lines`` is a log like any other, which the monitor can watch in its turn.
 
-    Each resend renews the memory, which ``dropDuplicatesWithinWatermark`` does not do. Instead,
-    time is cut into slots as long as the memory. Within a slot only a text's first line can be new,
-    and it is new if the text's last line in the slot before is long enough ago. Both are plain
-    aggregates over a window of two slots, so a flood of one text is reduced before the shuffle, and
-    the watermark forgets a text when the slot after its last line ends.
+    Each resend renews the memory, which ``dropDuplicatesWithinWatermark`` does not do. The memory
+    is instead the table ``recent_texts``, with only a digest and a time for each text. A line that
+    comes too late for that memory is kept.
     """
-    arrived_at, first = F.col("arrived_at"), F.col("first")
-    memory = F.make_dt_interval(secs=F.lit(memory_seconds))
-    in_later_slot = arrived_at >= F.col("window.start") + memory
-    # The batch's own time, which a replay keeps, tells a first line from one that was passed on.
-    this_batch = F.current_timestamp()
-    sighting = F.struct("batch", "arrived_at", "line_id", "file_name", "raw_line")
-    two_slots = SlidingWindows(2 * memory_seconds, memory_seconds)
-    kept = (
-        in_arrival_order(lines)
-        .withColumn("batch", this_batch)
-        .withColumn("window", two_slots.over("arrived_at"))
-        .groupBy(F.unhex(F.sha2("raw_line", 256)), "window")
-        .agg(
-            F.min(F.when(in_later_slot, sighting)).alias("first"),
-            F.max(F.when(~in_later_slot, arrived_at)).alias("last_before"),
-        )
-        .where(first.batch == this_batch)
-        .where(F.col("last_before").isNull() | (first.arrived_at > F.col("last_before") + memory))
+    spark, memory = lines.sparkSession, F.make_dt_interval(secs=F.lit(memory_seconds))
+
+    def pass_on(batch: DataFrame, number: int, store: Store) -> dict[str, Upsert]:
+        recent = store.read(RECENT_TEXTS, or_empty=StructType.fromDDL(RECENT_TEXT))
+        sightings = materialize(_sightings(batch, memory_seconds), "sightings")
+        sink.append_once(KEPT_LINES, number, _new_lines(sightings, recent, memory))
+
+        horizon = sightings.agg(F.max("last_seen")).scalar() - memory
+        is_forgotten = F.col("last_seen") < horizon
+        touched = sightings.select(recent.columns).union(recent.where(is_forgotten))
+        latest = touched.groupBy("digest").agg(F.max("last_seen").alias("last_seen"))
+        return {RECENT_TEXTS: Upsert(latest.withColumn(DELETED, is_forgotten), ["digest"])}
+
+    def read() -> DataFrame:
+        return sink.read_appended(spark, KEPT_LINES, lines.schema).drop("file_name")
+
+    return StreamJob([sink.update_tables(lines, KEPT_LINES, "append", pass_on)], read)
+
+
+def _sightings(lines: DataFrame, memory_seconds: int) -> DataFrame:
+    """Each text's ``first`` line and ``last_seen`` time in each slot as long as the memory.
+
+    Within a slot only the first can be new, so a flood of one text is reduced before the shuffle.
+    """
+    line = F.struct("arrived_at", "line_id", "file_name", "raw_line")
+    digest = F.unhex(F.sha2("raw_line", 256)).alias("digest")
+    return lines.groupBy(digest, slot_start(F.col("arrived_at"), memory_seconds).alias("slot")).agg(
+        F.min(line).alias("first"), F.max("arrived_at").alias("last_seen")
+    )
+
+
+def _new_lines(sightings: DataFrame, recent: DataFrame, memory: Column) -> DataFrame:
+    remembered = narrowed_to(recent, sightings.select("digest")).toDF("digest", "remembered")
+    in_batch = F.lag("last_seen").over(Window.partitionBy("digest").orderBy("slot"))
+    before = F.col("before")
+    return (
+        sightings.join(remembered, "digest", "left")
+        .withColumn("before", F.coalesce(in_batch, "remembered"))
+        .where(before.isNull() | (F.abs(F.col("first.arrived_at") - before) > memory))
         .select("first.line_id", "first.file_name", "first.arrived_at", "first.raw_line")
     )
-    job = sink.append_batches(kept, "kept_lines", "update", kept.schema)
-    return StreamJob(job.queries, lambda: job.read().drop("file_name"))
 
 
 def log_archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,17 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyworks.operators.factorization import RatingModel
 from tallyworks.plans.loads import valid_ratings, winning_ratings
-from tallyworks.plans.ratings import RATING_KEY, has_ids, is_good, is_on_scale
-from tallyworks.plans.recommender import answer_requests, fit_stored_ratings
+from tallyworks.plans.ratings import GOOD_ABOVE, RATING_KEY, is_good
+from tallyworks.plans.recommender import answer_requests, refit_nightly_model
 from tallyworks.sources.feeds import RATINGS
 from tallyworks.sources.tables import table_path
 from tallyworks.storage.scratch import materialize
 from tallyworks.storage.store import Store, Upsert
-from tallyworks.streaming.revisions import rating_revisions
 from tallyworks.streaming.sink import Sink, StreamJob
 
+AVERAGES = "movie_averages"
+AVERAGE = "movie_id bigint, raters bigint, good_ratings bigint, stars bigint, mean_rating double"
 ANSWER = (
     "request_id bigint, user_id bigint, place int, basis string, "
     "movie_id bigint, title string, score double, edition int"
@@ -24,37 +24,49 @@ ANSWER = (
 def start_movie_averages(ratings: DataFrame, sink: Sink) -> StreamJob:
     """Keep a table of each movie's raters, good ratings and mean over the current ratings.
 
-    No rating is too late: a newer one replaces the user's earlier one whenever it arrives.
+    No rating is too late: a newer one replaces the user's earlier one whenever it arrives. The
+    current ratings are a table beside the averages, and a batch writes only what it changes.
     """
-    sign = F.col("sign")
-    averages = (
-        rating_revisions(ratings.where(has_ids() & is_on_scale()))
-        .groupBy("movie_id")
-        .agg(
-            F.sum(sign).alias("raters"),
-            F.sum(sign * is_good().cast("int")).alias("good_ratings"),
-            (F.sum(sign * F.col("rating")) / F.sum(sign)).alias("mean_rating"),
-        )
+    schema = StructType.fromDDL(AVERAGE)
+
+    def revise(batch: DataFrame, _: int, store: Store) -> dict[str, Upsert]:
+        current = store.read(RATINGS.name, or_empty=RATINGS.schema)
+        winners = materialize(winning_ratings(current, materialize(batch, "arrived")), "winners")
+        averages = _revised_averages(store.read(AVERAGES, or_empty=schema), winners)
+        return {
+            RATINGS.name: Upsert(winners.select(current.columns), RATING_KEY),
+            AVERAGES: Upsert(averages, ["movie_id"]),
+        }
+
+    def read() -> DataFrame:
+        return Store(ratings.sparkSession, sink.root).read(AVERAGES, or_empty=schema).drop("stars")
+
+    return StreamJob([sink.update_tables(ratings, AVERAGES, "append", revise)], read)
+
+
+def _revised_averages(averages: DataFrame, winners: DataFrame) -> DataFrame:
+    """The movies of ``winners``, with each added and the rating that it displaced taken back."""
+    displaced = F.coalesce("displaced", F.lit(0))
+    changes = winners.groupBy("movie_id").agg(
+        F.count_if(F.col("displaced").isNull()).alias("raters"),
+        (F.count_if(is_good()) - F.count_if(displaced > GOOD_ABOVE)).alias("good_ratings"),
+        F.sum(F.col("rating") - displaced).alias("stars"),
     )
-    return sink.upsert(averages, "movie_averages", ["movie_id"])
+    sums = ((changes[n] + F.coalesce(averages[n], F.lit(0))).alias(n) for n in changes.columns[1:])
+    revised = changes.join(averages, "movie_id", "left").select("movie_id", *sums)
+    return revised.withColumn("mean_rating", F.col("stars") / F.col("raters"))
 
 
 def start_retraining(rating_lines: DataFrame, model_sink: Sink) -> StreamJob:
     """Merge each batch of rating lines into a nightly model's ratings and publish a new model.
 
     ``model_sink`` is the model's folder, and its interval sets how often the model is refitted. A
-    replayed batch changes no rating, and only makes up for a fit that may have been cut short.
+    batch that changes no rating, such as a replayed one, publishes nothing.
     """
     store = Store(rating_lines.sparkSession, model_sink.root)
-    settings = RatingModel.load(store).settings
 
     def retrain(batch: DataFrame, _: int) -> None:
-        arrived = materialize(batch, "arrived")
-        if arrived.isEmpty():
-            return
-        changes = winning_ratings(store.read(RATINGS.name), arrived).drop("outcome")
-        store.commit({RATINGS.name: Upsert(changes, RATING_KEY)})
-        fit_stored_ratings(store, settings)
+        refit_nightly_model(store, materialize(batch, "arrived"))
 
     query = model_sink.for_each_batch(valid_ratings(rating_lines), "retraining", "append", retrain)
     return StreamJob([query], lambda: store.read(RATINGS.name))
@@ -74,7 +86,7 @@ def start_answering(
         edition = F.lit(model.notes["edition"])
         return answer_requests(model, batch, movies).withColumn("edition", edition)
 
-    return sink.append_batches(requests, "answers", "append", StructType.fromDDL(ANSWER), answers)
+    return sink.append_batches(requests, "answers", StructType.fromDDL(ANSWER), answers)
 
 
 def start_recommender(

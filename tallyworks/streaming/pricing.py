@@ -1,23 +1,38 @@
 """Pricing houses as they arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tallyworks.operators.regression import TREE, RegressionTree, all_finite
 from tallyworks.plans.houses import FEATURES, known_price, train_price_tree, with_predicted_price
 from tallyworks.sources.deliveries import QUARANTINE
 from tallyworks.sources.feeds import SALES
 from tallyworks.sources.tables import table_path
-from tallyworks.storage.scratch import scratch_folder
+from tallyworks.storage.scratch import materialize, scratch_folder
 from tallyworks.streaming.sink import Sink, StreamJob
 
+PREDICTIONS = "predictions"
+PREDICTION = "sale_no bigint, label double, prediction double"
+
 
 def start_pricing(sales: DataFrame, tree: RegressionTree | None, sink: Sink) -> StreamJob:
-    """Append a predicted price for every sale with finite features, and quarantine the others."""
-    can_be_scored = all_finite(FEATURES)
-    priced = with_predicted_price(tree, sales.where(can_be_scored))
-    predictions = priced.select("sale_no", known_price().alias("label"), "prediction")
-    job = sink.append_files(predictions, "predictions")
-    return job.alongside(sink.append_files(sales.where(~can_be_scored), QUARANTINE))
+    """Append a predicted price for every sale with finite features, and quarantine the others.
+
+    ``sales`` is a stream of the feed, whose files may each have their own order of columns.
+    """
+    spark, can_be_scored = sales.sparkSession, all_finite(FEATURES)
+
+    def price(batch: DataFrame, number: int) -> None:
+        records = materialize(SALES.batch_records(batch), "sales")
+        priced = with_predicted_price(tree, records.where(can_be_scored))
+        predictions = priced.select("sale_no", known_price().alias("label"), "prediction")
+        sink.append_once(PREDICTIONS, number, predictions)
+        sink.append_once(QUARANTINE, number, records.where(~can_be_scored))
+
+    def read() -> DataFrame:
+        return sink.read_appended(spark, PREDICTIONS, StructType.fromDDL(PREDICTION))
+
+    return StreamJob([sink.for_each_batch(sales, PREDICTIONS, "append", price)], read)
 
 
 def house_price_scoring_stream(spark: SparkSession, data_dir: str) -> DataFrame:

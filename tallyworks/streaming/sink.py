@@ -1,6 +1,6 @@
 """Starting streaming queries so that every batch takes effect exactly once."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -95,30 +95,35 @@ class Sink:
         self,
         rows: DataFrame,
         name: str,
-        mode: str,
         schema: StructType,
-        result: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+        result: Callable[[DataFrame], DataFrame],
     ) -> StreamJob:
         """Add each batch's ``result``, of ``schema``, to the Parquet folder ``name``.
 
-        This is for what the file sink cannot take. A batch's subfolder appears in one step, which
-        also tells a replay that the batch is done.
+        This is for what the file sink cannot take.
         """
-        spark, folder = rows.sparkSession, child(self.root, name)
 
         def publish(batch: DataFrame, number: int) -> None:
-            subfolder = child(folder, f"batch={number}")
-            if is_folder(spark, subfolder):
-                _compute_only(batch)
-            else:
-                publish_parquet(result(batch), subfolder)
+            self.append_once(name, number, result(batch))
 
-        def read() -> DataFrame:
-            if not is_folder(spark, folder):
-                return spark.createDataFrame([], schema)
-            return spark.read.schema(schema).parquet(folder).select(schema.names)
+        query = self.for_each_batch(rows, name, "append", publish)
+        return StreamJob([query], lambda: self.read_appended(rows.sparkSession, name, schema))
+
+    def append_once(self, name: str, number: int, rows: DataFrame) -> None:
+        """Add the ``rows`` of one batch to the Parquet folder ``name``, unless they are there.
 
-        return StreamJob([self.for_each_batch(rows, name, mode, publish)], read)
+        A batch's subfolder appears in one step, which also tells a replay that the batch is done.
+        """
+        subfolder = child(self.root, name, f"batch={number}")
+        if not is_folder(rows.sparkSession, subfolder):
+            publish_parquet(rows, subfolder)
+
+    def read_appended(self, spark: SparkSession, name: str, schema: StructType) -> DataFrame:
+        """All that :meth:`append_once` has added to ``name``."""
+        folder = child(self.root, name)
+        if not is_folder(spark, folder):
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(folder).select(schema.names)
 
     def upsert(self, rows: DataFrame, name: str, key: Sequence[str]) -> StreamJob:
         """After each batch, put the rows of an aggregate that changed into the store's table."""
@@ -127,24 +132,39 @@ class Sink:
     def commit_batches(
         self, rows: DataFrame, name: str, mode: str, change: Callable[[DataFrame], Change]
     ) -> StreamJob:
-        """Apply each batch's ``change`` to the table ``name`` of the :class:`Store` at ``root``.
+        """Apply each batch's ``change`` to the table ``name`` of the :class:`Store` at ``root``."""
+
+        def read() -> DataFrame:
+            store = Store(rows.sparkSession, self.root)
+            return store.read(name, or_empty=rows.drop(DELETED).schema)
+
+        query = self.update_tables(rows, name, mode, lambda batch, *_: {name: change(batch)})
+        return StreamJob([query], read)
 
-        The batch's number is committed with the change. If Spark replays the batch because the job
-        died just afterwards, it is recognised and not applied again.
+    def update_tables(
+        self,
+        rows: DataFrame,
+        name: str,
+        mode: str,
+        changes: Callable[[DataFrame, int, Store], Mapping[str, Change]],
+    ) -> StreamingQuery:
+        """Commit the ``changes`` that follow from each batch, its number, and the store so far.
+
+        The number is committed with them, under the query's ``name``. If Spark replays the batch
+        because the job died just afterwards, it is recognised and not applied again.
         """
-        spark = rows.sparkSession
-        store = Store(spark, self.root)
+        store, marker = Store(rows.sparkSession, self.root), f"last batch of {name}"
 
         def publish(batch: DataFrame, number: int) -> None:
-            if number > store.notes.get("batch", -1):
-                store.commit({name: change(batch)}, batch=number)
-            else:
+            last = store.notes.get(marker, -1)
+            if number > last:
+                store.commit(changes(batch, number, store), **{marker: number})
+            elif number == last:
                 _compute_only(batch)
+            else:
+                raise RuntimeError(f"the tables in {self.root} are ahead of their checkpoint")
 
-        def read() -> DataFrame:
-            return Store(spark, self.root).read(name, or_empty=rows.drop(DELETED).schema)
-
-        return StreamJob([self.for_each_batch(rows, name, mode, publish)], read)
+        return self.for_each_batch(rows, name, mode, publish)
 
     def for_each_batch(
         self, rows: DataFrame, name: str, mode: str, handle: Callable[[DataFrame, int], None]

@@ -188,7 +188,7 @@ def test_ended_visits_are_forgotten(feeder):
     assert (job.read().count(), state_rows(job)) == (5, 1)
 
 
-def test_resends_renew_the_memory_across_restarts_and_old_texts_are_forgotten(feeder):
+def test_resends_renew_the_memory_across_restarts_and_old_texts_are_forgotten(spark, feeder):
     feeder.add_log([(0, "again"), *((1, f"once {n}") for n in range(10))])
     feeder.drain(intake.start_resend_filter)
     for at in (3000, 6600, 10_200.001, 10_201):
@@ -196,7 +196,47 @@ def test_resends_renew_the_memory_across_restarts_and_old_texts_are_forgotten(fe
         job = feeder.drain(intake.start_resend_filter)
     kept = job.read().where("raw_line = 'again'").select("arrived_at")
     assert_rows(kept, [(arrival(at).replace(tzinfo=None),) for at in (0, 10_200.001)])
-    assert state_rows(job) == 2
+    remembered = Store(spark, feeder.sink.root).read(intake.RECENT_TEXTS)
+    assert (remembered.columns, remembered.count()) == (["digest", "last_seen"], 1)
+
+
+def test_a_text_file_with_an_old_date_is_not_late(spark, tmp_path):
+    inbox, jobs = tmp_path / "logs", {}
+    for name, days_old in (("today", 0), ("rotated", 30)):
+        deliver(inbox, name, [log_line(endpoint=f"/{name}")])
+        os.utime(inbox / name, (0, time.time() - days_old * 86_400))
+        for start in (intake.start_resend_filter, traffic.start_active_hosts):
+            sink = Sink(str(tmp_path / start.__name__), drain=True)
+            jobs[start] = start(stream_lines(spark, str(inbox)), sink).wait()
+    assert jobs[intake.start_resend_filter].read().count() == 2
+    assert_rows(jobs[traffic.start_active_hosts].read().agg(F.sum("hits")), [(2 * 3,)])
+
+
+def test_equal_text_lines_are_archived_under_ids_of_their_own(spark, tmp_path):
+    lines = stream_lines(spark, deliver(tmp_path / "logs", "a.log", [log_line()] * 3))
+    job = intake.start_archive(lines, Sink(str(tmp_path / "output")))
+    try:
+        job.catch_up()
+        deliver(tmp_path / "logs", "b.log", [log_line()] * 3)
+        assert job.catch_up().read().select("line_id").distinct().count() == 6
+    finally:
+        job.stop()
+
+
+def test_a_job_publishes_in_a_folder_that_another_job_has_used(feeder):
+    feeder.add_log([(0, log_line())] * 21)
+    feeder.drain(endpoints.start_endpoint_totals)
+    assert feeder.drain(traffic.start_host_bursts).read().count() == 3
+
+
+def test_parquet_in_a_folder_that_was_empty_is_read_as_declared_or_refused(spark, feeder, tmp_path):
+    guessed = stream_lines(spark, str(feeder.inbox))
+    declared = stream_lines(spark, str(feeder.inbox), file_format="parquet")
+    feeder.add_log([(0, log_line())] * 30)
+    with pytest.raises(StreamingQueryException, match="expected text"):
+        endpoints.start_endpoint_totals(guessed, Sink(str(tmp_path / "other"), drain=True)).wait()
+    totals = endpoints.start_endpoint_totals(declared, feeder.sink).wait().read()
+    assert_rows(totals.select("endpoint", "hits"), [("/", 30)])
 
 
 def test_the_monitor_can_watch_the_lines_that_the_resend_filter_keeps(spark, feeder, tmp_path):
@@ -231,9 +271,12 @@ def test_sales_are_priced_once_or_quarantined(spark, odd_dir, tmp_path):
     sales = table_path(odd_dir, "real_estate")
     saved = houses.train_price_tree(spark, sales, str(tmp_path / "tree"))
     tree, sink = RegressionTree.load(saved), Sink(str(tmp_path / "output"), drain=True)
-    files = {"a": ["1,0,10,500,3,0,0,50", "2,0,,500,3,0,0,50"], "b": ["3,0,10,500,3,0,0,"]}
+    files = {
+        "usual": [SALES_HEADER, "1,0,10,500,3,0,0,50", "2,0,,500,3,0,0,50"],
+        "reordered": ["DistanceToMRT,No,NumberConvenienceStores,HouseAge", "500,3,3,10"],
+    }
     for name, lines in files.items():
-        inbox = deliver(tmp_path / "inbox", name, [SALES_HEADER, *lines])
+        inbox = deliver(tmp_path / "inbox", name, lines)
         arriving = feeds.SALES.stream(spark, inbox)
         job = pricing.start_pricing(arriving, tree, sink).wait()
     (_, _, price), _ = rows_of(job.read())
