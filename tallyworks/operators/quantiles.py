@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# A sketch with this many times ``accuracy`` values in its top level reaches that accuracy.
+KEPT_PER_ACCURACY = 3
+
 
 def approximate_percentiles(
     rows: DataFrame,
@@ -15,11 +18,15 @@ def approximate_percentiles(
 ) -> DataFrame:
     """For each group with values and each ``pct``: their ``count`` and a ``value`` near that rank.
 
-    Each task sends one mergeable sketch per group, and the rank is off by 1 / ``accuracy`` at most.
-    The sketch holds doubles, so integers are returned exactly up to 2 ** 53.
+    Each task sends one KLL sketch per group, and the rank is off by about 1 / ``accuracy`` at most.
+    The sketch holds 64-bit integers, so each result is exactly one of the values.
     """
-    estimates = F.percentile_approx(value, [pct / 100 for pct in percentiles], accuracy)
-    sketched = rows.groupBy(*group).agg(F.count(value).alias("count"), estimates.alias(value))
+    sketch = F.kll_sketch_agg_bigint(value, KEPT_PER_ACCURACY * accuracy)
+    ranks = F.lit([pct / 100 for pct in percentiles])
+    estimates = F.kll_sketch_get_quantile_bigint(sketch, ranks)
+    filled = rows.where(F.col(value).isNotNull()).groupBy(*group)
+    count = F.count("*")
+    sketched = filled.agg(count.alias("count"), F.when(count > 0, estimates).alias(value))
     each = F.arrays_zip(F.lit(list(percentiles)).alias("pct"), value)
     return sketched.select(*group, "count", F.inline(each))
 

@@ -5,6 +5,7 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tallyworks.session import shuffle_width
 from tallyworks.storage.scratch import materialize
@@ -32,18 +33,44 @@ def with_running_totals(
     from the sum of the ranges before it.
     """
     ranges = shuffle_width(rows.sparkSession)
-    ranged = rows.repartitionByRange(ranges, *order).withColumn("_range", F.spark_partition_id())
-    # Range boundaries come from a sample, so the ranges are fixed on disk before their two uses.
-    ranged = materialize(ranged, "ranges")
+    ranged = _in_ranges(rows, ranges, order)
     range_sums = ranged.groupBy("_range").agg(*(F.sum(v).alias(name) for name, v in totals.items()))
     sums = {row["_range"]: row for row in range_sums.collect()}
 
     def sum_before_range(name: str) -> Column:
         starts = accumulate((sums[n][name] if n in sums else 0 for n in range(ranges)), initial=0)
         # As text, because a list would be sent to the JVM one literal at a time.
-        return F.from_json(F.lit(str(list(starts))), "array<bigint>")[F.col("_range")]
+        as_text = F.lit(str(list(map(int, starts))))
+        return F.from_json(as_text, ArrayType(range_sums.schema[name].dataType))[F.col("_range")]
 
     in_order = Window.partitionBy("_range").orderBy(*order)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = {name: sum_before_range(name) + F.sum(v).over(so_far) for name, v in totals.items()}
     return ranged.repartitionById(ranges, "_range").withColumns(running).drop("_range")
+
+
+def with_following(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add ``following``, the table's next row by ``order`` as a struct; null for the last row.
+
+    Unlike a window for each key, this divides even one key's rows among many tasks. Each range of
+    the table borrows the first row of the next.
+    """
+    ranges = shuffle_width(rows.sparkSession)
+    ranged, row = _in_ranges(rows, ranges, order), F.struct(*rows.columns)
+    firsts = ranged.groupBy("_range").agg(F.min_by(row, F.struct(*order)).alias("first"))
+    range_before = F.lag("_range").over(Window.partitionBy(F.lit(0)).orderBy("_range"))
+    lent = firsts.select("first.*", range_before.alias("_range"), F.lit(True).alias("_is_lent"))
+    return (
+        ranged.withColumn("_is_lent", F.lit(False))
+        .unionByName(lent.where(F.col("_range").isNotNull()))
+        .repartitionById(ranges, "_range")
+        .withColumn("following", F.lead(row).over(Window.partitionBy("_range").orderBy(*order)))
+        .where(~F.col("_is_lent"))
+        .drop("_range", "_is_lent")
+    )
+
+
+def _in_ranges(rows: DataFrame, ranges: int, order: Sequence[Column | str]) -> DataFrame:
+    ranged = rows.repartitionByRange(ranges, *order).withColumn("_range", F.spark_partition_id())
+    # Range boundaries come from a sample, so the ranges are fixed on disk before their two uses.
+    return materialize(ranged, "ranges")

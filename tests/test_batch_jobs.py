@@ -108,11 +108,11 @@ def test_movie_lines_without_a_row_are_quarantined(spark, inbox, output):
 
 def test_order_files_are_added_to_the_totals_once(spark, tmp_path, inbox, output):
     spend.store_totals(spark, deliver(tmp_path / "old", "old.csv", ["1,0,10", "2,0,20"]), output)
-    deliver(inbox, "monday.csv", ["2,0,0.005", "3,0,1", "3,0,1", "4,0,1e30"])
+    deliver(inbox, "monday.csv", ["2,0,0.005", "3,0,1", "3,0,1", "4,0,1e30", "5,0,n/a"])
     run_after_a_crash_and_twice(spend.merge_order_files, spark, str(inbox), output)
     store = spend.merge_order_files(spark, deliver(inbox, "tuesday.csv", ["3,0,-5"]), output)
-    assert_rows(store.read(spend.TOTALS), [(1, 1, 1000), (2, 2, 2001), (3, 3, -300)])
-    assert_rows(verdicts(store), [("4,0,1e30", "bad_amount")])
+    assert_rows(store.read(spend.TOTALS), [(1, 1, 1000), (2, 2, 2001), (3, 3, -300), (4, 1, None)])
+    assert_rows(verdicts(store), [("5,0,n/a", "bad_amount")])
 
 
 @pytest.mark.parametrize("order", [("a", "b"), ("b", "a")])

@@ -62,16 +62,20 @@ def test_sums_neither_drift_nor_lose_extreme_amounts(spark):
     assert evaluate(spark, amounts.exact_sum, [None], "double") == [None]
 
 
+def whole_cents(amount):
+    return amounts.cents(amount).cast("long")
+
+
 def test_half_cents_go_away_from_zero(spark):
-    check(spark, amounts.cents, {1.005: 101, -1.005: -101, 0.004: 0}, "double")
-    check(spark, amounts.cents, {0.125: 13, -0.125: -13, 37.19: 3719, 0.0: 0}, "float")
+    check(spark, whole_cents, {1.005: 101, -1.005: -101, 0.004: 0}, "double")
+    check(spark, whole_cents, {0.125: 13, -0.125: -13, 37.19: 3719, 0.0: 0}, "float")
 
 
 def test_cents_equal_decimal_rounding_at_every_magnitude(spark):
     chance = random.Random(4)
     thousandths = [chance.randint(-(10**n), 10**n) for n in range(1, 16) for _ in range(40)]
     expected = {n / 1000: int((Decimal(n) / 10).quantize(0, ROUND_HALF_UP)) for n in thousandths}
-    check(spark, amounts.cents, expected, "double")
+    check(spark, whole_cents, expected, "double")
 
 
 @pytest.mark.parametrize(
