@@ -3,39 +3,52 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyworks.functions.scores import comparable
 from tallyworks.functions.times import utc_date
+from tallyworks.operators.joins import join_lookup
 from tallyworks.operators.ranking import top_per_group
 from tallyworks.plans.ratings import LIST_LENGTH, current_ratings, is_good, with_titles
 from tallyworks.sources.tables import read_table
 from tallyworks.storage.scratch import materialize
 
-# The last second of the year 9998. A rating time beyond it, or before 1970, belongs to no month.
-LATEST_TIME = 253_370_764_799
+# The seconds of the years 1 to 9999. Like a null, any other time names no month of the calendar.
+CALENDAR_SECONDS = (-62_135_596_800, 253_402_300_799)
 
 
-def rising_movies(ratings: DataFrame, movies: DataFrame, count: int = LIST_LENGTH) -> DataFrame:
-    """For each UTC month, the movies whose good current ratings rose most over the month before.
+def rising_movies(
+    ratings: DataFrame, movies: DataFrame, count: int = LIST_LENGTH, min_growth: float = 1.25
+) -> DataFrame:
+    """For each UTC month, the movies whose share of the good current ratings most surely grew.
 
-    Ranking by the rise keeps a movie that is always popular from heading every list.
+    A movie's share must be over ``min_growth`` times that of the month before, and ``score`` says
+    by how many standard deviations it is. A movie that is always popular, or only grows with the
+    traffic, is therefore not listed. Nor is a month that follows one without any good rating.
     """
-    dated = current_ratings(ratings).where(is_good() & F.col("rated_at").between(0, LATEST_TIME))
+    dated = current_ratings(ratings).where(is_good() & F.col("rated_at").between(*CALENDAR_SECONDS))
     month = F.trunc(utc_date(F.timestamp_seconds("rated_at")), "month").alias("month")
-    counts = dated.groupBy(month, "movie_id").agg(F.count("*").alias("good_ratings"))
-    counts = materialize(counts, "months")
-    before = counts.select(F.add_months("month", 1), "movie_id", "good_ratings")
-    rise = F.col("good_ratings") - F.col("month_before")
+    counts = materialize(dated.groupBy(month, "movie_id").count(), "months")
+    totals = counts.groupBy("month").agg(F.sum("count").alias("count"))
+
+    def with_month_before(rows: DataFrame, key: list[str], how: str) -> DataFrame:
+        shifted = rows.withColumn("month", F.add_months("month", 1))
+        return rows.join(shifted.withColumnRenamed("count", "month_before"), key, how)
+
+    now, before, odds = F.col("count"), F.col("month_before"), F.col("odds")
+    hurdles = with_month_before(totals, ["month"], "inner")
+    hurdles = hurdles.select("month", (min_growth * now / before).alias("odds"))
+    compared = with_month_before(counts, ["month", "movie_id"], "left").fillna({"month_before": 0})
     risen = (
-        counts.join(before.toDF("month", "movie_id", "month_before"), ["month", "movie_id"], "left")
-        .fillna({"month_before": 0})
-        .where(rise > 0)
+        join_lookup(compared, materialize(hurdles, "hurdles"), "month")
+        .withColumn("score", (now - odds * before) / F.sqrt(odds * (now + before)))
+        .where(comparable("score") > 0)
     )
-    best = top_per_group(risen, ["month"], [rise.desc(), "movie_id"], count)
+    best = top_per_group(risen, ["month"], [comparable("score").desc(), "movie_id"], count)
     return with_titles(best, movies).select(
-        "month", "place", "movie_id", "title", "good_ratings", "month_before"
+        "month", "place", "movie_id", "title", now.alias("good_ratings"), "month_before", "score"
     )
 
 
 def trending_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's ten movies with the greatest rise in good ratings."""
+    """Each month's ten movies with the clearest rise in their share of the good ratings."""
     ratings = read_table(spark, data_dir, "ratings")
     return rising_movies(ratings, read_table(spark, data_dir, "movies"))

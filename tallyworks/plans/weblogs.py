@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions import weblog
 from tallyworks.functions.times import (
+    SECONDS_PER_DAY,
     SECONDS_PER_HOUR,
     SECONDS_PER_MINUTE,
     SlidingWindows,
@@ -32,6 +33,8 @@ COUNTS = "counts"
 SKETCH_ENTRIES_PER_HEAVY = 100
 # The bands of a line's delay, each with its upper limit in seconds.
 DELAY_BANDS = {"within_10s": 10, "within_1m": 60, "within_10m": 600}
+# A log file is named after its server, up to the first dash or dot.
+SERVER_PATTERN = r"([^/.-]*)[^/]*$"
 
 
 def _line() -> Column:
@@ -175,17 +178,32 @@ def lateness(lines: DataFrame, slot_seconds: int = SlidingWindows.slide_seconds)
     )
 
 
-def stalled_minutes(lines: DataFrame, max_delay_seconds: int = 60, min_lines: int = 3) -> DataFrame:
-    """The minutes of log time in which even a file's promptest line came too late.
+def stalled_minutes(
+    lines: DataFrame,
+    max_delay_seconds: int = 60,
+    min_lines: int = 3,
+    server_pattern: str = SERVER_PATTERN,
+) -> DataFrame:
+    """The minutes of log time in which most of a server's lines, ``min_lines`` or more, came late.
 
-    Single lines straggle all the time. If ``min_lines`` and more all do, their server was stalled.
+    Single lines straggle all the time and land in later files, so a server's files are taken
+    together. A line that is a day or more off has a wrong clock, and says nothing about delay.
     """
     delay = seconds_between(F.col("logged_at"), F.col("arrived_at"))
+    is_late, late_lines = delay > max_delay_seconds, F.col("late_lines")
     return (
         with_log_time(lines)
-        .groupBy("file_name", slot_start(F.col("logged_at"), SECONDS_PER_MINUTE).alias("minute"))
-        .agg(F.count("*").alias("line_count"), F.min(delay).alias("least_delay"))
-        .where((F.col("line_count") >= min_lines) & (F.col("least_delay") > max_delay_seconds))
+        .where(F.abs(delay) < SECONDS_PER_DAY)
+        .groupBy(
+            F.regexp_extract("file_name", server_pattern, 1).alias("server"),
+            slot_start(F.col("logged_at"), SECONDS_PER_MINUTE).alias("minute"),
+        )
+        .agg(
+            F.count("*").alias("line_count"),
+            F.count_if(is_late).alias("late_lines"),
+            F.min(F.when(is_late, delay)).alias("least_delay"),
+        )
+        .where((late_lines >= min_lines) & (2 * late_lines > F.col("line_count")))
     )
 
 

@@ -113,9 +113,11 @@ FROM {PARSED_LINES} GROUP BY ALL
 """
 
 LOG_STALLS = f"""
-SELECT file_name, date_trunc('minute', make_timestamp(logged)) AS minute, count(*) AS line_count,
-    min(arrived - logged) / 1e6 AS least_delay
-FROM {PARSED_LINES} GROUP BY ALL HAVING line_count >= 3 AND least_delay > 60
+SELECT regexp_split_to_array(parse_filename(file_name), '[.-]')[1] AS server,
+    date_trunc('minute', make_timestamp(logged)) AS minute, count(*) AS line_count,
+    count(*) FILTER (delay > 60) AS late_lines, min(delay) FILTER (delay > 60) AS least_delay
+FROM (SELECT *, (arrived - logged) / 1e6 AS delay FROM {PARSED_LINES})
+WHERE abs(delay) < 86400 GROUP BY ALL HAVING late_lines >= 3 AND 2 * late_lines > line_count
 """
 
 HEAVY_ENDPOINTS = f"""
