@@ -26,6 +26,8 @@ MAX_BLOCK_ROWS = 32_768
 SLAB_SCORES = 1 << 17
 # A tile is not divided further for the sake of idle cores once it has this few scores.
 MIN_TILE_SCORES = 1 << 22
+# A side that is copied more often is spread out first, or its few scanning tasks would do it all.
+MAX_COPIES_IN_PLACE = 16
 
 QUERY, CANDIDATE, EXCLUSION = range(3)
 MATCH_SCHEMA = "query_id bigint, place int, candidate_id bigint, score double"
@@ -51,6 +53,9 @@ def best_matches(
     query_blocks, candidate_blocks = _grid(*sizes, max_block_rows, cores)
 
     def in_tiles(rows: DataFrame, role: int, query: str | None, candidate: str | None) -> DataFrame:
+        copies = (1 if query else query_blocks) * (1 if candidate else candidate_blocks)
+        if copies > MAX_COPIES_IN_PLACE:
+            rows = rows.repartition(min(copies, shuffle_width(spark)), "id")
         return (
             rows.withColumn("role", F.lit(role))
             .withColumn("query_block", _block(query, query_blocks))

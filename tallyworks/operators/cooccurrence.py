@@ -44,6 +44,8 @@ SLAB_TERMS = 1 << 16
 # Terms are added in a dense array if it has at most this many slots for each of them.
 DENSE_SLOTS_PER_TERM = 32
 
+_INVOLVED = "is_involved"
+
 Products = Mapping[str, tuple[str, str]]
 
 
@@ -61,12 +63,14 @@ def cooccurrence(
     item: str,
     products: Products | None = None,
     min_shared: int = 1,
+    involving: Column | None = None,
 ) -> DataFrame:
     """``item1`` < ``item2``, how many groups have both, ``shared``, and their sums of ``products``.
 
     ``members`` has one row for each integer ``group`` and ``item``, and no nulls. It is counted
     first, so pass a stored table. Each of ``products`` names a column of the first item and a
     column of the second. Integers are summed exactly. Pairs below ``min_shared`` are left out.
+    With ``involving``, two members are paired only if that condition holds for one or both.
     """
     products = dict(products or {})
     types = {
@@ -82,6 +86,7 @@ def cooccurrence(
         F.col(group).cast("bigint").alias("group"),
         F.col(item).cast("bigint").alias("item"),
         *(F.col(name).cast(data_type) for name, data_type in types.items()),
+        *([] if involving is None else [involving.alias(_INVOLVED)]),
     )
     tiled, tiles, is_one_shard = in_tiles(members, min_shared)
 
@@ -205,11 +210,19 @@ def _partners(tile: pa.Table, item: np.ndarray, items: int) -> tuple[np.ndarray,
     """
     _, group = _ranked(tile["group"])
     side = tile["side"].to_numpy()
-    position = (3 * group + side) * items + item
+    members, lane, opposite = np.arange(len(item)), 8 * group + side, 8 * group - side
+    if _INVOLVED in tile.column_names:
+        # The involved are listed again three lanes on, where the others look for their partners.
+        # These copies themselves look into a lane that is always empty.
+        is_involved = tile[_INVOLVED].to_numpy()
+        members = np.append(members, members[is_involved])
+        lane = np.append(lane, lane[is_involved] + 3)
+        opposite = np.append(opposite + 3 * ~is_involved, 8 * group[is_involved] + 5)
+    position = lane * items + item[members]
     order = np.argsort(position)
-    position, opposite = position[order], ((3 * group - side) * items)[order]
-    first = np.searchsorted(position, opposite + item[order], side="right")
-    return order, first, np.searchsorted(position, opposite + items) - first
+    members, position, opposite = members[order], position[order], opposite[order] * items
+    first = np.searchsorted(position, opposite + item[members], side="right")
+    return members, first, np.searchsorted(position, opposite + items) - first
 
 
 def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

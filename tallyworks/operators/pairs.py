@@ -7,7 +7,7 @@ Use :func:`tiled_pairs` only where the pairs themselves are the result. Sums ove
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.operators.joins import broadcast_if_small
+from tallyworks.operators.joins import fits_broadcast, join_lookup
 from tallyworks.session import shuffle_width
 from tallyworks.storage.scratch import materialize
 
@@ -25,8 +25,8 @@ def tiled_pairs(
     another. ``members`` is read several times, so pass a stored table, and merge equal rows first.
     """
     chunk_counts = members.groupBy(group).agg(F.ceil(F.count("*") / chunk_size).alias("chunks"))
-    large_groups = broadcast_if_small(chunk_counts.where(F.col("chunks") > 1))
-    counted = members.join(large_groups, group, "left").fillna({"chunks": 1})
+    large_groups = materialize(chunk_counts.where(F.col("chunks") > 1), "large-groups")
+    counted = join_lookup(members, large_groups, group, "left").fillna({"chunks": 1})
     member = F.struct(*(name for name in members.columns if name != group))
 
     def side(name: str, other: str) -> DataFrame:
@@ -48,10 +48,14 @@ def with_both_sides(
     pairs: DataFrame, ends: tuple[str, str], details: DataFrame, key: str
 ) -> DataFrame:
     """Join the stored ``details`` of each end, suffixed 1 and 2. A pair needs both to stay."""
-    details = broadcast_if_small(details)
+    is_small = fits_broadcast(details)
     for suffix, end in enumerate(ends, start=1):
         names = {name: end if name == key else f"{name}{suffix}" for name in details.columns}
-        pairs = pairs.join(details.withColumnsRenamed(names), end)
+        of_end = details.withColumnsRenamed(names)
+        if is_small:
+            pairs = pairs.join(F.broadcast(of_end), end)
+        else:
+            pairs = join_lookup(materialize(pairs, "pairs"), of_end, end)
     return pairs
 
 

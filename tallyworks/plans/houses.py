@@ -21,7 +21,7 @@ from tallyworks.session import run_together
 from tallyworks.sources.deliveries import OK, QUARANTINE
 from tallyworks.sources.feeds import SALES
 from tallyworks.sources.tables import read_table, small_table, table_path
-from tallyworks.storage.scratch import scratch_folder
+from tallyworks.storage.scratch import materialize, scratch_folder
 from tallyworks.storage.store import Replace, Store
 
 FEATURES = ("house_age", "distance_to_mrt", "convenience_stores")
@@ -181,7 +181,7 @@ def predict_prices(
     The table ``held_out`` has the sales that the tree never saw and ``fitted`` the others. Sales
     that lack a feature or a price go to quarantine.
     """
-    sales = SALES.read(spark, input_path)
+    sales = materialize(SALES.read(spark, input_path), "sales")
     weights = {TRAIN: 1 - test_share, TEST: test_share}
     is_training = split_side(F.col("sale_no"), weights, seed) == TRAIN
     training, test = usable_sales(sales).where(is_training), usable_sales(sales).where(~is_training)

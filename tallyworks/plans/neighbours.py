@@ -119,12 +119,12 @@ def movie_families(
     strong = pairs.where(jaccard(F.col("shared"), F.col("size1"), F.col("size2")) >= min_jaccard)
     links = materialize(strong.select(*ITEMS).toDF(*ENDS), "links")
 
-    members = connected_components(links)
+    members = materialize(connected_components(links), "members")
     sizes = members.groupBy("component").agg(F.count("*").alias("cluster_size"))
     degrees = both_directions(links, ENDS, ENDS).groupBy("node").agg(F.count("*").alias("links"))
     return (
-        members.join(degrees, "node")
-        .join(sizes, "component")
+        join_lookup(members, sizes, "component")
+        .join(degrees, "node")
         .withColumnsRenamed({"node": "movie_id", "component": "cluster_id"})
         .select("movie_id", "cluster_id", "cluster_size", "links")
     )

@@ -32,7 +32,7 @@ PAIRS, CELLS, PAIR_SUMS = "pairs", "cells", "pair_sums"
 def added_pair_sums(stored_cells: DataFrame, new_cells: DataFrame) -> DataFrame:
     """What ``new_cells`` add to the ``SUMS`` of each pair of movies.
 
-    Only the users with new cells are looked at: their sums now, less their sums before.
+    Only pairs with a new cell are looked at: their sums now, less their sums before.
     """
     earlier = join_lookup(stored_cells, new_cells.select("user_id").distinct(), "user_id")
     cells = (
@@ -42,9 +42,10 @@ def added_pair_sums(stored_cells: DataFrame, new_cells: DataFrame) -> DataFrame:
         .agg(*(F.sum(age + name).alias(age + name) for age in ("", "old_") for name in CELL_SUMS))
     )
     before = {f"old_{name}": (f"old_{a}", f"old_{b}") for name, (a, b) in PRODUCTS.items()}
-    sums = cooccurrence(materialize(cells, "cells"), "user_id", "movie_id", PRODUCTS | before)
+    cells, has_grown = materialize(cells, "cells"), F.col("count") > F.col("old_count")
+    sums = cooccurrence(cells, "user_id", "movie_id", PRODUCTS | before, involving=has_grown)
     added = sums.select(*ITEMS, *(F.col(name) - F.col(f"old_{name}") for name in SUMS))
-    return added.toDF(*PAIR, *SUMS).where(F.col("num_pairs") > 0)
+    return added.toDF(*PAIR, *SUMS)
 
 
 def grown_pairs(stored: DataFrame, added: DataFrame) -> DataFrame:

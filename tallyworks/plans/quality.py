@@ -9,7 +9,7 @@ from pyspark.sql.types import DoubleType, LongType
 
 from tallyworks.functions.fields import is_blank, read_as
 from tallyworks.functions.genres import genres_known
-from tallyworks.operators.joins import broadcast_if_small
+from tallyworks.operators.joins import join_lookup
 from tallyworks.plans.ratings import has_ids, is_on_scale
 from tallyworks.session import run_together
 from tallyworks.sources.feeds import PEOPLE, SALES, Feed
@@ -86,14 +86,15 @@ def repeated_sales(sales: DataFrame) -> DataFrame:
 
     Nulls count as equal. ``entries`` says how often the sale was entered in all.
     """
-    values = F.struct(*(name for name in sales.columns if name != "sale_no")).alias("values")
-    entered = sales.select("sale_no", values)
+    # One string can be counted and salted as a key. Adding 0 spells -0.0 like 0.0.
+    numbers = F.struct(*(F.col(name) + 0 for name in sales.columns if name != "sale_no"))
+    entered = sales.select("sale_no", numbers.cast("string").alias("values"))
     firsts = entered.groupBy("values").agg(
         F.min("sale_no").alias("first_sale_no"), F.count("*").alias("entries")
     )
     repeated = materialize(firsts.where(F.col("entries") > 1), "repeated")
     return (
-        entered.join(broadcast_if_small(repeated), "values")
+        join_lookup(entered, repeated, "values")
         .where(F.col("sale_no") > F.col("first_sale_no"))
         .drop("values")
     )

@@ -135,10 +135,12 @@ def test_a_lookup_too_large_to_broadcast_spreads_the_hot_key(spark, how):
         assert_rows(joined, rows_of(facts.join(lookup, "key", how)))
 
 
-def test_components_of_a_long_chain_a_hub_and_a_loop(spark):
+@pytest.mark.parametrize("links_per_task", [1000, 100])
+def test_components_of_a_long_chain_a_hub_and_a_loop(spark, links_per_task):
     chain = random.Random(5).sample(range(1000, 1400), 400)
     edges = [*zip(chain, chain[1:]), *((900, n) for n in range(50)), (-5, -6), (-6, -7), (-7, -5)]
-    found = connected_components(small_table(spark, edges, "node bigint, neighbour bigint"))
+    links = small_table(spark, edges, "node bigint, neighbour bigint")
+    found = connected_components(links, links_per_task)
     groups = [chain, [900, *range(50)], [-5, -6, -7]]
     assert_rows(found, [(node, min(group)) for group in groups for node in group])
 

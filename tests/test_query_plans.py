@@ -2,13 +2,16 @@
 
 from pyspark.sql import functions as F
 
-from tallyworks.plans import loads, neighbours, spend, weblogs
+from tallyworks.operators.best_matches import best_matches
+from tallyworks.operators.cooccurrence import cooccurrence
+from tallyworks.operators.pairs import with_both_sides
+from tallyworks.plans import loads, neighbours, quality, similarity, spend, weblogs
 from tallyworks.plans.ratings import likes
 from tallyworks.session import session_settings
 from tallyworks.sources.deliveries import accepted
-from tallyworks.sources.feeds import RATINGS
+from tallyworks.sources.feeds import PEOPLE, RATINGS
 from tallyworks.sources.tables import read_table, table_path
-from tests.support import plan_of
+from tests.support import NO_BROADCASTS, assert_rows, deliver, plan_of
 
 # Small test tables would otherwise be broadcast wherever a large one is shuffled.
 NO_AUTOMATIC_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -24,7 +27,7 @@ def test_filters_and_column_choices_reach_the_scan(spark, odd_dir):
 def test_orders_are_summed_before_their_only_shuffle(spark, odd_dir):
     plan = plan_of(spend.customer_totals(read_table(spark, odd_dir, "customer_orders")))
     _, before_the_shuffle = plan.split("Exchange")
-    assert "partial_sum" in before_the_shuffle
+    assert "partial_try_sum" in before_the_shuffle
 
 
 def test_counting_endpoints_matches_only_the_request_pattern(spark, odd_dir):
@@ -51,3 +54,31 @@ def test_votes_for_neighbours_are_summed_and_ranked_without_being_shuffled(spark
         plan = plan_of(neighbours.item_based_recommendations(spark, odd_dir))
     after_the_join, _ = plan.split("BroadcastHashJoin")
     assert "Window" in after_the_join and "Exchange" not in after_the_join
+
+
+def test_files_with_headers_are_read_without_shuffling_their_lines(spark, tmp_path):
+    deliver(tmp_path, "a.csv", ["userID,name,age,friends", "1,Ann,30,5"])
+    folder = deliver(tmp_path, "b.csv", ["age,userID", "40,2"])
+    assert "partitioning" not in plan_of(PEOPLE.read(spark, folder))
+
+
+def test_a_side_that_is_copied_often_is_spread_out_first(spark):
+    vectors = spark.range(100).select("id", F.array(F.col("id").cast("float")))
+    matches = best_matches(vectors, vectors.where("id < 2"), 1, max_block_rows=4)
+    _, before_the_copies = plan_of(matches).split("Union")
+    assert before_the_copies.count("hashpartitioning(id") == 1
+
+
+def test_joins_on_a_frequent_key_are_salted_when_nothing_may_be_broadcast(spark, odd_dir):
+    pairs = spark.range(9).select(F.lit(1).alias("a"), F.col("id").alias("b"))
+    with session_settings(spark, NO_BROADCASTS):
+        reports = quality.house_double_entries, similarity.corating_pairs, neighbours.movie_clusters
+        joins = [report(spark, odd_dir) for report in reports]
+        joins.append(with_both_sides(pairs, ("a", "b"), spark.range(9), "id"))
+        assert all("_salt" in plan_of(joined) for joined in joins)
+
+
+def test_members_that_are_not_involved_are_not_paired_with_each_other(spark):
+    members = spark.range(4).select(F.lit(0).alias("user"), "id")
+    pairs = cooccurrence(members, "user", "id", involving=F.col("id") == 2)
+    assert_rows(pairs, [(0, 2, 1), (1, 2, 1), (2, 3, 1)])
