@@ -6,12 +6,16 @@ from functools import partial
 import pytest
 
 from tallyworks.plans import (
+    comparables,
+    comparables_sql,
     evaluation,
     evaluation_sql,
     genres,
     genres_sql,
     houses,
     houses_sql,
+    journeys,
+    journeys_sql,
     loads,
     loads_sql,
     measures,
@@ -90,6 +94,8 @@ SQL_BY_REPORT = {
     neighbours.similar_movies_by_walk: neighbours_sql.SIMILAR_MOVIES_BY_WALK,
     evaluation.rating_bias_baseline: evaluation_sql.RATING_BIAS_BASELINE,
     houses.house_features: houses_sql.HOUSE_FEATURES,
+    comparables.house_comparable_sales: comparables_sql.HOUSE_COMPARABLE_SALES,
+    journeys.endpoint_transitions: journeys_sql.ENDPOINT_TRANSITIONS,
     weblogs.log_parse: weblogs_sql.LOG_PARSE,
     weblogs.log_pattern_coverage: weblogs_sql.LOG_PATTERN_COVERAGE,
     weblogs.endpoint_counts_backfill: weblogs_sql.ENDPOINT_COUNTS_BACKFILL,
@@ -158,6 +164,8 @@ def test_report_has_no_cross_join_and_calls_no_python_per_row(results, sample_di
         pair_tables.similarity_refresh,
         neighbours.item_based_recommendations,
         evaluation.rating_bias_baseline,
+        neighbours.movie_clusters,
+        quality.house_double_entries,
     ],
     ids=lambda report: report.__name__,
 )
