@@ -5,9 +5,9 @@ A suffix sorts before every longer suffix that begins with it.
 
 import numpy as np
 
-from tallyworks.llm.arrays import has_company, offsets_of, opens_group
+from tallyworks.llm.arrays import has_company, offsets_of, opens_group, positions_in, runs_of
 
-# A slot that the running sweep is yet to fill. Slots it will not fill hold 0, which induces nothing.
+# A slot that the running sweep is yet to fill. Other empty slots hold 0, which induces nothing.
 _PENDING = -1
 # A sweep handles at most 2 ** _STEP_BITS slots at a time.
 _STEP_BITS = 15
@@ -15,82 +15,81 @@ _STEPS = np.arange(1 << _STEP_BITS, dtype=np.int32)
 
 
 def induced_suffix_array(text: np.ndarray) -> np.ndarray:
-    """The suffix array by induced sorting (Nong, Zhang and Chan, 2009), in linear time.
+    """The suffix array by induced sorting (Nong, Zhang and Chan, 2009).
 
-    Suffixes are classified as smaller or larger than their successors. One induction sorts the
-    substrings between leftmost-smaller positions; their names form a text of at most half the
-    length, which is sorted recursively; a second induction derives all other suffixes from those.
+    Suffixes are classified as smaller or larger than their successors. The substrings between
+    leftmost-smaller positions are named in order, which gives a text of at most half the length
+    that is sorted recursively. Two linear sweeps then induce all other suffixes from those.
     """
     if len(text) < 2:
         return np.arange(len(text), dtype=np.int32)
     is_smaller = _classify(text)
-    is_leftmost = is_smaller & ~np.roll(is_smaller, 1)
-    is_leftmost[0] = False
-    leftmost = np.flatnonzero(is_leftmost)
-    buckets = _Buckets(text, is_smaller)
-
-    by_symbol = np.sort(text[leftmost].astype(np.int64) << 32 | leftmost) & 0xFFFFFFFF
-    by_substring = buckets.induce(by_symbol)
-    by_substring = by_substring.compress(is_leftmost.take(by_substring))
-    names = _name_substrings(text, leftmost, by_substring)
-    if len(names) and names.max() < len(names) - 1:
-        return buckets.induce(leftmost[induced_suffix_array(names)])
-    return buckets.induce(by_substring)
+    leftmost = np.flatnonzero(is_smaller[1:] & ~is_smaller[:-1]) + 1
+    order, is_new = _sort_substrings(text, leftmost)
+    if not is_new.all():
+        names = np.empty(len(leftmost), dtype=np.int32)
+        names[order] = np.cumsum(is_new, dtype=np.int32) - 1
+        order = induced_suffix_array(names)
+    return _induce(text, is_smaller, leftmost.take(order))
 
 
 def _classify(text: np.ndarray) -> np.ndarray:
     """Whether each suffix is smaller than the next. A run of one symbol is all of one class."""
-    run_starts = np.flatnonzero(opens_group(text))
-    symbols = text[run_starts]
-    rises = np.append(symbols[:-1] < symbols[1:], False)
-    return np.repeat(rises, np.diff(run_starts, append=len(text)))
-
-
-def _name_substrings(text: np.ndarray, leftmost: np.ndarray, ordered: np.ndarray) -> np.ndarray:
-    """The ranks, in text order, of the substrings from one ``leftmost`` position to the next."""
-    by_position = np.empty(len(text), dtype=np.int32)
-    by_position[leftmost] = np.diff(leftmost, append=len(text)) + 1
-    lengths = by_position.take(ordered)
-    is_new = opens_group(lengths)
-    alike = np.flatnonzero(~is_new)
-    shared = common_prefixes(text, ordered[alike - 1], ordered[alike], lengths[alike])
-    is_new[alike] = shared < lengths[alike]
-    by_position[ordered] = np.cumsum(is_new, dtype=np.int32) - 1
-    return by_position[leftmost]
-
-
-class _Buckets:
-    """A suffix array's ranges by first symbol, in each of which larger suffixes come first."""
-
-    def __init__(self, text: np.ndarray, is_smaller: np.ndarray):
-        self._text = text
-        self._bounds = offsets_of(np.bincount(text))
-        alphabet = len(self._bounds) - 1
-        sizes = np.bincount(2 * text.astype(np.int64) + is_smaller, minlength=2 * alphabet)
-        self._smaller_slots = np.repeat(np.tile(np.int8([0, _PENDING]), alphabet), sizes)
-        # For each sweep, the shifted symbol before each suffix; negative if the sweep skips it.
-        key_type = np.int32 if alphabet < 1 << (31 - _STEP_BITS) else np.int64
-        before = np.roll(text, 1).astype(key_type) << _STEP_BITS
-        before[0] = -1
-        smaller_before = np.roll(is_smaller, 1).view(np.int8)
-        self._larger_before = before | -smaller_before
-        self._smaller_before = before | (smaller_before - 1)
-
-    def induce(self, leftmost: np.ndarray) -> np.ndarray:
-        """The order of all suffixes that follows from this order of the leftmost-smaller ones."""
-        text, size = self._text, len(self._text)
-        order = (~self._smaller_slots).astype(np.int32)
-        symbols = text[leftmost]
-        seeds_up_to = np.cumsum(np.bincount(symbols, minlength=len(self._bounds) - 1))
-        order[(self._bounds[1:] - seeds_up_to).take(symbols) + np.arange(len(leftmost))] = leftmost
-
-        heads = self._bounds[:-1].copy()
-        order[heads[text[-1]]] = size - 1
-        heads[text[-1]] += 1
-        _sweep(order, self._larger_before, heads)
-        backwards = (order | self._smaller_slots)[::-1].copy()
-        _sweep(backwards, self._smaller_before, size - self._bounds[1:])
-        return backwards[::-1].copy()
+    is_smaller = np.append(text[:-1] < text[1:], False)
+    starts, ends = runs_of(text[:-1] == text[1:], [])
+    is_smaller[positions_in(starts, ends - starts)] = np.repeat(is_smaller[ends], ends - starts)
+    return is_smaller
+
+
+def _sort_substrings(text: np.ndarray, leftmost: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of the substrings from one ``leftmost`` position to the next, and where it rises.
+
+    They are a few symbols long, so most are told apart by one integer that packs their symbols.
+    A substring sorts after a longer one that it begins, unless it is the last of the text.
+    """
+    ended = int(text.max()) + 2
+    symbols = np.concatenate([text, [-1, ended - 1]], dtype=np.int32, casting="unsafe") + 1
+    order, is_new = np.arange(len(leftmost)), np.zeros(len(leftmost), dtype=bool)
+    lasts = np.append(leftmost[1:], len(text))
+    slots, compared = order.copy(), 0
+    while len(slots):
+        tied, keys = order[slots], np.cumsum(is_new[slots])
+        at, last = leftmost[tied] + compared, lasts[tied]
+        for _ in range((63 - int(keys[-1]).bit_length()) // ended.bit_length()):
+            keys <<= ended.bit_length()
+            keys |= np.maximum(symbols.take(at, mode="clip"), (at > last) * np.int32(ended))
+            at += 1
+            compared += 1
+        by_key = np.argsort(keys)
+        order[slots], is_new[slots] = tied[by_key], opens_group(keys[by_key])
+        slots = slots.compress(has_company(is_new[slots]) & (at <= last + 1)[by_key])
+    return order, is_new
+
+
+def _induce(text: np.ndarray, is_smaller: np.ndarray, leftmost: np.ndarray) -> np.ndarray:
+    """The order of all suffixes, given that of the leftmost-smaller ones.
+
+    The array has a bucket for each first symbol, in which the larger suffixes come first.
+    """
+    size, alphabet = len(text), int(text.max()) + 1
+    sizes = np.bincount(2 * text.astype(np.int32) + is_smaller, minlength=2 * alphabet)
+    bounds = offsets_of(sizes)[::2]
+    smaller_slots = np.repeat(np.tile(np.int8([0, _PENDING]), alphabet), sizes)
+    # The shifted symbol before each suffix. A sweep skips the suffixes where it is negative.
+    before = np.roll(text, 1).astype(np.min_scalar_type(-alphabet << _STEP_BITS + 1)) << _STEP_BITS
+    before[0] = -1
+    follows_smaller = np.roll(is_smaller, 1).view(np.int8)
+
+    order = (~smaller_slots).astype(np.int32)
+    seeds = np.bincount(text.take(leftmost), minlength=alphabet)
+    order[positions_in(bounds[1:] - seeds, seeds)] = leftmost
+    heads = bounds[:-1].copy()
+    order[heads[text[-1]]] = size - 1
+    heads[text[-1]] += 1
+    _sweep(order, before | -follows_smaller, heads)
+    backwards = (order | smaller_slots)[::-1].copy()
+    _sweep(backwards, before | (follows_smaller - 1), size - bounds[1:])
+    return backwards[::-1].copy()
 
 
 def _sweep(order: np.ndarray, symbol_before: np.ndarray, heads: np.ndarray) -> None:
