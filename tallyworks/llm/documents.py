@@ -5,7 +5,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.operators.joins import broadcast_if_small, narrowed_to
+from tallyworks.operators.joins import narrowed_to
 from tallyworks.session import session_settings
 from tallyworks.storage.scratch import materialize
 
@@ -55,7 +55,8 @@ def with_results(docs: DataFrame, results: DataFrame) -> DataFrame:
     private = {name: private_name(name) for name in KEY}
     added = [name for name in results.columns if name not in KEY]
     keyed = docs.drop(*added).withColumns(dict(zip(private.values(), key_columns())))
-    lookup = broadcast_if_small(results.withColumnsRenamed(private))
+    # Results grow with the corpus and have no frequent key, so a plain join suits every size.
+    lookup = results.withColumnsRenamed(private)
     return keyed.join(lookup, list(private.values()), "left").drop(*private.values())
 
 
