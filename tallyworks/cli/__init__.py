@@ -7,10 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from tallyworks.cli import batch, results, streams
+from tallyworks.cli.commands import Commands
 from tallyworks.session import build_session
 from tallyworks.storage.scratch import scratch_scope
 from tallyworks.storage.store import Store
 
+COMMANDS = (batch.commands, streams.commands, results.commands)
+
 
 def _setting(text: str) -> tuple[str, str]:
     name, equals, value = text.partition("=")
@@ -19,7 +22,7 @@ def _setting(text: str) -> tuple[str, str]:
     return name, value
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(groups: Sequence[Commands] = COMMANDS) -> argparse.ArgumentParser:
     """The parser of all subcommands. A parsed command carries its function as ``run``."""
     parser = argparse.ArgumentParser(prog="tallyworks", description="Run a job on Spark.")
     parser.add_argument("--master", help="where to run; without it, spark-submit decides")
@@ -32,14 +35,18 @@ def build_parser() -> argparse.ArgumentParser:
         metavar="NAME=VALUE",
     )
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for commands in (batch.commands, streams.commands, results.commands):
+    for commands in groups:
         commands.add_to(subparsers)
     return parser
 
 
-def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+def main(
+    argv: Sequence[str] | None = None,
+    spark: SparkSession | None = None,
+    groups: Sequence[Commands] = COMMANDS,
+) -> None:
     """Run one command, in ``spark`` or in a new session, and say which tables it left."""
-    args = build_parser().parse_args(argv)
+    args = build_parser(groups).parse_args(argv)
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger("tallyworks").setLevel(logging.INFO)
     spark = spark or build_session(f"tallyworks {args.command}", args.master, dict(args.conf))
