@@ -32,6 +32,7 @@ from tallyworks.llm.documents import (
     KEY,
     keyed_texts,
     stored,
+    stored_alone,
     text_or_empty,
     with_results,
     with_texts,
@@ -71,6 +72,14 @@ def remove_repeated_bytes(
     """
     if min_bytes < 1 or crowd < 2:
         raise ValueError("min_bytes must be at least 1, and crowd at least 2")
+    search = partial(_later_copies, docs, min_bytes, crowd, shard_bytes)
+    marked = with_results(docs, stored_alone(search, docs.sparkSession, "spans"))
+    result = annotate(marked, _cut, _RESULT, text_or_empty(), "removed_spans")
+    return result.withColumn("clean_text", F.make_valid_utf8(F.col("kept_bytes").cast("string")))
+
+
+def _later_copies(docs: DataFrame, min_bytes: int, crowd: int, shard_bytes: int) -> DataFrame:
+    """The key and the ``removed_spans``, which may overlap, of each document that has any."""
     fingerprint = partial(_anchor_fingerprints, min_bytes)
     shared = repeated_ranges(keyed_texts(docs), fingerprint, min(1, 3 / min_bytes), shard_bytes)
     cut = partial(_first_fragments, min_bytes)
@@ -95,10 +104,7 @@ def remove_repeated_bytes(
             break
 
     spans = F.collect_list(F.struct("start", "end")).alias("removed_spans")
-    by_document = stored(reduce(DataFrame.union, copies).groupBy(*KEY).agg(spans), "spans")
-    marked = with_results(docs, by_document)
-    result = annotate(marked, _cut, _RESULT, text_or_empty(), "removed_spans")
-    return result.withColumn("clean_text", F.make_valid_utf8(F.col("kept_bytes").cast("string")))
+    return reduce(DataFrame.union, copies).groupBy(*KEY).agg(spans)
 
 
 def _window_starts(offsets: np.ndarray, min_bytes: int) -> np.ndarray:

@@ -1,13 +1,14 @@
 """Telling documents apart, and bringing corpus-wide results back to them."""
 
+from collections.abc import Callable
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.operators.joins import narrowed_to
 from tallyworks.session import session_settings
-from tallyworks.storage.scratch import materialize
+from tallyworks.storage.scratch import materialize, scratch_folder, scratch_scope
 
 # Two non-null integers that identify a document and give its place in the corpus. They depend on
 # the row alone, so a repeated task or a second scan finds the same ones.
@@ -64,3 +65,12 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
     """``rows`` as a table in the shared folder, where they outlive any executor."""
     with session_settings(rows.sparkSession, _STORAGE_SETTINGS):
         return materialize(rows, label)
+
+
+def stored_alone(build: Callable[[], DataFrame], spark: SparkSession, label: str) -> DataFrame:
+    """The table that ``build`` gives, :func:`stored`. The tables it took on the way are removed."""
+    folder = scratch_folder(spark, label)
+    with scratch_scope(spark), session_settings(spark, _STORAGE_SETTINGS):
+        rows = build()
+        rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)

@@ -1,11 +1,18 @@
 """Deleting the later copies of repeated runs of lines, with DataFrame operations alone."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyworks.llm.documents import KEY, keyed_texts, stored, text_or_empty, with_results
+from tallyworks.llm.documents import (
+    KEY,
+    keyed_texts,
+    stored,
+    stored_alone,
+    text_or_empty,
+    with_results,
+)
 from tallyworks.llm.line_suffixes import suffix_array
 from tallyworks.operators.joins import join_lookup
 from tallyworks.operators.ranking import with_running_totals
@@ -26,6 +33,20 @@ def remove_repeated_lines(
     """
     if min_lines < 1 or doublings_per_round < 1:
         raise ValueError("min_lines and doublings_per_round must be at least 1")
+    search = partial(_later_copies, docs, min_lines, lone_line_chars, doublings_per_round)
+    result = with_results(docs, stored_alone(search, docs.sparkSession, "lines")).withColumns(
+        {
+            "removed_lines": F.coalesce("removed_lines", F.array()),
+            "longest_run": F.coalesce("longest_run", F.lit(0)),
+        }
+    )
+    return result.withColumn("clean_text", _without_lines(text_or_empty(), F.col("removed_lines")))
+
+
+def _later_copies(
+    docs: DataFrame, min_lines: int, lone_line_chars: int, doublings_per_round: int
+) -> DataFrame:
+    """The key, ``removed_lines`` and ``longest_run`` of each document with a repeated line."""
     lines = stored(_repeated_lines(docs, min_lines), "repeated-lines")
     suffixes = suffix_array(lines, doublings_per_round)
     marked = lines.join(_first_copies(suffixes, min_lines), "position", "left")
@@ -34,17 +55,10 @@ def remove_repeated_lines(
     is_later_line = (F.col("chars") >= lone_line_chars) & F.col("is_first_line").isNull()
     last_removed = F.when(starts_later_run, F.col("run_end")).when(is_later_line, F.col("number"))
     removed = F.flatten(F.collect_list(F.sequence("number", last_removed)))
-    by_document = marked.groupBy(*KEY).agg(
+    return marked.groupBy(*KEY).agg(
         F.sort_array(F.array_distinct(removed)).alias("removed_lines"),
         F.max(F.coalesce("shared", "remaining")).alias("longest_run"),
     )
-    result = with_results(docs, stored(by_document, "removed-lines")).withColumns(
-        {
-            "removed_lines": F.coalesce("removed_lines", F.array()),
-            "longest_run": F.coalesce("longest_run", F.lit(0)),
-        }
-    )
-    return result.withColumn("clean_text", _without_lines(text_or_empty(), F.col("removed_lines")))
 
 
 def _repeated_lines(docs: DataFrame, min_lines: int) -> DataFrame:

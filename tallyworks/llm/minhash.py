@@ -118,7 +118,7 @@ class Similarity:
         return 100 * shared >= self.min_percent * (total - shared)
 
     def _padded(self, words: Words, values: np.ndarray) -> tuple[np.ndarray, ...]:
-        """``values`` with zeros after each text, where the shingles start, and how many per text."""
+        """``values`` with zeros after each text, where shingles start, and how many per text."""
         gap = self.shingle_words - 1
         counts = np.maximum(words.counts - gap, words.counts > 0)
         firsts = words.offsets[:-1] + gap * np.arange(len(counts))

@@ -18,6 +18,7 @@ from tallyworks.llm.documents import (
     key_columns,
     private_name,
     stored,
+    stored_alone,
     text_or_empty,
     with_results,
     with_texts,
@@ -50,19 +51,42 @@ def group_near_duplicates(
     """
     if not 2 <= leaf_sets <= SLICE_SETS:
         raise ValueError(f"a leaf holds 2 to {SLICE_SETS} sets")
+    return stored_alone(partial(_groups, docs, similarity, leaf_sets), docs.sparkSession, "groups")
+
+
+def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """The first row of each group of near duplicates, with the columns of ``docs``.
+
+    Of rows that agree in id and text, one stays. Texts without words all stay.
+    """
+    is_first = private_name("is_first")
+    in_company = group_near_duplicates(docs, similarity).where(F.col("group_size") > 1)
+    counted = in_company.groupBy(*KEY, F.col("kept").alias(is_first)).count()
+    surplus = counted.where(~F.col(is_first) | (F.col("count") > 1)).drop("count")
+    marked = with_results(docs, stored(surplus, "surplus"))
+
+    row = F.struct("*")
+    repeated_firsts = marked.where(is_first).drop(is_first).groupBy(*key_columns())
+    once_each = repeated_firsts.agg(F.min_by(row, row.cast("string")).alias("row")).select("row.*")
+    return marked.where(F.col(is_first).isNull()).drop(is_first).union(once_each)
+
+
+def _groups(docs: DataFrame, similarity: Similarity, leaf_sets: int) -> DataFrame:
     texts = docs.select("doc_id", text_or_empty(), *key_columns())
     sketches = annotate(texts, similarity.sketch, SKETCH, "text", shard_bytes=SKETCH_SHARD_BYTES)
-    numbered = sketches.drop("text").withColumn("node", F.monotonically_increasing_id())
-    sketches = stored(numbered, "sketches")
+    sketches = stored(sketches.drop("text"), "sketches")
 
     document = F.struct(*KEY, "doc_id")
     equal_sets = sketches.where(F.col("size") > 0).groupBy("digest")
     nodes = equal_sets.agg(
-        F.min("node").alias("node"), F.min(document).alias("first"), F.count("*").alias("rows")
+        F.min(document).alias("first"),
+        F.count("*").alias("rows"),
+        *(F.first(name).alias(name) for name in ("size", "roots", "paths", "parity")),
     )
-    nodes = stored(nodes, "nodes")
-    sets = join_lookup(sketches, nodes.select("node"), "node")
-    grouped = _with_component(nodes, _components(sets, docs, similarity, leaf_sets), "node")
+    nodes = stored(nodes.withColumn("node", F.monotonically_increasing_id()), "nodes")
+    sets = nodes.select("node", "first.*", "size", "roots", "paths", "parity")
+    components = _components(sets, docs, similarity, leaf_sets)
+    grouped = _with_component(nodes.select("node", "digest", "first", "rows"), components, "node")
     groups = grouped.groupBy("component").agg(
         F.min("first").alias("leader"), F.sum("rows").alias("group_size")
     )
@@ -81,23 +105,6 @@ def group_near_duplicates(
     )
 
 
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The first row of each group of near duplicates, with the columns of ``docs``.
-
-    Of rows that agree in id and text, one stays. Texts without words all stay.
-    """
-    is_first = private_name("is_first")
-    in_company = group_near_duplicates(docs, similarity).where(F.col("group_size") > 1)
-    counted = in_company.groupBy(*KEY, F.col("kept").alias(is_first)).count()
-    surplus = counted.where(~F.col(is_first) | (F.col("count") > 1)).drop("count")
-    marked = with_results(docs, stored(surplus, "surplus"))
-
-    row = F.struct("*")
-    repeated_firsts = marked.where(is_first).drop(is_first).groupBy(*key_columns())
-    once_each = repeated_firsts.agg(F.min_by(row, row.cast("string")).alias("row")).select("row.*")
-    return marked.where(F.col(is_first).isNull()).drop(is_first).union(once_each)
-
-
 def _components(
     sets: DataFrame, docs: DataFrame, similarity: Similarity, leaf_sets: int
 ) -> DataFrame:

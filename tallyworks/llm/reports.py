@@ -16,9 +16,10 @@ from tallyworks.llm.repetition import judge_repetition
 from tallyworks.llm.secret_scan import PATTERNS, scan_secrets
 from tallyworks.llm.toxicity import is_held_out, train_toxicity_model
 from tallyworks.llm.warc import normalize_archives, page_records, read_archives, write_archives
+from tallyworks.llm.warc_files import DamagedArchive
 from tallyworks.llm.window_dedup import remove_repeated_windows
 from tallyworks.sources.tables import read_table
-from tallyworks.storage.scratch import scratch_folder
+from tallyworks.storage.scratch import scratch_folder, scratch_scope
 
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,9 +95,12 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's record, as read back after its archive has been written and normalised."""
-    written, normalized = (scratch_folder(spark, label) for label in ("warc", "indexed-warc"))
-    write_archives(page_records(read_table(spark, data_dir, "pages")), written)
-    normalize_archives(spark, written, normalized)
+    normalized = scratch_folder(spark, "indexed-warc")
+    with scratch_scope(spark):
+        written = scratch_folder(spark, "warc")
+        write_archives(page_records(read_table(spark, data_dir, "pages")), written)
+        if damaged := normalize_archives(spark, written, normalized).dropna().first():
+            raise DamagedArchive(f"{damaged.source}: {damaged.error}")
 
     fields, is_revisit = F.col("fields"), F.col("record_type") == "revisit"
     stated_size = F.when(is_revisit, fields["page-bytes"].cast("long"))

@@ -14,6 +14,7 @@ from tallyworks.llm.arrays import list_array
 from tallyworks.llm.documents import stored
 from tallyworks.llm.shards import Columns, map_shards
 from tallyworks.llm.terms import all_terms, known_terms
+from tallyworks.storage.scratch import scratch_scope
 
 MAX_TERMS = 2000
 # A candidate term is this many times as common in positive texts, and has this G statistic.
@@ -57,11 +58,12 @@ def fit_term_classifier(
     rate = F.when(F.col("target") >= 0.5, positive).otherwise(negative)
     hashed = examples.select("text", "target", F.xxhash64("text").alias("hash"))
     chosen = hashed.where(uniform(F.col("hash"), seed=1) < rate).distinct()
-    sample = stored(chosen.withColumn("weight", 1 / rate), "sample")
+    with scratch_scope(examples.sparkSession):
+        sample = stored(chosen.withColumn("weight", 1 / rate), "sample")
+        terms, evidence = _telling_terms(sample)
+        schema = "terms array<int>, target double, weight double, hash long"
+        rows = map_shards(sample, partial(_with_terms, terms), schema).toArrow()
 
-    terms, evidence = _telling_terms(sample)
-    schema = "terms array<int>, target double, weight double, hash long"
-    rows = map_shards(sample, partial(_with_terms, terms), schema).toArrow()
     # In a fixed order, so that rounding and with it the model do not depend on the partitions.
     rows = rows.sort_by([("hash", "ascending"), ("target", "ascending")])
     targets, row_weights = rows["target"].to_numpy(), rows["weight"].to_numpy()

@@ -43,7 +43,8 @@ def families():
 
 
 @pytest.mark.parametrize(
-    "similarity, leaf_sets, settings", [(Similarity(3, 85), 16, {}), (Similarity(), 2, NO_BROADCASTS)]
+    "similarity, leaf_sets, settings",
+    [(Similarity(3, 85), 16, {}), (Similarity(), 2, NO_BROADCASTS)],
 )
 def test_groups_match_a_comparison_of_all_pairs(spark, similarity, leaf_sets, settings):
     docs = families()

@@ -48,14 +48,16 @@ def test_voters_match_whole_words_stems_and_phrases():
         {name for bit, name in enumerate(voters.names) if votes >> bit & 1}
         for votes in voters.votes(pa.array(texts))
     ]
-    assert fired == [{"stupidity", "dismissal"}, set(), {"masked_swearing", "threat", "violence"}, set()]
+    threatening = {"masked_swearing", "threat", "violence"}
+    assert fired == [{"stupidity", "dismissal"}, set(), threatening, set()]
 
 
 def test_labels_teach_unknown_words_and_discredit_a_misleading_voter(spark):
     docs = abusive_corpus(["moron", *(f"grumb{ending}" for ending in "aeiou"), "zarkish"])
     docs = [(n, text + " kill the process" * (n % 7 == 0)) for n, text in docs]
     labels = [(n, int(n % 5 == 0)) for n in range(400)] + [(None, 1), (1, None), (2, 7), (3, 0)]
-    model = train_toxicity_model(frame(spark, docs + odd_docs()), small_table(spark, labels, LABELS))
+    corpus = frame(spark, docs + odd_docs())
+    model = train_toxicity_model(corpus, small_table(spark, labels, LABELS))
 
     unseen = [*docs[400:], (1000, prose(1, 5000) + " Grumbette!"), (1001, None)]
     scored = records(model.score(frame(spark, unseen)))
