@@ -25,7 +25,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of runs of lines, and drop the documents that consisted of nothing else."""
+    """Delete later copies of runs of lines, and drop the documents that held nothing else."""
     columns = _OwnColumns(docs)
     is_cut = F.size("removed_lines") > 0
     left = remove_repeated_lines(columns.hidden).where(~is_cut | F.col("clean_text").rlike(r"\S"))
