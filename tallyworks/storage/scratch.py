@@ -4,6 +4,8 @@ A written table outlives any executor, cuts the lineage of iterative jobs, and t
 its true size.
 """
 
+import atexit
+import shutil
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -25,12 +27,14 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyworks-"))
+    own_folder = tempfile.mkdtemp(prefix="tallyworks-")
+    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+    context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new path in the shared folder. Outside a :func:`scratch_scope` it is never removed."""
+    """A new path in the shared folder. Outside a :func:`scratch_scope` it stays there."""
     return (_scope.get() or OwnPaths(spark)).new_folder(shared_folder(spark), label)
 
 

@@ -28,6 +28,8 @@ DELETED = "_deleted"
 PART = "part"
 # Reading a table overlays this many upserts at most; beyond that they are folded together.
 MAX_PENDING_UPSERTS = 8
+# Appended folders cost a reader far less, and are folded only to keep their list short.
+MAX_APPENDED_FOLDERS = 256
 # A long-running writer keeps this many of its own versions for readers that are still at work.
 KEPT_VERSIONS = 20
 
@@ -192,12 +194,12 @@ class Store:
             case Append(rows):
                 rows.write.parquet(path)
                 key = self._tables[name].key if name in self._tables else ()
-                return {name: _table(rows, [*self._stored(name), folder], key)}
+                table = _table(rows, [*self._stored(name), folder], key)
+                return {name: self._folded(name, table, MAX_APPENDED_FOLDERS)}
             case Upsert(rows, key):
                 rows.write.parquet(path)
                 table = _table(rows, [*self._stored(name), folder], key)
-                is_due = len(self._stored(name)) > MAX_PENDING_UPSERTS
-                return {name: self._folded(name, table) if is_due else table}
+                return {name: self._folded(name, table, 1 + MAX_PENDING_UPSERTS)}
             case ReplacePartitions(rows, column, values):
                 parts = self._write_parts(rows.withColumn(PART, F.col(column)), folder)
                 replaced = {*parts, *values}
@@ -206,8 +208,10 @@ class Store:
             case Distribute():
                 return self._distribute(change, folder)
 
-    def _folded(self, name: str, table: _Table) -> _Table:
+    def _folded(self, name: str, table: _Table, max_folders: int) -> _Table:
         """Rewrite the newest folders as one. A large one waits until the newer ones outweigh it."""
+        if len(table.folders) <= max_folders:
+            return table
         sizes = [folder_bytes(self.spark, child(self.root, folder)) for folder in table.folders]
         outweighed = (n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :]))
         first = next(outweighed, len(sizes) - 2)
@@ -228,7 +232,8 @@ class Store:
         tables = {}
         for name, columns in change.columns.items():
             added = [parts[name]] if name in parts else []
-            tables[name] = _table(change.rows.select(*columns), self._stored(name) + added)
+            table = _table(change.rows.select(*columns), self._stored(name) + added)
+            tables[name] = self._folded(name, table, MAX_APPENDED_FOLDERS)
         return tables
 
     def _write_parts(self, rows: DataFrame, folder: str) -> dict[str, str]:

@@ -73,6 +73,17 @@ def test_small_upserts_never_rewrite_a_large_table(spark, tmp_path, monkeypatch)
     assert store.read("a").count() == 50_000 - 6
 
 
+def test_the_list_of_appended_folders_stays_short(spark, tmp_path, pairs, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_APPENDED_FOLDERS", 2)
+    store = Store(spark, tmp_path)
+    for step in range(5):
+        row = pairs((step, "b"))
+        store.commit({"a": Append(row), "b": Distribute(row, F.col("value"), {"b": ["key"]})})
+    for name in "ab":
+        assert len(store.folders(name)) <= 2
+        assert_rows(store.read(name).select("key"), [(step,) for step in range(5)])
+
+
 def test_appending_after_an_upsert_does_not_bring_back_replaced_rows(spark, tmp_path, pairs):
     store = Store(spark, tmp_path)
     store.commit({"a": Replace(pairs((1, "old")))})
