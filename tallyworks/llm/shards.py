@@ -14,6 +14,8 @@ from tallyworks.llm.arrays import list_lengths, offsets_of, opens_group
 
 # Working arrays take up to a hundred times the bytes of the shard that they describe.
 SHARD_BYTES = 2 << 20
+# Spark's default batch is far larger than a shard, and is buffered twice outside the JVM's heap.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * SHARD_BYTES
 
 Columns = Mapping[str, pa.Array | np.ndarray | list]
 ShardFunction = Callable[[pa.RecordBatch], Columns]
@@ -31,11 +33,11 @@ def annotate(
     Shards are cut by the size of the first input. Other columns stay in the JVM.
     """
     fields = StructType.fromDDL(schema)
-    arrow_schema = to_arrow_schema(fields)
+    arrow_schema = _prepare(rows, schema)
 
     @F.arrow_udf(fields)
     def by_shard(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
+        for batch in _then_tidy(batches):
             for shard in _cut(pa.RecordBatch.from_struct_array(batch), shard_bytes):
                 yield _as_batch(compute(shard), arrow_schema).to_struct_array()
 
@@ -50,10 +52,10 @@ def map_shards(
     rows: DataFrame, compute: ShardFunction, schema: str, shard_bytes: int = SHARD_BYTES
 ) -> DataFrame:
     """The rows that ``compute`` makes of each shard, cut by the size of the first column."""
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    arrow_schema = _prepare(rows, schema)
 
     def by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _then_tidy(batches):
             for shard in _cut(batch, shard_bytes):
                 yield _as_batch(compute(shard), arrow_schema)
 
@@ -68,15 +70,29 @@ def map_groups(
     ``rows`` must be partitioned by the integer ``key``, and the caller must bound its groups.
     Unlike ``applyInArrow``, this makes one call for thousands of small groups.
     """
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    arrow_schema = _prepare(rows, schema)
 
     def by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in _whole_groups(batches, key, shard_bytes):
+        for shard in _whole_groups(_then_tidy(batches), key, shard_bytes):
             yield _as_batch(compute(shard), arrow_schema)
 
     return rows.sortWithinPartitions(key).mapInArrow(by_shard, schema)
 
 
+def _prepare(rows: DataFrame, schema: str) -> pa.Schema:
+    """Limit the session's Arrow batches unless it has its own limit, and translate ``schema``."""
+    settings = rows.sparkSession.conf
+    settings.set(BATCH_SETTING, settings.get(BATCH_SETTING, str(BATCH_BYTES)))
+    return to_arrow_schema(StructType.fromDDL(schema))
+
+
+def _then_tidy(batches: Iterator) -> Iterator:
+    """A task's batches. Its worker then idles in a pool, and should hold no memory meanwhile."""
+    yield from batches
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _as_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch({name: columns[name] for name in schema.names}).cast(schema)
 
