@@ -23,7 +23,7 @@ def owner_at(offsets: np.ndarray, positions: np.ndarray) -> np.ndarray:
     return np.searchsorted(offsets, positions, side="right") - 1
 
 
-def positions_in(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def positions_in(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     """All positions of the given ranges, one range after another."""
     offsets = offsets_of(lengths)
     return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)

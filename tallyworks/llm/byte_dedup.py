@@ -3,8 +3,14 @@
 A suffix array sees only its own shard, so shards are formed by content. Every window of
 ``min_bytes`` has an anchor, the least hash among its shorter substrings. Equal windows have equal
 anchors and neighbouring windows mostly share theirs, so a text falls into overlapping fragments
-that are dealt out by anchor, and all copies of a window meet in one shard. Hashes only decide where
-a fragment goes; what is removed is decided on the bytes themselves.
+that can be dealt out by anchor. Hashes only decide where a fragment goes; what is removed is
+decided on the bytes themselves.
+
+1. Windows whose anchor occurs only once in the corpus have no copy, and are left out.
+2. The others are first dealt out in long fragments, which overlap little. That finds most copies.
+3. The windows that came first in their shards are dealt out by their own anchors, so that all
+   remaining copies meet.
+4. A crowded anchor is spread over several shards, and repeats step 3 with longer anchors.
 """
 
 from functools import partial, reduce
@@ -19,6 +25,7 @@ from tallyworks.llm.arrays import (
     SPANS,
     binary_array,
     bytes_of,
+    covered,
     flags_from_spans,
     offsets_of,
     opens_group,
@@ -43,7 +50,9 @@ from tallyworks.llm.suffixes import induced_suffix_array, permuted_common_prefix
 from tallyworks.operators.joins import join_lookup
 
 # The share of a window that its anchor spans in each pass; the last holds for all further passes.
-ANCHOR_SHARES = (1 / 4, 3 / 4, 1)
+ANCHOR_SHARES = (1 / 4, 1 / 3, 3 / 4, 1)
+# About one in so many anchors begins a new one of the long fragments.
+ANCHORS_PER_LONG_FRAGMENT = 11
 # An arbitrary odd number, the base of the anchors' polynomial hash.
 HASH_BASE = 0x9E3779B97F4A7C15
 MAX_FRAGMENT_WINDOWS = 1024
@@ -66,9 +75,8 @@ def remove_repeated_bytes(
     the same document, not a copy of it. Adds ``n_bytes``, ``n_removed``, ``removed_spans`` (maximal
     byte ranges), ``kept_bytes``, and ``clean_text``, in which a character cut in two is U+FFFD.
 
-    Fragments whose anchor occurs only once cannot hold a copy and are not indexed. An anchor with
-    more than ``crowd`` fragments is spread over several shards; the windows that come first in
-    their own shards meet in a further pass, under longer anchors.
+    A shard takes about ``crowd`` fragments of one anchor at most. Neither that nor ``shard_bytes``
+    changes the result.
     """
     if min_bytes < 1 or crowd < 2:
         raise ValueError("min_bytes must be at least 1, and crowd at least 2")
@@ -82,25 +90,27 @@ def _later_copies(docs: DataFrame, min_bytes: int, crowd: int, shard_bytes: int)
     """The key and the ``removed_spans``, which may overlap, of each document that has any."""
     fingerprint = partial(_anchor_fingerprints, min_bytes)
     shared = repeated_ranges(keyed_texts(docs), fingerprint, min(1, 3 / min_bytes), shard_bytes)
-    cut = partial(_first_fragments, min_bytes)
+    cut = partial(_long_fragments, min_bytes)
     pieces = stored(map_shards(with_texts(shared, docs), cut, _PIECES, shard_bytes), "fragments")
 
     copies = []
     for next_pass in count(1):
         fragments = pieces.where(F.col("anchor").isNotNull())
-        parts = F.ceil(F.count("*") / crowd).alias("parts")
-        crowds = stored(fragments.groupBy("anchor").agg(parts).where("parts > 1"), "crowds")
-        part = F.pmod(F.xxhash64(*KEY, "start", F.lit(next_pass)), F.col("parts"))
+        # A fragment that is alone with its anchor is settled, unless it is long and has others.
+        are_long, is_crowded = next_pass == 1, F.col("count") > crowd
+        counted = fragments.groupBy("anchor").count()
+        anchors = stored(counted.where(is_crowded if are_long else F.col("count") > 1), "anchors")
+        part = F.pmod(F.xxhash64(*KEY, "start", F.lit(next_pass)), F.ceil(F.col("count") / crowd))
         dealt = (
-            join_lookup(fragments, crowds, "anchor", "left")
-            .withColumns({"group": F.xxhash64("anchor", part), "is_spread": part.isNotNull()})
+            join_lookup(fragments, anchors, "anchor", "left" if are_long else "inner")
+            .withColumns({"group": F.xxhash64("anchor", part), "is_spread": is_crowded | are_long})
             .select("content", *KEY, "start", "group", "is_spread")
             .repartition("group")
         )
         search = partial(_search_shard, min_bytes, next_pass)
         pieces = stored(map_groups(dealt, "group", search, _PIECES, shard_bytes), "copies")
         copies.append(pieces.where(F.col("anchor").isNull()))
-        if crowds.isEmpty():
+        if not are_long and anchors.where(is_crowded).isEmpty():
             break
 
     spans = F.collect_list(F.struct("start", "end")).alias("removed_spans")
@@ -147,14 +157,15 @@ def _anchor_fingerprints(min_bytes: int, texts: pa.Array) -> Fingerprints:
     return Fingerprints(np.diff(np.searchsorted(starts, offsets)), hashes, hashes)
 
 
-def _first_fragments(min_bytes: int, shard: pa.RecordBatch) -> Columns:
+def _long_fragments(min_bytes: int, shard: pa.RecordBatch) -> Columns:
     data, offsets = bytes_of(shard["text"])
     anchors, starts, ends = _anchor_runs(data, offsets, min_bytes)
     is_shared = flags_from_spans(shard["ranges"], np.searchsorted(starts, offsets))
-    wanted = np.zeros(len(data), dtype=bool)
-    wanted[positions_in(starts[is_shared], (ends - starts)[is_shared])] = True
+    starts, ends = starts[is_shared], ends[is_shared]
+    own = anchors[starts].view(np.uint64) >> np.uint64(16)
+    cuts = starts[opens_group(own) & (own % np.uint64(ANCHORS_PER_LONG_FRAGMENT) == 0)]
     whole_texts = shard.append_column("start", pa.repeat(0, len(shard)))
-    return _fragments(whole_texts, data, offsets, wanted, anchors, min_bytes)
+    return _fragments(whole_texts, covered(starts, ends, len(data)), cuts, anchors, min_bytes)
 
 
 def _search_shard(min_bytes: int, next_pass: int, shard: pa.RecordBatch) -> Columns:
@@ -172,7 +183,7 @@ def _search_shard(min_bytes: int, next_pass: int, shard: pa.RecordBatch) -> Colu
         return found
     undecided = is_window & ~is_copy & np.repeat(is_spread, np.diff(offsets))
     anchors, _ = _anchors(data, min_bytes, next_pass)
-    again = _fragments(shard, data, offsets, undecided, anchors, min_bytes)
+    again = _fragments(shard, undecided, np.flatnonzero(opens_group(anchors)), anchors, min_bytes)
     return {name: pa.concat_arrays([found[name], again[name]]) for name in found}
 
 
@@ -212,17 +223,14 @@ def _corpus_places(shard: pa.RecordBatch) -> np.ndarray:
 
 
 def _fragments(
-    shard: pa.RecordBatch,
-    data: np.ndarray,
-    offsets: np.ndarray,
-    wanted: np.ndarray,
-    anchors: np.ndarray,
-    min_bytes: int,
+    shard: pa.RecordBatch, wanted: np.ndarray, cuts: np.ndarray, anchors: np.ndarray, min_bytes: int
 ) -> dict[str, pa.Array]:
-    """One row for each run of ``wanted`` windows with the same anchor."""
-    at_intervals = np.arange(0, len(data), MAX_FRAGMENT_WINDOWS)
-    breaks = np.concatenate([np.flatnonzero(opens_group(anchors)), at_intervals, offsets])
-    starts, ends = runs_of(wanted, breaks)
+    """One row for each run of ``wanted`` windows between ``cuts``, under its first anchor."""
+    data, offsets = bytes_of(shard[0])
+    starts, ends = runs_of(wanted, np.append(cuts, offsets))
+    pieces = -((starts - ends) // MAX_FRAGMENT_WINDOWS)
+    starts = np.repeat(starts, pieces) + MAX_FRAGMENT_WINDOWS * positions_in(0, pieces)
+    ends = np.minimum(np.repeat(ends, pieces), starts + MAX_FRAGMENT_WINDOWS)
     lengths = ends - starts + min_bytes - 1
     return _spans(shard, offsets, starts, starts + lengths) | {
         "content": binary_array(offsets_of(lengths), data[positions_in(starts, lengths)]),
