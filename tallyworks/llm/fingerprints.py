@@ -3,8 +3,8 @@
 A Spark row for each fingerprint would be mostly overhead, so they cross the shuffle in packs of
 twelve bytes each: 64 bits of hash, and the place within the shard of texts that it came from.
 
-1. Each shard counts its own fingerprints and sends every distinct one to a bucket. Even a passage
-   that a third of all documents hold is thus sent only once per shard.
+1. Each shard counts its own fingerprints and sends every distinct one to a bucket, except for the
+   repeats of the shard before. A passage that a third of all documents hold is sent once per task.
 2. Each bucket counts what it received, and returns the places of the repeats to their shards.
 3. Each shard turns its places into ranges within its documents.
 
@@ -14,7 +14,6 @@ mistaken for another therefore stays near 1e-13, however large the corpus grows.
 
 import math
 from collections.abc import Callable
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -25,6 +24,7 @@ from pyspark.sql import functions as F
 from tallyworks.llm.arrays import (
     SPANS,
     binary_array,
+    covered,
     has_company,
     numbers_of,
     offsets_of,
@@ -68,37 +68,50 @@ def repeated_ranges(
     # Sorting makes a task that is run again cut the same shards and give them the same numbers.
     ordered = texts.sortWithinPartitions(*KEY)
     numbered = ordered.select("text", *KEY, F.monotonically_increasing_id().alias("row"))
-    packs = map_shards(numbered, partial(_pack, fingerprint, buckets), _PACKS, shard_bytes)
+    packs = map_shards(numbered, _Packer(fingerprint, buckets), _PACKS, shard_bytes)
     dealt = packs.repartitionById(width, "bucket")
     repeats = dealt.groupBy("bucket").applyInArrow(_count_bucket, _REPEATS).repartition("shard")
     ranges = map_groups(repeats, "shard", _unpack, f"key_id long, key_hash long, ranges {SPANS}", 0)
     return stored(ranges.where(F.size("ranges") > 0).distinct(), "repeats")
 
 
-def _pack(
-    fingerprint: Callable[[pa.Array], Fingerprints], buckets: int, shard: pa.RecordBatch
-) -> Columns:
-    counts, hashes, routes = fingerprint(shard["text"])
-    bucket_of = ((routes >> np.uint64(16)) % np.uint64(buckets)).astype(np.int64)
-    by_hash = np.argsort(hashes)
-    is_first = opens_group(hashes[by_hash], bucket_of[by_hash])
-    own_repeats, distinct = by_hash[has_company(is_first)], by_hash[is_first]
-
-    by_bucket = np.sort(bucket_of[distinct] << 32 | distinct)
-    bucket_of, places = by_bucket >> 32, by_bucket & 0xFFFFFFFF
-    starts = np.flatnonzero(opens_group(bucket_of))
-    sent = len(places)
-    directory = np.column_stack([*(shard[name].to_numpy() for name in KEY), counts])
-    return {
-        "bucket": np.append(bucket_of[starts], directory[0, 1] % buckets),
-        "shard": np.full(len(starts) + 1, shard["row"][0].as_py()),
-        "hashes": binary_array(np.append(starts, [sent, sent]), hashes[places]),
-        "places": binary_array(
-            np.append(starts, [sent, sent + len(own_repeats)]),
-            np.concatenate([places, own_repeats]).astype(np.uint32),
-        ),
-        "directory": [b""] * len(starts) + [directory.tobytes()],
-    }
+class _Packer:
+    """Packs the shards of one task in turn. Every task gets a fresh copy of this object."""
+
+    def __init__(self, fingerprint: Callable[[pa.Array], Fingerprints], buckets: int):
+        self._fingerprint, self._buckets = fingerprint, buckets
+        self._last_repeats = np.zeros(0, dtype=np.uint64)
+
+    def __call__(self, shard: pa.RecordBatch) -> Columns:
+        counts, hashes, routes = self._fingerprint(shard["text"])
+        bucket_of = ((routes >> np.uint64(16)) % np.uint64(self._buckets)).astype(np.int64)
+        own_repeats, to_send = self._count(hashes, bucket_of)
+
+        by_bucket = np.sort(bucket_of[to_send] << 32 | to_send)
+        bucket_of, places = by_bucket >> 32, by_bucket & 0xFFFFFFFF
+        starts, sent = np.flatnonzero(opens_group(bucket_of)), len(places)
+        directory = np.column_stack([*(shard[name].to_numpy() for name in KEY), counts])
+        return {
+            "bucket": np.append(bucket_of[starts], directory[0, :2].sum() % self._buckets),
+            "shard": np.full(len(starts) + 1, shard["row"][0].as_py()),
+            "hashes": binary_array(np.append(starts, [sent, sent]), hashes[places]),
+            "places": binary_array(
+                np.append(starts, [sent, sent + len(own_repeats)]),
+                np.concatenate([places, own_repeats]).astype(np.uint32),
+            ),
+            "directory": [b""] * len(starts) + [directory.tobytes()],
+        }
+
+    def _count(self, hashes: np.ndarray, bucket_of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places that are known to be repeats, and one place of each hash still to be sent."""
+        by_hash = np.argsort(hashes)
+        ordered = hashes[by_hash]
+        is_first = opens_group(ordered, bucket_of[by_hash])
+        bounds = (np.searchsorted(ordered, self._last_repeats, side) for side in ("left", "right"))
+        was_sent = covered(*bounds, len(ordered))
+        is_repeat = was_sent | has_company(is_first)
+        self._last_repeats = ordered[is_repeat & is_first]
+        return by_hash[is_repeat], by_hash[is_first & ~was_sent]
 
 
 def _count_bucket(packs: pa.Table) -> pa.Table:

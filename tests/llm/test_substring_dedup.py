@@ -2,10 +2,13 @@
 
 import random
 from collections import Counter
+from unittest import mock
 
 import pytest
 
+from tallyworks.llm import fingerprints
 from tallyworks.llm.byte_dedup import remove_repeated_bytes
+from tallyworks.llm.shards import map_shards
 from tallyworks.llm.window_dedup import remove_repeated_windows
 from tallyworks.session import session_settings
 from tests.llm.corpus import frame, odd_docs, prose, records, spans_of, words_of
@@ -47,6 +50,15 @@ def test_every_repeated_window_is_removed(spark, window, settings):
         assert words_of(row["clean_text"]) == [w for w, gone in zip(words, removed) if not gone]
 
 
+def test_a_passage_in_every_third_document_is_shuffled_once_per_task(spark):
+    docs = frame(spark, [(n, prose(n if n % 3 else -1000, 40)) for n in range(300)]).coalesce(1)
+    with mock.patch.object(fingerprints, "map_shards", wraps=map_shards) as packing:
+        result = records(remove_repeated_windows(docs, shard_bytes=4000))
+    assert all(row["n_removed"] == (0 if row["doc_id"] % 3 else 40) for row in result)
+    sent = sum(len(pack["hashes"]) // 8 for pack in records(map_shards(*packing.call_args.args)))
+    assert sent == (200 + 1) * 6
+
+
 def test_the_remaining_words_keep_their_spacing(spark):
     docs = [(1, " one\ta b c\ntwo  three\n"), (2, "four\n\na  b c")]
     result = records(remove_repeated_windows(frame(spark, docs), 3).orderBy("doc_id"))
