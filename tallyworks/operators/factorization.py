@@ -33,6 +33,8 @@ USER_FACTORS, MOVIE_FACTORS = "user_factors", "movie_factors"
 
 # A block holds between these numbers of ratings, aiming at one block for each core.
 MIN_BLOCK_RATINGS, MAX_BLOCK_RATINGS = 75_000, 1_000_000
+# Solving movies from finished sums is the lighter half, and needs fewer tasks.
+USER_BLOCKS_PER_MOVIE_BLOCK = 4
 # The plan is written out after this many iterations, so that a lost executor repeats no more.
 ITERATIONS_PER_PLAN = 5
 
@@ -112,8 +114,9 @@ class TrainingSet:
             start_users = self._cells.select(USER, no_factors).limit(0)
         by_user = self._grouped(self._cells, USER)
         known = self._grouped(start_users.select(USER, "factors"), USER)
+        movie_blocks = math.ceil(self._blocks / USER_BLOCKS_PER_MOVIE_BLOCK)
         for done in range(1, settings.iterations + 1):
-            send = _sum_sender(settings, self._blocks, is_first=done == 1)
+            send = _sum_sender(settings, movie_blocks, is_first=done == 1)
             sums = by_user.cogroup(known).applyInArrow(send, _MESSAGE)
             solved = self._grouped(sums).applyInArrow(_movie_solver(settings), _MESSAGE)
             if done % ITERATIONS_PER_PLAN == 0 or done == settings.iterations:
