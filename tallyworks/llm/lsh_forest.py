@@ -28,11 +28,15 @@ PAIRS = "node long, neighbour long"
 
 
 def regions(sets: DataFrame) -> DataFrame:
-    """``root``, ``node``, ``path`` and the count of ``members``, for roots that sets share."""
+    """``root``, ``node`` and ``path`` wherever sets share a root.
+
+    Each row also has the number of its region's ``members``, and the size of the ``smallest``.
+    """
     in_trees = F.inline(F.arrays_zip("roots", "paths")).alias("root", "path")
-    entries = sets.select("node", in_trees)
-    shared = entries.groupBy("root").agg(F.count("*").alias("members")).where("members > 1")
-    return join_lookup(entries, stored(shared, "regions"), "root")
+    entries = sets.select("node", "size", in_trees)
+    figures = F.count("*").alias("members"), F.min("size").alias("smallest")
+    shared = entries.groupBy("root").agg(*figures).where(F.col("members") > 1)
+    return join_lookup(entries.drop("size"), stored(shared, "regions"), "root")
 
 
 def neighbour_pairs(members: DataFrame, similarity: Similarity, leaf_sets: int) -> DataFrame:

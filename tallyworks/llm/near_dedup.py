@@ -123,25 +123,30 @@ def _components(
 
     crowded = members.where(F.col("members") > leaf_sets)
     if not crowded.isEmpty():
-        their_texts = texts.join(crowded.select("node").distinct(), "node")
-        viable = _mostly_shared(involved, their_texts, similarity).select("node", "size", "parity")
-        crowds = crowded.join(_with_component(viable, components, "node"), "node")
-        proposed = proposed.union(remaining_pairs(stored(crowds, "crowded"), similarity))
+        viable = _mostly_shared(crowded, involved, texts, similarity)
+        crowds = stored(_with_component(viable, components, "node"), "crowded")
+        proposed = proposed.union(remaining_pairs(crowds, similarity))
     labelled = _with_component(proposed, components, "node").withColumnRenamed("component", "own")
     across = _with_component(labelled, components, "neighbour").where("own != component")
     more = _confirmed(across.select(*ENDS), texts, similarity)
     return components if more.isEmpty() else stored(connected_components(links.union(more)), "all")
 
 
-def _mostly_shared(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Those ``sets`` with enough shingles in other ``texts`` that they could have a link there.
+def _mostly_shared(
+    members: DataFrame, sets: DataFrame, texts: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """The ``members`` that would be linked if one set in their region had all that they share.
 
-    This clears, in linear time, the regions that are full only because of a common template.
+    Shingles that no other member has count against every link. This clears, in linear time, the
+    pages of a common template and the copies that were edited too much.
     """
-    repeats = repeated_ranges(texts, similarity.shingles, WORDS_PER_BYTE)
-    shared = F.aggregate("ranges", F.lit(0), lambda total, run: total + run.end - run.start)
-    enough = 100 * shared.cast("long") >= similarity.min_percent * F.col("size")
-    return sets.join(repeats, KEY).where(enough)
+    their_texts = texts.join(members.select("node").distinct(), "node")
+    repeats = repeated_ranges(their_texts, similarity.shingles, WORDS_PER_BYTE)
+    in_ranges = F.aggregate("ranges", F.lit(0), lambda total, run: total + run.end - run.start)
+    sharing = sets.join(repeats.select(*KEY, in_ranges.cast("long").alias("shared")), KEY)
+    least_union = F.col("size") + F.greatest("smallest", "shared") - F.col("shared")
+    could_link = 100 * F.col("shared") >= similarity.min_percent * least_union
+    return members.join(sharing, "node").where(could_link).select("root", "node", "size", "parity")
 
 
 def _with_component(rows: DataFrame, components: DataFrame, end: str) -> DataFrame:
