@@ -18,7 +18,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.llm.arrays import (
@@ -66,7 +66,7 @@ _RESULT = f"n_bytes long, n_removed long, removed_spans {SPANS}, kept_bytes bina
 def remove_repeated_bytes(
     docs: DataFrame,
     min_bytes: int = 100,
-    crowd: int = 1024,
+    crowd: int = 128,
     shard_bytes: int = SUFFIX_SHARD_BYTES,
 ) -> DataFrame:
     """Remove each byte of a string of ``min_bytes`` that also starts earlier in the corpus.
@@ -96,21 +96,23 @@ def _later_copies(docs: DataFrame, min_bytes: int, crowd: int, shard_bytes: int)
     copies = []
     for next_pass in count(1):
         fragments = pieces.where(F.col("anchor").isNotNull())
-        # A fragment that is alone with its anchor is settled, unless it is long and has others.
-        are_long, is_crowded = next_pass == 1, F.col("count") > crowd
-        counted = fragments.groupBy("anchor").count()
-        anchors = stored(counted.where(is_crowded if are_long else F.col("count") > 1), "anchors")
-        part = F.pmod(F.xxhash64(*KEY, "start", F.lit(next_pass)), F.ceil(F.col("count") / crowd))
+        parts = F.ceil(F.count("*") / crowd).alias("parts")
+        crowds = stored(fragments.groupBy("anchor").agg(parts).where("parts > 1"), "crowds")
+        part = F.pmod(F.xxhash64(*KEY, "start", F.lit(next_pass)), F.col("parts"))
+        are_long, in_group = next_pass == 1, F.count("*").over(Window.partitionBy("group"))
         dealt = (
-            join_lookup(fragments, anchors, "anchor", "left" if are_long else "inner")
-            .withColumns({"group": F.xxhash64("anchor", part), "is_spread": is_crowded | are_long})
-            .select("content", *KEY, "start", "group", "is_spread")
+            join_lookup(fragments, crowds, "anchor", "left")
+            .withColumn("is_spread", part.isNotNull() | are_long)
+            .withColumn("group", F.xxhash64("anchor", part))
+            .select("content", *KEY, "start", "is_spread", "group")
             .repartition("group")
+            .withColumn("is_alone", in_group == 1)
+            .where(F.col("is_spread") | ~F.col("is_alone"))
         )
         search = partial(_search_shard, min_bytes, next_pass)
         pieces = stored(map_groups(dealt, "group", search, _PIECES, shard_bytes), "copies")
         copies.append(pieces.where(F.col("anchor").isNull()))
-        if not are_long and anchors.where(is_crowded).isEmpty():
+        if not are_long and crowds.isEmpty():
             break
 
     spans = F.collect_list(F.struct("start", "end")).alias("removed_spans")
