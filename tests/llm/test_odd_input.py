@@ -14,6 +14,7 @@ from tallyworks.llm.toxicity import train_toxicity_model
 from tallyworks.llm.window_dedup import remove_repeated_windows
 from tallyworks.sources.tables import small_table
 from tests.llm.corpus import frame, prose, records
+from tests.support import assert_rows
 
 # The key in this ending is made up for the test.
 ENDING = f"{prose(1, 40)} token=0123456789ab"
@@ -49,6 +50,12 @@ def test_an_empty_table_gives_an_empty_result(spark, operator):
     assert records(operator(frame(spark, []))) == []
 
 
+@pytest.mark.parametrize("operator", OPERATORS)
+def test_a_table_without_a_single_word_keeps_its_rows(spark, operator):
+    docs = [(1, None), (2, ""), (3, " \n")]
+    assert_rows(operator(frame(spark, docs)).toArrow().select(["doc_id", "text"]), docs)
+
+
 @pytest.mark.parametrize("operator", OPERATORS)
 def test_long_texts_are_read_whole_beside_clashing_columns(spark, operator):
     results = "kept score ids N_WORDS n_removed removed_spans hit_spans clean_text secrets".split()
