@@ -73,9 +73,8 @@ def repetition_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when every repeated passage of 35 words is removed."""
-    single_spaced = F.trim(F.regexp_replace("clean_text", r"\s(?:\s+|(?<! ))", " "))
-    return remove_repeated_windows(_documents(spark, data_dir)).select(
-        "doc_id", "n_words", "n_removed", _sha256(single_spaced).alias("kept_sha256")
+    return remove_repeated_windows(_documents(spark, data_dir), keep_spacing=False).select(
+        "doc_id", "n_words", "n_removed", _sha256("clean_text").alias("kept_sha256")
     )
 
 

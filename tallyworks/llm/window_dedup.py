@@ -26,7 +26,10 @@ _RESULT = f"n_words long, n_removed long, removed_spans {SPANS}, clean_text stri
 
 
 def remove_repeated_windows(
-    docs: DataFrame, window_words: int = 35, shard_bytes: int = SHARD_BYTES
+    docs: DataFrame,
+    window_words: int = 35,
+    keep_spacing: bool = True,
+    shard_bytes: int = SHARD_BYTES,
 ) -> DataFrame:
     """Remove each word of a window of ``window_words`` whose words also stand anywhere else.
 
@@ -35,14 +38,15 @@ def remove_repeated_windows(
     A text of fewer words has no window and stays as it is.
 
     Adds ``n_words``, ``n_removed``, ``removed_spans`` (maximal ranges of word numbers) and
-    ``clean_text``, in which the remaining words keep their spacing.
+    ``clean_text``, in which the remaining words keep their spacing or else get single spaces.
     """
     if window_words < 1:
         raise ValueError("a window needs at least one word")
     fingerprint = partial(_window_hashes, window_words)
     windows = repeated_ranges(keyed_texts(docs), fingerprint, WORDS_PER_BYTE, shard_bytes)
     marked = with_results(docs, windows.withColumnRenamed("ranges", "removed_spans"))
-    return annotate(marked, partial(_cut, window_words), _RESULT, text_or_empty(), "removed_spans")
+    cut = partial(_cut, window_words, keep_spacing)
+    return annotate(marked, cut, _RESULT, text_or_empty(), "removed_spans")
 
 
 def _window_hashes(window_words: int, texts: pa.Array) -> Fingerprints:
@@ -56,12 +60,12 @@ def _window_hashes(window_words: int, texts: pa.Array) -> Fingerprints:
     return Fingerprints(counts, hashes, routes)
 
 
-def _cut(window_words: int, shard: pa.RecordBatch) -> Columns:
+def _cut(window_words: int, keep_spacing: bool, shard: pa.RecordBatch) -> Columns:
     words = Words.split(shard["text"])
     removed = flags_from_spans(shard["removed_spans"], words.offsets, window_words - 1)
     return {
         "n_words": words.counts,
         "n_removed": sums_by_list(removed, words.offsets),
         "removed_spans": spans_from_flags(removed, words.offsets),
-        "clean_text": words.texts_without(removed),
+        "clean_text": (words.texts_without if keep_spacing else words.joined_without)(removed),
     }

@@ -7,7 +7,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from tallyworks.llm.arrays import binary_array, bytes_of, covered, offsets_of, owner_at, runs_of
+from tallyworks.llm.arrays import (
+    binary_array,
+    bytes_of,
+    covered,
+    list_array,
+    offsets_of,
+    owner_at,
+    runs_of,
+)
 
 # The bytes that can separate words: ASCII white space, or all of ASCII but letters and digits.
 WHITESPACE = b" \t\n\v\f\r"
@@ -48,8 +56,11 @@ class Words:
 
     def strings(self) -> pa.StringArray:
         """All words in order."""
+        return self._at(np.arange(self.offsets[-1]))
+
+    def _at(self, numbers: np.ndarray) -> pa.StringArray:
         words_and_gaps = binary_array(np.append(self.edges, len(self.data)), self.data)
-        return words_and_gaps.take(np.arange(0, len(self.edges), 2)).view(pa.string())
+        return words_and_gaps.take(2 * numbers).view(pa.string())
 
     def numbered(self) -> tuple[np.ndarray, pa.StringArray]:
         """Each word's place in the vocabulary of these texts, and that vocabulary."""
@@ -63,6 +74,12 @@ class Words:
         digests = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, spellings)), np.uint64)
         return digests.reshape(-1, 2).take(numbers, axis=0).T
 
+    def joined_without(self, removed: np.ndarray) -> pa.StringArray:
+        """Each text's words but the flagged ones, with single spaces between them."""
+        kept = np.flatnonzero(~removed)
+        lists = list_array(np.searchsorted(kept, self.offsets), self._at(kept))
+        return pc.binary_join(lists, " ")
+
     def texts_without(self, removed: np.ndarray) -> pa.StringArray:
         """The texts without the flagged words and the separators that follow those."""
         first, after = runs_of(removed, self.offsets)
