@@ -106,6 +106,7 @@ def _later_copies(docs: DataFrame, min_bytes: int, crowd: int, shard_bytes: int)
             .withColumn("group", F.xxhash64("anchor", part))
             .select("content", *KEY, "start", "is_spread", "group")
             .repartition("group")
+            # A fragment has already been searched for copies within itself.
             .withColumn("is_alone", in_group == 1)
             .where(F.col("is_spread") | ~F.col("is_alone"))
         )
