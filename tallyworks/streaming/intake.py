@@ -110,11 +110,11 @@ def _sightings(lines: DataFrame, memory_seconds: int) -> DataFrame:
 def _new_lines(sightings: DataFrame, recent: DataFrame, memory: Column) -> DataFrame:
     remembered = narrowed_to(recent, sightings.select("digest")).toDF("digest", "remembered")
     in_batch = F.lag("last_seen").over(Window.partitionBy("digest").orderBy("slot"))
-    before = F.col("before")
+    pauses = (F.abs(F.col("first.arrived_at") - seen) for seen in (in_batch, F.col("remembered")))
     return (
         sightings.join(remembered, "digest", "left")
-        .withColumn("before", F.coalesce(in_batch, "remembered"))
-        .where(before.isNull() | (F.abs(F.col("first.arrived_at") - before) > memory))
+        .withColumn("pause", F.least(*pauses))
+        .where(F.col("pause").isNull() | (F.col("pause") > memory))
         .select("first.line_id", "first.file_name", "first.arrived_at", "first.raw_line")
     )
 
