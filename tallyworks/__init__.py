@@ -1,3 +1,3 @@
-"""Batch and streaming Spark jobs for orders, profiles, movie ratings, house sales and web logs."""
+"""Spark jobs for orders, profiles, movie ratings, house sales, web logs and text corpora."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
