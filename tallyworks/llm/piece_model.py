@@ -2,18 +2,20 @@
 
 Encoding starts from single characters and keeps an agenda of the adjacent pairs that would form a
 piece. The pair with the highest score is merged first, the leftmost among equals, and the two pairs
-that it forms with its neighbours join the agenda. Characters outside the vocabulary become bytes.
+that it forms with its neighbours join the agenda. User-defined pieces are cut out beforehand and
+never merge. Characters outside the vocabulary become bytes or, failing those, the unknown piece.
 """
 
 import heapq
 import re
 import struct
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from sentencepiece import SentencePieceProcessor
 
 from tallyworks.llm.arrays import (
     binary_array,
@@ -31,7 +33,7 @@ SPELLING, SCORE, KIND = 1, 2, 3
 MODEL_TYPE, SPACE_AS_SUFFIX, BYTE_FALLBACK, UNKNOWN_SURFACE = 3, 24, 35, 44
 CHARACTER_MAP, DUMMY_PREFIX, SQUEEZE_SPACES, ESCAPE_SPACES = 2, 3, 4, 5
 MERGE_MODEL = 2
-NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
+NORMAL, UNKNOWN, CONTROL, USER_DEFINED, BYTE = 1, 2, 3, 4, 6
 SPACE_MARK, DEFAULT_UNKNOWN_SURFACE = "▁", " ⁇ "
 
 # Longer words get a heap each, because scanning their agenda for every merge would be quadratic.
@@ -42,9 +44,11 @@ _SPACE = ord(" ")
 
 
 class PieceModel:
-    """The pieces and merges of a model file with byte fallback and without normalisation rules.
+    """The pieces and merges of a model file.
 
-    Any other model is refused with a ``ValueError``.
+    Normalisation rules come compiled for the sentencepiece library, which therefore applies them.
+    A model of another type, or with unused pieces, rules for decoding, or spaces that are unescaped
+    or end their words, is refused with a ``ValueError``.
     """
 
     def __init__(self, model_file: bytes):
@@ -57,21 +61,23 @@ class PieceModel:
         self._kinds = np.array([piece.get(KIND, NORMAL) for piece in pieces])
         if not (
             trainer.get(MODEL_TYPE) == MERGE_MODEL
-            and trainer.get(BYTE_FALLBACK)
             and normalizer.get(ESCAPE_SPACES, True)
-            and not (trainer.get(SPACE_AS_SUFFIX) or normalizer.get(SQUEEZE_SPACES, True))
-            and not (normalizer.get(CHARACTER_MAP) or denormalizer.get(CHARACTER_MAP))
-            and set(self._kinds) <= {NORMAL, UNKNOWN, CONTROL, BYTE}
+            and not (trainer.get(SPACE_AS_SUFFIX) or denormalizer.get(CHARACTER_MAP))
+            and set(self._kinds) <= {NORMAL, UNKNOWN, CONTROL, USER_DEFINED, BYTE}
         ):
-            raise ValueError("only plain BPE models with byte fallback are supported")
+            raise ValueError("this is not a BPE model of a supported kind")
         self._prefix = " " if normalizer.get(DUMMY_PREFIX, True) else ""
-        self._size = len(pieces)
+        self._squeezes = normalizer.get(SQUEEZE_SPACES, True)
+        has_rules = self._squeezes or normalizer.get(CHARACTER_MAP)
+        self._rules = SentencePieceProcessor(model_proto=model_file) if has_rules else None
+        self._size, self._has_bytes = len(pieces), trainer.get(BYTE_FALLBACK)
+        self._unknown = int(np.argmax(self._kinds == UNKNOWN))
 
-        surfaces, self._ids, self._byte_ids = [], {}, np.zeros(256, dtype=np.int32)
+        surfaces, fixed, self._ids, self._byte_ids = [], {}, {}, np.full(256, self._unknown)
         for number, (piece, kind) in enumerate(zip(pieces, self._kinds)):
             spelling = piece[SPELLING].decode().replace(SPACE_MARK, " ")
-            if kind == NORMAL:
-                self._ids[spelling] = number
+            if kind in (NORMAL, USER_DEFINED):
+                (self._ids if kind == NORMAL else fixed)[spelling] = number
                 surfaces.append(spelling.encode())
             elif kind == BYTE:
                 surfaces.append(bytes.fromhex(spelling.removeprefix("<0x").removesuffix(">")))
@@ -81,6 +87,9 @@ class PieceModel:
                 surfaces.append(unknown if kind == UNKNOWN else b"")
         self._surfaces = pa.array(surfaces, pa.binary())
         self._spans_words = any(" " in piece.lstrip(" ") for piece in self._ids)
+        self._fixed, self._fixed_ids = pa.array([*fixed], pa.string()), np.int64([*fixed.values()])
+        longest_first = sorted(fixed, key=len, reverse=True)
+        self._fixed_pattern = re.compile("|".join(map(re.escape, longest_first)).encode())
 
         letters = {ord(piece): number for piece, number in self._ids.items() if len(piece) == 1}
         self._letters, self._letter_ids = pd.Index(letters), np.array([*letters.values(), 0])
@@ -104,13 +113,20 @@ class PieceModel:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text, without begin or end ids. An empty text has none."""
-        spaced = pc.replace_substring(texts, SPACE_MARK, " ")
-        prefixed = pc.binary_join_element_wise(self._prefix, spaced, "")
-        data, offsets = bytes_of(pc.if_else(pc.equal(texts, ""), "", prefixed))
+        data, offsets = bytes_of(pc.replace_substring(self._normalized(texts), SPACE_MARK, " "))
         starts = self._word_starts(data, offsets)
         words = binary_array(starts, data).view(pa.string()).dictionary_encode()
         ids = self._encode_words(words.dictionary).take(words.indices)
-        return list_array(ids.offsets.to_numpy()[np.searchsorted(starts, offsets)], ids.values)
+        offsets = ids.offsets.to_numpy()[np.searchsorted(starts, offsets)]
+        if self._has_bytes:
+            return list_array(offsets, ids.values)
+        return self._with_unknowns_joined(ids.values.to_numpy(), offsets)
+
+    def _normalized(self, texts: pa.Array) -> pa.Array:
+        if self._rules is not None:
+            return pa.array(map(self._rules.normalize, texts.to_pylist()), pa.large_string())
+        prefixed = pc.binary_join_element_wise(self._prefix, texts, "")
+        return pc.if_else(pc.equal(texts, ""), "", prefixed)
 
     def _word_starts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Places that no piece can span, so that each distinct word is encoded only once."""
@@ -119,6 +135,10 @@ class PieceModel:
             is_space = data == _SPACE
             is_start[1:-1] = is_space[1:] & ~is_space[:-1]
         is_start[offsets] = True
+        for text in pairwise(offsets if self._fixed else []):
+            for match in self._fixed_pattern.finditer(data, *text):
+                is_start[slice(*match.span())] = False
+                is_start[match.start()] = is_start[match.end()] = True
         return np.flatnonzero(is_start)
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
@@ -130,9 +150,14 @@ class PieceModel:
         # A merge leaves its piece in the place of its left symbol, and -1 in that of its right.
         symbols = np.where(letters < 0, self._size + codes, self._letter_ids[letters])
 
-        is_long = lengths > MAX_SCANNED_SYMBOLS
-        self._merge_together(symbols, offsets[:-1][~is_long], lengths[~is_long])
-        for word in np.flatnonzero(is_long):
+        fixed = pc.index_in(words, self._fixed).fill_null(-1).to_numpy()
+        is_fixed = fixed >= 0
+        symbols[np.repeat(is_fixed, lengths)] = -1
+        symbols[offsets[:-1][is_fixed]] = self._fixed_ids[fixed[is_fixed]]
+
+        is_short = ~is_fixed & (lengths <= MAX_SCANNED_SYMBOLS)
+        self._merge_together(symbols, offsets[:-1][is_short], lengths[is_short])
+        for word in np.flatnonzero(~is_fixed & ~is_short):
             own = slice(*offsets[word : word + 2])
             symbols[own] = self._merge_by_heap(symbols[own].tolist())
 
@@ -197,6 +222,13 @@ class PieceModel:
         ids[ids >= self._size] = self._byte_ids[spelled]
         return list_array(offsets_of(widths)[offsets], ids)
 
+    def _with_unknowns_joined(self, ids: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
+        """Without byte pieces, a whole run of unknown characters becomes one id."""
+        is_known, stays = ids != self._unknown, np.ones(len(ids) + 1, dtype=bool)
+        stays[1:-1] = is_known[1:] | is_known[:-1]
+        stays[offsets] = True
+        return list_array(offsets_of(stays)[offsets], ids[stays[:-1]])
+
     def decode(self, ids: pa.ListArray) -> pa.StringArray:
         """The text of each list of ids. An id outside the vocabulary is an ``IndexError``."""
         flat, offsets = ids.flatten(), offsets_of(list_lengths(ids))
@@ -213,10 +245,19 @@ class PieceModel:
                 own = own[self._kinds[own] != CONTROL]
             else:
                 text = _as_text(spelled)
-            has_prefix = len(own) and self._kinds[own[0]] == NORMAL
-            texts.append(text.removeprefix(self._prefix) if has_prefix else text)
+            texts.append(self._without_prefix(text, own))
         return pa.array(texts, pa.string())
 
+    def _without_prefix(self, text: str, ids: np.ndarray) -> str:
+        """Drop the first piece's space; in a model that squeezes, go on while nothing is left."""
+        for number in ids if self._prefix or self._squeezes else []:
+            if self._kinds[number] not in (NORMAL, USER_DEFINED):
+                break
+            text = text.removeprefix(" ")
+            if not (self._squeezes and self._surfaces[number].as_py() == b" "):
+                break
+        return text
+
 
 def _as_text(data: bytes) -> str:
     """UTF-8 with one U+FFFD for every byte that belongs to no character."""

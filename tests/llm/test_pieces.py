@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 from pathlib import Path
 from unittest import mock
 
@@ -9,7 +10,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from tallyworks.llm.piece_model import PieceModel
 from tallyworks.llm.pieces import DEFAULT_MODEL_NAME, decode_pieces, encode_pieces
@@ -60,6 +61,70 @@ def test_any_ids_are_decoded_as_by_the_library(spark, library):
         assert row["decoded"] == (library.decode(known) if known else "")
 
 
+# Variants of the model, made up for the test. A field that is appended overrides an earlier one.
+USER_PIECES = ["<turn>", "<turn>>", "\n\n", "▁a▁t", "ﬁx", "t-", "=" * 60]
+
+
+def with_user_pieces(model_file: bytes) -> bytes:
+    pieces = [b"\x0a%c%b\x18\x04" % (len(piece), piece) for piece in map(str.encode, USER_PIECES)]
+    return model_file + b"".join(b"\x0a%c%b" % (len(piece), piece) for piece in pieces)
+
+
+def without_bytes(model_file: bytes) -> bytes:
+    byte_piece = rb"(?s)\x0a\x0f\x0a\x06<0x..>\x15....\x18\x06"
+    return re.sub(byte_piece, b"", model_file) + b"\x12\x03\x98\x02\x00"
+
+
+def without_prefix(model_file: bytes) -> bytes:
+    return model_file + b"\x1a\x02\x18\x00"
+
+
+def squeezing_spaces(model_file: bytes) -> bytes:
+    return model_file + b"\x1a\x02\x20\x01"
+
+
+def with_unicode_rules(model_file: bytes) -> bytes:
+    rules = SentencePieceNormalizer(
+        rule_name="nmt_nfkc", add_dummy_prefix=True, escape_whitespaces=True
+    )
+    return model_file + rules.serialized_model_proto()
+
+
+def with_every_change(model_file: bytes) -> bytes:
+    return squeezing_spaces(with_unicode_rules(with_user_pieces(without_bytes(model_file))))
+
+
+@pytest.mark.parametrize(
+    "vary",
+    [
+        with_user_pieces,
+        without_bytes,
+        without_prefix,
+        squeezing_spaces,
+        with_unicode_rules,
+        with_every_change,
+    ],
+)
+def test_other_kinds_of_model_work_as_in_the_library(model_file, vary):
+    varied, chance = vary(model_file), random.Random(5)
+    model, library = PieceModel(varied), SentencePieceProcessor(model_proto=varied)
+    parts = [*USER_PIECES, *"  ▁at->\n\tﬁＡ①\U000e0041ꙮ\u200b", "e\u0301", "the"]
+    texts = ["".join(chance.choices(parts, k=chance.randint(0, 9))) for _ in range(3000)]
+    assert model.encode(pa.array(texts)).to_pylist() == library.encode(texts)
+    assert model.encode(pa.array([""])).to_pylist() == [[]]
+
+    choices = [*range(300), *[0, 1, *library.piece_to_id(["▁", "▁", "▁▁", *USER_PIECES])] * 30]
+    rows = [chance.choices(choices, k=chance.randint(1, 6)) for _ in range(3000)]
+    assert model.decode(pa.array(rows)).to_pylist() == library.decode(rows)
+
+
+def test_a_model_with_rules_reaches_the_tasks(spark, model_file, tmp_path):
+    path = tmp_path / "varied.model"
+    path.write_bytes(with_every_change(model_file))
+    encoded = encode_pieces(frame(spark, [(-5, "  Ａ   ﬁne<turn> "), *odd_docs()]), str(path))
+    assert {row["doc_id"]: row["decoded"] for row in records(encoded)}[-5] == "A fine<turn>"
+
+
 def test_a_difference_from_the_library_fails_the_job(spark, model_file):
     # A model corrupted for the test: one piece is spelled differently.
     corrupted = PieceModel(model_file.replace("▁the".encode(), "▁thq".encode()))
