@@ -5,6 +5,7 @@ A file that is one gzip stream can only be read from its start, by one task. Aft
 """
 
 import datetime
+import re
 from collections.abc import Iterator
 from functools import partial
 from itertools import groupby
@@ -32,6 +33,8 @@ _INDEX = (
 )
 _CONTENT = "fields map<string, string>, http_header string, payload binary"
 _CRLF = "\r\n"
+# Some servers end the lines of their headers with a bare line feed.
+_HTTP_HEADER_END = re.compile(rb"\n\r?\n")
 
 
 def page_records(
@@ -151,7 +154,8 @@ def _fetch(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
 
 
 def _content(fields: dict[str, str], block: bytes) -> dict:
-    if not fields.get("content-type", "").startswith("application/http"):
+    if not fields.get("content-type", "").lower().startswith("application/http"):
         return {"fields": fields, "payload": block}
-    header, _, payload = block.partition(RECORD_END)
-    return {"fields": fields, "http_header": header.decode("latin-1"), "payload": payload}
+    header, *payload = _HTTP_HEADER_END.split(block, maxsplit=1)
+    http_header = header.decode("latin-1").removesuffix("\r")
+    return {"fields": fields, "http_header": http_header, "payload": b"".join(payload)}

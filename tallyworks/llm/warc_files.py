@@ -7,7 +7,7 @@ import json
 import re
 import zlib
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from typing import BinaryIO
 from urllib.parse import quote
 from uuid import uuid4
@@ -21,6 +21,8 @@ RECORD_END = 2 * LINE_END
 
 _GZIP_FORMAT = 16 + zlib.MAX_WBITS
 _CHUNK_BYTES = 1 << 20
+# A longer header has lost its end, and reading on would take the rest of the file into memory.
+MAX_HEADER_BYTES = 64 << 20
 
 
 class DamagedArchive(ValueError):
@@ -51,7 +53,7 @@ def normalize_file(source: str, target_folder: str, level: int) -> dict:
                     "length": len(member),
                     "record_type": fields.get("warc-type"),
                     "record_id": fields.get("warc-record-id"),
-                    "url": fields.get("warc-target-uri"),
+                    "url": _bare_uri(fields.get("warc-target-uri")),
                 }
                 archive.write(member)
                 index.write(json.dumps(entry).encode() + b"\n")
@@ -85,7 +87,7 @@ class _Seekable(io.RawIOBase):
 def _members(stream: BinaryIO, level: int) -> Iterator[tuple[dict[str, str], bytes]]:
     while header := _read_header(stream):
         fields = _fields(header)
-        if not fields.get("content-length", "").isdecimal():
+        if not re.fullmatch("[0-9]{1,20}", fields.get("content-length", "")):
             raise DamagedArchive("a record has no length")
         deflater = zlib.compressobj(level, wbits=_GZIP_FORMAT)
         parts, missing = [deflater.compress(header)], int(fields["content-length"])
@@ -104,17 +106,26 @@ def _read_header(stream: BinaryIO) -> bytes:
         pass
     if line and not line.startswith(b"WARC/"):
         raise DamagedArchive("a record does not begin with a WARC version")
-    lines = [line]
+    lines, size = [line], len(line)
     while line and not (len(lines) > 1 and lines[-2].endswith(b"\n") and line in (LINE_END, b"\n")):
         if not (line := stream.readline(_CHUNK_BYTES)):
             raise DamagedArchive("the last header is cut short")
+        if (size := size + len(line)) > MAX_HEADER_BYTES:
+            raise DamagedArchive("a header does not end")
         lines.append(line)
     return b"".join(lines)
 
 
 def _fields(header: bytes) -> dict[str, str]:
-    pairs = (line.partition(":") for line in header.decode(errors="replace").split("\n")[1:])
-    return {name.strip().lower(): value.strip(" \t\r") for name, colon, value in pairs if colon}
+    """A header's values by lower-case name. An indented line continues the one before."""
+    unfolded = re.sub(r"\n[ \t]+", " ", header.decode(errors="replace").replace("\r\n", "\n"))
+    pairs = (line.partition(":") for line in unfolded.split("\n")[1:])
+    return {name.strip().lower(): value.strip(" \t") for name, colon, value in pairs if colon}
+
+
+def _bare_uri(uri: str | None) -> str | None:
+    """Version 1.0 of the standard puts addresses in angle brackets, which some crawlers follow."""
+    return uri[1:-1] if uri and uri.startswith("<") and uri.endswith(">") else uri
 
 
 def _locate(uri: str) -> tuple[FileSystem, str]:
@@ -128,6 +139,12 @@ def _published(uri: str) -> Iterator[BinaryIO]:
     system, path = _locate(uri)
     folder, _, name = path.rpartition("/")
     draft = f"{folder}/.{name}.{uuid4().hex}.draft"
-    with system.open_output_stream(draft, compression=None, buffer_size=_CHUNK_BYTES) as stream:
-        yield stream
+    stream = system.open_output_stream(draft, compression=None, buffer_size=_CHUNK_BYTES)
+    try:
+        with stream:
+            yield stream
+    except BaseException:
+        with suppress(OSError):
+            system.delete_file(draft)
+        raise
     system.move(draft, path)

@@ -4,11 +4,13 @@ import gzip
 import json
 import zlib
 from collections import Counter
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyworks.llm.warc import normalize_archives, page_records, read_archives, write_archives
+from tallyworks.llm.warc_files import MAX_HEADER_BYTES, normalize_file
 from tallyworks.session import session_settings
 from tallyworks.sources.tables import small_table
 from tests.llm.corpus import prose, records
@@ -90,6 +92,7 @@ def test_damage_is_reported_and_the_records_before_it_are_kept(spark, tmp_path):
         "short-stream.gz": (gzip.compress(2 * record)[:-4], 2, True),
         "other-text.gz": (gzip.compress(record + b"hello"), 1, True),
         "plain.gz": (record, 0, True),
+        "absurd-length.gz": (gzip.compress(record.replace(b"3", b"3" * 5000)), 0, True),
     }
     (tmp_path / "in").mkdir()
     for name, (content, _, _) in files.items():
@@ -101,6 +104,35 @@ def test_damage_is_reported_and_the_records_before_it_are_kept(spark, tmp_path):
     assert [row["payload"] for row in found] == [b"abc"] * 8
 
 
+def test_the_habits_of_other_crawlers_are_understood(spark, tmp_path):
+    block = b"HTTP/1.0 200 OK\nServer: old\n\nfirst\r\n\r\nsecond"
+    header = (
+        b"WARC/1.0\r\nWARC-Type: response\r\nWARC-Target-URI: <http://example.com/>\r\n"
+        b"Content-Type: Application/HTTP;\r\n\tmsgtype=response\r\nContent-Length:\r\n %d\r\n\r\n"
+    )
+    (tmp_path / "old.gz").write_bytes(gzip.compress(header % len(block) + block))
+    normalize_archives(spark, str(tmp_path / "old.gz"), str(tmp_path / "out"))
+    (row,) = records(read_archives(spark, str(tmp_path / "out")))
+    assert (row["url"], row["payload"]) == ("http://example.com/", b"first\r\n\r\nsecond")
+    assert row["fields"]["content-type"] == "Application/HTTP; msgtype=response"
+
+
+def test_a_header_without_an_end_is_given_up(tmp_path):
+    line = b"x" * 1023 + b"\n"
+    source = tmp_path / "endless.gz"
+    source.write_bytes(gzip.compress(b"WARC/1.1\r\n" + line * (MAX_HEADER_BYTES // 1000), 1))
+    assert normalize_file(source.as_uri(), tmp_path.as_uri(), 1)["error"] == "a header does not end"
+
+
+def test_a_failed_task_leaves_no_file_behind(tmp_path):
+    source = tmp_path / "source.gz"
+    source.write_bytes(gzip.compress(b""))
+    with mock.patch("tallyworks.llm.warc_files._members", side_effect=TimeoutError):
+        with pytest.raises(TimeoutError):
+            normalize_file(source.as_uri(), tmp_path.as_uri(), 1)
+    assert list(tmp_path.iterdir()) == [source]
+
+
 def test_no_pages_give_no_records(spark, tmp_path):
     archive(spark, [], tmp_path)
     assert read_archives(spark, str(tmp_path / "by récord")).count() == 0
