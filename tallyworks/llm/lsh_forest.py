@@ -50,20 +50,28 @@ def neighbour_pairs(members: DataFrame, similarity: Similarity, leaf_sets: int)
     return map_groups(sliced, "slice", partial(_neighbours, similarity, leaf_sets), PAIRS)
 
 
+def rival_components(members: DataFrame) -> DataFrame:
+    """``root`` and ``component`` wherever several components of a region each overfill a block."""
+    sizes = members.groupBy("root", "component").count()
+    large = sizes.where(F.col("count") > BLOCK_SETS).drop("count")
+    return large.join(large.groupBy("root").count().where(F.col("count") > 1), "root", "left_semi")
+
+
 def remaining_pairs(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Every candidate that shares a ``root`` but not yet a ``component``.
 
     A region's largest component is never compared with itself, so a group of near copies costs
-    nothing once it is connected. The other members are held against the region block by block.
+    nothing once it is connected. A member that ``is_apart`` has no link with that component, nor
+    with such a member of another. The other members are held against the region block by block.
     """
-    largest = F.max(F.struct("count", "component"))
+    largest = F.max(F.struct("count", "component", "open"))
     undecided = (
         members.groupBy("root", "component")
-        .count()
+        .agg(F.count("*").alias("count"), F.count_if(~F.col("is_apart")).alias("open"))
         .groupBy("root")
         .agg(
             largest["component"].alias("largest"),
-            F.ceil((F.sum("count") - largest["count"]) / BLOCK_SETS).alias("row"),
+            F.ceil((F.sum("open") - largest["open"]) / BLOCK_SETS).alias("row"),
             F.ceil(F.sum("count") / BLOCK_SETS).alias("column"),
         )
         .where(F.col("row") > 0)
@@ -76,7 +84,7 @@ def remaining_pairs(members: DataFrame, similarity: Similarity) -> DataFrame:
         blocks = rows.groupBy("root", block, other).agg(sets.alias(f"{own}_sets"))
         return blocks.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
 
-    outsiders = in_tiles(members.where(F.col("component") != F.col("largest")), "row", "column")
+    outsiders = in_tiles(members.where("component != largest AND NOT is_apart"), "row", "column")
     tiles = outsiders.join(in_tiles(members, "column", "row"), ["root", "row", "column"])
     dealt = tiles.select("row_sets", "column_sets").repartition(shuffle_width(tiles.sparkSession))
     return map_shards(dealt, partial(_across_components, similarity), PAIRS, 16 * BLOCK_SETS)

@@ -4,13 +4,14 @@
 2. An LSH forest proposes neighbours. A few for each node are confirmed on the full sets, which
    connects nearly every group at a cost in proportion to its size.
 3. What could still join two groups is confirmed too: the other proposals, and in the regions that
-   were too full for a leaf, all candidates across groups. No link is lost to a cap.
+   were too full for a leaf, all candidates across groups. Counts of shingles first clear the
+   members that cannot have such a link, so none is lost to a cap.
 """
 
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.llm.documents import (
@@ -24,7 +25,15 @@ from tallyworks.llm.documents import (
     with_texts,
 )
 from tallyworks.llm.fingerprints import repeated_ranges
-from tallyworks.llm.lsh_forest import PAIRS, SLICE_SETS, neighbour_pairs, regions, remaining_pairs
+from tallyworks.llm.group_overlap import shared_with_other_groups
+from tallyworks.llm.lsh_forest import (
+    PAIRS,
+    SLICE_SETS,
+    neighbour_pairs,
+    regions,
+    remaining_pairs,
+    rival_components,
+)
 from tallyworks.llm.minhash import SKETCH, Similarity
 from tallyworks.llm.shards import Columns, annotate, map_shards
 from tallyworks.llm.words import WORDS_PER_BYTE
@@ -125,6 +134,7 @@ def _components(
     if not crowded.isEmpty():
         viable = _mostly_shared(crowded, involved, texts, similarity)
         crowds = stored(_with_component(viable, components, "node"), "crowded")
+        crowds = _with_rivals_parted(crowds, texts, similarity)
         proposed = proposed.union(remaining_pairs(crowds, similarity))
     labelled = _with_component(proposed, components, "node").withColumnRenamed("component", "own")
     across = _with_component(labelled, components, "neighbour").where("own != component")
@@ -144,9 +154,32 @@ def _mostly_shared(
     repeats = repeated_ranges(their_texts, similarity.shingles, WORDS_PER_BYTE)
     in_ranges = F.aggregate("ranges", F.lit(0), lambda total, run: total + run.end - run.start)
     sharing = sets.join(repeats.select(*KEY, in_ranges.cast("long").alias("shared")), KEY)
+    viable = members.join(sharing, "node").where(_could_link(similarity))
+    return viable.select("root", "node", "size", "parity", "smallest")
+
+
+def _with_rivals_parted(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Add ``is_apart``: in one of a region's large components, and too unlike all the others.
+
+    Two much copied versions of a page meet in many regions. Counting what each copy shares with the
+    other version takes linear time, and spares holding every copy of one against all of the other.
+    """
+    rivals = stored(rival_components(members), "rivals")
+    if rivals.isEmpty():
+        return members.withColumn("is_apart", F.lit(False))
+    place = F.concat_ws(" ", "root", "component").alias("place")
+    contested = join_lookup(members.select("*", place), rivals.select(place), "place")
+    their_texts = texts.join(contested.select("node", "component").distinct(), "node")
+    sharing = shared_with_other_groups(stored(their_texts, "rival-texts"), similarity)
+    apart = contested.join(sharing, "node").where(~_could_link(similarity))
+    apart = apart.select("root", "node", F.lit(True).alias("is_apart"))
+    return stored(members.join(apart, ["root", "node"], "left").fillna(False), "parted")
+
+
+def _could_link(similarity: Similarity) -> Column:
+    """Whether ``shared`` of a set's ``size`` shingles suffice, given its region's ``smallest``."""
     least_union = F.col("size") + F.greatest("smallest", "shared") - F.col("shared")
-    could_link = 100 * F.col("shared") >= similarity.min_percent * least_union
-    return members.join(sharing, "node").where(could_link).select("root", "node", "size", "parity")
+    return 100 * F.col("shared") >= similarity.min_percent * least_union
 
 
 def _with_component(rows: DataFrame, components: DataFrame, end: str) -> DataFrame:

@@ -3,14 +3,18 @@
 import random
 from collections import Counter
 from itertools import combinations
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from tallyworks.llm import lsh_forest
+from tallyworks.llm.group_overlap import shared_with_other_groups
 from tallyworks.llm.minhash import Similarity
 from tallyworks.llm.near_dedup import drop_near_duplicates, group_near_duplicates
 from tallyworks.session import session_settings
+from tallyworks.sources.tables import small_table
 from tests.llm.corpus import frame, odd_docs, prose, records, words_of
 from tests.support import NO_BROADCASTS, rows_of
 
@@ -65,6 +69,45 @@ def test_groups_match_a_comparison_of_all_pairs(spark, similarity, leaf_sets, se
     assert Counter(found) == expected
 
 
+def test_shingles_in_other_groups_are_counted_as_by_sets(spark):
+    rows = [(node, node % 3, text or "") for node, (_, text) in enumerate(families()[-120:])]
+    sets = [shingle_set(text, 3) for *_, text in rows]
+    of_others = [set().union(*(sets[n] for n, own, _ in rows if own != c)) for c in range(3)]
+    texts = small_table(spark, rows, "node long, component long, text string")
+    found = rows_of(shared_with_other_groups(texts, Similarity(3, 85), block_bytes=2000))
+    assert sorted(found) == [(node, len(sets[node] & of_others[own])) for node, own, _ in rows]
+
+
+@pytest.mark.parametrize("is_bridged", [False, True])
+def test_two_large_groups_are_compared_only_where_they_come_close(spark, is_bridged):
+    common, tails = prose(1, 170), [prose(2, 30).split(), prose(3, 30).split()]
+    texts = [" ".join([common, *tails[n % 2], f"copy{n}"]) for n in range(700)]
+    if is_bridged:
+        texts += [" ".join([common, *tail[:10]]) for tail in tails]
+    compared = set()
+
+    def without_the_bridge(members, *settings):
+        """Withhold the bridge from the proposals, so that only the exact search can find it."""
+        ends = [row.node for row in members.where("size < 190").select("node").collect()]
+        pairs = lsh_forest.neighbour_pairs(members, *settings)
+        return pairs.where(~(pairs.node.isin(ends) | pairs.neighbour.isin(ends)))
+
+    def watched(members, similarity):
+        compared.update(rows_of(members.where("NOT is_apart").select("root", "node")))
+        rival_roots = {root for root, _ in rows_of(lsh_forest.rival_components(members))}
+        assert rival_roots
+        compared.intersection_update({entry for entry in compared if entry[0] in rival_roots})
+        return lsh_forest.remaining_pairs(members, similarity)
+
+    with mock.patch.multiple(
+        "tallyworks.llm.near_dedup", neighbour_pairs=without_the_bridge, remaining_pairs=watched
+    ):
+        groups = group_near_duplicates(frame(spark, [*enumerate(texts)]), Similarity(3, 85))
+    expected = [(n, 0 if is_bridged else n % 2) for n in range(len(texts))]
+    assert sorted(rows_of(groups.select("doc_id", "component_id"))) == expected
+    assert len({node for _, node in compared}) == len(texts) - 700
+
+
 def test_the_bound_rules_out_most_unlinked_pairs_and_no_linked_one():
     similarity, texts = Similarity(3, 85), [text for _, text in families()[:200]]
     sketch = similarity.sketch(pa.record_batch({"text": texts}))
