@@ -9,6 +9,7 @@ from tallyworks.functions.times import SlidingWindows
 from tallyworks.operators.regression import RegressionTree
 from tallyworks.sources import feeds
 from tallyworks.sources.lines import PARQUET, TEXT, stream_lines
+from tallyworks.sources.logs import DISORDER_SECONDS
 from tallyworks.storage.store import Store
 from tallyworks.streaming import endpoints, intake, movies, orders, pricing, traffic
 from tallyworks.streaming.sink import Sink
@@ -28,6 +29,7 @@ WINDOWS = (
     number("--window", SlidingWindows.length_seconds, "length of a window in seconds"),
     number("--slide", SlidingWindows.slide_seconds, "seconds between the starts of two windows"),
 )
+DISORDER = number("--disorder", DISORDER_SECONDS, "seconds by which lines may come out of order")
 
 
 def _sink(args: Namespace) -> Sink:
@@ -79,29 +81,35 @@ def endpoint_totals(spark: SparkSession, args: Namespace) -> None:
     *WINDOWS,
     number("--min-requests", 5, "requests that a window needs for an alert"),
     number("--max-error-rate", 0.2, "share of server errors that is still tolerated"),
+    DISORDER,
 )
 def error_alerts(spark: SparkSession, args: Namespace) -> None:
     """Raise an alert for every window with too many server errors."""
-    limits = args.min_requests, args.max_error_rate
-    traffic.start_error_alerts(_log(spark, args), _sink(args), *limits, _windows(args)).wait()
+    settings = args.min_requests, args.max_error_rate, _windows(args), args.disorder
+    traffic.start_error_alerts(_log(spark, args), _sink(args), *settings).wait()
 
 
-@commands.command(*STREAM, *WINDOWS, number("--max-hits", 20, "lines allowed a host per window"))
+@commands.command(
+    *STREAM, *WINDOWS, number("--max-hits", 20, "lines allowed a host per window"), DISORDER
+)
 def host_bursts(spark: SparkSession, args: Namespace) -> None:
     """Flag hosts that send too many requests within a window."""
-    traffic.start_host_bursts(_log(spark, args), _sink(args), args.max_hits, _windows(args)).wait()
+    settings = args.max_hits, _windows(args), args.disorder
+    traffic.start_host_bursts(_log(spark, args), _sink(args), *settings).wait()
 
 
-@commands.command(*STREAM, *WINDOWS)
+@commands.command(*STREAM, *WINDOWS, DISORDER)
 def active_hosts(spark: SparkSession, args: Namespace) -> None:
     """Estimate how many different hosts are active in every window."""
-    traffic.start_active_hosts(_log(spark, args), _sink(args), _windows(args)).wait()
+    traffic.start_active_hosts(_log(spark, args), _sink(args), _windows(args), args.disorder).wait()
 
 
-@commands.command(*STREAM, number("--gap", 30, "longest pause within a visit, in minutes"))
+@commands.command(
+    *STREAM, number("--gap", 30, "longest pause within a visit, in minutes"), DISORDER
+)
 def visits(spark: SparkSession, args: Namespace) -> None:
     """Append each host's visits as they end."""
-    traffic.start_visits(_log(spark, args), _sink(args), args.gap).wait()
+    traffic.start_visits(_log(spark, args), _sink(args), args.gap, args.disorder).wait()
 
 
 @commands.command(*STREAM)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyworks.sources.lines import stream_lines
 from tallyworks.sources.tables import is_parquet, table_path
 
-# Streaming jobs expect the log in order of arrival, give or take this much.
+# Unless told otherwise, streaming jobs expect the log in order of arrival, give or take this much.
 DISORDER_SECONDS = 60
 
 
@@ -22,9 +22,9 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def in_arrival_order(lines: DataFrame) -> DataFrame:
+def in_arrival_order(lines: DataFrame, disorder_seconds: int = DISORDER_SECONDS) -> DataFrame:
     """Mark a stream of lines as ordered, which lets Spark forget what can no longer change."""
-    return lines.withWatermark("arrived_at", f"{DISORDER_SECONDS} seconds")
+    return lines.withWatermark("arrived_at", f"{disorder_seconds} seconds")
 
 
 def stream_log_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Watching the access log for failing servers, scanners, visits and the number of active hosts.
 
 These jobs go by ``arrived_at`` and expect their input in that order, give or take
-``DISORDER_SECONDS``. Windows and visits that can no longer change are forgotten.
+``disorder_seconds``. Windows and visits that can no longer change are forgotten, and the lines that
+break that order are listed in the table ``late_lines``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from tallyworks.functions.times import SlidingWindows, window_bounds
 from tallyworks.operators.columns import with_columns_once
 from tallyworks.sources.logs import DISORDER_SECONDS, in_arrival_order, stream_log_table
 from tallyworks.storage.store import DELETED
+from tallyworks.streaming.late_lines import OrderedLogSink
 from tallyworks.streaming.sink import Sink, StreamJob
 
 # Sketches of 2 ** 13 registers count hosts with a standard error of about 1.1%.
@@ -29,6 +31,7 @@ def start_error_alerts(
     min_requests: int = 5,
     max_error_rate: float = 0.2,
     windows: SlidingWindows = SlidingWindows(),
+    disorder_seconds: int = DISORDER_SECONDS,
 ) -> StreamJob:
     """Keep a table of the windows in which too many requests ended in server errors.
 
@@ -39,7 +42,7 @@ def start_error_alerts(
     answered = with_columns_once(lines, status=weblog.status(F.col("raw_line")))
     is_alert = (F.col("requests") >= min_requests) & (F.col("error_rate") > max_error_rate)
     rates = (
-        in_arrival_order(answered.where(status.isNotNull()))
+        in_arrival_order(answered.where(status.isNotNull()), disorder_seconds)
         .groupBy(windows.over("arrived_at"))
         .agg(
             F.count("*").alias("requests"),
@@ -48,47 +51,59 @@ def start_error_alerts(
         .select(*window_bounds(), "requests", "server_errors")
         .withColumn("error_rate", F.col("server_errors") / F.col("requests"))
     )
-    return sink.upsert(rates.withColumn(DELETED, ~is_alert), "error_alerts", ["window_start"])
+    output = OrderedLogSink(sink, lines, disorder_seconds)
+    return output.upsert(rates.withColumn(DELETED, ~is_alert), "error_alerts", ["window_start"])
 
 
 def start_host_bursts(
-    lines: DataFrame, sink: Sink, max_hits: int = 20, windows: SlidingWindows = SlidingWindows()
+    lines: DataFrame,
+    sink: Sink,
+    max_hits: int = 20,
+    windows: SlidingWindows = SlidingWindows(),
+    disorder_seconds: int = DISORDER_SECONDS,
 ) -> StreamJob:
     """Keep a table of the hosts with over ``max_hits`` lines in a window, as soon as they have."""
     client_error = weblog.is_client_error(weblog.status(F.col("raw_line")))
     bursts = (
-        in_arrival_order(_with_host(lines).withColumn("client_error", client_error))
+        in_arrival_order(_with_host(lines).withColumn("client_error", client_error), disorder_seconds)
         .groupBy(windows.over("arrived_at"), "host")
         .agg(F.count("*").alias("hits"), F.count_if("client_error").alias("client_errors"))
         .where(F.col("hits") > max_hits)
         .select(F.col("window.start").alias("window_start"), "host", "hits", "client_errors")
     )
-    return sink.upsert(bursts, "host_bursts", ["window_start", "host"])
+    output = OrderedLogSink(sink, lines, disorder_seconds)
+    return output.upsert(bursts, "host_bursts", ["window_start", "host"])
 
 
 def start_active_hosts(
-    lines: DataFrame, sink: Sink, windows: SlidingWindows = SlidingWindows()
+    lines: DataFrame,
+    sink: Sink,
+    windows: SlidingWindows = SlidingWindows(),
+    disorder_seconds: int = DISORDER_SECONDS,
 ) -> StreamJob:
     """Keep a table of each window's lines and estimated hosts, with one small sketch per window."""
     hosts = F.hll_sketch_estimate(F.hll_sketch_agg("host", HOST_SKETCH_BITS))
     counts = (
-        in_arrival_order(_with_host(lines))
+        in_arrival_order(_with_host(lines), disorder_seconds)
         .groupBy(windows.over("arrived_at"))
         .agg(F.count("*").alias("hits"), hosts.alias("estimated_hosts"))
         .select(*window_bounds(), "hits", "estimated_hosts")
     )
-    return sink.upsert(counts, "active_hosts", ["window_start"])
+    output = OrderedLogSink(sink, lines, disorder_seconds)
+    return output.upsert(counts, "active_hosts", ["window_start"])
 
 
-def start_visits(lines: DataFrame, sink: Sink, gap_minutes: int = 30) -> StreamJob:
+def start_visits(
+    lines: DataFrame, sink: Sink, gap_minutes: int = 30, disorder_seconds: int = DISORDER_SECONDS
+) -> StreamJob:
     """Append each visit once it has ended. A pause of more than ``gap_minutes`` starts a new one.
 
-    A visit has ended when the log is more than the gap and ``DISORDER_SECONDS`` past its last line.
+    A visit has ended when the log is more than the gap and ``disorder_seconds`` past its last line.
     """
     sized = _with_host(lines).withColumn("size", weblog.content_size(F.col("raw_line")))
     visits = (
         # Spark closes a session when the watermark reaches its end, one tick before passing it.
-        sized.withWatermark("arrived_at", f"{DISORDER_SECONDS} seconds 1 millisecond")
+        sized.withWatermark("arrived_at", f"{disorder_seconds} seconds 1 millisecond")
         .groupBy("host", F.session_window("arrived_at", f"{gap_minutes} minutes"))
         .agg(
             F.min("arrived_at").alias("started_at"),
@@ -97,7 +112,8 @@ def start_visits(lines: DataFrame, sink: Sink, gap_minutes: int = 30) -> StreamJ
             weblog.total_bytes(F.col("size")).alias("total_bytes"),
         )
     )
-    return sink.append_files(visits.drop("session_window"), "visits")
+    output = OrderedLogSink(sink, lines, disorder_seconds)
+    return output.append(visits.drop("session_window"), "visits")
 
 
 def error_rate_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import os
 import time
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -29,6 +30,7 @@ from tallyworks.streaming import (
     traffic,
     traffic_sql,
 )
+from tallyworks.streaming.late_lines import LATE_LINES
 from tallyworks.streaming.sink import Sink
 from tests.odd_tables import SALES_HEADER, arrival, log_line, write_table
 from tests.support import (
@@ -182,6 +184,26 @@ def test_an_alert_is_withdrawn_when_its_window_recovers(feeder):
     assert_rows(alerts.select("requests", "server_errors", "error_rate"), [(5, 2, 0.4)])
 
 
+@pytest.mark.parametrize("start", [traffic.start_active_hosts, traffic.start_visits])
+def test_lines_that_may_have_been_dropped_are_listed_once(spark, feeder, start):
+    feeder.add_log([(9000, log_line())])
+    feeder.drain(start)
+    feeder.add_log([(8940, log_line()), (8939, log_line()), (0, log_line()), (9001, log_line())])
+    feeder.drain(start)
+    feeder.lose_last_commit()
+    feeder.drain(start)
+    listed = Store(spark, feeder.sink.root).read(LATE_LINES)
+    assert_rows(listed.select("line_id", "file_name"), [(1, "a.log"), (2, "a.log")])
+
+
+def test_a_job_that_allows_more_disorder_counts_the_stragglers(spark, feeder):
+    for at in (9000, 9001, 0):
+        feeder.add_log([(at, log_line())])
+        job = feeder.drain(partial(traffic.start_active_hosts, disorder_seconds=9001))
+    assert_rows(job.read().agg(F.sum("hits")), [(3 * 3,)])
+    assert LATE_LINES not in Store(spark, feeder.sink.root)
+
+
 def test_ended_visits_are_forgotten(feeder):
     feeder.add_log([(0, log_line(f"host{n}.example")) for n in range(5)] + [(2000, log_line())])
     job = feeder.drain(traffic.start_visits)
