@@ -5,13 +5,13 @@ with the rows, so a job that dies halfway has taken nothing and can simply be ru
 known by its path, and is not expected to change after it was delivered.
 """
 
-import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.operators.joins import join_lookup
 from tallyworks.sources.feeds import Feed
 from tallyworks.sources.tables import is_parquet
 from tallyworks.storage.scratch import materialize
@@ -72,7 +72,11 @@ class Delivery:
 
 
 def new_delivery(store: Store, feed: Feed, path: str) -> Delivery:
-    """What is new to ``store`` under ``path``. Text files taken earlier are not opened again."""
+    """What is new to ``store`` under ``path``.
+
+    Text files are opened only if they are as recent as the oldest new one, so a run costs about
+    what has been delivered since the last. The names of the files stay in tables.
+    """
     spark = store.spark
 
     def not_taken(offered: DataFrame) -> DataFrame:
@@ -84,13 +88,10 @@ def new_delivery(store: Store, feed: Feed, path: str) -> Delivery:
         lines = not_taken(feed.lines(spark, path))
         return Delivery(store, lines.select("file_name").distinct(), lines)
 
-    listing = spark.read.format("binaryFile").load(path)
-    files = not_taken(listing.select(F.col("path").alias("file_name")))
-    # Only names are fetched: no more than Spark itself holds to plan a scan of the same folder.
-    paths = [_escape_glob(row.file_name) for row in files.collect()]
-    lines = feed.text_lines(spark, paths) if paths else feed.lines(spark, path).limit(0)
-    return Delivery(store, files, lines)
-
-
-def _escape_glob(path: str) -> str:
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+    written_at = F.unix_micros("_metadata.file_modification_time")
+    listing = spark.read.load(path, "binaryFile").select("path", "_metadata.file_path", written_at)
+    files = materialize(not_taken(listing.toDF("file_name", "uri", "written_at")), "new-files")
+    oldest = F.lit(files.agg(F.min("written_at")).first()[0])
+    recent = feed.text_lines(spark.read.text(path).where(written_at >= oldest))
+    lines = join_lookup(recent, files.select(F.col("uri").alias("file_name")), "file_name")
+    return Delivery(store, files.select("file_name"), lines.select(recent.columns))

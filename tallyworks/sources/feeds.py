@@ -65,7 +65,7 @@ class Feed:
         if (store := Store(spark, path)).version:
             return store.read(self.name)
         if not is_parquet(spark, path):
-            return self.records(self.text_lines(spark, [path]))
+            return self.records(self.text_lines(spark.read.text(path)))
         table = spark.read.parquet(path)
         if holds_lines(table):
             return self.records(table_lines(table, path, self.encoding))
@@ -113,9 +113,9 @@ class Feed:
         """The feed's delivered lines, decoded but not parsed."""
         return read_lines(spark, path, self.encoding, bool(self.header))
 
-    def text_lines(self, spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-        """The same for the given text files."""
-        return text_lines(spark, paths, self.encoding, bool(self.header))
+    def text_lines(self, scan: DataFrame) -> DataFrame:
+        """The same for a ``scan`` of text files."""
+        return text_lines(scan, self.encoding, bool(self.header))
 
     def records(self, lines: DataFrame) -> DataFrame:
         """:meth:`parse` for the lines that hold data, which blank lines and headers do not.

@@ -11,8 +11,6 @@ Both are read into the same columns, so each feed has one parser:
 ``raw_line``    the decoded text, without the line feed
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +29,7 @@ def read_lines(
     """The lines of a file, a folder, a glob or a Parquet table of lines."""
     if is_parquet(spark, path):
         return table_lines(spark.read.parquet(path), path, encoding)
-    return text_lines(spark, [path], encoding, find_first)
+    return text_lines(spark.read.text(path), encoding, find_first)
 
 
 def holds_lines(table: DataFrame) -> bool:
@@ -52,14 +50,12 @@ def table_lines(table: DataFrame, path: str, encoding: str = UTF_8) -> DataFrame
     )
 
 
-def text_lines(
-    spark: SparkSession, paths: Sequence[str], encoding: str = UTF_8, find_first: bool = True
-) -> DataFrame:
-    """The lines of text files, which are read in many splits and never shuffled.
+def text_lines(scan: DataFrame, encoding: str = UTF_8, find_first: bool = True) -> DataFrame:
+    """The lines of a ``scan`` of text files, which are read in many splits and never shuffled.
 
     With ``find_first``, an earlier pass reduces each file's first split to its lowest ``line_id``.
     """
-    lines = spark.read.text(list(paths)).select(
+    lines = scan.select(
         F.monotonically_increasing_id().alias("line_id"),
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),

@@ -4,6 +4,8 @@ All records are made up.
 """
 
 import datetime
+import gzip
+import os
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -91,6 +93,22 @@ def test_a_table_of_lines_is_loaded_once_and_feeds_other_jobs(spark, odd_dir, ou
     assert_rows(RATINGS.read(spark, loads.load_ratings(spark, lines, output).root), once)
 
 
+def test_old_files_stay_shut_and_a_backdated_new_one_is_found(spark, inbox, output):
+    def put(name, content, day):
+        (inbox / name).write_bytes(content)
+        os.utime(inbox / name, (0, day * 86_400))
+
+    inbox.mkdir()
+    put("old.gz", gzip.compress(b"1,1,1\n"), day=1)
+    put("recent", b"2,2,2\n", day=3)
+    loads.load_orders(spark, str(inbox), output)
+    # Corrupted for the test: opening this file again would fail the job.
+    put("old.gz", b"no longer gzip", day=1)
+    put("moved in [100%]", b"3,3,3\n", day=2)
+    orders = loads.load_orders(spark, str(inbox), output).read("orders")
+    assert_rows(orders.select("cust_id"), [(1,), (2,), (3,)])
+
+
 def test_sales_are_loaded_once(spark, inbox, output):
     folder = deliver(inbox, "sales.csv", [SALES_HEADER, "1,2,3,4,5,6,7,8", "2,2,3,4,3.5,6,7,8"])
     store = run_after_a_crash_and_twice(loads.load_sales, spark, folder, output)
