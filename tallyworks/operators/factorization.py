@@ -3,14 +3,16 @@
 Users are hashed into blocks, and ratings stay with their users. A movie's normal equations are sums
 over its raters, so each block sends one partial sum for each of its movies, and the solved vector
 comes back to the blocks that sent one. A movie that everyone rates thus costs one message per
-block, and the result is that of solving every vector in one place.
+block, and the result is that of solving every vector in one place. Several models can be fitted in
+the same passes, with their numbers side by side in each message.
 """
 
 import math
 import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -107,36 +109,49 @@ class TrainingSet:
         Users begin with their ``factors`` in ``start_users``, or else with a random vector that
         depends only on their id and the seed.
         """
-        if settings.iterations < 1:
-            raise ValueError("at least one iteration is needed")
+        return self.fit_together([settings], start_users)[0]
+
+    def fit_together(
+        self, models: Sequence[FitSettings], start_users: DataFrame | None = None
+    ) -> list[RatingModel]:
+        """:meth:`fit` for ``models`` of equally many iterations, in the stages that one takes."""
+        iterations = models[0].iterations
+        if iterations < 1 or any(settings.iterations != iterations for settings in models):
+            raise ValueError("at least one iteration is needed, and equally many for all models")
         if start_users is None:
             no_factors = F.array().cast("array<float>").alias("factors")
             start_users = self._cells.select(USER, no_factors).limit(0)
         by_user = self._grouped(self._cells, USER)
         known = self._grouped(start_users.select(USER, "factors"), USER)
         movie_blocks = math.ceil(self._blocks / USER_BLOCKS_PER_MOVIE_BLOCK)
-        for done in range(1, settings.iterations + 1):
-            send = _sum_sender(settings, movie_blocks, is_first=done == 1)
+        for done in range(1, iterations + 1):
+            send = _sum_sender(models, movie_blocks, is_first=done == 1)
             sums = by_user.cogroup(known).applyInArrow(send, _MESSAGE)
-            solved = self._grouped(sums).applyInArrow(_movie_solver(settings), _MESSAGE)
-            if done % ITERATIONS_PER_PLAN == 0 or done == settings.iterations:
+            solved = self._grouped(sums).applyInArrow(_movie_solver(models), _MESSAGE)
+            if done % ITERATIONS_PER_PLAN == 0 or done == iterations:
                 solved = materialize(solved, "movie-vectors")
             known = self._grouped(solved)
 
         movies = solved.groupBy("sender").applyInArrow(_movie_factors, _factor_schema(MOVIE))
-        sides = self._solved_users(solved, settings), movies
+        sides = self._solved_users(solved, models), movies
         writes = [partial(materialize, side, "factors") for side in sides]
-        return RatingModel(*run_together(movies.sparkSession, writes), settings)
+        sides = run_together(movies.sparkSession, writes)
+
+        def model(settings: FitSettings, columns: slice) -> RatingModel:
+            own = F.slice("factors", columns.start + 1, settings.rank)
+            return RatingModel(*(side.withColumn("factors", own) for side in sides), settings)
+
+        return list(map(model, models, _factor_columns(models)))
 
     def solve_users(self, movies: DataFrame, settings: FitSettings) -> DataFrame:
         """Each user's best vector, given stored ``movies`` with factors for all rated ones."""
         wanted = self._cells.select(self._block_of(USER).alias("block"), MOVIE).distinct()
         vectors = self._grouped(join_lookup(wanted, movies, MOVIE))
-        return self._solved_users(vectors.applyInArrow(_as_message, _MESSAGE), settings)
+        return self._solved_users(vectors.applyInArrow(_as_message, _MESSAGE), [settings])
 
-    def _solved_users(self, movie_vectors: DataFrame, settings: FitSettings) -> DataFrame:
+    def _solved_users(self, movie_vectors: DataFrame, models: Sequence[FitSettings]) -> DataFrame:
         both = self._grouped(self._cells, USER).cogroup(self._grouped(movie_vectors))
-        return both.applyInArrow(_user_solver(settings), _factor_schema(USER))
+        return both.applyInArrow(_user_solver(models), _factor_schema(USER))
 
     def _block_of(self, key: str) -> Column:
         return F.pmod(F.xxhash64(F.col(key).cast("long")), F.lit(self._blocks)).cast("int")
@@ -152,6 +167,15 @@ def _factor_schema(key: str) -> str:
     return f"{key} bigint, rating_count bigint, factors array<float>"
 
 
+def _factor_columns(models: Sequence[FitSettings]) -> list[slice]:
+    """Where each model's factors lie in a vector that holds those of all."""
+    return _side_by_side([settings.rank for settings in models])
+
+
+def _side_by_side(widths: list[int]) -> list[slice]:
+    return [slice(end - width, end) for width, end in zip(widths, accumulate(widths))]
+
+
 class _Block:
     """One block's ratings as a sparse matrix of its users by its movies."""
 
@@ -162,58 +186,65 @@ class _Block:
             self.ids[key], self._index[key] = encoded.dictionary, encoded.indices.to_numpy()
         self._counts, self._totals = cells["count"].to_numpy(), cells["total"].to_numpy()
 
-    def equations(self, key: str, others: np.ndarray) -> np.ndarray:
-        """For each id of one side: its rating count, right-hand side, and the matrix's triangle."""
+    def equations(
+        self, key: str, others: np.ndarray, models: Sequence[FitSettings]
+    ) -> Iterator[np.ndarray]:
+        """Model by model, each id's rating count, right-hand side, and the matrix's triangle."""
         order = np.argsort(self._index[key])
         starts = np.flatnonzero(np.diff(self._index[key][order], prepend=-1))
-        factors = others.T.take(self._index[USER if key == MOVIE else MOVIE][order], axis=1)
+        partners = self._index[USER if key == MOVIE else MOVIE][order]
         counts, totals = self._counts[order], self._totals[order]
-        sums = [np.add.reduceat(counts, starts), np.add.reduceat(factors * totals, starts, axis=1)]
-        for row, factor in enumerate(factors):
-            sums.append(np.add.reduceat(factor * counts * factors[row:], starts, axis=1))
-        return np.vstack(sums).T
-
-    def solve_users(self, messages: pa.Table, settings: FitSettings) -> np.ndarray:
+        by_id = partial(np.add.reduceat, indices=starts, axis=-1)
+        for columns in _factor_columns(models):
+            factors = others.T[columns].take(partners, axis=1)
+            sums = [by_id(counts), by_id(factors * totals)]
+            sums += (by_id(factor * counts * factors[row:]) for row, factor in enumerate(factors))
+            yield np.vstack(sums).T
+
+    def solve_users(self, messages: pa.Table, models: Sequence[FitSettings]) -> np.ndarray:
         """Each user's rating count and best vector, given the movies' vectors."""
         ids, movies = _unpacked(messages)
         in_own_order = movies[pc.index_in(self.ids[MOVIE], pa.array(ids)).to_numpy(), 1:]
-        return _solve(self.equations(USER, in_own_order), settings)
+        return _solve_each(self.equations(USER, in_own_order, models), models)
 
-    def start_users(self, given: pa.Table, settings: FitSettings) -> np.ndarray:
+    def start_users(self, given: pa.Table, models: Sequence[FitSettings]) -> np.ndarray:
         """Each user's ``given`` vector, or a random one."""
-        users = _random_vectors(self.ids[USER].to_numpy(), settings)
+        users = np.hstack([_random_vectors(self.ids[USER].to_numpy(), each) for each in models])
         places = pc.index_in(given[USER], self.ids[USER]).fill_null(-1).to_numpy()
-        vectors = pc.list_flatten(given["factors"]).to_numpy().reshape(-1, settings.rank)
+        vectors = pc.list_flatten(given["factors"]).to_numpy().reshape(-1, users.shape[1])
         users[places[places >= 0]] = vectors[places >= 0]
         return users
 
 
-def _sum_sender(settings: FitSettings, blocks: int, is_first: bool) -> Callable:
+def _sum_sender(models: Sequence[FitSettings], blocks: int, is_first: bool) -> Callable:
     def send_sums(cells: pa.Table, known: pa.Table) -> pa.Table:
         """Work out a block's users, and address their share of each movie's equations."""
         if not cells:
             return pa.table({})
         block = _Block(cells)
         if is_first:
-            users = block.start_users(known, settings)
+            users = block.start_users(known, models)
         else:
-            users = block.solve_users(known, settings)[:, 1:]
+            users = block.solve_users(known, models)[:, 1:]
         ids = block.ids[MOVIE].to_numpy()
         receivers = (_scrambled(ids.view(np.uint64)) % np.uint64(blocks)).astype(np.int32)
-        return pa.table(_packed(receivers, block.number, ids, block.equations(MOVIE, users)))
+        sums = np.hstack([*block.equations(MOVIE, users, models)])
+        return pa.table(_packed(receivers, block.number, ids, sums))
 
     return send_sums
 
 
-def _user_solver(settings: FitSettings) -> Callable:
+def _user_solver(models: Sequence[FitSettings]) -> Callable:
     def solve_users(cells: pa.Table, movies: pa.Table) -> pa.Table:
         block = _Block(cells)
-        return _factor_table(USER, block.ids[USER], block.solve_users(movies, settings))
+        return _factor_table(USER, block.ids[USER], block.solve_users(movies, models))
 
     return solve_users
 
 
-def _movie_solver(settings: FitSettings) -> Callable:
+def _movie_solver(models: Sequence[FitSettings]) -> Callable:
+    equation_columns = _side_by_side([math.comb(settings.rank + 2, 2) for settings in models])
+
     def solve_movies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Add up the messages as they come, and answer each with its movies' counts and vectors."""
         known, sums, asked, senders = np.zeros(0, np.int64), None, [], []
@@ -227,12 +258,18 @@ def _movie_solver(settings: FitSettings) -> Callable:
             known, starts = np.unique(ids[order], return_index=True)
             sums = np.add.reduceat(parts[order], starts)
         ids, own = np.concatenate(asked), batch["block"][0].as_py()
-        vectors = _solve(sums, settings)[np.searchsorted(known, ids)]
-        yield _packed(np.concatenate(senders), own, ids, vectors)
+        vectors = _solve_each((sums[:, columns] for columns in equation_columns), models)
+        yield _packed(np.concatenate(senders), own, ids, vectors[np.searchsorted(known, ids)])
 
     return solve_movies
 
 
+def _solve_each(equations: Iterator[np.ndarray], models: Sequence[FitSettings]) -> np.ndarray:
+    """Each row's rating count, followed by its vector in every model."""
+    first, *others = map(_solve, equations, models)
+    return np.hstack([first, *(solved[:, 1:] for solved in others)])
+
+
 def _solve(equations: np.ndarray, settings: FitSettings) -> np.ndarray:
     """Each row's rating count, followed by the solution of its penalised normal equations."""
     rank = settings.rank

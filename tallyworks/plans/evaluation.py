@@ -9,7 +9,7 @@ from math import inf
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyworks.operators.factorization import FitSettings, RatingModel, TrainingSet
+from tallyworks.operators.factorization import RatingModel, TrainingSet
 from tallyworks.operators.joins import lookup_joiner
 from tallyworks.operators.regression import rmse
 from tallyworks.plans.ratings import (
@@ -60,15 +60,14 @@ class Holdout:
             on_scale.otherwise(value).alias("prediction"),
         )
 
-    def trial(self, settings: FitSettings) -> tuple[RatingModel, Row]:
-        """Fit a model and measure it: the ratings it ``scored``, ``baseline_rmse`` and ``rmse``."""
-        model = self.training.fit(settings)
+    def errors(self, model: RatingModel) -> Row:
+        """How many ratings the model ``scored``, with their ``baseline_rmse`` and ``rmse``."""
         errors = self.predictions(model).where(~F.col("is_cold")).agg(
             F.count("*").alias("scored"),
             rmse(F.col("baseline"), F.col("rating")).alias("baseline_rmse"),
             rmse(F.col("prediction"), F.col("rating")).alias("rmse"),
         )
-        return model, errors.first()
+        return errors.first()
 
 
 def search_settings(
@@ -83,8 +82,8 @@ def search_settings(
     holdout = Holdout(RATINGS.read(spark, ratings_path))
     grid = sorted(product(ranks, regularization_percents))
     settings = [replace(NIGHTLY_FIT, rank=r, regularization=p / 100, seed=seed) for r, p in grid]
-    trials = [partial(holdout.trial, tried) for tried in settings]
-    models, errors = zip(*run_together(spark, trials))
+    models = holdout.training.fit_together(settings)
+    errors = run_together(spark, [partial(holdout.errors, model) for model in models])
     best = min(range(len(grid)), key=lambda n: inf if errors[n].rmse is None else errors[n].rmse)
     rows = [(*grid[n], *errors[n], n == best) for n in range(len(grid))]
     store = Store(spark, output_path)

@@ -121,6 +121,19 @@ def test_any_number_of_blocks_gives_the_factors_of_plain_least_squares(spark, ma
     assert users[min(users)] @ movies[2**40] > 0.9e6
 
 
+def test_models_fitted_together_equal_those_fitted_alone(spark):
+    ratings = spark.range(600).selectExpr("id % 47", "id * id % 13", "1 + id % 5")
+    training = TrainingSet(ratings.toDF("user_id", "movie_id", "rating"), max_block_ratings=200)
+    models = [FitSettings(2, 2, 0.3), FitSettings(3, 2, 0.01, seed=9)]
+    for together in training.fit_together(models):
+        alone = training.fit(together.settings)
+        for side in ("users", "movies"):
+            found, expected = (sorted(rows_of(getattr(m, side))) for m in (together, alone))
+            assert found == [(*row[:2], pytest.approx(row[2], abs=1e-5)) for row in expected]
+    with pytest.raises(ValueError, match="equally many"):
+        training.fit_together([FitSettings(iterations=1), FitSettings(iterations=2)])
+
+
 def test_a_crash_leaves_ratings_and_factors_of_one_edition(spark, tmp_path):
     folder = str(tmp_path / "model")
     recommender.train_nightly_model(spark, deliver(tmp_path / "old", "r", ["1\t1\t5\t0"]), folder)
