@@ -1,7 +1,9 @@
 """A sparse logistic regression on which terms a text has, fitted to hard or soft labels."""
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import lru_cache, partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -10,19 +12,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.chance import uniform
-from tallyworks.llm.arrays import list_array
+from tallyworks.llm.arrays import list_array, offsets_of
 from tallyworks.llm.documents import stored
 from tallyworks.llm.shards import Columns, map_shards
 from tallyworks.llm.terms import all_terms, known_terms
 from tallyworks.storage.scratch import scratch_scope
 
-MAX_TERMS = 2000
+# The fit holds about this many pairs of a text and a term at once; the rest wait in Spark.
+BLOCK_PAIRS = 4_000_000
 # A candidate term is this many times as common in positive texts, and has this G statistic.
 MIN_LIFT, MIN_EVIDENCE = 4.0, 12.0
 # The L1 penalty on a term with the least evidence; it falls as the evidence grows.
 L1_PENALTY = 0.5
 SWEEPS, MIN_WEIGHT = 12, 0.01
 
+# Each call goes through all terms in order, and gives the numbers of the rows that have each.
+RowsByTerm = Callable[[], Iterator[np.ndarray]]
+
 
 @dataclass(frozen=True)
 class TermClassifier:
@@ -52,7 +58,8 @@ def fit_term_classifier(
 
     ``class_sizes`` are the numbers of targets below one half and from there on. Each class gets
     half of the sample and is weighted back, so that a rare one is seen often enough. Copies of a
-    text count once. Terms are counted and chosen in Spark; only their short lists are collected.
+    text count once. Terms are counted in Spark, and all with enough lift and evidence enter the
+    fit, which fetches their rows block by block.
     """
     negative, positive = (min(1.0, max_examples / 2 / max(1, size)) for size in class_sizes)
     rate = F.when(F.col("target") >= 0.5, positive).otherwise(negative)
@@ -60,25 +67,25 @@ def fit_term_classifier(
     chosen = hashed.where(uniform(F.col("hash"), seed=1) < rate).distinct()
     with scratch_scope(examples.sparkSession):
         sample = stored(chosen.withColumn("weight", 1 / rate), "sample")
-        terms, evidence = _telling_terms(sample)
+        terms, evidence, text_counts = _telling_terms(sample)
         schema = "terms array<int>, target double, weight double, hash long"
-        rows = map_shards(sample, partial(_with_terms, terms), schema).toArrow()
-
-    # In a fixed order, so that rounding and with it the model do not depend on the partitions.
-    rows = rows.sort_by([("hash", "ascending"), ("target", "ascending")])
-    targets, row_weights = rows["target"].to_numpy(), rows["weight"].to_numpy()
-    having = _rows_by_term(rows["terms"].combine_chunks(), len(terms))
-    penalties = L1_PENALTY * MIN_EVIDENCE / evidence
-    weights, intercept = _descend(having, targets, row_weights, penalties)
-    precisions = [row_weights[own] @ targets[own] / (row_weights[own].sum() + 1) for own in having]
+        lists = stored(map_shards(sample, partial(_with_terms, terms), schema), "term-lists")
+        rows = _fetched(lists, "weight")
+        targets, row_weights = rows["target"].to_numpy(), rows["weight"].to_numpy()
+        having = _rows_by_term(lists, text_counts)
+        penalties = L1_PENALTY * MIN_EVIDENCE / evidence
+        weights, intercept = _descend(having, targets, row_weights, penalties)
+        precisions = [
+            row_weights[own] @ targets[own] / (row_weights[own].sum() + 1) for own in having()
+        ]
     used = weights > MIN_WEIGHT
     return TermClassifier(terms.filter(used), weights[used], intercept, np.array(precisions)[used])
 
 
-def _telling_terms(sample: DataFrame) -> tuple[pa.Array, np.ndarray]:
+def _telling_terms(sample: DataFrame) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     size, positives = sample.agg(F.count("*"), F.sum("target")).first()
     if not 0 < (positives or 0) < size:
-        return pa.array([], pa.string()), np.zeros(0)
+        return pa.array([], pa.string()), np.zeros(0), np.zeros(0, dtype=np.int64)
     counts = (
         map_shards(sample, _count_terms, "term string, texts long, hits double")
         .groupBy("term")
@@ -92,11 +99,11 @@ def _telling_terms(sample: DataFrame) -> tuple[pa.Array, np.ndarray]:
     evidence = surprise(hits, texts * share) + surprise(texts - hits, texts * (1 - share))
     is_lifted = hits / share >= MIN_LIFT * (texts - hits) / (1 - share)
     telling = counts.where(is_lifted & (evidence >= MIN_EVIDENCE))
-    rated = telling.select("term", F.round(evidence, 6).alias("evidence"))
+    rated = telling.select("term", "texts", F.round(evidence, 6).alias("evidence"))
     # Among terms with the same evidence, a whole word goes before its stems.
     order = F.desc("evidence"), F.col("term").endswith("*"), -F.length("term"), "term"
-    best = rated.orderBy(*order).limit(MAX_TERMS).toArrow()
-    return best["term"].combine_chunks(), best["evidence"].to_numpy()
+    found = stored(rated, "terms").orderBy(*order).toArrow()
+    return found["term"].combine_chunks(), found["evidence"].to_numpy(), found["texts"].to_numpy()
 
 
 def _count_terms(shard: pa.RecordBatch) -> Columns:
@@ -111,14 +118,30 @@ def _with_terms(terms: pa.Array, shard: pa.RecordBatch) -> Columns:
     return shard.append_column("terms", lists)
 
 
-def _rows_by_term(lists: pa.ListArray, term_count: int) -> list[np.ndarray]:
-    numbers = lists.flatten().to_numpy()
-    rows = pc.list_parent_indices(lists).to_numpy()[np.argsort(numbers, kind="stable")]
-    return np.split(rows, np.cumsum(np.bincount(numbers, minlength=term_count)))[:-1]
+def _fetched(lists: DataFrame, column: Column | str) -> pa.Table:
+    # In a fixed order, so that rounding and with it the model do not depend on the partitions.
+    rows = lists.select("hash", "target", column).toArrow()
+    return rows.sort_by([("hash", "ascending"), ("target", "ascending")])
+
+
+def _rows_by_term(lists: DataFrame, text_counts: np.ndarray) -> RowsByTerm:
+    """Turn the stored ``lists`` around, one block of terms at a time. A lone block is read once."""
+    _, starts = np.unique(offsets_of(text_counts)[:-1] // BLOCK_PAIRS, return_index=True)
+    bounds = [*starts.tolist(), len(text_counts)]
+
+    @lru_cache(maxsize=1)
+    def block(start: int, end: int) -> list[np.ndarray]:
+        within = F.filter("terms", lambda term: term.between(start, end - 1)).alias("terms")
+        own = _fetched(lists, within)["terms"].combine_chunks()
+        by_term = np.argsort(own.flatten().to_numpy(), kind="stable")
+        rows = pc.list_parent_indices(own).to_numpy()[by_term]
+        return np.split(rows, np.cumsum(text_counts[start:end]))[:-1]
+
+    return lambda: (rows for start, end in pairwise(bounds) for rows in block(start, end))
 
 
 def _descend(
-    having: list[np.ndarray], targets: np.ndarray, row_weights: np.ndarray, penalties: np.ndarray
+    having: RowsByTerm, targets: np.ndarray, row_weights: np.ndarray, penalties: np.ndarray
 ) -> tuple[np.ndarray, float]:
     """Non-negative weights and the intercept, by Newton steps on each in turn."""
     # One imagined example, mostly negative, keeps the intercept finite when a class is missing.
@@ -140,7 +163,7 @@ def _descend(
         return value
 
     for _ in range(SWEEPS):
-        for term, penalty in enumerate(penalties):
-            weights[term] = improved(weights[term], having[term], penalty, 0.0)
+        for term, rows in enumerate(having()):
+            weights[term] = improved(weights[term], rows, penalties[term], 0.0)
         intercept = improved(intercept, slice(None), 0.0, -np.inf)
     return weights, float(intercept)

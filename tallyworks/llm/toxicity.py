@@ -3,11 +3,12 @@
 from dataclasses import dataclass, replace
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.llm.documents import stored, text_or_empty
 from tallyworks.llm.label_model import LabelModel
+from tallyworks.llm.near_dedup import group_near_duplicates
 from tallyworks.llm.shards import annotate
 from tallyworks.llm.term_classifier import TermClassifier, fit_term_classifier
 from tallyworks.llm.voters import Voters
@@ -54,14 +55,16 @@ def train_toxicity_model(
     has, and to anchor the label model. All documents are then put to the vote, and the classifier
     is fitted to the label model's posteriors.
 
-    Mining and the classifier each use a sample of about ``max_examples`` texts at most.
+    A group of exact or near copies is one example throughout, or every rare word of a much copied
+    text would pass for a sign of its class. Of these examples, mining and the classifier each use a
+    sample of about ``max_examples`` at most.
     """
     if len(voters.names) + MINED_LEXICONS > MAX_VOTERS:
         raise ValueError(f"at most {MAX_VOTERS - MINED_LEXICONS} voters can be given")
     toxic = F.col("toxic").cast("double")
     usable = labels.where(toxic.isin(0, 1)).groupBy("doc_id").agg(F.avg(toxic).alias("target"))
     texts = docs.select("doc_id", text_or_empty())
-    corpus = join_lookup(texts, stored(usable, "labels"), "doc_id", "left")
+    corpus = _one_per_group(texts, stored(usable, "labels"))
     mined = _mined_lexicons(corpus.where(F.col("target").isNotNull()), max_examples)
     voters = replace(voters, lexicons={**voters.lexicons, **mined})
 
@@ -75,11 +78,36 @@ def train_toxicity_model(
         return {"target": label_model.posteriors(voters.votes(shard[0]))}
 
     class_sizes = np.bincount(label_model.posteriors(patterns) >= 0.5, counts, 2)
-    examples = annotate(texts, weak_labels, "target double", "text")
+    examples = annotate(corpus.select("text"), weak_labels, "target double", "text")
     classifier = fit_term_classifier(examples, class_sizes.tolist(), max_examples)
     return ToxicityModel(voters, label_model, classifier)
 
 
+def _one_per_group(texts: DataFrame, labels: DataFrame) -> DataFrame:
+    """``text`` and ``target``, null without a label, of one member of each group of near copies.
+
+    A labelled member goes before the others. Where labels disagree, each class keeps a member,
+    since the few words in which they differ may be the abuse.
+    """
+    # Ids may be null or repeated, and so cannot name a group as they are.
+    own_id = {"doc_id": F.xxhash64("doc_id", "text")}
+    in_company = group_near_duplicates(texts.withColumns(own_id)).where(F.col("group_size") > 1)
+    groups = stored(in_company.select("doc_id", "component_id").distinct(), "copies")
+    labelled = join_lookup(texts, labels, "doc_id", "left").withColumns(own_id)
+    marked = join_lookup(labelled, groups, "doc_id", "left")
+
+    is_alone = F.col("component_id").isNull()
+    members = (
+        marked.where(~is_alone)
+        .groupBy("component_id", F.round("target").alias("label"))
+        .agg(F.min_by(F.struct("text", "target"), "doc_id").alias("member"))
+        .withColumn("classes", F.count("label").over(Window.partitionBy("component_id")))
+        .where(F.col("label").isNotNull() | (F.col("classes") == 0))
+        .select("member.*")
+    )
+    return marked.where(is_alone).select("text", "target").union(stored(members, "members"))
+
+
 def _mined_lexicons(labelled: DataFrame, max_examples: int) -> dict[str, list[str]]:
     """Terms that are needed to explain the labels and are mostly right, dealt into voters."""
     is_toxic = F.col("target") >= 0.5

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tallyworks.llm import term_classifier
 from tallyworks.llm.label_model import LabelModel
 from tallyworks.llm.reports import toxicity_scores
 from tallyworks.llm.toxicity import is_held_out, train_toxicity_model
@@ -66,6 +67,35 @@ def test_labels_teach_unknown_words_and_discredit_a_misleading_voter(spark):
     assert accuracies["violence"] < 0.3 and accuracies["stupidity"] > 0.9
 
 
+def test_near_copies_of_a_long_toxic_text_leave_the_recall_on_others_unchanged(spark):
+    docs = abusive_corpus(["moron", *(f"grumb{ending}" for ending in "aeiou"), "zarkish"])
+    words = prose(5000, 2499).split()
+    copies = [(1000 + n, " ".join([*words[:n], "zarkish", *words[n:]])) for n in range(300)]
+    unseen = pa.array([text for n, text in docs[400:] if n % 5 == 0])
+
+    def trained(added):
+        labels = [(n, int(n % 5 == 0)) for n in range(400)] + [(n, 1) for n, _ in added[::2]]
+        return train_toxicity_model(frame(spark, docs + added), small_table(spark, labels, LABELS))
+
+    once, flooded = trained(copies[:1]), trained(copies)
+    recalls = [np.mean(model.classifier.scores(unseen) >= 0.5) for model in (once, flooded)]
+    assert recalls == [1, 1]
+    assert flooded.label_model.prior == pytest.approx(once.label_model.prior)
+    assert flooded.classifier.terms == once.classifier.terms
+
+
+def test_every_telling_term_is_fitted_whatever_the_size_of_a_block(spark, monkeypatch):
+    words = [np.base_repr(36**2 + n, 36) for n in range(2100)]
+    rows = [(f"text{n} {word * t}", float(t)) for n, word in enumerate(words * 10) for t in (0, 1)]
+    examples = small_table(spark, rows, "text string, target double")
+    whole = term_classifier.fit_term_classifier(examples, (21_000, 21_000), 50_000)
+    assert np.sum(whole.scores(pa.array(words)) >= 0.5) == len(words)
+
+    monkeypatch.setattr(term_classifier, "BLOCK_PAIRS", 12_345)
+    in_blocks = term_classifier.fit_term_classifier(examples, (21_000, 21_000), 50_000)
+    assert in_blocks.terms == whole.terms and np.array_equal(in_blocks.weights, whole.weights)
+
+
 def test_the_given_voters_suffice_without_any_label(spark):
     docs = frame(spark, abusive_corpus(["moron", "loser", "scum", "shut up"]))
     model = train_toxicity_model(docs, small_table(spark, [], LABELS))
