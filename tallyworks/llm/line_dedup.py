@@ -19,12 +19,19 @@ from tallyworks.operators.ranking import with_running_totals
 
 
 def remove_repeated_lines(
-    docs: DataFrame, min_lines: int = 2, lone_line_chars: int = 50, doublings_per_round: int = 2
+    docs: DataFrame,
+    min_lines: int = 2,
+    lone_line_chars: int = 50,
+    doublings_per_round: int = 2,
+    frequent_copies: int = 10,
 ) -> DataFrame:
     """Delete every run of lines that also starts earlier in the corpus; the first copy stays.
 
-    A run needs ``min_lines`` lines, or one line of ``lone_line_chars``, so a short line such as a
-    closing brace goes only with its context. Lines end at a line feed and are compared as they are.
+    A run needs ``min_lines`` lines, or one line that is unlikely to repeat by chance: it has
+    ``lone_line_chars``, or occurs ``frequent_copies`` times in the corpus. A short line without a
+    letter or digit, such as a closing brace, is structure and goes only with its context.
+
+    Lines end at a line feed and are compared as they are.
     Blank lines are skipped, and are deleted only from inside a run. A run never crosses documents,
     and a repeated row is the same document, not a copy of it.
 
@@ -33,7 +40,9 @@ def remove_repeated_lines(
     """
     if min_lines < 1 or doublings_per_round < 1:
         raise ValueError("min_lines and doublings_per_round must be at least 1")
-    search = partial(_later_copies, docs, min_lines, lone_line_chars, doublings_per_round)
+    search = partial(
+        _later_copies, docs, min_lines, lone_line_chars, doublings_per_round, frequent_copies
+    )
     result = with_results(docs, stored_alone(search, docs.sparkSession, "lines")).withColumns(
         {
             "removed_lines": F.coalesce("removed_lines", F.array()),
@@ -44,15 +53,24 @@ def remove_repeated_lines(
 
 
 def _later_copies(
-    docs: DataFrame, min_lines: int, lone_line_chars: int, doublings_per_round: int
+    docs: DataFrame,
+    min_lines: int,
+    lone_line_chars: int,
+    doublings_per_round: int,
+    frequent_copies: int,
 ) -> DataFrame:
     """The key, ``removed_lines`` and ``longest_run`` of each document with a repeated line."""
     lines = stored(_repeated_lines(docs, min_lines), "repeated-lines")
     suffixes = suffix_array(lines, doublings_per_round)
-    marked = lines.join(_first_copies(suffixes, min_lines), "position", "left")
+    # Counted here, where a repeated row is no longer a second occurrence of its lines.
+    counts = lines.where("has_word").groupBy("symbol").count()
+    frequent = stored(counts.where(F.col("count") >= frequent_copies), "frequent-lines")
+    counted = join_lookup(lines, frequent, "symbol", "left")
+    marked = counted.join(_first_copies(suffixes, min_lines), "position", "left")
 
     starts_later_run = F.col("run_end").isNotNull() & F.col("is_first_run").isNull()
-    is_later_line = (F.col("chars") >= lone_line_chars) & F.col("is_first_line").isNull()
+    goes_alone = (F.col("chars") >= lone_line_chars) | F.col("count").isNotNull()
+    is_later_line = goes_alone & F.col("is_first_line").isNull()
     last_removed = F.when(starts_later_run, F.col("run_end")).when(is_later_line, F.col("number"))
     removed = F.flatten(F.collect_list(F.sequence("number", last_removed)))
     return marked.groupBy(*KEY).agg(
@@ -69,7 +87,8 @@ def _repeated_lines(docs: DataFrame, min_lines: int) -> DataFrame:
 
     def described(line: Column, number: Column) -> Column:
         fields = number.alias("number"), F.md5(line).alias("digest"), F.length(line).alias("chars")
-        return F.when(line.rlike(r"\S"), F.struct(*fields))
+        has_word = line.rlike(r"[\p{L}\p{N}]").alias("has_word")
+        return F.when(line.rlike(r"\S"), F.struct(*fields, has_word))
 
     with_content = F.array_compact(F.transform(F.split("text", "\n"), described))
     lines = keyed_texts(docs).select(*KEY, F.posexplode(with_content).alias("index", "line"))

@@ -54,7 +54,8 @@ def test_later_runs_are_deleted_as_by_brute_force(spark, min_lines, settings):
     for doc in sorted(set(docs), key=lambda doc: (doc[0] is None, doc[0])):
         expected[doc] = set()
         for numbers, run in runs(doc[1]):
-            if run in seen and (len(run) >= min_lines or len(run) == 1 and len(run[0]) >= 50):
+            goes_alone = len(run[0]) >= 50 or counts[run] >= 10 and any(map(str.isalnum, run[0]))
+            if run in seen and (len(run) >= min_lines or len(run) == 1 and goes_alone):
                 expected[doc].update(range(numbers[0], numbers[-1] + 1))
             seen.add(run)
 
@@ -69,6 +70,16 @@ def test_later_runs_are_deleted_as_by_brute_force(spark, min_lines, settings):
         assert row["longest_run"] == max(repeated, default=0)
 
 
+def test_a_short_lone_line_goes_once_it_is_frequent(spark):
+    def page(n, notice):
+        return "\n".join(["}", f"top {n}", *notice, f"end {n}", *["The."] * (n < 9)])
+
+    ids, notice = [*range(10), 1], ["All rights reserved."]
+    result = remove_repeated_lines(frame(spark, [(n, page(n, notice)) for n in ids]))
+    expected = [(n, page(n, notice * (n == 0))) for n in ids]
+    assert sorted(rows_of(result.select("doc_id", "clean_text"))) == sorted(expected)
+
+
 def test_no_step_runs_python_on_the_executors(spark):
     with mock.patch("tallyworks.llm.documents.materialize", wraps=materialize) as writes:
         result = remove_repeated_lines(frame(spark, [(1, "a\nb"), (2, "a\nb\nc")]))
