@@ -35,6 +35,8 @@ USER_FACTORS, MOVIE_FACTORS = "user_factors", "movie_factors"
 
 # A block holds between these numbers of ratings, aiming at one block for each core.
 MIN_BLOCK_RATINGS, MAX_BLOCK_RATINGS = 75_000, 1_000_000
+# A task forms the equations of this many ratings at a time, however large its block is.
+SLAB_RATINGS = 8192
 # Solving movies from finished sums is the lighter half, and needs fewer tasks.
 USER_BLOCKS_PER_MOVIE_BLOCK = 4
 # The plan is written out after this many iterations, so that a lost executor repeats no more.
@@ -172,6 +174,11 @@ def _factor_columns(models: Sequence[FitSettings]) -> list[slice]:
     return _side_by_side([settings.rank for settings in models])
 
 
+def _equation_columns(models: Sequence[FitSettings]) -> list[slice]:
+    """Where each model's equations lie in a row that holds those of all."""
+    return _side_by_side([math.comb(settings.rank + 2, 2) for settings in models])
+
+
 def _side_by_side(widths: list[int]) -> list[slice]:
     return [slice(end - width, end) for width, end in zip(widths, accumulate(widths))]
 
@@ -182,40 +189,68 @@ class _Block:
     def __init__(self, cells: pa.Table):
         self.number, self.ids, self._index = cells["block"][0].as_py(), {}, {}
         for key in (USER, MOVIE):
-            encoded = cells[key].combine_chunks().dictionary_encode()
-            self.ids[key], self._index[key] = encoded.dictionary, encoded.indices.to_numpy()
-        self._counts, self._totals = cells["count"].to_numpy(), cells["total"].to_numpy()
+            # Arrow's default pool would hold on to this memory, where NumPy cannot reuse it.
+            encoded = pc.dictionary_encode(cells[key], memory_pool=pa.system_memory_pool()).chunks
+            self.ids[key] = encoded[-1].dictionary
+            self._index[key] = np.concatenate([chunk.indices.to_numpy() for chunk in encoded])
+        self._counts, self._totals = (
+            np.concatenate([chunk.to_numpy() for chunk in cells[name].chunks])
+            for name in ("count", "total")
+        )
 
     def equations(
         self, key: str, others: np.ndarray, models: Sequence[FitSettings]
     ) -> Iterator[np.ndarray]:
-        """Model by model, each id's rating count, right-hand side, and the matrix's triangle."""
-        order = np.argsort(self._index[key])
-        starts = np.flatnonzero(np.diff(self._index[key][order], prepend=-1))
-        partners = self._index[USER if key == MOVIE else MOVIE][order]
-        counts, totals = self._counts[order], self._totals[order]
-        by_id = partial(np.add.reduceat, indices=starts, axis=-1)
-        for columns in _factor_columns(models):
-            factors = others.T[columns].take(partners, axis=1)
-            sums = [by_id(counts), by_id(factors * totals)]
-            sums += (by_id(factor * counts * factors[row:]) for row, factor in enumerate(factors))
-            yield np.vstack(sums).T
+        """A row for each id, a few at a time: every model's count, right-hand side and triangle."""
+        own, partners = self._index[key], self._index[USER if key == MOVIE else MOVIE]
+        order, carried = np.argsort(own), 0
+        for start in range(0, len(order), SLAB_RATINGS):
+            end = start + SLAB_RATINGS
+            slab = order[start:end]
+            starts = np.flatnonzero(np.diff(own[slab], prepend=-1))
+            by_id = partial(np.add.reduceat, indices=starts, axis=-1)
+            counts, totals = self._counts[slab].astype(float), self._totals[slab]
+            vectors, sums = np.ascontiguousarray(others[partners[slab]].T), []
+            for columns in _factor_columns(models):
+                factors = vectors[columns]
+                sums += by_id(counts), by_id(factors * totals)
+                sums += (by_id(factor * counts * factors[n:]) for n, factor in enumerate(factors))
+            rows = np.vstack(sums).T
+            rows[0] += carried
+            last_goes_on = end < len(order) and own[order[end]] == own[slab[-1]]
+            finished, carried = (rows[:-1], rows[-1]) if last_goes_on else (rows, 0)
+            yield finished
 
     def solve_users(self, messages: pa.Table, models: Sequence[FitSettings]) -> np.ndarray:
         """Each user's rating count and best vector, given the movies' vectors."""
         ids, movies = _unpacked(messages)
         in_own_order = movies[pc.index_in(self.ids[MOVIE], pa.array(ids)).to_numpy(), 1:]
-        return _solve_each(self.equations(USER, in_own_order, models), models)
+        solved = (_solve_each(rows, models) for rows in self.equations(USER, in_own_order, models))
+        return _stacked(solved, len(self.ids[USER]))
 
     def start_users(self, given: pa.Table, models: Sequence[FitSettings]) -> np.ndarray:
         """Each user's ``given`` vector, or a random one."""
-        users = np.hstack([_random_vectors(self.ids[USER].to_numpy(), each) for each in models])
+        ids = self.ids[USER].to_numpy()
+        slabs = np.array_split(ids, math.ceil(len(ids) / SLAB_RATINGS))
+        drawn = (np.hstack([_random_vectors(slab, each) for each in models]) for slab in slabs)
+        users = _stacked(drawn, len(ids))
         places = pc.index_in(given[USER], self.ids[USER]).fill_null(-1).to_numpy()
         vectors = pc.list_flatten(given["factors"]).to_numpy().reshape(-1, users.shape[1])
         users[places[places >= 0]] = vectors[places >= 0]
         return users
 
 
+def _stacked(slabs: Iterator[np.ndarray], rows: int) -> np.ndarray:
+    """The ``rows`` of all ``slabs`` as one matrix, without ever holding them twice."""
+    matrix, filled = None, 0
+    for slab in slabs:
+        if matrix is None:
+            matrix = np.empty((rows, slab.shape[1]))
+        matrix[filled : filled + len(slab)] = slab
+        filled += len(slab)
+    return matrix
+
+
 def _sum_sender(models: Sequence[FitSettings], blocks: int, is_first: bool) -> Callable:
     def send_sums(cells: pa.Table, known: pa.Table) -> pa.Table:
         """Work out a block's users, and address their share of each movie's equations."""
@@ -228,7 +263,7 @@ def _sum_sender(models: Sequence[FitSettings], blocks: int, is_first: bool) -> C
             users = block.solve_users(known, models)[:, 1:]
         ids = block.ids[MOVIE].to_numpy()
         receivers = (_scrambled(ids.view(np.uint64)) % np.uint64(blocks)).astype(np.int32)
-        sums = np.hstack([*block.equations(MOVIE, users, models)])
+        sums = _stacked(block.equations(MOVIE, users, models), len(ids))
         return pa.table(_packed(receivers, block.number, ids, sums))
 
     return send_sums
@@ -243,8 +278,6 @@ def _user_solver(models: Sequence[FitSettings]) -> Callable:
 
 
 def _movie_solver(models: Sequence[FitSettings]) -> Callable:
-    equation_columns = _side_by_side([math.comb(settings.rank + 2, 2) for settings in models])
-
     def solve_movies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Add up the messages as they come, and answer each with its movies' counts and vectors."""
         known, sums, asked, senders = np.zeros(0, np.int64), None, [], []
@@ -258,15 +291,16 @@ def _movie_solver(models: Sequence[FitSettings]) -> Callable:
             known, starts = np.unique(ids[order], return_index=True)
             sums = np.add.reduceat(parts[order], starts)
         ids, own = np.concatenate(asked), batch["block"][0].as_py()
-        vectors = _solve_each((sums[:, columns] for columns in equation_columns), models)
+        vectors = _solve_each(sums, models)
         yield _packed(np.concatenate(senders), own, ids, vectors[np.searchsorted(known, ids)])
 
     return solve_movies
 
 
-def _solve_each(equations: Iterator[np.ndarray], models: Sequence[FitSettings]) -> np.ndarray:
+def _solve_each(equations: np.ndarray, models: Sequence[FitSettings]) -> np.ndarray:
     """Each row's rating count, followed by its vector in every model."""
-    first, *others = map(_solve, equations, models)
+    of_each = (equations[:, columns] for columns in _equation_columns(models))
+    first, *others = map(_solve, of_each, models)
     return np.hstack([first, *(solved[:, 1:] for solved in others)])
 
 
