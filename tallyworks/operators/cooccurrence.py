@@ -8,12 +8,15 @@ Here the product is computed in tiles. Groups are hashed into shards of bounded
 blocks, and a tile is two blocks within one shard. Spark brings each tile's members together, NumPy
 adds up their terms, and only finished sums become rows. A large group is a shard of its own with
 more blocks, so no tile's work depends on how skewed the groups or the items are.
+
+Spark also sorts a tile by group. A task can thus take it in batch by batch and keep only a few
+bytes of each member, and it forms the terms in slabs of one size, also those of a frequent item.
 """
 
 import math
 import sys
 from collections.abc import Iterator, Mapping
-from itertools import pairwise
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -39,6 +42,8 @@ MAX_BLOCKS = 4
 BLOCK_MEMBERS = 2048
 # With more tiles than this, a task works through several, one after the other.
 MAX_PARTITIONS = 50_021
+# A task puts about this many members at a time in the order of their items.
+PASS_MEMBERS = 1 << 17
 # A task forms about this many terms at a time, which fit a processor's cache.
 SLAB_TERMS = 1 << 16
 # Terms are added in a dense array if it has at most this many slots for each of them.
@@ -57,6 +62,15 @@ class Tiling(NamedTuple):
     is_one_shard: bool
 
 
+class _Members(NamedTuple):
+    """A tile's members, column by column. Partners lie together, ``partner_offset`` places on."""
+
+    item: np.ndarray
+    partner_offset: np.ndarray
+    partner_count: np.ndarray
+    values: dict[str, np.ndarray]
+
+
 def cooccurrence(
     members: DataFrame,
     group: str,
@@ -90,17 +104,15 @@ def cooccurrence(
     )
     tiled, tiles, is_one_shard = in_tiles(members, min_shared)
 
-    def sum_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if tile := list(batches):
-            for sums in _tile_sums(pa.Table.from_batches(tile), products):
+    def sum_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, tile in groupby(_whole_groups(batches), lambda part: part["tile"][0].as_py()):
+            for sums in _tile_sums(tile, products):
                 yield sums.filter(sums["shared"].to_numpy() >= min_shared) if is_one_shard else sums
 
     schema = ", ".join(["item1 bigint, item2 bigint", *map(" ".join, sum_types.items())])
-    if tiles <= MAX_PARTITIONS:
-        # Each tile has a partition to itself, which spares the sort that grouping needs.
-        tile_sums = tiled.drop("tile").mapInArrow(sum_tile, schema)
-    else:
-        tile_sums = tiled.groupBy("tile").applyInArrow(sum_tile, schema)
+    # Where each tile has a partition to itself, the faster sort by a single number will do.
+    order = ["group"] if tiles <= MAX_PARTITIONS else ["tile", "group"]
+    tile_sums = tiled.sortWithinPartitions(order).mapInArrow(sum_tiles, schema)
     if is_one_shard:
         return tile_sums
     # A tile has each pair only once, so there is nothing to add up before the shuffle.
@@ -168,32 +180,106 @@ def _large_groups(members: DataFrame) -> tuple[DataFrame, int]:
     return numbered, large.agg(F.sum(tiles)).first()[0] or 0
 
 
-def _tile_sums(tile: pa.Table, products: Products) -> Iterator[pa.RecordBatch]:
-    """The sums of one tile, a few first items at a time."""
-    item_ids, item = _ranked(tile["item"])
-    order, first_partner, partner_count = _partners(tile, item, len(item_ids))
-    item = item[order]
-    values = {name: tile[name].to_numpy()[order] for two in products.values() for name in two}
-
-    by_item = np.flatnonzero(partner_count)
-    by_item = by_item[np.argsort(item[by_item])]
-    terms_so_far = np.cumsum(np.bincount(item, partner_count)).astype(np.int64)
-    slab_of_item = terms_so_far // SLAB_TERMS
-    slab_starts = np.flatnonzero(np.diff(slab_of_item[item[by_item]], prepend=-1))
-
-    for start, end in pairwise([*slab_starts, len(by_item)]):
-        firsts = by_item[start:end]
-        counts, lowest = partner_count[firsts], item[firsts[0]]
-        seconds = _ranges(first_partner[firsts], counts)
-        pair = np.repeat((item[firsts] - lowest) * len(item_ids), counts) + item[seconds]
-        pairs, slot, shared = _distinct(pair)
-        item1, item2 = np.divmod(pairs, len(item_ids))
-        sums = {"item1": item_ids[item1 + lowest], "item2": item_ids[item2], "shared": shared}
+def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Batches sorted by tile and group, cut anew so that each has whole groups of one tile."""
+    waiting = []
+    for batch in filter(len, batches):
+        rows = pa.Table.from_batches([*waiting, batch])
+        tile, group = rows["tile"].to_numpy(), rows["group"].to_numpy()
+        last_group = np.argmax((tile == tile[-1]) & (group == group[-1]))
+        for start, end in pairwise(sorted({0, *np.flatnonzero(np.diff(tile)) + 1, last_group})):
+            yield rows[start:end]
+        waiting = rows[last_group:].to_batches()
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
+def _tile_sums(tile: Iterator[pa.Table], products: Products) -> Iterator[pa.RecordBatch]:
+    """The sums of one tile, a few first items at a time. Each pair comes once."""
+    item_ids, members, types = _packed(tile, {name for two in products.values() for name in two})
+    item, values, items = members.item, members.values, len(item_ids)
+    # The sums of a slab's last item are held back, since its terms may go on in the next.
+    held_pairs, held = np.zeros(0, np.int64), dict.fromkeys(["shared", *products], 0)
+
+    def as_batch(pairs: np.ndarray, sums: dict[str, np.ndarray]) -> pa.RecordBatch:
+        item1, item2 = np.divmod(pairs, items)
+        return pa.record_batch({"item1": item_ids[item1], "item2": item_ids[item2], **sums})
+
+    for firsts in _slabs(members, items):
+        counts = members.partner_count[firsts].astype(np.int64)
+        seconds = _ranges(firsts + members.partner_offset[firsts], counts)
+        row = item[firsts].astype(np.int64) * items
+        lowest = held_pairs.min(initial=row[0])
+        pair = np.repeat(row - lowest, counts) + item[seconds]
+        pairs, slot, shared = _distinct(np.append(held_pairs - lowest, pair))
+        held_slot, slot = np.split(slot, [len(held_pairs)])
+        shared[held_slot] += held["shared"] - 1
+        sums = {"shared": shared}
         for name, (first, second) in products.items():
-            terms = np.repeat(values[first][firsts], counts) * values[second][seconds]
-            sums[name] = np.zeros(len(pairs), terms.dtype)
-            np.add.at(sums[name], slot, terms)
-        yield pa.record_batch(sums)
+            factors = values[first][firsts].astype(np.result_type(types[first], types[second]))
+            sums[name] = np.zeros(len(pairs), factors.dtype)
+            sums[name][held_slot] = held[name]
+            np.add.at(sums[name], slot, np.repeat(factors, counts) * values[second][seconds])
+        pairs += lowest
+        done = np.searchsorted(pairs, row[-1])
+        held_pairs, held = pairs[done:], {name: column[done:] for name, column in sums.items()}
+        if done:
+            yield as_batch(pairs[:done], {name: column[:done] for name, column in sums.items()})
+    if len(held_pairs):
+        yield as_batch(held_pairs, held)
+
+
+def _packed(
+    tile: Iterator[pa.Table], value_names: set[str]
+) -> tuple[np.ndarray, _Members, dict[str, np.dtype]]:
+    """A tile's rising item ids, its members in narrow types, and their values' own types."""
+    columns = [np.zeros(0, np.int8) for _ in range(3 + len(value_names))]
+    for part in tile:
+        item_ids, item = _ranked(part["item"])
+        order, first_partner, partner_count = _partners(part, item, len(item_ids))
+        values = {name: part[name].to_numpy()[order] for name in value_names}
+        offset = first_partner - np.arange(len(order))
+        added = item_ids[item[order]], offset, partner_count, *values.values()
+        columns = list(map(_extended, columns, added))
+
+    ids, offset, partner_count, *kept = columns
+    item_ids, item = np.unique(ids), np.zeros(0, np.int8)
+    for start in range(0, len(ids), PASS_MEMBERS):
+        item = _extended(item, np.searchsorted(item_ids, ids[start : start + PASS_MEMBERS]))
+    members = _Members(item, offset, partner_count, dict(zip(values, kept)))
+    return item_ids.astype(np.int64), members, {name: values[name].dtype for name in values}
+
+
+def _extended(column: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    """``column``, grown in place by ``numbers``. Its type widens only to keep them exact."""
+    for data_type in (np.int8, np.int16, np.int32, numbers.dtype):
+        with np.errstate(invalid="ignore"):
+            narrow = numbers.astype(np.promote_types(column.dtype, data_type))
+        if np.array_equal(narrow, numbers):
+            break
+    column, length = column.astype(narrow.dtype, copy=False), len(column)
+    column.resize(length + len(narrow), refcheck=False)
+    column[length:] = narrow
+    return column
+
+
+def _slabs(members: _Members, items: int) -> Iterator[np.ndarray]:
+    """The members that have partners, by rising item, in runs of about ``SLAB_TERMS`` terms."""
+    item, sizes = members.item, np.zeros(items, np.int64)
+    for start in range(0, len(item), PASS_MEMBERS):
+        sizes += np.bincount(item[start : start + PASS_MEMBERS], minlength=items)
+    for lowest, beyond in _runs(sizes, PASS_MEMBERS):
+        firsts = np.flatnonzero((item >= lowest) & (item < beyond))
+        firsts = firsts[members.partner_count[firsts] > 0]
+        firsts = firsts[np.argsort(item[firsts], kind="stable")]
+        for start, end in _runs(members.partner_count[firsts], SLAB_TERMS):
+            yield firsts[start:end]
+
+
+def _runs(sizes: np.ndarray, total: int) -> Iterator[tuple[int, int]]:
+    """The starts and ends that cut ``sizes`` into runs which add up to about ``total``."""
+    run = np.cumsum(sizes, dtype=np.int64) // total
+    return pairwise([*np.flatnonzero(np.diff(run, prepend=-1)).tolist(), len(sizes)])
 
 
 def _ranked(ids: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
