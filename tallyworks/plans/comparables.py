@@ -1,11 +1,12 @@
 """Valuing houses as an appraiser would: by the prices of the nearest earlier sales."""
 
+from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyworks.operators.joins import join_lookup
+from tallyworks.operators.joins import join_lookup, narrowed_to
 from tallyworks.operators.ranking import top_per_group
 from tallyworks.operators.regression import all_finite
 from tallyworks.plans.houses import known_price
@@ -13,7 +14,16 @@ from tallyworks.sources.tables import read_table
 from tallyworks.storage.scratch import materialize
 
 EARTH_RADIUS_METRES = 6_371_000
-FIRST_REACH_METRES, REACH_GROWTH = 4.0, 4
+# A search begins at a reach that suits the number of earlier spots in cubes of these sides.
+NEIGHBOURHOOD_METRES, PLOT_METRES = 64.0, 4.0
+REACH_GROWTH = 4
+# A task ranks the pairs of about this many spots, which it can sort without spilling.
+SPOTS_PER_TASK = 30_000
+# A cube's number has this many bits of each coordinate, so only far-apart cubes can share one.
+CUBE_BITS = 21
+
+# The place comes first, since a sort is fastest when its first column has many values.
+SPOT = ["north", "east", "date"]
 
 
 def value_by_comparables(sales: DataFrame, count: int = 5) -> DataFrame:
@@ -24,21 +34,19 @@ def value_by_comparables(sales: DataFrame, count: int = 5) -> DataFrame:
     own price. Sales at one place and date share a ``spot``, which is searched only once.
     """
     on_earth = (F.abs("latitude") <= 90) & (F.abs("longitude") <= 180)
-    date = F.col("transaction_date").alias("date")
-    at = F.struct(date, F.radians("latitude").alias("north"), F.radians("longitude").alias("east"))
+    at = F.radians("latitude"), F.radians("longitude"), F.col("transaction_date")
+    # Adding zero turns -0.0 into 0.0, so that equal spots are also spelled alike.
     located = sales.where(all_finite(["transaction_date"]) & on_earth).select(
-        "sale_no", known_price().alias("label"), at.alias("at"), at.cast("string").alias("spot")
-    )
-    priced = top_per_group(located.where(F.col("label").isNotNull()), ["spot"], ["sale_no"], count)
-    candidates = materialize(priced.select("sale_no", "label", F.col("at").alias("from")), "priced")
-
-    nearest = _nearest_earlier(located.select("spot", "at").distinct(), candidates, count)
-    listed = nearest.groupBy("spot").agg(
-        F.sort_array(F.collect_list(F.struct("place", "sale_no")))["sale_no"].alias("comparables"),
-        F.max_by("metres", "place").alias("reach_m"),
-        F.avg("label").alias("estimate"),
+        "sale_no", known_price(), *(value + 0 for value in at)
     )
-    valued = join_lookup(located, materialize(listed, "comparables"), "spot", "left")
+    located = located.toDF("sale_no", "label", *SPOT)
+    priced = top_per_group(located.where(F.col("label").isNotNull()), SPOT, ["sale_no"], count)
+    candidates = materialize(priced.drop("place"), "priced")
+
+    listed = _nearest_earlier(located.select(SPOT).distinct(), candidates, count)
+    spot = F.struct(*SPOT).cast("string")
+    located, listed = (rows.withColumn("spot", spot).drop(*SPOT) for rows in (located, listed))
+    valued = join_lookup(located, listed, "spot", "left")
     comparables = F.coalesce("comparables", F.array()).alias("comparables")
     return valued.select("sale_no", comparables, "reach_m", "estimate", "label")
 
@@ -46,53 +54,107 @@ def value_by_comparables(sales: DataFrame, count: int = 5) -> DataFrame:
 def _nearest_earlier(spots: DataFrame, candidates: DataFrame, count: int) -> DataFrame:
     """Search within a growing reach; a spot is done once that holds as many sales as it needs.
 
-    Spots in dense places finish while the reach is small, so none looks at many more than it needs.
+    Each spot has a reach of its own, so however dense the sales are, it looks at few more than it
+    needs, and most spots are done in the first pass. The reach never decides what is found.
     """
-    oldest = candidates.select("from.date").orderBy("date").take(count)
-    needed = sum(((F.col("at.date") > date).cast("int") for (date,) in oldest), F.lit(0))
-    searching = materialize(spots.withColumn("needed", needed).where("needed > 0"), "spots")
-    found, reach = [], FIRST_REACH_METRES
-    while not found or not searching.isEmpty():
-        within = _within_reach(searching, candidates, reach)
-        order = [F.floor(F.col("metres") * 1000 + 0.5), "sale_no"]
-        nearest = materialize(top_per_group(within, ["spot"], order, count), "nearest")
-        done = nearest.where(F.col("place") == F.col("needed")).select("spot")
-        found.append(nearest.join(done, "spot", "left_semi"))
-        searching = materialize(searching.join(done, "spot", "left_anti"), "spots")
-        reach *= REACH_GROWTH
-    return reduce(DataFrame.union, found)
-
-
-def _within_reach(spots: DataFrame, candidates: DataFrame, reach: float) -> DataFrame:
-    """Each spot with the earlier sales within ``reach``, through a grid of cubes in space.
+    oldest = candidates.select("date").orderBy("date").take(count)
+    needed = sum(((F.col("date") > date).cast("int") for (date,) in oldest), F.lit(0))
+    order = [_millimetres(F.col("metres")), "sale_no"]
+    entries = F.sort_array(F.collect_list(F.struct("place", "sale_no")))
+    searching, found = _with_first_reach(spots, count).where(needed > 0), []
+    while True:
+        searching = materialize(searching, "spots")
+        by_reach = searching.groupBy("reach")
+        reaches = by_reach.agg(F.count("*").alias("spots"), F.max("date").alias("latest")).collect()
+        if found and not reaches:
+            return reduce(DataFrame.union, found)
+        nearest = top_per_group(_within_reach(searching, candidates, reaches), SPOT, order, count)
+        listed = nearest.groupBy(SPOT).agg(
+            entries["sale_no"].alias("comparables"),
+            F.max_by("metres", "place").alias("reach_m"),
+            F.avg("label").alias("estimate"),
+        )
+        found.append(materialize(listed.where(F.size("comparables") == needed), "comparables"))
+        searching = searching.join(found[-1], SPOT, "left_anti")
+        searching = searching.withColumn("reach", F.col("reach") * REACH_GROWTH)
+
+
+def _with_first_reach(spots: DataFrame, count: int) -> DataFrame:
+    """Add ``reach``, the power of two in metres that likely holds ``count`` earlier sales.
+
+    It follows from the density of the spot's plot if that is crowded, or else of its neighbourhood.
+    """
+    sides = {"neighbourhood": NEIGHBOURHOOD_METRES, "plot": PLOT_METRES}
+    spots = spots.withColumns({name: _own_cube(F.lit(side)) for name, side in sides.items()})
+    around = F.rank().over(Window.partitionBy("neighbourhood").orderBy("date"))
+    on_plot = F.rank().over(Window.partitionBy("neighbourhood", "plot").orderBy("date"))
+    area_per_spot = F.when(on_plot > 2 * count, PLOT_METRES**2 / on_plot).otherwise(
+        NEIGHBOURHOOD_METRES**2 / around
+    )
+    reach = F.pow(2.0, F.ceil(F.log2(F.sqrt(area_per_spot * count / 2))))
+    return spots.select(*SPOT, reach.alias("reach"))
+
+
+def _within_reach(spots: DataFrame, candidates: DataFrame, reaches: Sequence[Row]) -> DataFrame:
+    """Each spot with the earlier sales within its ``reach``, through grids of cubes in space.
 
     Such a grid has no seam at the poles or the date line, and a spot's reach touches eight cubes.
+    There is one for each of ``reaches``, with the sales before the ``latest`` spot that uses it.
     """
-    axes = ["x", "y", "z"]
-    for axis, own, other in zip(axes, _in_space(F.col("at")), _in_space(F.col("from"))):
+    reach, axes = F.col("reach"), ["x", "y", "z"]
+    for axis, own in zip(axes, _in_space()):
         first = F.floor((own - reach) / (2 * reach))
         spots = spots.withColumn(axis, F.explode(F.array(first, first + 1)))
-        candidates = candidates.withColumn(axis, F.floor(other / (2 * reach)))
-    metres = _great_circle(F.col("at"), F.col("from"))
+    spots = spots.select(*SPOT, "reach", _cube([*map(F.col, axes)]).alias("cube"))
+
+    grids = F.array(*(F.when(F.col("date") < row.latest, row.reach) for row in reaches))
+    candidates = (
+        candidates.withColumn("reach", F.explode(grids.cast("array<double>")))
+        .where(reach.isNotNull())
+        .withColumn("cube", _own_cube(2 * reach))
+    )
+    candidates = narrowed_to(candidates, spots.select("cube"))
+    candidates = candidates.withColumnsRenamed({name: f"from_{name}" for name in SPOT})
+    # Adaptive execution would size this stage by its input, not by the pairs that it makes.
+    key, tasks = ["cube", "reach"], sum(row.spots for row in reaches) // SPOTS_PER_TASK
+    if tasks > spots.sparkSession.sparkContext.defaultParallelism:
+        spots, candidates = spots.repartition(tasks, *key), candidates.repartition(tasks, *key)
+    metres = _great_circle()
+    # The gap in latitude is a cheap lower bound of the distance.
+    may_be_near = EARTH_RADIUS_METRES * F.abs(F.col("north") - F.col("from_north")) < reach
+    is_near = may_be_near & (_millimetres(metres) + 1 <= reach * 1000)
+    # Spark would broadcast a side by the size of its files, unaware of the copies made since.
     return (
-        spots.join(candidates, axes)
-        .where((F.col("from.date") < F.col("at.date")) & (metres * 1000 + 0.5 < reach * 1000))
-        .select("spot", "needed", "sale_no", "label", metres.alias("metres"))
+        spots.join(candidates.hint("merge"), key)
+        .where((F.col("from_date") < F.col("date")) & is_near)
+        .select(*SPOT, "sale_no", "label", metres.alias("metres"))
     )
 
 
-def _in_space(place: Column) -> list[Column]:
-    ring = EARTH_RADIUS_METRES * F.cos(place["north"])
-    height = EARTH_RADIUS_METRES * F.sin(place["north"])
-    return [ring * F.cos(place["east"]), ring * F.sin(place["east"]), height]
+def _in_space() -> list[Column]:
+    ring = EARTH_RADIUS_METRES * F.cos("north")
+    return [ring * F.cos("east"), ring * F.sin("east"), EARTH_RADIUS_METRES * F.sin("north")]
+
+
+def _own_cube(side: Column) -> Column:
+    return _cube([F.floor(axis / side) for axis in _in_space()])
+
 
+def _cube(coordinates: Sequence[Column]) -> Column:
+    low_bits = (coordinate.bitwiseAND(2**CUBE_BITS - 1) for coordinate in coordinates)
+    return reduce(lambda number, bits: F.shiftleft(number, CUBE_BITS) + bits, low_bits)
 
-def _great_circle(one: Column, other: Column) -> Column:
-    north, east = (F.sin((one[angle] - other[angle]) / 2) ** 2 for angle in ("north", "east"))
-    haversine = north + F.cos(one["north"]) * F.cos(other["north"]) * east
+
+def _great_circle() -> Column:
+    north, east = (F.sin((F.col(name) - F.col(f"from_{name}")) / 2) ** 2 for name in SPOT[:2])
+    haversine = north + F.cos("north") * F.cos("from_north") * east
     return 2 * EARTH_RADIUS_METRES * F.asin(F.sqrt(F.least(haversine, F.lit(1.0))))
 
 
+def _millimetres(metres: Column) -> Column:
+    return F.floor(metres * 1000 + 0.5)
+
+
 def house_comparable_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every house valued from the five nearest earlier sales."""
     return value_by_comparables(read_table(spark, data_dir, "real_estate"))
