@@ -3,10 +3,15 @@
 Both tables are hashed into blocks of bounded size. One task takes one block of queries and one of
 candidates, scores them as matrices, and passes on only each query's best few, which a top-k merge
 combines. Neither table is broadcast, and no row is ever made for a losing pair.
+
+Only a tile's vectors are bounded, not its excluded pairs. Spark therefore sorts those behind the
+vectors, by query, and a task takes them in one batch at a time as its scoring reaches them.
 """
 
 import math
 import sys
+from collections.abc import Iterator
+from itertools import chain, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -69,12 +74,16 @@ def best_matches(
         exclusions = excluded.toDF("id", "other_id").withColumn("vector", F.array())
         work = work.unionByName(in_tiles(exclusions, EXCLUSION, "id", "other_id"))
 
+    def match_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, parts in groupby(_parts(batches), lambda part: part["tile"][0].as_py()):
+            yield from _best_in_tile(parts, count).to_batches()
+
     tile = F.col("query_block") * candidate_blocks + F.col("candidate_block")
     matches = (
         work.select(tile.cast("int").alias("tile"), "role", "id", "other_id", "vector")
         .repartitionById(min(query_blocks * candidate_blocks, shuffle_width(spark)), "tile")
-        .groupBy("tile")
-        .applyInArrow(lambda rows: _best_in_tile(rows, count), MATCH_SCHEMA)
+        .sortWithinPartitions("tile", "role", "id")
+        .mapInArrow(match_tiles, MATCH_SCHEMA)
     )
     if candidate_blocks == 1:
         return matches
@@ -100,10 +109,30 @@ def _block(key: str | None, blocks: int) -> Column:
     return F.pmod(F.xxhash64(F.col(key).cast("long")), F.lit(blocks))
 
 
-def _best_in_tile(tile: pa.Table, count: int) -> pa.Table:
-    query_ids, queries = _vectors(tile, QUERY)
-    candidate_ids, candidates = _vectors(tile, CANDIDATE)
-    barred_rows, barred_columns = _exclusions(tile, query_ids, candidate_ids)
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches sorted by tile and role, cut anew so that each has one role of one tile."""
+    for batch in filter(len, batches):
+        changes = np.diff(batch["tile"].to_numpy()) | np.diff(batch["role"].to_numpy())
+        for start, end in pairwise([0, *np.flatnonzero(changes) + 1, len(batch)]):
+            yield batch[start:end]
+
+
+def _split(tile: Iterator[pa.RecordBatch]) -> tuple[pa.Table, Iterator[pa.RecordBatch]]:
+    """A sorted tile's vectors, and its exclusions, which are still to be read."""
+    sides = []
+    for part in tile:
+        if part["role"][0].as_py() == EXCLUSION:
+            return pa.Table.from_batches(sides, part.schema), chain([part], tile)
+        sides.append(part)
+    return pa.Table.from_batches(sides), iter([])
+
+
+def _best_in_tile(tile: Iterator[pa.RecordBatch], count: int) -> pa.Table:
+    sides, excluded = _split(tile)
+    query_ids, queries = _vectors(sides, QUERY)
+    candidate_ids, candidates = _vectors(sides, CANDIDATE)
+    unread = (_exclusions(pairs, query_ids, candidate_ids) for pairs in excluded)
+    waiting = next(unread, None)
 
     count = min(count, len(candidate_ids))
     best = np.zeros((len(query_ids), count), dtype=np.intp)
@@ -112,8 +141,13 @@ def _best_in_tile(tile: pa.Table, count: int) -> pa.Table:
     for start in range(0, len(query_ids) if count else 0, slab_rows):
         slab = slice(start, start + slab_rows)
         scores = queries[slab] @ candidates.T
-        barred = slice(*np.searchsorted(barred_rows, [slab.start, slab.stop]))
-        scores[barred_rows[barred] - start, barred_columns[barred]] = -np.inf
+        while waiting is not None:
+            due = np.searchsorted(waiting[0], slab.stop)
+            scores[waiting[0, :due] - start, waiting[1, :due]] = -np.inf
+            waiting = waiting[:, due:]
+            if waiting.size:
+                break
+            waiting = next(unread, None)
         rows = np.arange(len(scores))
         for place in range(count):
             winners = scores.argmax(axis=1)
@@ -139,11 +173,10 @@ def _vectors(tile: pa.Table, role: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _exclusions(
-    tile: pa.Table, query_ids: np.ndarray, candidate_ids: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
+    pairs: pa.RecordBatch, query_ids: np.ndarray, candidate_ids: np.ndarray
+) -> np.ndarray:
     """The rows, ascending, and the columns of the scores that do not count."""
-    pairs = tile.filter(pc.equal(tile["role"], EXCLUSION))
     rows = pc.index_in(pairs["id"], pa.array(query_ids))
     columns = pc.index_in(pairs["other_id"], pa.array(candidate_ids))
-    cells = pa.table({"row": rows, "column": columns}).drop_null().sort_by("row")
-    return cells["row"].to_numpy().astype(np.intp), cells["column"].to_numpy()
+    cells = pa.table({"row": rows, "column": columns}).drop_null()
+    return np.array([cells["row"].to_numpy(), cells["column"].to_numpy()], np.intp)

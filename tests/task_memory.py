@@ -6,6 +6,7 @@ import tracemalloc
 from collections.abc import Callable
 from functools import wraps
 from pathlib import Path
+from types import ModuleType
 
 import pyarrow as pa
 
@@ -41,3 +42,20 @@ def trace_tasks(monkeypatch, owner: type, method: str, folder: Path) -> Callable
 
     monkeypatch.setattr(owner, method, with_tracing)
     return lambda: max(int(note.read_text()) for note in folder.glob("*.peak"))
+
+
+def trace_calls(monkeypatch, module: ModuleType, name: str, folder: Path) -> Callable[[], int]:
+    """Trace a function of ``module`` that tasks call. The result gives its peak in bytes."""
+    original = getattr(module, name)
+
+    def traced(*arguments):
+        pa.array([0])
+        tracemalloc.start()
+        result = original(*arguments)
+        with tempfile.NamedTemporaryFile("w", suffix=".peak", dir=folder, delete=False) as note:
+            note.write(str(tracemalloc.get_traced_memory()[1]))
+        tracemalloc.stop()
+        return result
+
+    monkeypatch.setattr(module, name, traced)
+    return lambda: max(int(note.read_text()) for note in folder.glob("*.peak"))
