@@ -280,16 +280,20 @@ def _user_solver(models: Sequence[FitSettings]) -> Callable:
 def _movie_solver(models: Sequence[FitSettings]) -> Callable:
     def solve_movies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Add up the messages as they come, and answer each with its movies' counts and vectors."""
-        known, sums, asked, senders = np.zeros(0, np.int64), None, [], []
+        known, asked, senders = np.zeros(0, np.int64), [], []
+        sums = np.zeros((0, _equation_columns(models)[-1].stop))
         for batch in batches:
-            ids, parts = _unpacked(batch)
-            asked.append(ids)
-            lengths = pc.binary_length(batch["ids"]).to_numpy() // ids.itemsize
-            senders.append(np.repeat(batch["sender"].to_numpy(), lengths))
-            ids, parts = np.append(known, ids), parts if sums is None else np.vstack([sums, parts])
-            order = np.argsort(ids)
-            known, starts = np.unique(ids[order], return_index=True)
-            sums = np.add.reduceat(parts[order], starts)
+            for sender, movies, numbers in zip(batch["sender"], batch["ids"], batch["numbers"]):
+                # The ids are copied, since a view of them would keep the whole batch alive.
+                ids = np.frombuffer(movies.as_py(), np.int64)
+                asked.append(ids)
+                senders.append(np.full(len(ids), sender.as_py(), np.int32))
+                new = np.setdiff1d(ids, known)
+                if len(new):
+                    places = np.searchsorted(known, new)
+                    known, sums = np.insert(known, places, new), np.insert(sums, places, 0, axis=0)
+                parts = np.frombuffer(numbers.as_buffer()).reshape(len(ids), -1)
+                sums[np.searchsorted(known, ids)] += parts
         ids, own = np.concatenate(asked), batch["block"][0].as_py()
         vectors = _solve_each(sums, models)
         yield _packed(np.concatenate(senders), own, ids, vectors[np.searchsorted(known, ids)])

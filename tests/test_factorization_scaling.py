@@ -1,5 +1,9 @@
 """A task of the rating model needs little memory, and its slabs do not change the factors."""
 
+import tracemalloc
+
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import PandasCogroupedOps
 
@@ -28,3 +32,26 @@ def test_ids_that_span_slabs_get_the_same_factors(spark, monkeypatch):
     for side in ("users", "movies"):
         found, expected = (sorted(rows_of(getattr(model, side))) for model in (in_slabs, whole))
         assert found == [(*row[:2], pytest.approx(row[2], abs=1e-5)) for row in expected]
+
+
+def test_the_sums_for_several_models_are_added_without_copying_all_messages():
+    models, senders = [FitSettings(rank=10, regularization=0.5)] * 6, 30
+    # One rating whose equations, with their penalty, are 1.5 x = 3 for every factor.
+    one_model = np.concatenate([[1], np.full(10, 3), np.eye(10)[np.triu_indices(10)]])
+    asked = [np.arange(200, 0, -1) + sender * 7 % 11 for sender in range(senders)]
+    sums, receivers = np.tile(one_model, (200, len(models))), np.zeros(200, np.int32)
+    messages = pa.concat_batches(
+        [factorization._packed(receivers, sender, ids, sums) for sender, ids in enumerate(asked)]
+    )
+    tracemalloc.start()
+    (answers,) = factorization._movie_solver(models)(iter([messages[:2], messages[2:]]))
+    _, peak_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+
+    raters = np.bincount(np.concatenate(asked))
+    assert answers["block"].to_pylist() == list(range(senders))
+    for sender, own in enumerate(asked):
+        ids, solved = factorization._unpacked(answers[sender : sender + 1])
+        assert sorted(ids) == sorted(own)
+        assert np.array_equal(solved[:, 0], raters[ids]) and np.allclose(solved[:, 1:], 2)
+    assert peak_bytes < messages.nbytes / 2
