house_comparable_sales: rank nearby sales without shuffling the pairs

Symptom: Valuing 400,000 sales (7 MB) shuffled 428 MB and broadcast 201 MB.
Evidence: Eight copies of each spot and all candidate sales were shuffled twice (178 MB), because the join on a floating-point key did not reuse the repartition; their pairs and lists were then shuffled again (136 MB).
Fix: Shuffle each spot once to a map tile sized by the local density of sales, send a sale only to the nearby tiles that search for it, and pair, rank and list in that one task. Tasks scale with both sides of the join, and only sales that share a spot are joined back.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1074 -> 978 s, shuffle 5.59 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.84 GB, longest task 17 -> 6 s, peak JVM execution memory of a task 738 -> 161 MB; at 6 GB of input CPU 3823 -> 2970 s, shuffle 38.97 -> 8.08 GB, spill 7.46 -> 3.58 GB, read 3.40 -> 4.77 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 906 -> 842 MB; with hot keys, at 1 GB of input CPU 880 -> 802 s, shuffle 5.59 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.84 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 738 -> 161 MB.

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyworks.operators.joins import join_lookup, narrowed_to
+from tallyworks.operators.joins import fits_broadcast, join_lookup, narrowed_to
 from tallyworks.operators.ranking import top_per_group
 from tallyworks.operators.regression import all_finite
 from tallyworks.plans.houses import known_price
@@ -14,16 +14,20 @@ from tallyworks.sources.tables import read_table
 from tallyworks.storage.scratch import materialize
 
 EARTH_RADIUS_METRES = 6_371_000
-# A search begins at a reach that suits the number of earlier spots in cubes of these sides.
+# A search begins at a reach that suits the number of earlier spots in squares of these sides.
 NEIGHBOURHOOD_METRES, PLOT_METRES = 64.0, 4.0
 REACH_GROWTH = 4
-# A task ranks the pairs of about this many spots, which it can sort without spilling.
+# A task pairs about this many spots, searching and sought, and sorts the pairs without spilling.
 SPOTS_PER_TASK = 30_000
+# A tile's side in reaches: few sales lie near its edge, and a task still takes many tiles.
+TILE_REACHES = 16
 # A cube's number has this many bits of each coordinate, so only far-apart cubes can share one.
 CUBE_BITS = 21
 
 # The place comes first, since a sort is fastest when its first column has many values.
 SPOT = ["north", "east", "date"]
+SALE = [*SPOT, "sale_no", "label"]
+AXES = ["x", "y", "z"]
 
 
 def value_by_comparables(sales: DataFrame, count: int = 5) -> DataFrame:
@@ -40,43 +44,78 @@ def value_by_comparables(sales: DataFrame, count: int = 5) -> DataFrame:
         "sale_no", known_price(), *(value + 0 for value in at)
     )
     located = located.toDF("sale_no", "label", *SPOT)
-    priced = top_per_group(located.where(F.col("label").isNotNull()), SPOT, ["sale_no"], count)
-    candidates = materialize(priced.drop("place"), "priced")
+    firsts = materialize(_first_at_each_spot(located, count), "sales")
+    candidates = firsts.where(F.col("label").isNotNull() & (F.col("place") <= count))
+    oldest = candidates.select("date").orderBy("date").take(count)
+    needed = sum(((F.col("date") > date).cast("int") for (date,) in oldest), F.lit(0))
+
+    # A sale that has its spot to itself travels with it, so only shared spots are joined back.
+    spots = firsts.where(F.col("place") == 1)
+    spots = spots.withColumn("sale_no", F.when(F.col("is_alone"), F.col("sale_no")))
+    listed = _nearest_earlier(spots.select(SALE), candidates.select(SALE), count, needed)
+    alone = listed.where(F.col("sale_no").isNotNull()).drop(*SPOT)
+    shared = materialize(listed.where(F.col("sale_no").isNull()).drop("sale_no", "label"), "shared")
 
-    listed = _nearest_earlier(located.select(SPOT).distinct(), candidates, count)
     spot = F.struct(*SPOT).cast("string")
-    located, listed = (rows.withColumn("spot", spot).drop(*SPOT) for rows in (located, listed))
-    valued = join_lookup(located, listed, "spot", "left")
+    located, shared = (rows.withColumn("spot", spot) for rows in (located, shared))
+    others = join_lookup(located.drop("north", "east"), shared.drop(*SPOT), "spot", "left")
+    others = others.where(F.col("comparables").isNotNull() | (needed == 0))
+    valued = alone.unionByName(others.drop("spot", "date"))
     comparables = F.coalesce("comparables", F.array()).alias("comparables")
     return valued.select("sale_no", comparables, "reach_m", "estimate", "label")
 
 
-def _nearest_earlier(spots: DataFrame, candidates: DataFrame, count: int) -> DataFrame:
-    """Search within a growing reach; a spot is done once that holds as many sales as it needs.
+def _first_at_each_spot(located: DataFrame, count: int) -> DataFrame:
+    """Each spot's first sales, priced ones before the others, and whether a sale ``is_alone``."""
+    firsts = top_per_group(located, SPOT, [F.col("label").isNull(), "sale_no"], max(count, 2))
+    return firsts.withColumn("is_alone", F.count("*").over(Window.partitionBy(SPOT)) == 1)
+
+
+def _nearest_earlier(
+    spots: DataFrame, candidates: DataFrame, count: int, needed: Column
+) -> DataFrame:
+    """Search within a growing reach; a spot is done once that holds as many sales as ``needed``.
 
     Each spot has a reach of its own, so however dense the sales are, it looks at few more than it
     needs, and most spots are done in the first pass. The reach never decides what is found.
     """
-    oldest = candidates.select("date").orderBy("date").take(count)
-    needed = sum(((F.col("date") > date).cast("int") for (date,) in oldest), F.lit(0))
-    order = [_millimetres(F.col("metres")), "sale_no"]
-    entries = F.sort_array(F.collect_list(F.struct("place", "sale_no")))
+    is_done = F.size("comparables") == needed
     searching, found = _with_first_reach(spots, count).where(needed > 0), []
+    tasks, sought = spots.sparkSession.sparkContext.defaultParallelism, candidates.count()
+    latest = F.max("date").alias("date")
     while True:
-        searching = materialize(searching, "spots")
-        by_reach = searching.groupBy("reach")
-        reaches = by_reach.agg(F.count("*").alias("spots"), F.max("date").alias("latest")).collect()
+        searching = materialize(searching, "spots").withColumn("tile", _own_cube(_tile_side()))
+        tiles = searching.groupBy("reach", "tile").agg(F.count("*").alias("spots"), latest)
+        tiles = materialize(tiles, "tiles")
+        reaches = tiles.groupBy("reach").agg(F.sum("spots").alias("spots"), latest).collect()
         if found and not reaches:
             return reduce(DataFrame.union, found)
-        nearest = top_per_group(_within_reach(searching, candidates, reaches), SPOT, order, count)
-        listed = nearest.groupBy(SPOT).agg(
-            entries["sale_no"].alias("comparables"),
-            F.max_by("metres", "place").alias("reach_m"),
-            F.avg("label").alias("estimate"),
+        # Later passes keep the tasks of the first: they have fewer spots, but more pairs for each.
+        tasks = max(tasks, (sum(row.spots for row in reaches) + sought) // SPOTS_PER_TASK)
+        offered = _in_near_tiles(_in_searched_cubes(candidates, searching, reaches))
+        pairs = _within_reach(searching, narrowed_to(offered, tiles.select("tile")), tasks)
+        listed = materialize(_list_nearest(pairs, count), "comparables")
+        found.append(listed.where(is_done).drop("reach"))
+        wider = F.col("reach") * REACH_GROWTH
+        searching = listed.where(~is_done).select(*SALE, wider.alias("reach"))
+
+
+def _list_nearest(pairs: DataFrame, count: int) -> DataFrame:
+    """Each spot with the ``count`` nearest of its ``pairs``, ranked in the task that made them."""
+    metres, spot = F.col("metres"), [*SALE, "reach", "task"]
+    order = [_millimetres(metres).asc_nulls_last(), "from_sale_no"]
+    entry = F.when(metres.isNotNull(), F.struct("place", "from_sale_no", "metres"))
+    entries = F.sort_array(F.collect_list(entry))
+    return (
+        top_per_group(pairs, [*SPOT, "task"], order, count)
+        .groupBy(spot)
+        .agg(
+            entries["from_sale_no"].alias("comparables"),
+            F.try_element_at(entries["metres"], F.lit(-1)).alias("reach_m"),
+            F.avg("from_label").alias("estimate"),
         )
-        found.append(materialize(listed.where(F.size("comparables") == needed), "comparables"))
-        searching = searching.join(found[-1], SPOT, "left_anti")
-        searching = searching.withColumn("reach", F.col("reach") * REACH_GROWTH)
+        .drop("task")
+    )
 
 
 def _with_first_reach(spots: DataFrame, count: int) -> DataFrame:
@@ -85,52 +124,85 @@ def _with_first_reach(spots: DataFrame, count: int) -> DataFrame:
     It follows from the density of the spot's plot if that is crowded, or else of its neighbourhood.
     """
     sides = {"neighbourhood": NEIGHBOURHOOD_METRES, "plot": PLOT_METRES}
-    spots = spots.withColumns({name: _own_cube(F.lit(side)) for name, side in sides.items()})
+    spots = spots.withColumns({name: _own_square(side) for name, side in sides.items()})
     around = F.rank().over(Window.partitionBy("neighbourhood").orderBy("date"))
     on_plot = F.rank().over(Window.partitionBy("neighbourhood", "plot").orderBy("date"))
     area_per_spot = F.when(on_plot > 2 * count, PLOT_METRES**2 / on_plot).otherwise(
         NEIGHBOURHOOD_METRES**2 / around
     )
     reach = F.pow(2.0, F.ceil(F.log2(F.sqrt(area_per_spot * count / 2))))
-    return spots.select(*SPOT, reach.alias("reach"))
+    return spots.select(*SALE, reach.alias("reach"))
 
 
-def _within_reach(spots: DataFrame, candidates: DataFrame, reaches: Sequence[Row]) -> DataFrame:
+def _within_reach(spots: DataFrame, candidates: DataFrame, tasks: int) -> DataFrame:
     """Each spot with the earlier sales within its ``reach``, through grids of cubes in space.
 
     Such a grid has no seam at the poles or the date line, and a spot's reach touches eight cubes.
-    There is one for each of ``reaches``, with the sales before the ``latest`` spot that uses it.
+    Both sides are shuffled by a much larger cube, their ``tile``, so all pairs of a spot arise in
+    one ``task``. A spot without pairs in its own cube is kept by a row without ``metres``.
     """
-    reach, axes = F.col("reach"), ["x", "y", "z"]
-    for axis, own in zip(axes, _in_space()):
-        first = F.floor((own - reach) / (2 * reach))
-        spots = spots.withColumn(axis, F.explode(F.array(first, first + 1)))
-    spots = spots.select(*SPOT, "reach", _cube([*map(F.col, axes)]).alias("cube"))
-
-    grids = F.array(*(F.when(F.col("date") < row.latest, row.reach) for row in reaches))
-    candidates = (
-        candidates.withColumn("reach", F.explode(grids.cast("array<double>")))
-        .where(reach.isNotNull())
-        .withColumn("cube", _own_cube(2 * reach))
-    )
-    candidates = narrowed_to(candidates, spots.select("cube"))
-    candidates = candidates.withColumnsRenamed({name: f"from_{name}" for name in SPOT})
     # Adaptive execution would size this stage by its input, not by the pairs that it makes.
-    key, tasks = ["cube", "reach"], sum(row.spots for row in reaches) // SPOTS_PER_TASK
-    if tasks > spots.sparkSession.sparkContext.defaultParallelism:
-        spots, candidates = spots.repartition(tasks, *key), candidates.repartition(tasks, *key)
+    task, reach = F.pmod(F.hash("tile"), F.lit(tasks)), F.col("reach")
+    spots, candidates = (
+        rows.withColumn("task", task).repartitionById(tasks, "task") for rows in (spots, candidates)
+    )
+    candidates = candidates.withColumn("cube", _own_cube(2 * reach))
+    candidates = candidates.toDF(*(f"from_{name}" for name in candidates.columns))
+    same_cube = [F.col(name) == F.col(f"from_{name}") for name in ("cube", "reach", "tile", "task")]
+    is_earlier, is_pair = F.col("from_date") < F.col("date"), F.col("from_date").isNotNull()
     metres = _great_circle()
     # The gap in latitude is a cheap lower bound of the distance.
     may_be_near = EARTH_RADIUS_METRES * F.abs(F.col("north") - F.col("from_north")) < reach
     is_near = may_be_near & (_millimetres(metres) + 1 <= reach * 1000)
     # Spark would broadcast a side by the size of its files, unaware of the copies made since.
     return (
-        spots.join(candidates.hint("merge"), key)
-        .where((F.col("from_date") < F.col("date")) & is_near)
-        .select(*SPOT, "sale_no", "label", metres.alias("metres"))
+        _in_touched_cubes(spots)
+        .join(candidates.hint("merge"), [*same_cube, is_earlier, is_near], "left")
+        .where(is_pair | (F.col("cube") == _own_cube(2 * reach)))
+        .withColumn("metres", F.when(is_pair, metres))
+        .select(*SALE, "reach", "task", "from_sale_no", "from_label", "metres")
     )
 
 
+def _in_touched_cubes(spots: DataFrame) -> DataFrame:
+    """Each spot once for every ``cube`` that its ``reach`` touches."""
+    reach = F.col("reach")
+    for axis, own in zip(AXES, _in_space()):
+        first = F.floor((own - reach) / (2 * reach))
+        spots = spots.withColumn(axis, F.explode(F.array(first, first + 1)))
+    return spots.withColumn("cube", _cube([*map(F.col, AXES)])).drop(*AXES)
+
+
+def _in_searched_cubes(sales: DataFrame, spots: DataFrame, reaches: Sequence[Row]) -> DataFrame:
+    """Each sale once for every ``reach`` at which a later spot may look for it.
+
+    Each of ``reaches`` has the ``date`` of its latest spot. While the searched cubes are few enough
+    to broadcast, a sale must also be earlier than the latest spot that searches its own cube.
+    """
+    grids = F.array(*(F.when(F.col("date") < row.date, row.reach) for row in reaches))
+    sales = sales.withColumn("reach", F.explode(grids.cast("array<double>")))
+    sales = sales.where(F.col("reach").isNotNull())
+    searched = _in_touched_cubes(spots).groupBy("cube").agg(F.max("date").alias("latest"))
+    searched = materialize(searched, "cubes")
+    if not fits_broadcast(searched):
+        return sales
+    is_sought = [_own_cube(2 * F.col("reach")) == F.col("cube"), F.col("date") < F.col("latest")]
+    return sales.join(F.broadcast(searched), is_sought, "left_semi")
+
+
+def _in_near_tiles(sales: DataFrame) -> DataFrame:
+    """Each sale once for every ``tile`` within its ``reach``, which for most is only their own."""
+    reach = F.col("reach")
+    for axis, own in zip(AXES, _in_space()):
+        first, last = (F.floor(end / _tile_side()) for end in (own - reach, own + reach))
+        sales = sales.withColumn(axis, F.explode(F.sequence(first, last)))
+    return sales.withColumn("tile", _cube([*map(F.col, AXES)])).drop(*AXES)
+
+
+def _tile_side() -> Column:
+    return TILE_REACHES * F.col("reach")
+
+
 def _in_space() -> list[Column]:
     ring = EARTH_RADIUS_METRES * F.cos("north")
     return [ring * F.cos("east"), ring * F.sin("east"), EARTH_RADIUS_METRES * F.sin("north")]
@@ -140,6 +212,12 @@ def _own_cube(side: Column) -> Column:
     return _cube([F.floor(axis / side) for axis in _in_space()])
 
 
+def _own_square(side: float) -> Column:
+    """A cell of an equal-area map. A cube may hold a mere sliver of ground, and so look sparse."""
+    on_map = F.col("north"), F.col("east") * F.cos("north")
+    return _cube([F.floor(EARTH_RADIUS_METRES * axis / side) for axis in on_map])
+
+
 def _cube(coordinates: Sequence[Column]) -> Column:
     low_bits = (coordinate.bitwiseAND(2**CUBE_BITS - 1) for coordinate in coordinates)
     return reduce(lambda number, bits: F.shiftleft(number, CUBE_BITS) + bits, low_bits)

@@ -2,10 +2,18 @@
 
 import random
 
+import pytest
+
 from tallyworks.plans import comparables
 from tallyworks.plans.comparables_sql import HOUSE_COMPARABLE_SALES
-from tests.odd_tables import write_table
-from tests.support import assert_matches_sql
+from tallyworks.session import session_settings
+from tests.odd_tables import NAN, write_table
+from tests.support import NO_BROADCASTS, assert_matches_sql, assert_rows, plan_of
+
+
+def write_sales(folder, sales):
+    """Write made-up sales, each given as its number, date, latitude, longitude and price."""
+    write_table(folder, "real_estate", [(*sale[:2], 5.0, 100.0, 3, *sale[2:]) for sale in sales])
 
 
 def test_a_dense_street_ranks_few_pairs_for_each_sale(spark, monkeypatch, tmp_path):
@@ -30,3 +38,58 @@ def test_a_dense_street_ranks_few_pairs_for_each_sale(spark, monkeypatch, tmp_pa
     found = comparables.house_comparable_sales(spark, str(tmp_path))
     assert_matches_sql(found, tmp_path, HOUSE_COMPARABLE_SALES)
     assert sum(ranked) < 100 * len(sales)
+
+
+def test_spots_and_sales_are_shuffled_once_and_their_pairs_never(spark, monkeypatch, tmp_path):
+    write_sales(tmp_path, [(n, 2020.0 + n, 10 + n * 1e-6, 20.0, 1.0) for n in range(8)])
+    plans, materialize = {}, comparables.materialize
+
+    def recording(rows, label):
+        plans[label] = plan_of(rows)
+        return materialize(rows, label)
+
+    monkeypatch.setattr(comparables, "materialize", recording)
+    comparables.house_comparable_sales(spark, str(tmp_path))
+    after_the_join, before_the_join = plans["comparables"].split("SortMergeJoin")
+    assert "Window" in after_the_join and "Exchange" not in after_the_join
+    assert before_the_join.count("- Exchange") == 2
+
+
+@pytest.mark.parametrize("settings", [{}, NO_BROADCASTS], ids=["broadcasts", "no broadcasts"])
+@pytest.mark.parametrize("latitudes", [(-0.004, 0.004), (89.995, 90)], ids=["date line", "pole"])
+def test_sales_beyond_the_edge_of_a_tile_are_found_once(spark, tmp_path, latitudes, settings):
+    chance, west = random.Random(5), 179.996 if latitudes[0] < 0 else 0
+    places = [
+        (chance.uniform(*latitudes), chance.choice([-1, 1]) * chance.uniform(west, 180))
+        for _ in range(1000)
+    ]
+    write_sales(tmp_path, [(n, 2020.0 + n % 7, *at, n % 50 + 0.5) for n, at in enumerate(places)])
+    with session_settings(spark, settings):
+        found = comparables.house_comparable_sales(spark, str(tmp_path))
+        assert_matches_sql(found, tmp_path, HOUSE_COMPARABLE_SALES)
+
+
+def test_repeated_unnumbered_and_unpriced_sales_keep_their_rows(spark, tmp_path):
+    here, nearby = (10.0, 20.0), (10.0001, 20.0)
+    sales = [
+        (1, 2019.0, *here, None),
+        *[(2, 2020.0, *here, 10.0)] * 2,
+        (3, 2021.0, *here, NAN),
+        (4, 2021.0, *here, 40.0),
+        (None, 2022.0, *nearby, None),
+        (4, 2023.0, *nearby, 7.0),
+        (5, None, *here, 1.0),
+        (6, 2018.0, None, 20.0, 1.0),
+    ]
+    write_sales(tmp_path, sales)
+    assert_rows(
+        comparables.house_comparable_sales(spark, str(tmp_path)).drop("reach_m"),
+        [
+            (1, [], None, None),
+            *[(2, [], None, 10.0)] * 2,
+            (3, [2, 2], 10.0, None),
+            (4, [2, 2], 10.0, 40.0),
+            (None, [2, 2, 4], 20.0, None),
+            (4, [2, 2, 4], 20.0, 7.0),
+        ],
+    )
