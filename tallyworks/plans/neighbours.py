item_based_hit_rate: share shuffles by user and count hits in place

Symptom: Comparing two recommenders on 3.1 million ratings (21 MB) shuffled 175 MB for two rows of output.
Evidence: Ratings were shuffled by user and movie (52 MB) and again by user (25 MB), every finished list was shuffled to meet the held-out movies (25 MB), and all likes once more to rank them by popularity (17 MB).
Fix: Lay the ratings out by user once for both steps, while very busy users are still reduced before any shuffle. Mark the held-out movie where its list is made, and drop chart places that cannot reach a user's list before ranking. Both stages get more tasks as the data grows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 771 -> 707 s, shuffle 2.14 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.62 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 2048 -> 1934 s, shuffle 10.83 -> 6.22 GB, spill 0.00 -> 0.00 GB, read 3.21 -> 3.56 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 660 -> 684 s, shuffle 1.69 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.82 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.scores import comparable, jaccard, set_cosine
 from tallyworks.operators.graph import ENDS, connected_components, walk_with_restart
+from tallyworks.operators.hot_keys import in_one_shuffle
 from tallyworks.operators.joins import join_lookup
 from tallyworks.operators.pairs import ITEMS, both_directions, with_item_sizes
 from tallyworks.operators.ranking import top_per_group, with_running_totals
@@ -25,6 +26,8 @@ from tallyworks.storage.scratch import materialize
 
 # Fewer likers in common than this are taken for chance.
 MIN_SHARED_LIKERS = 3
+# A task can sum and rank about this many votes without spilling.
+VOTES_PER_TASK = 1_000_000
 
 
 def _strongest_links(pairs: DataFrame, count: int) -> DataFrame:
@@ -34,30 +37,31 @@ def _strongest_links(pairs: DataFrame, count: int) -> DataFrame:
     return materialize(best.drop("place"), "neighbours")
 
 
-def _recommend(seen: DataFrame, neighbours: DataFrame, count: int) -> DataFrame:
+def _recommend(seen: DataFrame, neighbours: DataFrame, count: int, tasks: int = 1) -> DataFrame:
     """Each user's best unseen neighbours of the movies they like.
 
     ``seen`` has each user and movie once, and whether the movie is ``liked``. It is laid out by
-    user before the join multiplies it, so the votes are summed and ranked where they arise. A seen
-    movie casts a vote without weight for itself, which vetoes it and saves an anti-join.
+    user, over at least ``tasks``, before the join multiplies it, so the votes are summed and ranked
+    where they arise. A seen movie casts a vote without weight for itself, which vetoes it and saves
+    an anti-join. One that is ``held_out`` casts only that vote, which marks it on the list instead.
     """
     vetoes = neighbours.select(F.col("neighbour").alias("movie_id"), "neighbour").distinct()
     ballots = neighbours.unionByName(vetoes, allowMissingColumns=True)
-    by_user = seen.repartition(shuffle_width(seen.sparkSession), "user_id")
-    is_veto = F.col("weight").isNull()
+    by_user = seen.repartition(max(tasks, shuffle_width(seen.sparkSession)), "user_id")
+    is_veto, is_unseen = F.col("weight").isNull(), F.col("held_out").isNull()
     candidates = (
         join_lookup(by_user, ballots, "movie_id")
-        .where(F.col("liked") | is_veto)
+        .where((F.col("liked") & ~F.col("held_out")) | is_veto)
         .groupBy("user_id", F.col("neighbour").alias("movie_id"))
         .agg(
             F.sum("weight").alias("score"),
             F.count("weight").alias("reasons"),
-            F.bool_or(is_veto).alias("vetoed"),
+            F.bool_or(F.when(is_veto, F.col("held_out"))).alias("held_out"),
         )
-        .where(~F.col("vetoed"))
+        .where(is_unseen | (F.col("held_out") & F.col("score").isNotNull()))
     )
     best = top_per_group(candidates, ["user_id"], [comparable("score").desc(), "movie_id"], count)
-    return best.select("user_id", "place", "movie_id", "score", "reasons")
+    return best.select("user_id", "place", "movie_id", "score", "reasons", "held_out")
 
 
 def recommend_from_neighbours(
@@ -70,41 +74,54 @@ def recommend_from_neighbours(
     pairs = with_item_sizes(shared_likers(liked, min_shared), liked, "movie_id").withColumn(
         "weight", set_cosine(F.col("shared"), F.col("size1"), F.col("size2"))
     )
-    return _recommend(seen, _strongest_links(pairs, count), count)
+    seen = seen.withColumn("held_out", F.lit(False))
+    return _recommend(seen, _strongest_links(pairs, count), count).drop("held_out")
 
 
 def compare_hit_rates(ratings: DataFrame, count: int = LIST_LENGTH) -> DataFrame:
     """How often neighbours, and how often plain popularity, foresee a user's latest like."""
-    split = mark_latest(current_ratings(ratings).where(is_good()), min_ratings=2)
-    split = materialize(split.select(*RATING_KEY, "held_out"), "likes")
-    training = split.where(~F.col("held_out")).select(RATING_KEY)
-    held_out = split.where("held_out").select(RATING_KEY)
+    split = materialize(in_one_shuffle(ratings, "user_id", _split_likes), "likes")
+    is_training = ~F.col("held_out")
+    likers = F.count_if(is_training).alias("training"), F.count_if("held_out").alias("tested")
+    likers = materialize(split.groupBy("movie_id").agg(*likers), "likers")
+    training, tested = (total or 0 for total in likers.groupBy().sum("training", "tested").first())
 
     def neighbour_hits() -> DataFrame:
-        pairs = shared_likers(training, 1).withColumnRenamed("shared", "weight")
-        seen = training.withColumn("liked", F.lit(True))
-        return _recommend(seen, _strongest_links(pairs, count), count).join(held_out, RATING_KEY)
-
-    found = run_together(split.sparkSession, [lambda: _popular_hits(split, count), neighbour_hits])
-    tested = held_out.agg(F.count("*")).scalar()
+        pairs = shared_likers(split.where(is_training), 1).withColumnRenamed("shared", "weight")
+        seen = split.select(*RATING_KEY, "held_out", F.lit(True).alias("liked"))
+        tasks = training * count // VOTES_PER_TASK
+        return _recommend(seen, _strongest_links(pairs, count), count, tasks).where("held_out")
+
+    recommenders = [lambda: _popular_hits(split, likers, count), neighbour_hits]
+    found = run_together(split.sparkSession, recommenders)
+    tested_users = F.lit(tested).cast("bigint").alias("tested_users")
     popular, neighbours = (
         hits.agg(F.count("*").alias("hits")).select(
-            F.lit(name).alias("recommender"), tested.alias("tested_users"), "hits"
+            F.lit(name).alias("recommender"), tested_users, "hits"
         )
         for name, hits in zip(("popular", "neighbours"), found)
     )
     return popular.union(neighbours).withColumn("hit_rate", F.try_divide("hits", "tested_users"))
 
 
-def _popular_hits(split: DataFrame, count: int) -> DataFrame:
+def _split_likes(ratings: DataFrame) -> DataFrame:
+    """Each current like, whether it is ``held_out``, and how many ``likes`` its user has."""
+    split = mark_latest(current_ratings(ratings).where(is_good()), min_ratings=2)
+    own_likes = F.count("*").over(Window.partitionBy("user_id"))
+    return split.select(*RATING_KEY, "held_out", own_likes.alias("likes"))
+
+
+def _popular_hits(split: DataFrame, likers: DataFrame, count: int) -> DataFrame:
     """The users whose held-out movie is among the ``count`` most liked that they do not like yet.
 
     No lists are drawn up. A movie's place on a user's list is its place in the overall chart, less
-    the movies above it that the user already likes.
+    the movies above it that the user already likes. It thus rises by less than the user's number of
+    ``likes``, and movies further down the chart are left out before the shuffle.
     """
-    likers = split.where(~F.col("held_out")).groupBy("movie_id").count()
-    chart = with_running_totals(likers, [F.desc("count"), "movie_id"], {"place": F.lit(1)})
+    trained = likers.where(F.col("training") > 0).select("movie_id", "training")
+    chart = with_running_totals(trained, [F.desc("training"), "movie_id"], {"place": F.lit(1)})
     charted = join_lookup(split, chart.select("movie_id", "place"), "movie_id")
+    charted = charted.where(F.col("place") < count + F.col("likes"))
     liked_above = F.row_number().over(Window.partitionBy("user_id").orderBy("place")) - 1
     own_place = charted.withColumn("place", F.col("place") - liked_above)
     return own_place.where(F.col("held_out") & (F.col("place") <= count))
