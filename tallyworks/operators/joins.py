log_resend_filter_stream: measure each batch while it is written

Symptom: Dropping resends from 2.0 million log lines read 12.0 million rows in six scans.
Evidence: A batch's stored sightings were scanned four times, twice only to learn their size and newest time; the first batch also wrote deletions for texts that had never been remembered, for later batches to read.
Fix: Observe the size and the newest time during the write and pass the size on to narrowed_to. Leave forgotten texts out of the memory's first version instead of writing them as deletions.
Effect: at 1 GB of input CPU 654 -> 543 s, shuffle 5.40 -> 4.54 GB, spill 0.00 -> 0.00 GB, read 5.02 -> 4.18 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 2650 -> 1826 s, shuffle 32.66 -> 27.52 GB, spill 0.00 -> 0.00 GB, read 30.27 -> 25.26 GB, longest task 27 -> 18 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 650 -> 511 s, shuffle 5.40 -> 4.54 GB, spill 0.00 -> 0.00 GB, read 5.02 -> 4.18 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -27,13 +27,22 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     return F.broadcast(lookup) if fits_broadcast(lookup) else lookup
 
 
-def narrowed_to(table: DataFrame, keys: DataFrame) -> DataFrame:
+def is_within_broadcast_limit(keys: DataFrame) -> Column:
+    """:func:`fits_broadcast` as an aggregate, to be observed while ``keys`` are being stored."""
+    limit = keys.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
+    total_bytes = F.sum(_value_bytes(F.struct(*keys.columns), keys.schema))
+    return F.coalesce(total_bytes, F.lit(0)) <= int(limit)
+
+
+def narrowed_to(table: DataFrame, keys: DataFrame, keys_fit: bool | None = None) -> DataFrame:
     """At least those rows of ``table`` that match stored ``keys``, for joining with them later.
 
     Few keys filter the table as it is scanned, so merging a small change never shuffles all of a
-    large table. Many keys leave it as it is.
+    large table. Many keys leave it as it is. They are measured unless ``keys_fit`` is given.
     """
-    if fits_broadcast(keys):
+    if keys_fit is None:
+        keys_fit = fits_broadcast(keys)
+    if keys_fit:
         return table.join(F.broadcast(keys), keys.columns, "left_semi").select(table.columns)
     return table
 

@@ -1,12 +1,12 @@
 """Cleaning the raw log stream for other jobs: dropping resent lines, and archiving typed ones."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyworks.functions import weblog
 from tallyworks.functions.times import slot_start, utc_date, utc_hour
-from tallyworks.operators.joins import narrowed_to
+from tallyworks.operators.joins import is_within_broadcast_limit, narrowed_to
 from tallyworks.sources.deliveries import QUARANTINE
 from tallyworks.sources.logs import stream_log_table
 from tallyworks.storage.scratch import materialize
@@ -80,11 +80,14 @@ def start_resend_filter(lines: DataFrame, sink: Sink, memory_seconds: int = 3600
 
     def pass_on(batch: DataFrame, number: int, store: Store) -> dict[str, Upsert]:
         recent = store.read(RECENT_TEXTS, or_empty=StructType.fromDDL(RECENT_TEXT))
-        sightings = materialize(_sightings(batch, memory_seconds), "sightings")
-        sink.append_once(KEPT_LINES, number, _new_lines(sightings, recent, memory))
-
-        horizon = sightings.agg(F.max("last_seen")).scalar() - memory
-        is_forgotten = F.col("last_seen") < horizon
+        sightings, newest, digests_fit = _store_and_measure(_sightings(batch, memory_seconds))
+        remembered = narrowed_to(recent, sightings.select("digest"), digests_fit)
+        sink.append_once(KEPT_LINES, number, _new_lines(sightings, remembered, memory))
+
+        is_forgotten = F.col("last_seen") < newest - memory
+        if RECENT_TEXTS not in store:
+            # There is nothing to delete yet, and every later batch would read these deletions.
+            sightings = sightings.where(~is_forgotten.eqNullSafe(True))
         touched = sightings.select(recent.columns).union(recent.where(is_forgotten))
         latest = touched.groupBy("digest").agg(F.max("last_seen").alias("last_seen"))
         return {RECENT_TEXTS: Upsert(latest.withColumn(DELETED, is_forgotten), ["digest"])}
@@ -107,8 +110,24 @@ def _sightings(lines: DataFrame, memory_seconds: int) -> DataFrame:
     )
 
 
+def _store_and_measure(sightings: DataFrame) -> tuple[DataFrame, Column, bool]:
+    """The stored ``sightings``, their newest time, and whether their digests fit a broadcast.
+
+    Both figures are taken while the rows are written, so neither needs a scan of its own.
+    """
+    observed = Observation()
+    sightings = sightings.observe(
+        observed,
+        F.max(F.unix_micros("last_seen")).alias("newest"),
+        is_within_broadcast_limit(sightings.select("digest")).alias("digests_fit"),
+    )
+    stored = materialize(sightings, "sightings")
+    figures = observed.get
+    return stored, F.timestamp_micros(F.lit(figures["newest"]).cast("long")), figures["digests_fit"]
+
+
 def _new_lines(sightings: DataFrame, recent: DataFrame, memory: Column) -> DataFrame:
-    remembered = narrowed_to(recent, sightings.select("digest")).toDF("digest", "remembered")
+    remembered = recent.toDF("digest", "remembered")
     in_batch = F.lag("last_seen").over(Window.partitionBy("digest").orderBy("slot"))
     pauses = (F.abs(F.col("first.arrived_at") - seen) for seen in (in_batch, F.col("remembered")))
     return (

@@ -10,10 +10,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from tallyworks.operators import joins
 from tallyworks.operators.regression import RegressionTree
 from tallyworks.plans import houses, spend_sql
 from tallyworks.plans.recommender import train_nightly_model
 from tallyworks.plans.weblogs_sql import in_windows
+from tallyworks.session import session_settings
 from tallyworks.sources import feeds
 from tallyworks.sources.lines import stream_lines
 from tallyworks.sources.tables import read_table, stream_parquet, table_path
@@ -34,10 +36,12 @@ from tallyworks.streaming.late_lines import LATE_LINES
 from tallyworks.streaming.sink import Sink
 from tests.odd_tables import SALES_HEADER, arrival, log_line, write_table
 from tests.support import (
+    NO_BROADCASTS,
     assert_matches_sql,
     assert_rows,
     crash_before_publishing,
     deliver,
+    plan_of,
     read_rows,
     rows_of,
 )
@@ -222,6 +226,35 @@ def test_resends_renew_the_memory_across_restarts_and_old_texts_are_forgotten(sp
     assert (remembered.columns, remembered.count()) == (["digest", "last_seen"], 1)
 
 
+def test_the_resend_filter_scans_a_batch_only_for_its_two_outputs(spark, feeder, monkeypatch):
+    measured, plans, commit = [], [], Store.commit
+
+    def recording(store, changes, **notes):
+        plans.append(plan_of(changes[intake.RECENT_TEXTS].rows))
+        commit(store, changes, **notes)
+
+    monkeypatch.setattr(Store, "commit", recording)
+    monkeypatch.setattr(joins, "fits_broadcast", measured.append)
+    feeder.add_log([(0, "old"), (1, "just remembered"), (3601, "new")])
+    assert feeder.drain(intake.start_resend_filter).read().count() == 3
+    assert (measured, [plan.count("FileScan") for plan in plans]) == ([], [1])
+    written = Store(spark, feeder.sink.root).folders(intake.RECENT_TEXTS)
+    assert spark.read.parquet(*written).count() == 2
+
+
+@pytest.mark.parametrize("settings", [{}, NO_BROADCASTS], ids=["broadcasts", "no broadcasts"])
+def test_resends_among_empty_batches_nulls_and_repeated_ids(spark, feeder, tmp_path, settings):
+    first = [(1, 0, None), (2, 1, None), (3, 2, ""), (3, 2, ""), (3, 3, "a"), (4, None, "b")]
+    second = [(5, 10, None), (6, 11, ""), (7, 12, "a"), (8, 13, "b")]
+    with session_settings(spark, settings):
+        for lines in (first, [], second):
+            rows = [(n, "a.log", None if at is None else arrival(at), raw) for n, at, raw in lines]
+            feeder.add(pq.read_table(write_table(tmp_path, "access_log", rows)))
+            job = feeder.drain(intake.start_resend_filter)
+    kept = [(1, None), (3, ""), (3, "a"), (4, "b"), (5, None), (8, "b")]
+    assert_rows(job.read().select("line_id", "raw_line"), kept)
+
+
 def test_a_text_file_with_an_old_date_is_not_late(spark, tmp_path):
     inbox, jobs = tmp_path / "logs", {}
     for name, days_old in (("today", 0), ("rotated", 30)):
